@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planloom.sources.batches import time_literal
+from planloom.functions.times import time_literal
 from planloom.sources.files import csv_records, land_texts, read_csv
 from planloom.sources.tables import inline_table
 
@@ -35,7 +35,7 @@ def with_house_cars(cars: DataFrame) -> DataFrame:
 
 def with_run_time(rows: DataFrame, run_at: datetime) -> DataFrame:
     """Stamp all rows with the same zone-less time."""
-    return rows.withColumn("processedDDTM", time_literal(run_at))
+    return rows.withColumn("processedDDTM", F.expr(time_literal(run_at)))
 
 
 def car_report(cars: DataFrame, run_at: datetime, excluded: str = "Audi") -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.catalog import checks, contents, repair
-from planloom.plans.jobs import read_current_plans
+from planloom.plans.captures import read_current_plans
 from planloom.sources.batches import split_at
 from planloom.sources.tables import read_for_parsing
 from planloom.storage.folders import work_folder

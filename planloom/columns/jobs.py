@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.columns import lineage, register
-from planloom.plans.jobs import read_current_plans
+from planloom.plans.captures import read_current_plans
 from planloom.sources.tables import read_table
 
 _TRACED_DETAILS = ("columns", "by_name", "source")

@@ -14,7 +14,7 @@ from planloom.delivery.sender import PhasedDelivery
 from planloom.delivery.settings import PREFIX, configured_catalog
 from planloom.lineage.export import Phase, plan_requests
 from planloom.lineage.style import CLASSIC
-from planloom.plans.jobs import read_current_plans
+from planloom.plans.captures import read_current_plans
 from planloom.sources.tables import read_for_parsing, read_table
 from planloom.storage.folders import work_folder
 from planloom.typedefs.hierarchy import current_types

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from planloom.delivery.sender import ACKNOWLEDGED, RETRYABLE
 from planloom.functions.strict_json import string_at, with_json
+from planloom.functions.times import seconds_between
 from planloom.lineage.export import Phase
 from planloom.operators.rows import skew_join
 from planloom.operators.timeline import asof_join
@@ -82,7 +83,7 @@ def phase_violations(attempts: DataFrame) -> DataFrame:
     """The attempts made before ``barrier_at``, when their run's earlier phases had all been answered."""
     phases = attempts.groupBy("run_id", "phase").agg(
         F.expr("min(sent_at) AS began_at"),
-        F.expr("max(timestampadd(MILLISECOND, coalesce(latency_ms, 0), sent_at)) AS ended_at"),
+        F.expr("max(sent_at + coalesce(latency_ms, 0) * INTERVAL 1 MILLISECOND) AS ended_at"),
     )
     earlier = "PARTITION BY run_id ORDER BY phase ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     breached = phases.selectExpr("*", f"max(ended_at) OVER ({earlier}) AS barrier_at").where("began_at < barrier_at")
@@ -104,7 +105,7 @@ def catalog_lag(captures: DataFrame, attempts: DataFrame) -> DataFrame:
         "capture_id",
         "domain",
         "event.delivery_id",
-        "timestampdiff(SECOND, captured_at, event.sent_at) AS lag_seconds",
+        f"{seconds_between('captured_at', 'event.sent_at')} AS lag_seconds",
     )
 
 

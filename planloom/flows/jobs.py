@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planloom.flows import reach, structure, tables
 from planloom.flows.criticality import criticality
 from planloom.flows.similarity import similar_flows
-from planloom.plans.jobs import read_current_plans
+from planloom.plans.captures import read_current_plans
 from planloom.sources.tables import read_table
 from planloom.storage.scratch import saved
 

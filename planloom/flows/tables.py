@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planloom.functions.times import seconds_between
 from planloom.operators.rows import skew_join
 from planloom.operators.timeline import asof_join
 from planloom.plans.captures import CAPTURE_ORDER, valid_captures
@@ -81,5 +82,5 @@ def input_versions(captures: DataFrame) -> DataFrame:
         "source",
         "event.capture_id AS writer_capture_id",
         "event.domain AS writer_domain",
-        "timestampdiff(SECOND, event.captured_at, captured_at) AS age_seconds",
+        f"{seconds_between('event.captured_at', 'captured_at')} AS age_seconds",
     )

@@ -1 +1 @@
-"""Column expressions for the two kinds of text in lineage data: JSON bodies and printed SQL."""
+"""Expressions for what lineage data is made of: JSON bodies, printed SQL and zone-less times."""

@@ -9,7 +9,7 @@ from planloom.lineage import audits, graph, payloads
 from planloom.lineage.export import export_files, plan_requests
 from planloom.lineage.store import ProcessStore, build_graph
 from planloom.lineage.style import CLASSIC, LOSSLESS
-from planloom.plans.jobs import read_current_plans
+from planloom.plans.captures import read_current_plans
 from planloom.sources.batches import split_at
 from planloom.sources.tables import read_table
 from planloom.storage.folders import work_folder

@@ -49,8 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("src_label <> dst_label")
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         )
-        edges = edge_store.replace(contracted.distinct(), edges="true")
-        if not edge_store.counts["edges"]:
+        edges = edge_store.replace(contracted.distinct())
+        if edges.isEmpty():
             break
     return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
 
@@ -105,9 +105,9 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
             )
         )
         alike = _with_end_labels(edges, labels).where("src_label = dst_label").drop("dst_label")
-        alike = scratch.save(alike, unsettled=f"NOT ({settled})")
+        alike = scratch.save(alike)
         found.append(alike.where(settled).selectExpr("src AS vertex", "src_label.ancestor AS label"))
-        if not scratch.counts["unsettled"]:
-            break
         edges = alike.where(f"NOT ({settled})").select("src", "dst")
+        if edges.isEmpty():
+            break
     return reduce(DataFrame.unionByName, found).distinct()

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.operators.rows import skew_join
+from planloom.operators.rows import count_where, skew_join
 from planloom.storage.scratch import Scratch
 
 # Lengths around a cycle double with every pass; this keeps them from overflowing.
@@ -62,8 +62,9 @@ def distances(edges: DataFrame, seeds: DataFrame, per_origin: bool = False) -> D
             .agg(F.expr("min(struct(length, origin, fresh)) AS best"))
             .select("vertex", "via", "best.*")
         )
-        state = scratch.replace(best, waiting="via IS NOT NULL", improved="via IS NULL AND fresh")
-        if not (scratch.counts["waiting"] and scratch.counts["improved"]):
+        state = scratch.replace(best)
+        waiting, improved = count_where(state, "via IS NOT NULL", "via IS NULL AND fresh")
+        if not (waiting and improved):
             return state.where("via IS NULL").selectExpr("vertex", "origin", "int(length) AS distance")
 
 
@@ -74,12 +75,12 @@ def waves(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession, "waves")
     start = _waiting_rows(edges).selectExpr("vertex", "explode(array(via, NULL)) AS via", "length", "origin")
-    state = scratch.replace(_longest(start), waiting="via IS NOT NULL")
-    waiting_before = None
+    state = scratch.replace(_longest(start))
+    waiting, waiting_before = None, -1
     # A row stops waiting as soon as its `via` is settled, so once none does, only cycles hold the rest up.
-    while scratch.counts["waiting"] not in (0, waiting_before):
-        waiting_before = scratch.counts["waiting"]
-        state = scratch.replace(_longest(_advance(state)), waiting="via IS NOT NULL")
+    while waiting not in (0, waiting_before):
+        state = scratch.replace(_longest(_advance(state)))
+        waiting, waiting_before = state.where("via IS NOT NULL").count(), waiting
     return state.groupBy("vertex").agg(F.expr("int(IF(count(via) = 0, max(length), NULL)) AS wave"))
 
 
@@ -95,8 +96,8 @@ def closure(edges: DataFrame) -> DataFrame:
     stride would find each pair many times over, so it stays short.
     """
     scratch = Scratch(edges.sparkSession, "closure")
-    layers = [scratch.save(edges.selectExpr("src", "dst", "1 AS hops").distinct(), pairs="true")]
-    edge_count = pair_count = frontier_size = scratch.counts["pairs"]
+    layers = [scratch.save(edges.selectExpr("src", "dst", "1 AS hops").distinct())]
+    edge_count = pair_count = frontier_size = layers[0].count()
     radius = stride = 1
     known = layers[0]
     while frontier_size:
@@ -111,8 +112,8 @@ def closure(edges: DataFrame) -> DataFrame:
             .join(known, ["src", "dst"], "left_anti")
         )
         radius += stride
-        layers.append(scratch.save(found, pairs="true", frontier=f"hops = {radius}"))
-        pair_count += scratch.counts["pairs"]
-        frontier_size = scratch.counts["frontier"]
+        layers.append(scratch.save(found))
+        new_pairs, frontier_size = count_where(layers[-1], "true", f"hops = {radius}")
+        pair_count += new_pairs
         known = reduce(DataFrame.unionByName, layers)
     return known

@@ -16,6 +16,11 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
 
 
+def count_where(rows: DataFrame, *conditions: str) -> tuple[int, ...]:
+    """How many rows meet each SQL condition, found in one pass."""
+    return tuple(rows.selectExpr(*(f"count_if({condition})" for condition in conditions)).first())
+
+
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is sure to be able to split.
 

@@ -12,6 +12,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planloom.functions.times import slot_number
+
 SLICE_MINUTES = 60
 
 _COMBINE = {"max": "greatest({}, {})", "min": "least({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}
@@ -41,9 +43,8 @@ def with_running(
     measures: dict[str, Running],
     slice_minutes: int = SLICE_MINUTES,
 ) -> DataFrame:
-    """Add one column per measure. ``order`` starts with a zone-less time, and ``keys`` are never null."""
-    minutes = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', {order[0]})"
-    sliced = rows.selectExpr("*", f"coalesce({minutes} div {slice_minutes}, 0) AS _slice")
+    """Add one column per measure. ``order`` starts with a zone-less time; it and ``keys`` are never null."""
+    sliced = rows.selectExpr("*", f"{slot_number(order[0], slice_minutes)} AS _slice")
     cell = [*keys, "_slice"]
     other_slices = (
         sliced.groupBy(*cell)

@@ -6,10 +6,11 @@ name for the flow that the plan belongs to.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planloom.operators.rows import latest_by
+from planloom.sources.tables import read_table
 
 # The kinds of node that the catalog has a type of its own for.
 SUPPORTED_KINDS = ("Project", "Filter", "Union", "LocalRelation", "LogicalRelation")
@@ -67,6 +68,11 @@ def current_plans(captures: DataFrame, details: Sequence[str] = DETAILS) -> Data
     return latest_by(plans, ["domain"], CAPTURE_ORDER)
 
 
+def read_current_plans(spark: SparkSession, folder: str, details: Sequence[str] = DETAILS) -> DataFrame:
+    """``current_plans`` of the captures in a folder of input tables."""
+    return current_plans(read_table(spark, folder, "plan_captures"), details)
+
+
 def newer_plans(plans: DataFrame, stored: DataFrame) -> DataFrame:
     """The current plans that supersede what ``stored``, with one row per domain, holds for their domain."""
     order = f"struct({', '.join(CAPTURE_ORDER)})"

@@ -1,11 +1,9 @@
 """Jobs on captured plans. ``sf_dir`` is the folder of input tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.plans import history, nodes, subplans
-from planloom.plans.captures import DETAILS, RELATION_KINDS, current_plans, rejected_captures, valid_captures
+from planloom.plans.captures import RELATION_KINDS, read_current_plans, rejected_captures, valid_captures
 from planloom.plans.ingest import PlanStore, read_capture_files
 from planloom.sources.batches import split_at
 from planloom.sources.files import write_files
@@ -16,11 +14,6 @@ from planloom.storage.tables import replace_table
 _PLAN_SUMMARY = ("domain", "capture_id", "captured_at", "target", "size(nodes) AS node_count")
 
 
-def read_current_plans(spark: SparkSession, sf_dir: str, details: Sequence[str] = DETAILS) -> DataFrame:
-    """Each domain's current plan, with the given details of its nodes."""
-    return current_plans(read_table(spark, sf_dir, "plan_captures"), details)
-
-
 def scan_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say which capture stands for each domain, and how large its plan is."""
     return read_current_plans(spark, sf_dir, details=()).selectExpr(*_PLAN_SUMMARY)

@@ -2,18 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from planloom.functions.times import time_literal
 
 # Where the bundled jobs divide history into a first load and an increment.
 FIRST_LOAD_ENDS = datetime(2025, 3, 16)
 
 
-def time_literal(moment: datetime) -> Column:
-    """``moment`` as a zone-less timestamp, whatever the zone of the session or the machine."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
-
-
-def split_at(rows: DataFrame, arrival: str, moment: datetime = FIRST_LOAD_ENDS) -> tuple[DataFrame, DataFrame]:
+def split_at(rows: DataFrame, arrival: str, moment: datetime = FIRST_LOAD_ENDS) -> list[DataFrame]:
     """The rows that arrived before ``moment``, and the rest. Column ``arrival`` is never null."""
-    return rows.where(F.col(arrival) < time_literal(moment)), rows.where(F.col(arrival) >= time_literal(moment))
+    return [rows.where(f"{arrival} {side} {time_literal(moment)}") for side in ("<", ">=")]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from planloom.functions.times import EPOCH
+
 FORMATS = ("parquet", "orc", "json", "text")
 
 # By default Spark writes JSON times with milliseconds only.
@@ -46,8 +48,7 @@ def read_type_documents(spark: SparkSession, path: str) -> DataFrame:
     """Type catalog files, one JSON array each, as rows shaped like ``typedef_docs``."""
     return spark.read.text(path, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS doc_id",
-        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time),"
-        " TIMESTAMP_NTZ '1970-01-01 00:00:00') AS submitted_at",
+        f"{EPOCH} + unix_seconds(_metadata.file_modification_time) * INTERVAL 1 SECOND AS submitted_at",
         "string(NULL) AS team",
         "value AS body",
     )

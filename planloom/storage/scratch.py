@@ -3,8 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from planloom.storage.folders import Folder, work_folder
 
@@ -19,25 +18,17 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str):
         self._folder = Folder(spark, work_folder(spark, purpose))
         self._tables = 0
-        self.counts: dict[str, int] = {}
 
-    def save(self, rows: DataFrame, **conditions: str) -> DataFrame:
-        """Write ``rows`` and read them back. ``counts`` then tells how many met each SQL condition."""
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back."""
         self._tables += 1
         path = (self._folder / str(self._tables)).path
-        if conditions:
-            seen = Observation()
-            metrics = (F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())
-            rows.observe(seen, *metrics).write.parquet(path)
-            self.counts = seen.get
-        else:
-            rows.write.parquet(path)
-            self.counts = {}
+        rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def replace(self, rows: DataFrame, **conditions: str) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Like ``save``, but then remove the table that this object wrote just before."""
-        table = self.save(rows, **conditions)
+        table = self.save(rows)
         if self._tables > 1:
             files, superseded = (self._folder / str(self._tables - 1)).hadoop()
             files.delete(superseded, True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planloom.delivery.sender import ACKNOWLEDGED
+from planloom.functions.times import slot_number
 from planloom.streaming.upserts import once
 
 _SLOT = "10 minutes"
@@ -52,14 +53,10 @@ def request_timeliness(requests: DataFrame, attempts: DataFrame, deadline_minute
     start of the next. The last acknowledgement in the one and the first in the other settle the matter, in
     whichever order the rows arrive.
     """
-
-    def slot(time: str) -> str:
-        return f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', {time}) div {deadline_minutes}"
-
-    queued = requests.selectExpr("request_id", f"{slot('queued_at')} AS slot", "run_id", "domain", "queued_at")
+    queued_in, sent_in = (slot_number(time, deadline_minutes) for time in ("queued_at", "sent_at"))
+    queued = requests.selectExpr("request_id", f"{queued_in} AS slot", "run_id", "domain", "queued_at")
     acknowledged = attempts.where(ACKNOWLEDGED).selectExpr(
-        "request_id",
-        f"stack(2, {slot('sent_at')}, sent_at, NULL, {slot('sent_at')} - 1, NULL, sent_at) AS (slot, own, next)",
+        "request_id", f"stack(2, {sent_in}, sent_at, NULL, {sent_in} - 1, NULL, sent_at) AS (slot, own, next)"
     )
     on_time = f"max(own) >= max(queued_at) OR min(next) <= max(queued_at) + INTERVAL {deadline_minutes} MINUTES"
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from planloom.functions.times import EPOCH, seconds_between
 from planloom.storage.folders import Folder, work_folder
 
 
@@ -24,7 +25,7 @@ class Replay:
         """A stream that will deliver all rows of ``table``, roughly in the order of column ``arrival``."""
         feed = self._root / str(len(self._feeds))
         self._feeds.append(feed)
-        second = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {arrival})"
+        second = seconds_between(EPOCH, arrival)
         first, last = table.selectExpr(f"nvl(min({second}), 0)", f"nvl(max({second}), 0)").first()
         batch = F.expr(f"nvl(({second} - ({first})) * {self._batches} div {last - first + 1}, 0)")
         table.withColumn("batch", batch).write.partitionBy("batch").parquet((feed / "waiting").path)

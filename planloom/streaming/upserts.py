@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from planloom.functions.times import as_instant
 from planloom.storage.tables import KeyedTable
 
 
@@ -17,7 +18,7 @@ def once(stream: DataFrame, row_id: str, time: str, horizon: str | None = None)
     """
     if horizon is None:
         return stream.dropDuplicates([row_id])
-    timed = stream.withColumn("_event_time", F.col(time).cast("timestamp")).withWatermark("_event_time", horizon)
+    timed = stream.withColumn("_event_time", F.expr(as_instant(time))).withWatermark("_event_time", horizon)
     return timed.dropDuplicatesWithinWatermark([row_id]).drop("_event_time")
 
 
