@@ -16,13 +16,13 @@ _MEMBERS = (
     "typeName|attributes|uniqueAttributes|qualifiedName|name|description|domain|columns|condition"
     "|isAll|byName|inputs|outputs|relatedEntities|end1|end2"
 )
-_KNOWN_MEMBER = rf'[\s}}\]]*+,\s*+"(?:{_MEMBERS})"\s*+:'
+_KNOWN_MEMBER = rf'(?:,\s*+null)*+[\s}}\]]*+,[\s{{]*+"(?:{_MEMBERS})"\s*+:'
 _OTHER_TEXT_MEMBER = r'\s*+,\s*+"\w++"\s*+:\s*+"[^"\\]*+"\s*+\}\s*+\}\s*+\}\s*+\z'
 _END_OF_BODY = r"\s*+[}\]][\s}\]]*+\z"
 _AFTER_VALUE = rf"(?={_KNOWN_MEMBER}|{_OTHER_TEXT_MEMBER}|{_END_OF_BODY})"
 
 # Structure up to the opening quote of a value or of a column list, then the raw text up to the closing one.
-_NEXT_VALUE = rf'(?s)\G(.*?"\s*+:\s*+(?:\[\s*+)?+)"(.*?)"{_AFTER_VALUE}'
+_NEXT_VALUE = rf'(?s)\G(?>(.*?"\s*+:\s*+(?:\[[\snul,]*+)?+)")(.*?)"{_AFTER_VALUE}'
 
 # In a column list, a separator counts only outside of the SQL strings and back-quoted names of an item.
 _NEXT_ITEM = r"""(?s)\G((?:'(?:[^'\\]++|\\.)*+'|`[^`]*+`|(?!",\s*+(?:null,\s*+)*+").)*+)"(,[\snul,]*+)\""""
@@ -43,7 +43,7 @@ def reescape(body: Column | str) -> Column:
     """``body`` with each of its text values taken as raw text and escaped."""
 
     def mend(structure: Column, value: Column) -> Column:
-        is_list = structure.rlike(r"\[\s*+\z")
+        is_list = structure.rlike(r"\[[\snul,]*+\z")
         return F.concat(structure, F.when(is_list, _quoted_items(value)).otherwise(_quoted(value)))
 
     structures, values = (F.regexp_extract_all(body, F.lit(_NEXT_VALUE), group) for group in (1, 2))

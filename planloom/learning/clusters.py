@@ -26,8 +26,8 @@ def cluster_flows(plans: DataFrame, clusters: int = 8, seed: int = 0) -> DataFra
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         with cached(points.withColumn("features", array_to_vector("point"))) as vectors:
-            learner = KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster", maxIter=100, tol=1e-3)
-            assigned = learner.fit(vectors).transform(vectors)
+            learner = KMeans(k=clusters, seed=seed, weightCol="weight", solver="row", maxIter=100, tol=1e-3)
+            assigned = learner.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster")
     mean = ", ".join(f"sum(point[{axis}] * weight) / sum(weight)" for axis in range(len(_CLASSES)))
     means = assigned.groupBy("cluster").agg(F.expr(f"array({mean}) AS mean"))
     distance = F.expr("sqrt(aggregate(zip_with(point, mean, (p, m) -> p - m), 0D, (sum, gap) -> sum + gap * gap))")

@@ -8,6 +8,7 @@ from planloom.lineage import payloads
 from planloom.lineage.graph import dataset_names
 from planloom.lineage.steps import with_all_steps
 from planloom.lineage.style import LOSSLESS, Style
+from planloom.operators.rows import explode_once
 from planloom.plans.captures import current_plans
 from planloom.plans.ingest import set_rejects_aside
 from planloom.plans.nodes import plan_columns
@@ -59,8 +60,7 @@ def with_requests(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
 
 def request_rows(plans: DataFrame, *columns: str) -> DataFrame:
     """One row per element of ``requests``, numbered by ``seq``, beside the given columns of its plan."""
-    numbered = plans.selectExpr(*columns, "posexplode(requests) AS (seq, request)")
-    return numbered.select(*columns, "seq", "request.*")
+    return explode_once(plans, "requests", "seq", "request").select(*columns, "seq", "request.*")
 
 
 def plan_requests(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:

@@ -19,7 +19,7 @@ def named_steps(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
     """Every kept node with its names and datasets. Nodes that share a name each keep their row."""
     return step_rows(plans, style).selectExpr(
         "domain",
-        "step.place.pos",
+        "pos",
         "step.place.parent_pos",
         "step.node.kind",
         f"{LABEL} AS label",
@@ -37,7 +37,7 @@ def processes(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
     return owners.selectExpr(
         *plan_columns(plans),
         f"{style.process_name} AS qualified_name",
-        "step.place.pos",
+        "pos",
         f"{style.process_type} AS type_name",
         f"{style.display_name} AS name",
         f"{COLUMNS} AS columns",

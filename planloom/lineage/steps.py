@@ -7,6 +7,7 @@ every entity follows from one step alone, so nothing after the choice of plans n
 from pyspark.sql import DataFrame
 
 from planloom.lineage.style import Style
+from planloom.operators.rows import explode_once
 from planloom.plans.captures import SUPPORTED_KINDS
 from planloom.plans.layout import wiring
 from planloom.plans.nodes import plan_columns
@@ -42,6 +43,6 @@ def with_steps(plans: DataFrame, style: Style) -> DataFrame:
 
 
 def step_rows(plans: DataFrame, style: Style) -> DataFrame:
-    """One row per kept ``step`` of the valid plans."""
-    wired = with_all_steps(plans, style)
-    return wired.selectExpr(*plan_columns(plans), "explode(steps) AS step").where("step.place.kept")
+    """One row per kept ``step`` of the valid plans, with its ``pos``."""
+    steps = explode_once(with_all_steps(plans, style), "steps", "pos", "step")
+    return steps.where("step.place.kept")

@@ -42,6 +42,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def explode_once(rows: DataFrame, array: str, position: str, element: str) -> DataFrame:
+    """Replace a costly array column by one row per element, computing the array once.
+
+    Before a plain explode the optimizer tests for an empty array, and computes it twice more for that.
+    """
+    exploded = rows.selectExpr(f"* EXCEPT ({array})", f"posexplode_outer({array}) AS ({position}, {element})")
+    return exploded.where(f"{position} IS NOT NULL")
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores; leave others alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
