@@ -39,7 +39,7 @@ def catalog_dangling_references(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_type_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check every entity post against the current type definitions."""
-    types = current_types(read_for_parsing(spark, sf_dir, "typedef_docs"))
+    types = current_types(read_for_parsing(spark, sf_dir, "typedef_docs"), ["attributes"])
     return checks.type_violations(_requests(spark, sf_dir), types)
 
 

@@ -8,17 +8,18 @@ shuffled. Repeated rows stay; each job drops them once its rows are narrow.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planloom.functions.strict_json import array_at, string_at, with_json
+from planloom.functions.strict_json import ROOT, array_at, string_at, strings_in, with_json
 from planloom.operators.rows import with_column_once
 
 POST_ORDER = ("queued_at", "request_id")
-ATTRIBUTES = "$.entity.attributes"
+ATTRIBUTES = f"{ROOT}.entity.attributes"
 
 _NAME = "uniqueAttributes.qualifiedName"
+_POINTER = "struct<uniqueAttributes: struct<qualifiedName: variant>>"
 _REASON = """
     CASE
         WHEN body IS NULL THEN 'no_body'
-        WHEN NOT is_json THEN 'malformed'
+        WHEN json IS NULL THEN 'malformed'
         WHEN endpoint NOT IN ('entity', 'relationship') THEN NULL
         WHEN _names.type_name IS NULL THEN 'no_type'
         WHEN _names.qualified_name IS NULL AND (_names.end1 IS NULL OR _names.end2 IS NULL) THEN 'no_name'
@@ -29,14 +30,14 @@ _REASON = """
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``json``, the names that identify a post, and the ``reason`` why it can't be accepted, if any."""
     is_entity, is_relationship = F.expr("endpoint = 'entity'"), F.expr("endpoint = 'relationship'")
-    type_name = F.when(is_entity, string_at("json", "$.entity.typeName")).when(
-        is_relationship, string_at("json", "$.typeName")
+    type_name = F.when(is_entity, string_at("json", f"{ROOT}.entity.typeName")).when(
+        is_relationship, string_at("json", f"{ROOT}.typeName")
     )
     names = F.struct(
         type_name.alias("type_name"),
         F.when(is_entity, string_at("json", f"{ATTRIBUTES}.qualifiedName")).alias("qualified_name"),
-        F.when(is_relationship, string_at("json", f"$.end1.{_NAME}")).alias("end1"),
-        F.when(is_relationship, string_at("json", f"$.end2.{_NAME}")).alias("end2"),
+        F.when(is_relationship, string_at("json", f"{ROOT}.end1.{_NAME}")).alias("end1"),
+        F.when(is_relationship, string_at("json", f"{ROOT}.end2.{_NAME}")).alias("end2"),
     )
     named = with_column_once(with_json(requests, "body"), "_names", names)
     return named.selectExpr(*requests.columns, "json", "_names.*", _REASON)
@@ -56,8 +57,8 @@ def relationship_posts(requests: DataFrame) -> DataFrame:
 
 def referenced_names(attribute: str) -> Column:
     """The names that a parsed entity's list attribute refers to; empty if it has no such list."""
-    names = F.transform(array_at("json", f"{ATTRIBUTES}.{attribute}"), lambda item: string_at(item, f"$.{_NAME}"))
-    return F.coalesce(F.array_compact(names), F.array())
+    pointers = array_at("json", f"{ATTRIBUTES}.{attribute}", _POINTER)
+    return strings_in(pointers["uniqueAttributes"]["qualifiedName"])
 
 
 def references() -> Column:

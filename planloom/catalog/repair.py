@@ -16,10 +16,11 @@ _MEMBERS = (
     "typeName|attributes|uniqueAttributes|qualifiedName|name|description|domain|columns|condition"
     "|isAll|byName|inputs|outputs|relatedEntities|end1|end2"
 )
-_KNOWN_MEMBER = rf'(?:,\s*+null)*+[\s}}\]]*+,[\s{{]*+"(?:{_MEMBERS})"\s*+:'
-_OTHER_TEXT_MEMBER = r'\s*+,\s*+"\w++"\s*+:\s*+"[^"\\]*+"\s*+\}\s*+\}\s*+\}\s*+\z'
-_END_OF_BODY = r"\s*+[}\]][\s}\]]*+\z"
-_AFTER_VALUE = rf"(?={_KNOWN_MEMBER}|{_OTHER_TEXT_MEMBER}|{_END_OF_BODY})"
+_TO_NEXT_MEMBER = r"(?:,\s*+null)*+[\s}\]]*+,[\s{]*+"
+_KNOWN_MEMBER = rf'"(?:{_MEMBERS})"\s*+:'
+_STRAY_LAST_MEMBER = r'"\w++"\s*+:\s*+"[^"\\]*+"(?:\s*+\}){3}\s*+\z'
+_END_OF_BODY = r"(?:,\s*+null)*+\s*+[}\]][\s}\]]*+\z"
+_AFTER_VALUE = rf"(?={_TO_NEXT_MEMBER}(?:{_KNOWN_MEMBER}|{_STRAY_LAST_MEMBER})|{_END_OF_BODY})"
 
 # Structure up to the opening quote of a value or of a column list, then the raw text up to the closing one.
 _NEXT_VALUE = rf'(?s)\G(?>(.*?"\s*+:\s*+(?:\[[\snul,]*+)?+)")(.*?)"{_AFTER_VALUE}'

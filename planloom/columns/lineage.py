@@ -26,24 +26,24 @@ def upstream_columns(plans: DataFrame) -> DataFrame:
     ``hops`` is the fewest flows in between, 1 for a table that the flow scans itself. ``computed`` is false if
     the values can arrive unchanged. ``origin_table`` is null for inline rows and unrecorded scans.
     """
-    direct = saved(traced_columns(plans.select("domain", "target", "nodes"), thorough=True), "column-traces")
-    read_on = direct.selectExpr("source AS target", "origin_column AS output_name").distinct()
+    traced = traced_columns(plans.select("domain", "target", "nodes"), thorough=True).drop("relation_pos")
+    direct = saved(traced.withColumnRenamed("source", "origin_table").distinct(), "column-traces")
+    read_on = direct.selectExpr("origin_table AS target", "origin_column AS output_name").distinct()
     # A vertex is a column together with whether the way up to it has passed a computation.
     edges = (
         skew_join(direct, read_on, read_on.columns)
         .selectExpr("*", "explode(array(false, true)) AS so_far")
         .selectExpr(
             f"{_vertex('target', 'output_name', 'so_far')} AS src",
-            f"{_vertex('source', 'origin_column', 'so_far OR computed')} AS dst",
+            f"{_vertex('origin_table', 'origin_column', 'so_far OR computed')} AS dst",
         )
     )
+    onward = closure(edges).selectExpr("src", f"from_json(dst, '{_VERTEX}') AS origin", "hops + 1 AS hops")
     output = ["domain", "output_idx", "output_name"]
-    scanned = direct.selectExpr(*output, f"{_vertex('source', 'origin_column', 'computed')} AS src").distinct()
-    beyond = skew_join(scanned, closure(edges), ["src"]).selectExpr(*output, "dst", "hops + 1 AS hops")
+    scanned = direct.selectExpr(*output, f"{_vertex('origin_table', 'origin_column', 'computed')} AS src")
     return (
-        scanned.selectExpr(*output, "src AS dst", "1 AS hops")
-        .unionByName(beyond)
-        .selectExpr(*output, "hops", f"inline(array(from_json(dst, '{_VERTEX}')))")
+        direct.selectExpr(*output, "origin_table", "origin_column", "computed", "1 AS hops")
+        .unionByName(skew_join(scanned, onward, ["src"]).select(*output, "origin.*", "hops"))
         .groupBy(*output, "origin_table", "origin_column")
         .agg(F.min("hops").alias("hops"), F.every("computed").alias("computed"))
     )

@@ -9,6 +9,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from planloom.functions.sql_text import mentioned_names, output_body, output_name
 from planloom.plans.captures import RELATION_KINDS
@@ -17,16 +19,6 @@ from planloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TRACE = pa.struct(
-    {
-        "output_idx": pa.int32(),
-        "relation_pos": pa.int32(),
-        "output_name": pa.string(),
-        "source": pa.string(),
-        "origin_column": pa.string(),
-        "computed": pa.bool_(),
-    }
-)
 _TRACES = (
     "array<struct<output_idx: int, relation_pos: int, output_name: string, source: string,"
     " origin_column: string, computed: boolean>>"
@@ -41,9 +33,11 @@ def _link(nodes: list[dict], thorough: bool) -> None:
         if node["kind"] in ("Filter", "Union"):
             names = children[0]["names"] if children else []
         elif node["kind"] in ("Project", *RELATION_KINDS):
-            names = node["names"] or []
+            names = [] if node["names"] is None else node["names"].tolist()
+        elif thorough:
+            names = list(dict.fromkeys(name for child in children for name in child["names"]))
         else:
-            names = list(dict.fromkeys(name for child in children for name in child["names"] if thorough))
+            names = []
         node.update(pos=pos, children=children, names=names)
         stack.append(node)
 
@@ -58,7 +52,7 @@ def _inputs(node: dict, index: int) -> Iterator[tuple[dict, int, bool]]:
                 yield child, index, False
         elif (wanted := node["bodies" if kind == "Project" else "names"][index]) in names:
             yield child, names.index(wanted), False
-        elif node.get("mentions"):
+        elif node.get("mentions") is not None:
             yield from ((child, names.index(name), True) for name in node["mentions"][index] if name in names)
 
 
@@ -83,10 +77,14 @@ def traced_columns(plans: DataFrame, thorough: bool) -> DataFrame:
     Copies, renames, filters and unions are always followed. A ``thorough`` trace also goes through computed
     expressions, to every column that they mention, and by name through joins and other unsupported nodes.
     """
+    result_type = DataType.fromDDL(_TRACES)
+    arrow_type = to_arrow_type(result_type)
 
-    @F.arrow_udf(_TRACES)
+    @F.arrow_udf(result_type)
     def trace_columns(node_lists: pa.Array) -> pa.Array:
-        return pa.array([list(_traces(nodes, thorough)) for nodes in node_lists.to_pylist()], pa.list_(_TRACE))
+        # Ten times faster than to_pylist, which wraps every value in an Arrow scalar first.
+        batch = node_lists.to_numpy(zero_copy_only=False)
+        return pa.array([list(_traces(nodes, thorough)) for nodes in batch], arrow_type)
 
     def split(node: Column) -> Column:
         bodies = F.when(node["kind"] == "Project", F.transform(node["columns"], output_body))

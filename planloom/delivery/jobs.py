@@ -37,7 +37,7 @@ def register_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sink_typedefs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send only the last definition of each entity type, in parallel waves with supertypes first."""
-    types = current_types(read_for_parsing(spark, sf_dir, "typedef_docs"))
+    types = current_types(read_for_parsing(spark, sf_dir, "typedef_docs"), ["definition"])
     receipts = publish.register_current_types(types, stand_in(refuse_malformed), work_folder(spark, "types"))
     return receipts.selectExpr("type_name", "phase AS wave", "status")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planloom.delivery.sender import ACKNOWLEDGED, RETRYABLE
-from planloom.functions.strict_json import string_at, with_json
+from planloom.functions.strict_json import ROOT, string_at, with_json
 from planloom.functions.times import seconds_between
 from planloom.lineage.export import Phase
 from planloom.operators.rows import skew_join
@@ -74,7 +74,7 @@ def dead_letters(attempts: DataFrame) -> DataFrame:
         "attempts",
         F.col("sent_at").alias("last_sent_at"),
         F.col("status").alias("last_status"),
-        string_at("json", "$.errorCode").alias("error_code"),
+        string_at("json", f"{ROOT}.errorCode").alias("error_code"),
         F.expr(f"{RETRYABLE} AS retryable"),
     )
 

@@ -7,6 +7,7 @@ harmless for a catalog that upserts by qualified name.
 
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,24 +76,27 @@ class PhasedDelivery:
         if not self._stored("requests"):
             replace_table(requests, f"{self._path}/requests", partition_by=["phase"])
         requests = self._spark.read.schema(requests.schema).parquet(*self._stored("requests"))
-        schema = self._outcomes(requests, requests).schema
+        phases = sorted(row.phase for row in requests.select("phase").distinct().collect())
+        outcomes = self._send_phase(requests.limit(0))
         finished = []
-        for phase in sorted(row.phase for row in requests.select("phase").distinct().collect()):
-            if last_phase is not None and phase > last_phase:
-                break
+        for phase in takewhile(lambda phase: last_phase is None or phase <= last_phase, phases):
             if not self._stored(f"phase-{phase}"):
-                earlier = self._spark.read.schema(schema).parquet(*finished)
-                stopped = earlier.where("outcome = 'failed'").select(self._run).distinct()
+                failed = outcomes.where("outcome = 'failed'")
                 waiting = requests.where(F.col("phase") == phase)
-                due, held = (skew_join(waiting, stopped, [self._run], how) for how in ("left_anti", "left_semi"))
-                replace_table(self._outcomes(due, held), f"{self._path}/phase-{phase}")
+                sent = self._send_phase(waiting, None if failed.isEmpty() else failed)
+                replace_table(sent, f"{self._path}/phase-{phase}")
             finished += self._stored(f"phase-{phase}")
-        return self._spark.read.schema(schema).parquet(*finished)
+            outcomes = self._spark.read.schema(outcomes.schema).parquet(*finished)
+        return outcomes
 
     def _stored(self, name: str) -> list[str]:
         return WriteLog(self._spark, f"{self._path}/{name}").live()
 
-    def _outcomes(self, due: DataFrame, held: DataFrame) -> DataFrame:
-        sent = _sending(due, self._catalog).selectExpr("*", f"IF({ACKNOWLEDGED}, 'delivered', 'failed') AS outcome")
+    def _send_phase(self, waiting: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+        if failed is None:
+            outcome = f"IF({ACKNOWLEDGED}, 'delivered', 'failed') AS outcome"
+            return _sending(waiting, self._catalog).selectExpr("*", outcome)
+        stopped = failed.select(self._run).distinct()
+        due, held = (skew_join(waiting, stopped, [self._run], how) for how in ("left_anti", "left_semi"))
         unsent = held.selectExpr("* EXCEPT (body)", "'held_back' AS outcome")
-        return sent.unionByName(unsent, allowMissingColumns=True)
+        return self._send_phase(due).unionByName(unsent, allowMissingColumns=True)

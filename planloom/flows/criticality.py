@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from planloom.flows.tables import fed_reads
 from planloom.operators.rows import skew_join
+from planloom.sources.tables import inline_table
 from planloom.storage.scratch import Scratch, saved
 
 _ITERATIONS_PER_TABLE = 5
@@ -64,7 +65,7 @@ def criticality(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -
         "transfers",
     )
     scratch = Scratch(flows.sparkSession, "pools")
-    pools = flows.sparkSession.sql("SELECT 'common' AS pool, 1D AS amount")
+    pools = inline_table(flows.sparkSession, [("common", 1.0)], "pool string, amount double")
     for iteration in range(1, iterations + 1):
         pools = _pour(transfers, pools)
         if iteration % _ITERATIONS_PER_TABLE == 0:

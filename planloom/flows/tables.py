@@ -7,6 +7,7 @@ from planloom.functions.times import seconds_between
 from planloom.operators.rows import skew_join
 from planloom.operators.timeline import asof_join
 from planloom.plans.captures import CAPTURE_ORDER, valid_captures
+from planloom.storage.scratch import saved
 
 _SOURCES = "array_distinct(array_compact(nodes.source)) AS sources"
 
@@ -74,7 +75,8 @@ def links(plans: DataFrame, owners: DataFrame) -> DataFrame:
 
 def input_versions(captures: DataFrame) -> DataFrame:
     """For each run and table that it read, the last earlier run to write the table, and how long before."""
-    runs = valid_captures(captures, ["source"]).selectExpr(*CAPTURE_ORDER, "domain", "target", _SOURCES).distinct()
+    runs = valid_captures(captures, ["source"]).selectExpr(*CAPTURE_ORDER, "domain", "target", _SOURCES)
+    runs = saved(runs.distinct(), "runs")
     scans = runs.selectExpr(*CAPTURE_ORDER, "explode(sources) AS source")
     writes = runs.where("target IS NOT NULL").selectExpr("target AS source", *CAPTURE_ORDER, "domain")
     return asof_join(scans, writes, ["source"], "captured_at", CAPTURE_ORDER, "last_before").selectExpr(

@@ -10,31 +10,29 @@ from pyspark.sql import functions as F
 
 from planloom.operators.rows import with_column_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The path of the parsed value within the column that ``with_json`` adds.
+ROOT = "$[0]"
 
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
-    """Parse column ``text`` once, adding ``is_json`` and the variant ``json`` (null unless it is JSON).
+    """Parse column ``text`` once into the variant ``json``, which is null unless the text is strict JSON.
 
-    The text is parsed as the first element of ``[text, checksum]``. It is exactly one value only if the
-    checksum comes out as the second and last element, which no trailing text can bring about.
+    What is parsed is ``[text, checksum]``. The text is exactly one value only if the checksum comes out as
+    the second element, which no trailing text can bring about. The value itself lies at ``ROOT``.
 
     The standard allows a member name to repeat, and the last value counts. Spark offers that only as a
     session setting, so it is switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.expr(f"concat('[', {text}, ',', xxhash64({text}), ']')")
-    intact = f"size(_pair) = 2 AND try_cast(get(_pair, 1) AS bigint) = xxhash64({text})"
-    return (
-        with_column_once(rows, "_pair", F.from_json(wrapped, "array<variant>", _STRICT))
-        .selectExpr("*", f"({intact}) IS TRUE AS is_json")
-        .selectExpr("* EXCEPT (_pair)", "IF(is_json, get(_pair, 0), NULL) AS json")
-    )
+    pair = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    intact = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
+    parsed = with_column_once(rows, "_pair", pair)
+    return parsed.selectExpr("* EXCEPT (_pair)", f"IF({intact}, _pair, NULL) AS json")
 
 
 def _scalar_at(value: Column | str, path: str, sql_type: str) -> Column:
-    member = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(member) == sql_type, member.try_cast(sql_type))
+    member = value if path == "$" else F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(member) == sql_type, F.try_variant_get(value, path, sql_type))
 
 
 def string_at(value: Column | str, path: str = "$") -> Column:
@@ -47,9 +45,17 @@ def boolean_at(value: Column | str, path: str = "$") -> Column:
     return _scalar_at(value, path, "BOOLEAN")
 
 
-def array_at(value: Column | str, path: str = "$") -> Column:
-    """The elements of the JSON array at ``path``, as variants; null if there is anything else."""
-    return F.try_variant_get(value, path, "array<variant>")
+def array_at(value: Column | str, path: str = "$", element: str = "variant") -> Column:
+    """The JSON array at ``path``; null if there is anything else.
+
+    A struct type as ``element`` picks members without copying the rest. What doesn't fit it becomes null.
+    """
+    return F.try_variant_get(value, path, f"array<{element}>")
+
+
+def strings_in(variants: Column) -> Column:
+    """Those of an array of variants that are JSON strings; empty for a null array."""
+    return F.coalesce(F.array_compact(F.transform(variants, lambda item: string_at(item))), F.array())
 
 
 def member_names_at(value: Column | str, path: str = "$") -> Column:

@@ -8,14 +8,11 @@ from planloom.lineage import payloads
 from planloom.lineage.graph import dataset_names
 from planloom.lineage.steps import with_all_steps
 from planloom.lineage.style import LOSSLESS, Style
-from planloom.operators.rows import explode_once
 from planloom.plans.captures import current_plans
 from planloom.plans.ingest import set_rejects_aside
 from planloom.plans.nodes import plan_columns
 from planloom.storage.tables import replace_table
 
-REQUEST = "struct<phase: int, endpoint: string, request_key: string, body: string>"
-
 
 class Phase(IntEnum):
     """A body refers only to earlier phases, so the entities of one phase may be sent in any order."""
@@ -31,41 +28,67 @@ class Phase(IntEnum):
         return {Phase.TYPES: "types/typedefs", Phase.RELATIONSHIPS: "relationship"}.get(self, "entity")
 
 
-def _request(phase: Phase, key: str, body: str) -> str:
-    return f"struct({phase} AS phase, '{phase.endpoint}' AS endpoint, {key} AS request_key, {body} AS body)"
+def _agenda(style: Style) -> str:
+    """SQL for what a plan with ``steps`` has to send, in order: a phase and a step for each request.
+
+    The first two stand for the flow's output and input. Only the flow's body needs more than one step, so it
+    is rendered here; the others are rendered after exploding, in generated code.
+    """
 
+    def item(phase: Phase, step: str = "steps[0]", body: str = "string(NULL)") -> str:
+        return f"struct({phase} AS phase, {step} AS step, {body} AS flow_body)"
 
-def with_requests(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
-    """Replace the ``nodes`` of valid plans by the array ``requests``, empty if the root isn't kept."""
-    dataset = _request(Phase.DATASETS, "dataset", payloads.dataset_body(style, "dataset"))
-    process = _request(Phase.PROCESSES, style.process_name, payloads.process_body(style))
-    flow = _request(Phase.FLOW, style.flow_name, payloads.flow_body(style))
-    pair = f"concat({style.parent_name}, '>', {style.process_name})"
-    relationship = _request(Phase.RELATIONSHIPS, pair, payloads.relationship_body(style))
-    requests = f"""
-        concat(
-            transform({dataset_names(style)}, dataset -> {dataset}),
-            transform(filter(steps, step -> step.place.owns_process), step -> {process}),
-            array({flow}),
-            transform(filter(steps, step -> step.place.owns_relationship), step -> {relationship})
-        )
+    def owners(phase: Phase, entity: str) -> str:
+        return f"transform(filter(steps, step -> step.place.owns_{entity}), step -> {item(phase, 'step')})"
+
+    return f"""
+        CASE WHEN size(steps) > 0 THEN concat(
+            array_repeat({item(Phase.DATASETS)}, 2),
+            {owners(Phase.DATASETS, "link")},
+            {owners(Phase.PROCESSES, "process")},
+            array({item(Phase.FLOW, body=payloads.flow_body(style))}),
+            {owners(Phase.RELATIONSHIPS, "relationship")}
+        ) END
+    """
+
+
+def _by_phase(dataset: str, process: str, flow: str, relationship: str) -> str:
+    return f"""
+        CASE phase
+            WHEN {Phase.DATASETS} THEN {dataset}
+            WHEN {Phase.PROCESSES} THEN {process}
+            WHEN {Phase.FLOW} THEN {flow}
+            WHEN {Phase.RELATIONSHIPS} THEN {relationship}
+        END
     """
+
+
+def requests_or_placeholder(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
+    """The requests of valid plans beside their other columns. A plan without any keeps one row of nulls."""
     others = plan_columns(plans)
+    dataset = f"IF(seq = 1, {style.flow_input}, {style.output_name})"
+    pair = f"concat({style.parent_name}, '>', {style.process_name})"
+    endpoint = _by_phase(*(f"'{phase.endpoint}'" for phase in Phase if phase > Phase.TYPES))
+    key = _by_phase(dataset, style.process_name, style.flow_name, pair)
+    body = _by_phase(
+        payloads.dataset_body(style, "request_key"),
+        payloads.process_body(style),
+        "flow_body",
+        payloads.relationship_body(style),
+    )
     return (
         with_all_steps(plans, style)
         .selectExpr(*others, "filter(steps, step -> step.place.kept) AS steps")
-        .selectExpr(*others, f"IF(size(steps) > 0, {requests}, array()) AS requests")
+        .selectExpr(*others, f"posexplode_outer({_agenda(style)}) AS (seq, item)")
+        .selectExpr(*others, "seq", "item.*")
+        .selectExpr("*", f"{key} AS request_key")
+        .selectExpr(*others, "seq", "phase", f"{endpoint} AS endpoint", "request_key", f"{body} AS body")
     )
 
 
-def request_rows(plans: DataFrame, *columns: str) -> DataFrame:
-    """One row per element of ``requests``, numbered by ``seq``, beside the given columns of its plan."""
-    return explode_once(plans, "requests", "seq", "request").select(*columns, "seq", "request.*")
-
-
 def plan_requests(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
     """``domain, seq, phase, endpoint, request_key, body`` for current plans, without any shuffle."""
-    return request_rows(with_requests(plans.select("domain", "nodes"), style), "domain")
+    return requests_or_placeholder(plans.select("domain", "nodes"), style).where("seq IS NOT NULL")
 
 
 def export_files(captures: DataFrame, path: str, style: Style = LOSSLESS) -> DataFrame:

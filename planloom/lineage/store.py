@@ -9,7 +9,7 @@ from planloom.lineage import graph
 from planloom.lineage.style import LOSSLESS, Style
 from planloom.plans.captures import current_plans, newer_plans
 from planloom.plans.ingest import set_rejects_aside
-from planloom.storage.scratch import cached
+from planloom.storage.scratch import Scratch
 from planloom.storage.tables import DELETED, KeyedTable, replace_table
 
 
@@ -32,7 +32,8 @@ class GraphTables(NamedTuple):
 def build_graph(captures: DataFrame, path: str, style: Style = LOSSLESS) -> GraphTables:
     """Replace the four graph tables and the list of rejects under ``path``, and read the tables back."""
     set_rejects_aside(captures, f"{path}/rejects")
-    with cached(current_plans(captures)) as plans:
+    with Scratch(captures.sparkSession, "plans") as scratch:
+        plans = scratch.save(current_plans(captures))
         return GraphTables(
             replace_table(graph.processes(plans, style), f"{path}/processes"),
             replace_table(graph.datasets(plans, style), f"{path}/datasets"),
@@ -62,12 +63,13 @@ class ProcessStore:
         ``action`` is insert, update, delete or unchanged. Older captures and repeats renew nothing.
         """
         roots = self.table.read([*self._KEYS, "captured_at", "capture_id"], where="pos = 0")
-        with cached(newer_plans(current_plans(captures), roots)) as plans:
+        with Scratch(captures.sparkSession, "plans") as scratch:
+            plans = scratch.save(newer_plans(current_plans(captures), roots))
             content = f"struct({', '.join(self._CONTENT)})"
             before = (
-                self.table.read([*self._KEYS, "pos", *self._CONTENT], matching=plans.select("domain"))
+                self.table.read([*self._KEYS, *self._CONTENT])
                 .join(plans.selectExpr("domain", "capture_id AS renewed_by"), "domain")
-                .selectExpr(*self._KEYS, "renewed_by", "pos AS pos_before", f"{content} AS before")
+                .selectExpr(*self._KEYS, "renewed_by", f"{content} AS before")
             )
             action = f"""
                 CASE
@@ -83,12 +85,12 @@ class ProcessStore:
                     "action": F.expr(action),
                     DELETED: F.col("pos").isNull(),
                     "capture_id": F.coalesce("capture_id", "renewed_by"),
-                    "pos": F.coalesce("pos", "pos_before"),
                 }
             )
             return self.table.upsert(changes).select(*self._KEYS, "action", "capture_id")
 
     def account_for(self, changes: DataFrame) -> DataFrame:
         """The result of the last ``merge``, completed by the untouched processes as unchanged."""
-        untouched = self.table.read([*self._KEYS, "capture_id"]).join(changes, self._KEYS, "left_anti")
+        renewed = changes.select("domain").distinct()
+        untouched = self.table.read([*self._KEYS, "capture_id"]).join(renewed, "domain", "left_anti")
         return changes.unionByName(untouched.withColumn("action", F.lit("unchanged")))

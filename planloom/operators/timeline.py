@@ -1,8 +1,8 @@
-"""Windows and as-of joins along time, for keys whose history is too large for one task.
+"""Windows and as-of joins along a key's history, for histories that are too large for one task.
 
-A key's history is cut into slices of time. Windows run inside each slice, and what a row needs from other
-slices comes from a table of pre-aggregated slice totals. The largest group is therefore one slice of one
-key, or one total per slice.
+All rows are range-partitioned by key and order into *slices* of about equal size. Windows run within a slice.
+Only a key that straddles a boundary needs anything from other slices, and gets it from their pre-aggregated
+totals. No group is larger than a slice, however hot a key is and however close together its times are.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.functions.times import slot_number
-
-SLICE_MINUTES = 60
+from planloom.storage.scratch import saved
 
 _COMBINE = {"max": "greatest({}, {})", "min": "least({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}
 
@@ -37,17 +35,19 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: dict[str, Running],
-    slice_minutes: int = SLICE_MINUTES,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
 ) -> DataFrame:
-    """Add one column per measure. ``order`` starts with a zone-less time; it and ``keys`` are never null."""
-    sliced = rows.selectExpr("*", f"{slot_number(order[0], slice_minutes)} AS _slice")
-    cell = [*keys, "_slice"]
+    """Add one column per measure. ``keys`` are never null."""
+    hashed = ["_hash", *keys]
+    ranged = rows.withColumn("_hash", F.xxhash64(*keys)).repartitionByRange(*hashed, *order)
+    sliced = saved(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+
+    # A key that straddles a boundary is the last of some slice. That is one number per slice to broadcast.
+    last_keys = sliced.groupBy("_slice").agg(F.max("_hash").alias("_hash"))
+    cell = [*hashed, "_slice"]
     other_slices = (
-        sliced.groupBy(*cell)
+        sliced.join(F.broadcast(last_keys), "_hash", "left_semi")
+        .groupBy(*cell)
         .agg(*(F.expr(f"{m.function}({m.value}) AS _{name}") for name, m in measures.items()))
         .selectExpr(*cell, *(f"{m.window(f'_{n}', keys, ['_slice'])} AS _{n}" for n, m in measures.items()))
     )
@@ -55,13 +55,13 @@ def with_running(
         f"{_COMBINE[m.function].format(f'_{name}', m.window(m.value, cell, order))} AS {name}"
         for name, m in measures.items()
     )
-    return sliced.join(other_slices, cell).selectExpr(*rows.columns, *combined)
+    return sliced.join(other_slices, cell, "left").selectExpr(*rows.columns, *combined)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous``: the ``order`` and ``carried`` columns of the key's row before, null for the first."""
+    """Add ``previous``: the ``order`` and ``carried`` columns of the key's row before, if there is one."""
     previous = Running("max", f"struct({', '.join([*order, *carried])})")
     return with_running(rows, keys, order, {"previous": previous})
 
@@ -87,5 +87,7 @@ def asof_join(
         allowMissingColumns=True,
     )
     nearest = Running("max", "_own") if match == "last_before" else Running("min", "_own", over="later")
-    matched = with_running(timeline, keys, ["_time", "_is_event"], {"event": nearest})
+    matched = with_running(
+        timeline.selectExpr("*", "hash(*) AS _tie"), keys, ["_time", "_is_event", "_tie"], {"event": nearest}
+    )
     return matched.where("NOT _is_event").select(*probes.columns, "event")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planloom.functions.strict_json import fingerprint
+from planloom.operators.rows import explode_once
 from planloom.operators.timeline import Running, with_previous, with_running
 from planloom.plans.captures import CAPTURE_ORDER, DETAILS, valid_captures
 from planloom.plans.nodes import placed_nodes
@@ -86,7 +87,7 @@ def frequent_conditions(captures: DataFrame, one_in: int = 1000) -> DataFrame:
     conditions = "array_compact(filter(nodes, node -> node.kind = 'Filter').condition) AS conditions"
     runs = valid_captures(captures, ["condition"]).selectExpr("capture_id", conditions).distinct()
     counts = (
-        runs.selectExpr("explode(conditions) AS condition")
+        explode_once(runs, "conditions", "ordinal", "condition")
         .groupBy("condition")
         .agg(F.count("*").alias("occurrences"))
     )

@@ -12,7 +12,8 @@ class Scratch:
     """Numbered Parquet tables in a new work folder.
 
     Unlike a checkpoint, a table tells the optimizer its true size, so the next query can broadcast it
-    exactly when it is small, and size estimates don't compound over the passes of a loop.
+    exactly when it is small, and size estimates don't compound over the passes of a loop. Used in a ``with``
+    block, the folder is removed at the end; otherwise it stays for the lazy results that read from it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -30,10 +31,20 @@ class Scratch:
         """Like ``save``, but then remove the table that this object wrote just before."""
         table = self.save(rows)
         if self._tables > 1:
-            files, superseded = (self._folder / str(self._tables - 1)).hadoop()
-            files.delete(superseded, True)
+            self._remove(self._folder / str(self._tables - 1))
         return table
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(self._folder)
+
+    @staticmethod
+    def _remove(own_folder: Folder) -> None:
+        files, path = own_folder.hadoop()
+        files.delete(path, True)
+
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` as read back from a scratch table, for a costly result that is needed more than once."""

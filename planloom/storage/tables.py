@@ -72,10 +72,11 @@ def open_table(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
 
 class KeyedTable:
-    """A table with one row per key. An upsert writes only the rows that it changes.
+    """A table in which a write replaces the row, or all the rows, of each key that it mentions.
 
-    Reading takes each key's last version. Once ``compact_after`` writes have piled up, they are folded
-    into one.
+    An upsert writes only those rows, and reading takes each key from its last write. As long as the changes
+    are small beside the first write, that needs no shuffle of the table. Once ``compact_after`` writes have
+    piled up, they are folded into one.
     """
 
     def __init__(
@@ -96,27 +97,33 @@ class KeyedTable:
     def read(
         self, columns: Sequence[str] | None = None, matching: DataFrame | None = None, where: str = "true"
     ) -> DataFrame:
-        """The table, cut down before versions are compared so that less is shuffled.
+        """The table, cut down before versions are compared so that less is read.
 
         ``columns`` must include the keys. ``matching`` holds key columns, and only their rows are read.
-        The SQL condition ``where`` must hold for all versions of a key or for none.
+        ``where`` is an SQL condition on the rows.
         """
         columns = columns or self._schema.names
         live = self._log.live()
-        rows = self._spark.read.schema(self._stored).parquet(*live)
-        rows = rows.where(where).select(*columns, DELETED, "_write")
+        rows = self._scan(live).where(f"NOT {DELETED} AND ({where})").select(*columns, "_write")
         if matching is not None:
             rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(live) > 1:
-            rows = latest_by(rows, self._keys, ["_write"])
-        return rows.where(f"NOT {DELETED}").select(*columns)
+        if live[1:]:
+            key = F.struct(*self._keys)
+            rewritten = self._scan(live[1:]).groupBy(key.alias("_key")).agg(F.max("_write").alias("_last"))
+            rows = rows.join(rewritten, (key == F.col("_key")) & F.expr("_write < _last"), "left_anti")
+        return rows.select(*columns)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
-        """Store one row per changed key and read those rows back. A true ``DELETED`` removes the key."""
+        """Store the new rows of the changed keys and read them back. A true ``DELETED`` removes the key."""
         if len(self._log.live()) >= self._compact_after:
             self._write(self.read(), "full")
         return self._write(changes, "changes")
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._spark.read.schema(self._stored).parquet(*folders)
+        # Told that there are no rows, the optimizer drops whatever would have been joined to them.
+        return rows if folders else rows.limit(0)
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         number, folder = self._log.next(kind)
         deleted = DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED)

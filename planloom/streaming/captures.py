@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.lineage.export import REQUEST, request_rows, with_requests
+from planloom.lineage.export import requests_or_placeholder
 from planloom.lineage.style import LOSSLESS, Style
-from planloom.plans.captures import current_plans, newer_plans, with_reason
+from planloom.plans.captures import CAPTURE_ORDER, current_plans, newer_plans, with_reason
 from planloom.plans.history import plan_fingerprints
 from planloom.plans.ingest import Quarantine
 from planloom.storage.tables import KeyedTable
@@ -48,12 +48,14 @@ def distinct_plans(captures: DataFrame, horizon: str | None = None) -> DataFrame
 class ContinuousExport:
     """A table of catalog requests that follows each domain's newest plan.
 
-    A domain's requests are stored as one row, so a newer plan replaces all of them in one step. The table is
-    the job's only state. Unusable captures go to ``<path>/quarantine``.
+    The table is keyed by domain, so a newer plan replaces all of its requests in one step, and it is the job's
+    only state. Unusable captures go to ``<path>/quarantine``.
     """
 
-    _VERSION = ["domain", "captured_at", "capture_id"]
-    _SCHEMA = f"domain string, captured_at timestamp_ntz, capture_id bigint, requests array<{REQUEST}>"
+    _SCHEMA = """
+        domain string, captured_at timestamp_ntz, capture_id bigint, seq int, phase int, endpoint string,
+        request_key string, body string
+    """
 
     def __init__(self, captures: DataFrame, path: str, style: Style = LOSSLESS):
         self._style = style
@@ -64,8 +66,9 @@ class ContinuousExport:
     def merge(self, captures: DataFrame) -> None:
         """Apply one batch of captures."""
         arrived = current_plans(self.quarantine.screen(captures))
-        self._table.upsert(with_requests(newer_plans(arrived, self._table.read(self._VERSION)), self._style))
+        exported = self._table.read(["domain", *CAPTURE_ORDER], where="seq IS NULL OR seq = 0")
+        self._table.upsert(requests_or_placeholder(newer_plans(arrived, exported), self._style))
 
     def read(self) -> DataFrame:
-        """One row per request, with the ``capture_id`` that it comes from."""
-        return request_rows(self._table.read(), "domain", "capture_id")
+        """One row per request, with the capture that it comes from."""
+        return self._table.read(where="seq IS NOT NULL")

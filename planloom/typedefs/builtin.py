@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.lineage.export import REQUEST, Phase, request_rows
+from planloom.lineage.export import Phase
 from planloom.lineage.style import LOSSLESS, Style
 from planloom.sources.tables import inline_table
 
@@ -66,8 +66,12 @@ def own_bundles(style: Style = LOSSLESS) -> dict[str, dict]:
 
 def own_type_requests(spark: SparkSession, style: Style = LOSSLESS) -> DataFrame:
     """The bundles as requests that belong to no domain. They come from one row, and so stay in order."""
-    requests = [
-        (Phase.TYPES.value, Phase.TYPES.endpoint, name, json.dumps(bundle, separators=(",", ":")))
-        for name, bundle in own_bundles(style).items()
-    ]
-    return request_rows(inline_table(spark, [(None, requests)], f"domain string, requests array<{REQUEST}>"), "domain")
+    bodies = [(name, json.dumps(bundle, separators=(",", ":"))) for name, bundle in own_bundles(style).items()]
+    bundles = inline_table(spark, [(bodies,)], "bundles array<struct<request_key: string, body: string>>")
+    return bundles.selectExpr("posexplode(bundles) AS (seq, bundle)").selectExpr(
+        "string(NULL) AS domain",
+        "seq",
+        f"{Phase.TYPES} AS phase",
+        f"'{Phase.TYPES.endpoint}' AS endpoint",
+        "bundle.*",
+    )

@@ -7,21 +7,23 @@ entity types and relationship types.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planloom.functions.strict_json import array_at, boolean_at, string_at, with_json
+from planloom.functions.strict_json import ROOT, array_at, boolean_at, string_at, strings_in, with_json
 from planloom.lineage.export import Phase
 
 BUNDLE_ORDER = ("submitted_at", "doc_id", "ordinal")
 
+_ATTRIBUTE = "struct<name: variant, typeName: variant, isOptional: variant>"
+
 
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """The documents of which nothing can be sent, with the ``reason``: malformed or not_array."""
-    rejects = with_json(documents, "body").where(array_at("json").isNull())
-    return rejects.selectExpr("doc_id", "team", "IF(is_json, 'not_array', 'malformed') AS reason")
+    rejects = with_json(documents, "body").where(array_at("json", ROOT).isNull())
+    return rejects.selectExpr("doc_id", "team", "IF(json IS NULL, 'malformed', 'not_array') AS reason")
 
 
-def bundles(documents: DataFrame) -> DataFrame:
-    """Each element of each accepted document, as the variant ``bundle`` at ``ordinal``."""
-    elements = F.posexplode(array_at("json")).alias("ordinal", "bundle")
+def bundles(documents: DataFrame, shape: str = "variant") -> DataFrame:
+    """Each element of each accepted document, as ``bundle`` at ``ordinal``, in the type ``shape``."""
+    elements = F.posexplode(array_at("json", ROOT, shape)).alias("ordinal", "bundle")
     return with_json(documents, "body").select("doc_id", "submitted_at", elements)
 
 
@@ -42,8 +44,8 @@ def bundle_requests(documents: DataFrame) -> DataFrame:
 
 
 def _entries(documents: DataFrame, member: str) -> DataFrame:
-    entries = F.posexplode(array_at("bundle", f"$.{member}")).alias("type_idx", "entry")
-    return bundles(documents).select(*BUNDLE_ORDER, entries)
+    holders = bundles(documents, f"struct<{member}: array<variant>>")
+    return holders.selectExpr(*BUNDLE_ORDER, f"posexplode(bundle.{member}) AS (type_idx, entry)")
 
 
 def entity_definitions(documents: DataFrame) -> DataFrame:
@@ -51,18 +53,17 @@ def entity_definitions(documents: DataFrame) -> DataFrame:
 
     def attribute(entry: Column) -> Column:
         return F.struct(
-            string_at(entry, "$.name").alias("attribute_name"),
-            string_at(entry, "$.typeName").alias("attribute_type"),
-            boolean_at(entry, "$.isOptional").alias("is_optional"),
+            string_at(entry["name"]).alias("attribute_name"),
+            string_at(entry["typeName"]).alias("attribute_type"),
+            boolean_at(entry["isOptional"]).alias("is_optional"),
         )
 
-    super_types = F.transform(array_at("entry", "$.superTypes"), lambda name: string_at(name))
     return _entries(documents, "entityDefs").select(
         *BUNDLE_ORDER,
         "type_idx",
         string_at("entry", "$.name").alias("type_name"),
-        F.coalesce(F.array_compact(super_types), F.array()).alias("super_types"),
-        F.transform(array_at("entry", "$.attributeDefs"), attribute).alias("attributes"),
+        strings_in(array_at("entry", "$.superTypes")).alias("super_types"),
+        F.transform(array_at("entry", "$.attributeDefs", _ATTRIBUTE), attribute).alias("attributes"),
         F.col("entry").alias("definition"),
     )
 

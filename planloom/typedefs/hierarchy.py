@@ -1,5 +1,7 @@
 """Inheritance among the entity types, each taken as it was last defined. Cycles are allowed throughout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,11 @@ from planloom.typedefs.builtin import CATALOG_TYPES
 from planloom.typedefs.documents import BUNDLE_ORDER, entity_definitions
 
 
-def current_types(documents: DataFrame) -> DataFrame:
-    """``type_name, super_types, attributes`` and the last ``definition`` of each type, as a scratch table."""
-    named = entity_definitions(documents).where("type_name IS NOT NULL")
-    last = latest_by(named, ["type_name"], [*BUNDLE_ORDER, "type_idx"])
-    return saved(last.select("type_name", "super_types", "attributes", "definition"), "types")
+def current_types(documents: DataFrame, details: Sequence[str] = ("attributes", "definition")) -> DataFrame:
+    """``type_name``, ``super_types`` and the ``details`` of each type's last definition, as a scratch table."""
+    order, columns = [*BUNDLE_ORDER, "type_idx"], ["type_name", "super_types", *details]
+    named = entity_definitions(documents).where("type_name IS NOT NULL").select(*order, *columns)
+    return saved(latest_by(named, ["type_name"], order).select(*columns), "types")
 
 
 def _lineal(types: DataFrame) -> DataFrame:

@@ -42,14 +42,14 @@ def typedef_attribute_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def typedef_ancestors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List everything that each type inherits from."""
-    return hierarchy.ancestors(hierarchy.current_types(_documents(spark, sf_dir)))
+    return hierarchy.ancestors(hierarchy.current_types(_documents(spark, sf_dir), details=()))
 
 
 def typedef_effective_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List all attributes that an entity of each type may have, and where they come from."""
-    return hierarchy.effective_attributes(hierarchy.current_types(_documents(spark, sf_dir)))
+    return hierarchy.effective_attributes(hierarchy.current_types(_documents(spark, sf_dir), ["attributes"]))
 
 
 def typedef_registration_waves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the types into waves, each of which can be registered in parallel after those before it."""
-    return hierarchy.registration_waves(hierarchy.current_types(_documents(spark, sf_dir)))
+    return hierarchy.registration_waves(hierarchy.current_types(_documents(spark, sf_dir), details=()))

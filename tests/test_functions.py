@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planloom.functions import sql_text
-from planloom.functions.strict_json import array_at, boolean_at, member_names_at, string_at, with_json
+from planloom.functions.strict_json import ROOT, array_at, boolean_at, member_names_at, string_at, with_json
 from planloom.sources.tables import inline_table
 from tests.awkward import NOT_JSON, NOT_OBJECTS
 
@@ -37,7 +37,7 @@ def read_by_hand(text: str) -> list[str]:
 def test_only_standard_json_is_accepted(spark):
     valid = [*NOT_OBJECTS, '{"a":1,"a":2}', "1e999", '"\\u0000"', "\t[\r\n]\n", "-0.5E-3", '"\x7f"']
     invalid = [*NOT_JSON, "1,2", "1],[2", '{"a":1}}', "+1", "1.", "/**/1", "{a:1}", "Infinity", "\ufeff[]"]
-    verdicts = {row.text: row.is_json for row in with_json(texts(spark, valid + invalid), "text").collect()}
+    verdicts = {row.text: row.json is not None for row in with_json(texts(spark, valid + invalid), "text").collect()}
     assert verdicts == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
 
 
@@ -45,10 +45,10 @@ def test_members_of_another_type_count_as_missing(spark):
     values = ["true", "7", "[1]", True, 7, 1, ["x"], {"k": None}, None]
     parsed = with_json(texts(spark, [json.dumps({"v": value, "V": "other"}) for value in values]), "text")
     found = parsed.select(
-        string_at("json", "$.v"),
-        boolean_at("json", "$.v"),
-        F.array_size(array_at("json", "$.v")),
-        member_names_at("json", "$.v"),
+        string_at("json", f"{ROOT}.v"),
+        boolean_at("json", f"{ROOT}.v"),
+        F.array_size(array_at("json", f"{ROOT}.v")),
+        member_names_at("json", f"{ROOT}.v"),
     )
     assert [tuple(row) for row in found.collect()] == [
         (
@@ -63,7 +63,7 @@ def test_members_of_another_type_count_as_missing(spark):
 
 def test_the_last_of_repeated_members_counts(spark):
     parsed = with_json(texts(spark, ['{"a":"first","a":"last"}']), "text")
-    assert parsed.select(string_at("json", "$.a")).first()[0] == "last"
+    assert parsed.select(string_at("json", f"{ROOT}.a")).first()[0] == "last"
 
 
 def test_sql_text_is_read_as_by_hand(spark):

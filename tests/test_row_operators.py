@@ -12,18 +12,26 @@ EVENT = "key string, time timestamp_ntz, id int"
 
 
 def events(seed: int, count: int) -> list[tuple]:
-    """Events with many equal times, over a few hours in which some zones change their clocks."""
+    """Events with many equal times, most of them of one key."""
     chance = random.Random(seed)
     return [(chance.choice("aaabc"), at(days=8, minutes=20 * chance.randrange(25)), n) for n in range(count)]
 
 
+@pytest.fixture
+def sliced(spark):
+    """A session that doesn't merge small partitions, so that even a few rows make many slices."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def test_latest_by_takes_the_winning_row_whole(spark):
     rows = inline_table(spark, [("a", 1, "old"), ("a", 2, None), (None, 1, "x")], "key string, n int, v string")
     assert tuples(latest_by(rows, ["key"], ["n"])) == [(None, 1, "x"), ("a", 2, None)]
 
 
-def test_sliced_windows_equal_plain_ones(spark):
-    rows = inline_table(spark, events(1, 200), EVENT)
+def test_sliced_windows_equal_plain_ones(sliced):
+    rows = inline_table(sliced, events(1, 200), EVENT)
     measures = {"top": Running("max", "id"), "low": Running("min", "id", "later"), "total": Running("sum", "id")}
     window = "PARTITION BY key ORDER BY time, id ROWS BETWEEN"
     plain = rows.selectExpr(
@@ -36,17 +44,17 @@ def test_sliced_windows_equal_plain_ones(spark):
 
 
 @pytest.mark.parametrize("match", ["last_before", "first_from"])
-def test_asof_join(spark, match):
+def test_asof_join(sliced, match):
     probes, history = events(2, 150), events(3, 25)
 
     def nearest(key, time):
         own = sorted((when, number) for other, when, number in history if other == key)
-        found = [n for when, n in own if when < time][-1:] if match == "last_before" else None
-        return next(iter([n for when, n in own if when >= time] if found is None else found), None)
+        if match == "last_before":
+            return next((number for when, number in reversed(own) if when < time), None)
+        return next((number for when, number in own if when >= time), None)
 
-    joined = asof_join(
-        inline_table(spark, probes, EVENT), inline_table(spark, history, EVENT), ["key"], "time", ["time", "id"], match
-    )
+    sides = (inline_table(sliced, rows, EVENT) for rows in (probes, history))
+    joined = asof_join(*sides, ["key"], "time", ["time", "id"], match)
     assert dict(tuples(joined, "id", "event.id")) == {number: nearest(key, time) for key, time, number in probes}
 
 
