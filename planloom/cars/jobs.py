@@ -1,7 +1,7 @@
 """The example job, and each of its steps on its own. ``sf_dir`` is the folder of input tables."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from planloom.cars import feeds
 from planloom.delivery.dry_run import refuse_malformed, stand_in
 from planloom.delivery.publish import publish_captures
 from planloom.lineage.style import CLASSIC
+from planloom.session import side_by_side
 from planloom.sources.files import FORMATS, read_files, write_files
 from planloom.sources.live import capture
 from planloom.sources.tables import SCHEMAS, read_for_parsing, read_table
@@ -49,12 +50,13 @@ def scan_csv_header(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scan_file_relation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hand the offers over in every file format, and read each copy back."""
     offers, folder = _offers(spark, sf_dir), work_folder(spark, "offers")
-    copies = []
-    for file_format in FORMATS:
+
+    def copy(file_format: str) -> DataFrame:
         write_files(offers, f"{folder}/{file_format}", file_format)
-        copy = read_files(spark, f"{folder}/{file_format}", file_format, SCHEMAS["car_offers"])
-        copies.append(copy.select(F.lit(file_format).alias("file_format"), "*"))
-    return reduce(DataFrame.union, copies)
+        rows = read_files(spark, f"{folder}/{file_format}", file_format, SCHEMAS["car_offers"])
+        return rows.select(F.lit(file_format).alias("file_format"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(copy, name) for name in FORMATS)))
 
 
 def scan_local_relation(spark: SparkSession, sf_dir: str) -> DataFrame:

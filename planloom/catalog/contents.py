@@ -9,6 +9,7 @@ from planloom.lineage.graph import entity_names
 from planloom.lineage.style import CLASSIC, Style
 from planloom.operators.paths import distances
 from planloom.operators.rows import latest_by
+from planloom.session import side_by_side
 from planloom.storage.scratch import cached, saved
 from planloom.storage.tables import KeyedTable
 
@@ -27,13 +28,13 @@ class CatalogMirror:
         condition string, column_count int, input_count int, first_queued_at timestamp_ntz, posts bigint
     """
     _QUARANTINE_SCHEMA = "request_id bigint, queued_at timestamp_ntz, reason string, body string"
+    _LEDGER_SCHEMA = "qualified_name string, request_id bigint"
+    _LEDGER_KEYS = ["qualified_name", "request_id"]
 
     def __init__(self, spark: SparkSession, path: str):
         self.entities = KeyedTable(spark, f"{path}/entities", self._ENTITY_SCHEMA, ["qualified_name"])
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", self._QUARANTINE_SCHEMA, ["request_id"])
-        self._ledger = KeyedTable(
-            spark, f"{path}/ledger", "qualified_name string, request_id bigint", ["qualified_name", "request_id"]
-        )
+        self._ledger = KeyedTable(spark, f"{path}/ledger", self._LEDGER_SCHEMA, self._LEDGER_KEYS)
 
     def merge(self, requests: DataFrame) -> None:
         """Upsert a batch of requests. Batches may come in any order, overlap or repeat."""
@@ -49,21 +50,23 @@ class CatalogMirror:
             F.expr("IF(reason IS NULL, NULL, body) AS body"),
         )
         with cached(parsed) as batch:
-            self.quarantine.upsert(batch.where("reason IS NOT NULL").distinct())
-            posts = batch.where("reason IS NULL").selectExpr(
-                "qualified_name", *self._POST, "queued_at AS first_queued_at"
-            )
-            names = self._ledger.upsert(posts.select("qualified_name", "request_id").distinct()).select(
-                "qualified_name"
-            )
-            counts = self._ledger.read(matching=names).groupBy("qualified_name").agg(F.count("*").alias("posts"))
-            merged = (
-                posts.unionByName(self.entities.read(posts.columns, matching=names))
-                .groupBy("qualified_name")
-                .agg(F.max(F.struct(*self._POST)).alias("last"), F.min("first_queued_at").alias("first"))
-                .selectExpr("qualified_name", "last.*", "first AS first_queued_at")
+            side_by_side(
+                requests.sparkSession,
+                lambda: self.quarantine.upsert(batch.where("reason IS NOT NULL").distinct()),
+                lambda: self._merge_posts(batch.where("reason IS NULL")),
             )
-            self.entities.upsert(merged.join(counts, "qualified_name"))
+
+    def _merge_posts(self, posts: DataFrame) -> None:
+        names = self._ledger.upsert(posts.select(*self._LEDGER_KEYS).distinct()).select("qualified_name")
+        counts = self._ledger.read(matching=names).groupBy("qualified_name").agg(F.count("*").alias("posts"))
+        arrived = posts.selectExpr("qualified_name", *self._POST, "queued_at AS first_queued_at")
+        merged = (
+            arrived.unionByName(self.entities.read(matching=names).drop("posts"))
+            .groupBy("qualified_name")
+            .agg(F.max(F.struct(*self._POST)).alias("last"), F.min("first_queued_at").alias("first"))
+            .selectExpr("qualified_name", "last.*", "first AS first_queued_at")
+        )
+        self.entities.upsert(merged.join(counts, "qualified_name"))
 
 
 def reconcile(plans: DataFrame, requests: DataFrame, style: Style = CLASSIC) -> DataFrame:

@@ -55,15 +55,16 @@ def reescape(body: Column | str) -> Column:
 def repaired_requests(requests: DataFrame) -> DataFrame:
     """One row per entity or relationship request whose body is malformed.
 
-    If it was ``repaired``, ``body`` is a valid post that can be sent in its place, and ``request_key`` says
-    what it posts. Otherwise both are null.
+    If it was ``repaired``, ``body`` is strict JSON and ``request_key`` says what it posts; otherwise both are null.
+    It can be sent again unless there is a ``remaining_fault``, such as a name that was missing all along.
     """
     kept = ["request_id", "run_id", "domain", "endpoint"]
     parsed = parse_requests(requests.where("endpoint IN ('entity', 'relationship')"))
     broken = parsed.where("reason = 'malformed'").select(*kept, reescape("body").alias("body")).distinct()
     return parse_requests(broken).selectExpr(
         *kept,
-        "reason IS NULL AS repaired",
-        "IF(reason IS NULL, coalesce(qualified_name, concat(end1, '>', end2)), NULL) AS request_key",
-        "IF(reason IS NULL, body, NULL) AS body",
+        "json IS NOT NULL AS repaired",
+        "reason AS remaining_fault",
+        "coalesce(qualified_name, concat(end1, '>', end2)) AS request_key",
+        "IF(json IS NULL, NULL, body) AS body",
     )

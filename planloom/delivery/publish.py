@@ -13,6 +13,7 @@ from planloom.operators.rows import skew_join
 from planloom.plans.captures import current_plans
 from planloom.plans.ingest import set_rejects_aside
 from planloom.plans.nodes import mask_plans
+from planloom.session import side_by_side
 from planloom.storage.tables import replace_table
 from planloom.typedefs.builtin import own_type_requests
 from planloom.typedefs.documents import bundle_requests, rejected_documents
@@ -32,8 +33,12 @@ def publish_captures(
     A domain's requests go out one after another, and domains in parallel. A refusal is recorded and stops
     nothing. Literal values in SQL text reach the catalog unless ``mask_literals`` is set.
     """
-    set_rejects_aside(captures, f"{path}/rejected-captures")
-    types = deliver(own_type_requests(captures.sparkSession, style), catalog, f"{path}/own-types")
+    spark = captures.sparkSession
+    _, types = side_by_side(
+        spark,
+        lambda: set_rejects_aside(captures, f"{path}/rejected-captures"),
+        lambda: deliver(own_type_requests(spark, style), catalog, f"{path}/own-types"),
+    )
     plans = current_plans(captures)
     requests = plan_requests(mask_plans(plans) if mask_literals else plans, style)
     return Receipts(types, deliver(requests, catalog, f"{path}/lineage"))
@@ -44,8 +49,12 @@ def register_documents(documents: DataFrame, catalog: Catalog, path: str) -> Dat
 
     Each receipt keeps what was sent as ``bundle``.
     """
-    replace_table(rejected_documents(documents), f"{path}/rejected-documents")
-    return deliver(bundle_requests(documents).selectExpr("*", "body AS bundle"), catalog, f"{path}/bundles")
+    _, receipts = side_by_side(
+        documents.sparkSession,
+        lambda: replace_table(rejected_documents(documents), f"{path}/rejected-documents"),
+        lambda: deliver(bundle_requests(documents).selectExpr("*", "body AS bundle"), catalog, f"{path}/bundles"),
+    )
+    return receipts
 
 
 def register_current_types(types: DataFrame, catalog: Catalog, path: str) -> DataFrame:

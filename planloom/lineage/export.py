@@ -5,12 +5,12 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 
 from planloom.lineage import payloads
-from planloom.lineage.graph import dataset_names
 from planloom.lineage.steps import with_all_steps
 from planloom.lineage.style import LOSSLESS, Style
 from planloom.plans.captures import current_plans
 from planloom.plans.ingest import set_rejects_aside
 from planloom.plans.nodes import plan_columns
+from planloom.session import side_by_side
 from planloom.storage.tables import replace_table
 
 
@@ -96,5 +96,9 @@ def export_files(captures: DataFrame, path: str, style: Style = LOSSLESS) -> Dat
 
     They replace what ``<path>/requests`` held. Invalid captures are listed in ``<path>/rejects``.
     """
-    set_rejects_aside(captures, f"{path}/rejects")
-    return replace_table(plan_requests(current_plans(captures), style), f"{path}/requests", "json", ["phase"])
+    _, requests = side_by_side(
+        captures.sparkSession,
+        lambda: set_rejects_aside(captures, f"{path}/rejects"),
+        lambda: replace_table(plan_requests(current_plans(captures), style), f"{path}/requests", "json", ["phase"]),
+    )
+    return requests

@@ -49,7 +49,7 @@ def processes(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
     )
 
 
-def dataset_names(style: Style) -> str:
+def _dataset_names(style: Style) -> str:
     """SQL for the datasets of a plan with ``steps``: its output, its input, then its links in pre-order."""
     links = f"transform(filter(steps, step -> step.place.owns_link), step -> {style.output_name})"
     return f"concat(array({style.flow_output}, {style.flow_input}), {links})"
@@ -57,7 +57,7 @@ def dataset_names(style: Style) -> str:
 
 def datasets(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
     """One row per dataset name, with its ``role``: output, input or link."""
-    names = with_steps(plans, style).selectExpr("domain", f"posexplode({dataset_names(style)})")
+    names = with_steps(plans, style).selectExpr("domain", f"posexplode({_dataset_names(style)})")
     role = "CASE pos WHEN 0 THEN 'output' WHEN 1 THEN 'input' ELSE 'link' END"
     return names.selectExpr("domain", "col AS qualified_name", f"{role} AS role")
 
@@ -92,5 +92,5 @@ def relationships(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
 def entity_names(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
     """``domain, qualified_name`` for every dataset, process and flow."""
     owned = f"transform(filter(steps, step -> step.place.owns_process), step -> {style.process_name})"
-    names = f"concat({dataset_names(style)}, {owned}, array({style.flow_name}))"
+    names = f"concat({_dataset_names(style)}, {owned}, array({style.flow_name}))"
     return with_steps(plans, style).selectExpr("domain", f"explode({names}) AS qualified_name")

@@ -9,6 +9,7 @@ from planloom.lineage import graph
 from planloom.lineage.style import LOSSLESS, Style
 from planloom.plans.captures import current_plans, newer_plans
 from planloom.plans.ingest import set_rejects_aside
+from planloom.session import side_by_side
 from planloom.storage.scratch import Scratch
 from planloom.storage.tables import DELETED, KeyedTable, replace_table
 
@@ -31,15 +32,21 @@ class GraphTables(NamedTuple):
 
 def build_graph(captures: DataFrame, path: str, style: Style = LOSSLESS) -> GraphTables:
     """Replace the four graph tables and the list of rejects under ``path``, and read the tables back."""
-    set_rejects_aside(captures, f"{path}/rejects")
-    with Scratch(captures.sparkSession, "plans") as scratch:
-        plans = scratch.save(current_plans(captures))
-        return GraphTables(
-            replace_table(graph.processes(plans, style), f"{path}/processes"),
-            replace_table(graph.datasets(plans, style), f"{path}/datasets"),
-            replace_table(graph.flows(plans, style), f"{path}/flows"),
-            replace_table(graph.relationships(plans, style), f"{path}/relationships"),
+    spark = captures.sparkSession
+    with Scratch(spark, "plans") as scratch:
+        _, plans = side_by_side(
+            spark,
+            lambda: set_rejects_aside(captures, f"{path}/rejects"),
+            lambda: scratch.save(current_plans(captures)),
         )
+        tables = side_by_side(
+            spark,
+            lambda: replace_table(graph.processes(plans, style), f"{path}/processes"),
+            lambda: replace_table(graph.datasets(plans, style), f"{path}/datasets"),
+            lambda: replace_table(graph.flows(plans, style), f"{path}/flows"),
+            lambda: replace_table(graph.relationships(plans, style), f"{path}/relationships"),
+        )
+    return GraphTables(*tables)
 
 
 class ProcessStore:
@@ -62,35 +69,30 @@ class ProcessStore:
 
         ``action`` is insert, update, delete or unchanged. Older captures and repeats renew nothing.
         """
-        roots = self.table.read([*self._KEYS, "captured_at", "capture_id"], where="pos = 0")
+        stored = self.table.read()
         with Scratch(captures.sparkSession, "plans") as scratch:
-            plans = scratch.save(newer_plans(current_plans(captures), roots))
-            content = f"struct({', '.join(self._CONTENT)})"
-            before = (
-                self.table.read([*self._KEYS, *self._CONTENT])
-                .join(plans.selectExpr("domain", "capture_id AS renewed_by"), "domain")
-                .selectExpr(*self._KEYS, "renewed_by", f"{content} AS before")
-            )
-            action = f"""
-                CASE
-                    WHEN before IS NULL THEN 'insert'
-                    WHEN pos IS NULL THEN 'delete'
-                    WHEN before = {content} THEN 'unchanged'
-                    ELSE 'update'
-                END
-            """
-            compared = graph.processes(plans, self._style).join(before, self._KEYS, "full")
-            changes = compared.withColumns(
-                {
-                    "action": F.expr(action),
-                    DELETED: F.col("pos").isNull(),
-                    "capture_id": F.coalesce("capture_id", "renewed_by"),
-                }
-            )
-            return self.table.upsert(changes).select(*self._KEYS, "action", "capture_id")
+            plans = scratch.save(newer_plans(current_plans(captures), stored.where("pos = 0")))
+            return self.table.upsert(self._changes(stored, plans)).select(*self._KEYS, "action", "capture_id")
+
+    def _changes(self, stored: DataFrame, plans: DataFrame) -> DataFrame:
+        content = f"struct({', '.join(self._CONTENT)})"
+        outdated = stored.join(plans.selectExpr("domain", "capture_id AS renewed_by"), "domain")
+        before = outdated.selectExpr(*self._KEYS, "renewed_by", f"{content} AS before")
+        action = f"""
+            CASE
+                WHEN before IS NULL THEN 'insert'
+                WHEN pos IS NULL THEN 'delete'
+                WHEN before = {content} THEN 'unchanged'
+                ELSE 'update'
+            END
+        """
+        compared = graph.processes(plans, self._style).join(before, self._KEYS, "full")
+        return compared.withColumns(
+            {"action": F.expr(action), DELETED: F.isnull("pos"), "capture_id": F.coalesce("capture_id", "renewed_by")}
+        )
 
     def account_for(self, changes: DataFrame) -> DataFrame:
         """The result of the last ``merge``, completed by the untouched processes as unchanged."""
         renewed = changes.select("domain").distinct()
-        untouched = self.table.read([*self._KEYS, "capture_id"]).join(renewed, "domain", "left_anti")
+        untouched = self.table.read().join(renewed, "domain", "left_anti").select(*self._KEYS, "capture_id")
         return changes.unionByName(untouched.withColumn("action", F.lit("unchanged")))

@@ -46,16 +46,20 @@ def rejected_captures(captures: DataFrame) -> DataFrame:
     return with_reason(captures).where("reason IS NOT NULL").select("capture_id", "domain", "reason").distinct()
 
 
-def valid_captures(captures: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
-    """The valid captures, whose nodes keep their kind, their child count and the given ``details``.
+def with_details(captures: DataFrame, details: Sequence[str]) -> DataFrame:
+    """Cut the nodes down to their kind, their child count and the given ``details``.
 
     SQL text is nearly all of a plan's size. Details that aren't asked for are never read from the files.
     """
-    valid = captures.where(f"{_FAULT} IS NULL")
     if set(details) == set(DETAILS):
-        return valid
+        return captures
     fields = ", ".join(f"nodes.{name}" for name in ("kind", "num_children", *details))
-    return valid.withColumn("nodes", F.expr(f"arrays_zip({fields})"))
+    return captures.withColumn("nodes", F.expr(f"arrays_zip({fields})"))
+
+
+def valid_captures(captures: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """The valid captures, copies included, with the given ``details`` of their nodes."""
+    return with_details(captures.where(f"{_FAULT} IS NULL"), details)
 
 
 def current_plans(captures: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:

@@ -1,23 +1,22 @@
 """Loading capture files, batch after batch, into a stored table of current plans."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planloom.plans.captures import current_plans, newer_plans, rejected_captures, with_reason
+from planloom.session import side_by_side
+from planloom.sources.files import json_line
 from planloom.sources.tables import NODE, SCHEMAS
 from planloom.storage.scratch import cached
 from planloom.storage.tables import KeyedTable, replace_table
 
-_FILE_SCHEMA = f"{SCHEMAS['plan_captures']}, unreadable_line string"
-_READABLE = "unreadable_line IS NULL AND capture_id IS NOT NULL AND captured_at IS NOT NULL"
-_PLAN_SCHEMA = (
-    f"domain string, capture_id bigint, captured_at timestamp_ntz, target string, nodes array<{NODE}>"
-)
+_UNREADABLE = "unreadable_line"
 
 
 def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     """Captures from JSON lines. A line that doesn't fit the schema is kept whole in ``unreadable_line``."""
-    return spark.read.json(path, schema=_FILE_SCHEMA, columnNameOfCorruptRecord="unreadable_line")
+    schema = f"{SCHEMAS['plan_captures']}, {_UNREADABLE} string"
+    return spark.read.json(path, schema=schema, columnNameOfCorruptRecord=_UNREADABLE)
 
 
 def set_rejects_aside(captures: DataFrame, path: str) -> DataFrame:
@@ -25,38 +24,53 @@ def set_rejects_aside(captures: DataFrame, path: str) -> DataFrame:
     return replace_table(rejected_captures(captures), path)
 
 
+def _is_readable(captures: DataFrame) -> Column:
+    identified = F.expr("capture_id IS NOT NULL AND captured_at IS NOT NULL")
+    return identified & F.isnull(_UNREADABLE) if _UNREADABLE in captures.columns else identified
+
+
+def arrived_plans(captures: DataFrame) -> DataFrame:
+    """The newest plan of each domain in a batch, leaving out whatever ``Quarantine`` takes."""
+    return current_plans(captures.where(_is_readable(captures)))
+
+
 class Quarantine:
-    """A table of the captures that can't be used, each kept once and whole, with the reason."""
+    """A table of the captures that can't be used, each kept once as its JSON ``line``, with the reason."""
+
+    _SCHEMA = "capture_id bigint, domain string, reason string, line string, digest string"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._keys = ["capture_id", "unreadable_line"]
-        self.table = KeyedTable(spark, path, f"{_FILE_SCHEMA}, reason string", self._keys)
-
-    def screen(self, captures: DataFrame) -> DataFrame:
-        """Store the unusable captures. Returns the readable ones, of which plan functions use the valid."""
-        if "unreadable_line" not in captures.columns:
-            captures = captures.selectExpr("*", "string(NULL) AS unreadable_line")
-        line = F.coalesce("unreadable_line", F.to_json(F.struct(*captures.columns)))
-        judged = with_reason(captures).withColumns(
-            {
-                "reason": F.expr(f"IF({_READABLE}, reason, 'unreadable')"),
-                "unreadable_line": F.when(~F.expr(_READABLE), line),
-            }
+        self.table = KeyedTable(spark, path, self._SCHEMA, ["digest"])
+
+    def take_from(self, captures: DataFrame) -> None:
+        """Store those of a batch that are unreadable or invalid."""
+        line = json_line(F.struct(*captures.columns))
+        if _UNREADABLE in captures.columns:
+            line = F.coalesce(_UNREADABLE, line)
+        rejects = with_reason(captures).select(
+            "capture_id",
+            "domain",
+            F.when(_is_readable(captures), F.col("reason")).otherwise("unreadable").alias("reason"),
+            line.alias("line"),
         )
-        self.table.upsert(judged.where("reason IS NOT NULL").dropDuplicates(self._keys))
-        return captures.where(_READABLE).drop("unreadable_line")
+        self.table.upsert(rejects.where("reason IS NOT NULL").distinct().withColumn("digest", F.sha2("line", 256)))
 
 
 class PlanStore:
     """Each domain's newest valid plan, in ``<path>/plans``, and the rejects, in ``<path>/quarantine``."""
 
+    _SCHEMA = f"domain string, capture_id bigint, captured_at timestamp_ntz, target string, nodes array<{NODE}>"
+
     def __init__(self, spark: SparkSession, path: str):
-        self.plans = KeyedTable(spark, f"{path}/plans", _PLAN_SCHEMA, ["domain"])
+        self.plans = KeyedTable(spark, f"{path}/plans", self._SCHEMA, ["domain"])
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
     def load(self, captures: DataFrame) -> None:
         """Merge a batch. Batches may come in any order, overlap or repeat."""
+        stored = self.plans.read()
         with cached(captures) as batch:
-            arrived = current_plans(self.quarantine.screen(batch))
-            stored = self.plans.read(columns=["domain", "captured_at", "capture_id"])
-            self.plans.upsert(newer_plans(arrived, stored))
+            side_by_side(
+                captures.sparkSession,
+                lambda: self.quarantine.take_from(batch),
+                lambda: self.plans.upsert(newer_plans(arrived_plans(batch), stored)),
+            )

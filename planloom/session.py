@@ -1,9 +1,10 @@
-"""Session settings, and the shipping of Python helpers to executors."""
+"""Session settings, running actions side by side, and shipping Python helpers to executors."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -26,6 +27,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
+
+    All of them are waited for, even if one fails. They keep the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

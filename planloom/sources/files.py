@@ -1,6 +1,6 @@
 """Files in the formats that Spark scans natively, always read with a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +12,15 @@ FORMATS = ("parquet", "orc", "json", "text")
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def json_line(row: Column) -> Column:
+    """A struct as one line of JSON from which it can be read back exactly."""
+    return F.to_json(row, _MICROSECONDS)
+
+
 def write_files(rows: DataFrame, path: str, file_format: str) -> None:
     """Write ``rows`` to a new folder, losing nothing. A text file holds one JSON object per line."""
     if file_format == "text":
-        rows = rows.select(F.to_json(F.struct("*"), _MICROSECONDS).alias("value"))
+        rows = rows.select(json_line(F.struct("*")).alias("value"))
     rows.write.format(file_format).options(**_MICROSECONDS).save(path)
 
 

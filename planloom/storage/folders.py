@@ -29,10 +29,22 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def exists(self) -> bool:
+        files, path = self.hadoop()
+        return files.exists(path)
+
     def is_complete(self) -> bool:
         """Whether a write started by ``marked_writer`` finished here."""
-        files, marker = (self / "_SUCCESS").hadoop()
-        return files.exists(marker)
+        return (self / "_SUCCESS").exists()
+
+    def create(self) -> None:
+        files, path = self.hadoop()
+        files.mkdirs(path)
+
+    def move_to(self, target: "Folder") -> None:
+        files, path = self.hadoop()
+        if not files.rename(path, target.hadoop()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:

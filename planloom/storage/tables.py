@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from planloom.operators.rows import latest_by, skew_join
+from planloom.operators.rows import skew_join
 from planloom.storage.folders import Folder, marked_writer
 
 DELETED = "_deleted"
@@ -94,24 +94,17 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_after = compact_after
 
-    def read(
-        self, columns: Sequence[str] | None = None, matching: DataFrame | None = None, where: str = "true"
-    ) -> DataFrame:
-        """The table, cut down before versions are compared so that less is read.
-
-        ``columns`` must include the keys. ``matching`` holds key columns, and only their rows are read.
-        ``where`` is an SQL condition on the rows.
-        """
-        columns = columns or self._schema.names
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those that agree with a row of ``matching`` in all of its columns."""
         live = self._log.live()
-        rows = self._scan(live).where(f"NOT {DELETED} AND ({where})").select(*columns, "_write")
+        rows = self._scan(live).where(f"NOT {DELETED}")
         if matching is not None:
             rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
         if live[1:]:
             key = F.struct(*self._keys)
             rewritten = self._scan(live[1:]).groupBy(key.alias("_key")).agg(F.max("_write").alias("_last"))
             rows = rows.join(rewritten, (key == F.col("_key")) & F.expr("_write < _last"), "left_anti")
-        return rows.select(*columns)
+        return rows.select(*self._schema.names)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Store the new rows of the changed keys and read them back. A true ``DELETED`` removes the key."""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from planloom.lineage.export import requests_or_placeholder
 from planloom.lineage.style import LOSSLESS, Style
-from planloom.plans.captures import CAPTURE_ORDER, current_plans, newer_plans, with_reason
+from planloom.plans.captures import newer_plans, with_reason
 from planloom.plans.history import plan_fingerprints
-from planloom.plans.ingest import Quarantine
+from planloom.plans.ingest import Quarantine, arrived_plans
+from planloom.session import side_by_side
 from planloom.storage.tables import KeyedTable
 from planloom.streaming.upserts import for_each_batch, once
 
@@ -65,10 +66,14 @@ class ContinuousExport:
 
     def merge(self, captures: DataFrame) -> None:
         """Apply one batch of captures."""
-        arrived = current_plans(self.quarantine.screen(captures))
-        exported = self._table.read(["domain", *CAPTURE_ORDER], where="seq IS NULL OR seq = 0")
-        self._table.upsert(requests_or_placeholder(newer_plans(arrived, exported), self._style))
+        exported = self._table.read().where("seq IS NULL OR seq = 0")
+        renewed = newer_plans(arrived_plans(captures), exported)
+        side_by_side(
+            captures.sparkSession,
+            lambda: self.quarantine.take_from(captures),
+            lambda: self._table.upsert(requests_or_placeholder(renewed, self._style)),
+        )
 
     def read(self) -> DataFrame:
         """One row per request, with the capture that it comes from."""
-        return self._table.read(where="seq IS NOT NULL")
+        return self._table.read().where("seq IS NOT NULL")

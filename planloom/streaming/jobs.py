@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.lineage.style import CLASSIC
-from planloom.sources.tables import read_for_parsing, read_table
+from planloom.plans.captures import DETAILS, with_details
+from planloom.sources.tables import read_table
 from planloom.storage.folders import work_folder
 from planloom.streaming import captures, deliveries
 from planloom.streaming.relationships import RelationshipTracker
@@ -13,8 +14,8 @@ from planloom.streaming.replay import Replay
 from planloom.streaming.upserts import StreamTable
 
 
-def _captures(replay: Replay, sf_dir: str) -> DataFrame:
-    return replay.stream(read_table(replay.spark, sf_dir, "plan_captures"), "received_at")
+def _captures(replay: Replay, sf_dir: str, details: Sequence[str] = DETAILS) -> DataFrame:
+    return replay.stream(with_details(read_table(replay.spark, sf_dir, "plan_captures"), details), "received_at")
 
 
 def _attempts(replay: Replay, sf_dir: str) -> DataFrame:
@@ -46,13 +47,13 @@ def stream_new_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_capture_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the volume, validity and punctuality of the capture feed by the hour."""
     replay = Replay(spark)
-    return _final_table(replay, captures.hourly_health(_captures(replay, sf_dir)), ["window_start"])
+    return _final_table(replay, captures.hourly_health(_captures(replay, sf_dir, details=())), ["window_start"])
 
 
 def stream_catalog_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track which posted relationships have both of their ends, and since when."""
     replay = Replay(spark)
-    queue = read_for_parsing(spark, sf_dir, "catalog_requests").select("endpoint", "queued_at", "body")
+    queue = read_table(spark, sf_dir, "catalog_requests").select("endpoint", "queued_at", "body")
     tracker = RelationshipTracker(replay.stream(queue, "queued_at"), work_folder(spark, "stream"))
     replay.run(tracker.writer)
     return tracker.read()

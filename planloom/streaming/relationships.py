@@ -38,23 +38,27 @@ class RelationshipTracker:
         return self._relationships.read()
 
     def _merge(self, firsts: DataFrame) -> None:
-        columns = [*_KEYS, "first_queued_at"]
         with cached(firsts) as batch:
-            posted = self._entities.upsert(batch.where("qualified_name IS NOT NULL")).select("qualified_name")
-            ends = self._relationships.read(columns).selectExpr("*", "explode(array(end1, end2)) AS qualified_name")
-            affected = (
-                skew_join(ends, posted, ["qualified_name"], "left_semi")
-                .unionByName(batch.where("qualified_name IS NULL"))
-                .selectExpr(*columns, "explode(array(end1, end2)) AS qualified_name")
-            )
-            entities = self._entities.read().withColumnRenamed("first_queued_at", "posted_at")
-            both_posted = "every(posted_at IS NOT NULL)"
-            self._relationships.upsert(
-                skew_join(affected, entities, ["qualified_name"], "left")
-                .groupBy(*_KEYS)
-                .agg(
-                    F.expr("min(first_queued_at) AS first_queued_at"),
-                    F.expr(f"IF({both_posted}, 'linked', 'waiting') AS state"),
-                    F.expr(f"IF({both_posted}, greatest(min(first_queued_at), max(posted_at)), NULL) AS linked_at"),
-                )
-            )
+            posted = self._entities.upsert(batch.where("qualified_name IS NOT NULL"))
+            touched = skew_join(_by_end(self.read()), posted, ["qualified_name"], "left_semi")
+            affected = touched.unionByName(batch.where("qualified_name IS NULL"))
+            self._relationships.upsert(_judged(affected, self._entities.read()))
+
+
+def _by_end(relationships: DataFrame) -> DataFrame:
+    return relationships.selectExpr(*_KEYS, "first_queued_at", "explode(array(end1, end2)) AS qualified_name")
+
+
+def _judged(relationships: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each of the relationships once, with the state that the posted entities give it."""
+    posts = entities.withColumnRenamed("first_queued_at", "posted_at")
+    both_posted = "every(posted_at IS NOT NULL)"
+    return (
+        skew_join(_by_end(relationships), posts, ["qualified_name"], "left")
+        .groupBy(*_KEYS)
+        .agg(
+            F.expr("min(first_queued_at) AS first_queued_at"),
+            F.expr(f"IF({both_posted}, 'linked', 'waiting') AS state"),
+            F.expr(f"IF({both_posted}, greatest(min(first_queued_at), max(posted_at)), NULL) AS linked_at"),
+        )
+    )

@@ -1,12 +1,18 @@
 """Backfilling a streaming job by playing stored tables to it as arriving files."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from planloom.functions.times import EPOCH, seconds_between
+from planloom.operators.rows import spread
 from planloom.storage.folders import Folder, work_folder
 
+_ROWS_PER_STATE_PARTITION = 50_000
+_STARTING = threading.Lock()
+
 
 class Replay:
     """Tables cut into ``batches`` equal spans of arrival time, and released span by span.
@@ -20,25 +26,41 @@ class Replay:
         self._root = Folder(spark, work_folder(spark, "replay"))
         self._batches = batches
         self._feeds: list[Folder] = []
+        self._rows = 0
 
     def stream(self, table: DataFrame, arrival: str) -> DataFrame:
         """A stream that will deliver all rows of ``table``, roughly in the order of column ``arrival``."""
         feed = self._root / str(len(self._feeds))
         self._feeds.append(feed)
         second = seconds_between(EPOCH, arrival)
-        first, last = table.selectExpr(f"nvl(min({second}), 0)", f"nvl(max({second}), 0)").first()
+        rows, first, last = table.selectExpr("count(*)", f"nvl(min({second}), 0)", f"nvl(max({second}), 0)").first()
+        self._rows += rows
         batch = F.expr(f"nvl(({second} - ({first})) * {self._batches} div {last - first + 1}, 0)")
-        table.withColumn("batch", batch).write.partitionBy("batch").parquet((feed / "waiting").path)
-        files, inbox = (feed / "inbox").hadoop()
-        files.mkdirs(inbox)
-        reader = table.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+        spread(table, arrival).withColumn("batch", batch).write.partitionBy("batch").parquet((feed / "waiting").path)
+        (feed / "inbox").create()
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
         return reader.parquet((feed / "inbox").path)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Play all spans to a job that reads the streams of this replay."""
         for batch in range(self._batches):
             for feed in self._feeds:
-                files, span = (feed / "waiting" / f"batch={batch}").hadoop()
-                if files.exists(span) and not files.rename(span, (feed / "inbox" / str(batch)).hadoop()[1]):
-                    raise OSError(f"Could not release {span}")
-            writer.trigger(availableNow=True).start().awaitTermination()
+                span = feed / "waiting" / f"batch={batch}"
+                if span.exists():
+                    span.move_to(feed / "inbox" / str(batch))
+            self._start(writer).awaitTermination()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the job with no more state partitions than the replayed rows call for.
+
+        Adaptive execution can't merge state partitions, and each one writes its own files in every batch.
+        A query takes the number from the session at the moment it starts.
+        """
+        setting = "spark.sql.shuffle.partitions"
+        with _STARTING:
+            usual = self.spark.conf.get(setting)
+            self.spark.conf.set(setting, min(int(usual), 2 + self._rows // _ROWS_PER_STATE_PARTITION))
+            try:
+                return writer.trigger(availableNow=True).start()
+            finally:
+                self.spark.conf.set(setting, usual)
