@@ -76,6 +76,7 @@ class PhasedDelivery:
         if not self._stored("requests"):
             replace_table(requests, f"{self._path}/requests", partition_by=["phase"])
         requests = self._spark.read.schema(requests.schema).parquet(*self._stored("requests"))
+        # There are only as many phases as steps that must wait for one another.
         phases = sorted(row.phase for row in requests.select("phase").distinct().collect())
         outcomes = self._send_phase(requests.limit(0))
         finished = []

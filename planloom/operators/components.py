@@ -21,42 +21,39 @@ def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges
 
 
-def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
-    """Replace each label by the label that ``onward`` gives to it, if any."""
+def _follow(labels: DataFrame, onward: DataFrame, choose: str) -> DataFrame:
+    """Replace each ``label`` by the SQL expression ``choose`` over it and its own label ``onward``, if any."""
     targets = onward.selectExpr("vertex AS label", "label AS onward")
-    return skew_join(labels, targets, ["label"], "left").selectExpr("vertex", "coalesce(onward, label) AS label")
+    return skew_join(labels, targets, ["label"], "left").selectExpr("vertex", f"{choose} AS label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, label`` for each vertex on an edge. Labels are equal exactly within a component.
 
-    Each pass merges every vertex into the neighbour that comes first in a fresh pseudo-random order, and
-    that one into its own choice. The graph shrinks by a constant factor per pass, whatever its diameter.
+    In each pass every vertex picks the neighbour that comes first in a fresh pseudo-random order, and merges
+    into that one or that one's pick, whichever comes first. Chains shrink by a constant factor, and a hub takes
+    in all its leaves at once.
     """
-    edge_store = Scratch(edges.sparkSession, "contracted-edges")
-    merge_store = Scratch(edges.sparkSession, "merges")
-    edges = edge_store.replace(edges.select("src", "dst"))
-    merges = []
-    for seed in count():
-        choices = (
-            edges.selectExpr("explode(array(src, dst)) AS vertex", "src", "dst")
-            .groupBy("vertex")
-            .agg(F.min(F.expr(f"least({_ranked('src', seed)}, {_ranked('dst', seed)})"))["name"].alias("label"))
-        )
-        merges.append(merge_store.save(_follow(choices, choices)))
-        contracted = (
-            _with_end_labels(edges, merges[-1])
-            .where("src_label <> dst_label")
-            .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-        )
-        edges = edge_store.replace(contracted.distinct())
-        if edges.isEmpty():
-            break
-    return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
-
-
-def _ranked(vertex: str, seed: int) -> str:
-    return f"struct(xxhash64({seed}, {vertex}) AS rank, {vertex} AS name)"
+    merge_store, merges = Scratch(edges.sparkSession, "merges"), []
+    with Scratch(edges.sparkSession, "contracted-edges") as edge_store:
+        edges = edge_store.replace(edges.select("src", "dst"))
+        for seed in count():
+            picks = (
+                edges.selectExpr("stack(2, src, dst, dst, src) AS (vertex, neighbour)")
+                .groupBy("vertex")
+                .agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS label"))
+            )
+            first = f"IF(xxhash64({seed}, onward) < xxhash64({seed}, label), onward, label)"
+            merges.append(merge_store.save(_follow(picks, picks, first)))
+            contracted = (
+                _with_end_labels(edges, merges[-1])
+                .where("src_label <> dst_label")
+                .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
+            )
+            edges = edge_store.replace(contracted.distinct())
+            if edges.isEmpty():
+                break
+    return reduce(lambda later, earlier: _follow(earlier, later, "coalesce(onward, label)"), reversed(merges))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ on which advancing one edge per Spark job is hopeless, so these operators double
 ``distances`` and ``waves`` keep two kinds of row about a vertex. A *known* row (``via`` is null) is the best
 path found so far. A *waiting* row says that any path to ``via`` extends to the vertex by ``length``. Each
 pass hands known paths along the waiting rows and re-aims every row whose ``via`` itself waits for just one
-vertex. Chains halve with each pass, and there are never more waiting rows than edges.
+vertex. Chains halve with each pass, everything else advances by at least one edge, and there are never more
+waiting rows than edges.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,24 +95,22 @@ def closure(edges: DataFrame) -> DataFrame:
     stride would find each pair many times over, so it stays short.
     """
     scratch = Scratch(edges.sparkSession, "closure")
-    layers = [scratch.save(edges.selectExpr("src", "dst", "1 AS hops").distinct())]
-    edge_count = pair_count = frontier_size = layers[0].count()
+    newest = scratch.save(edges.selectExpr("src", "dst", "1 AS hops").distinct())
+    edge_count = pair_count = frontier_size = newest.count()
     radius = stride = 1
-    known = layers[0]
     while frontier_size:
         if pair_count <= 2 * radius * edge_count:
             stride = radius
-        frontier = layers[-1].where(f"hops = {radius}").selectExpr("src", "dst AS middle")
+        known = scratch.together(newest.schema)
+        frontier = newest.where(f"hops = {radius}").selectExpr("src", "dst AS middle")
         onward = known.where(f"hops <= {stride}").selectExpr("src AS middle", "dst", "hops")
-        found = (
+        newest = scratch.save(
             skew_join(frontier, onward, ["middle"])
             .groupBy("src", "dst")
             .agg(F.expr(f"min(hops) + {radius} AS hops"))
             .join(known, ["src", "dst"], "left_anti")
         )
         radius += stride
-        layers.append(scratch.save(found))
-        new_pairs, frontier_size = count_where(layers[-1], "true", f"hops = {radius}")
+        new_pairs, frontier_size = count_where(newest, "true", f"hops = {radius}")
         pair_count += new_pairs
-        known = reduce(DataFrame.unionByName, layers)
-    return known
+    return scratch.together(newest.schema)

@@ -36,8 +36,11 @@ def land_texts(rows: DataFrame, column: str, path: str) -> None:
     rows.select(column).dropna().write.option("maxRecordsPerFile", 1).text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files that start with a header. Missing fields are null and extra ones are ignored."""
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read CSV files that start with a header. Missing fields are null and extra ones are ignored.
+
+    Without a ``schema``, the header names the columns and all are strings.
+    """
     return spark.read.csv(path, schema=schema, header=True)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from planloom.storage.folders import Folder, work_folder
 
@@ -34,6 +35,11 @@ class Scratch:
             self._remove(self._folder / str(self._tables - 1))
         return table
 
+    def together(self, schema: StructType) -> DataFrame:
+        """The rows of all tables saved so far, as a single scan."""
+        paths = ((self._folder / str(number + 1)).path for number in range(self._tables))
+        return self._folder.spark.read.schema(schema).parquet(*paths)
+
     def __enter__(self) -> "Scratch":
         return self
 

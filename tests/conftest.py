@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         # Its clocks jump within the period of the data, which exposes any code that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

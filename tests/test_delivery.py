@@ -4,18 +4,22 @@ import base64
 import http.client
 import io
 import json
+import os
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext, cloudpickle
 
 from planloom.delivery import jobs
 from planloom.delivery.client import Catalog
-from planloom.delivery.dry_run import refuse_malformed
+from planloom.delivery.dry_run import refuse_malformed, stand_in
 from planloom.delivery.publish import publish_captures, register_current_types, register_documents
-from planloom.delivery.sender import PhasedDelivery
+from planloom.delivery.sender import PhasedDelivery, deliver
 from planloom.delivery.settings import PASSWORD_VARIABLE, PREFIX, configured_catalog
 from planloom.storage.tables import open_table
 from planloom.typedefs.builtin import own_bundles
@@ -137,6 +141,27 @@ def test_types_go_first_and_then_each_domain_in_order(spark, tmp_path, recorder,
     assert endpoints == {"types/typedefs", "entity", "relationship"}
 
 
+def test_a_lost_task_sends_again_but_is_logged_once(spark, tmp_path, recorder):
+    record = recorder.catalog.transport
+
+    def crash_once(sent):
+        if sent.body == "3" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return record(sent)
+
+    requests = table(spark, "catalog_requests", (request(n, str(n)) for n in range(5))).coalesce(1)
+    receipts = deliver(requests, replace(recorder.catalog, transport=crash_once), str(tmp_path / "receipts"))
+    assert tuples(receipts, "request_id", "status") == [(n, 200) for n in range(5)]
+    assert "".join(recorder.bodies()) == "012" + "01234"
+
+
+def test_a_catalog_works_where_the_library_is_not_installed(tmp_path):
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).post('entity', '{').status)"
+    shipped = cloudpickle.dumps(stand_in(refuse_malformed))
+    done = subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, capture_output=True)
+    assert done.stdout.strip() == b"400", done.stderr
+
+
 def test_a_restarted_delivery_sends_nothing_twice(spark, tmp_path, recorder):
     bodies = {(1, 0): "10", (1, 1): "{", (1, 2): "12", (2, 1): "21", (2, 3): None, (2, 4): "24", (3, 4): "34"}
     rows = [request(n, body, run_id=run, phase=phase) for n, ((run, phase), body) in enumerate(bodies.items())]

@@ -109,6 +109,11 @@ def test_long_chains_take_few_passes(spark, graph, tables_written):
     assert len(tables_written) <= 2 * 15
 
 
+def test_a_hub_is_contracted_in_one_pass(graph, tables_written):
+    assert len(groups(connected_components(graph([("hub", f"leaf{number}") for number in range(1000)])))) == 1
+    assert len(tables_written) == 3
+
+
 def test_a_closure_doubles_its_stride_along_a_chain(graph, tables_written):
     assert closure(graph(chain("v", 200))).selectExpr("count(*)", "max(hops)").first() == (200 * 201 // 2, 200)
     assert len(tables_written) <= 10
