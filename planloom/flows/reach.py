@@ -6,24 +6,20 @@ Paths are searched among tables, where a flow is an edge from each table that it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.flows.tables import fed_reads, reads
+from planloom.flows.tables import fed_reads, reads, table_edges
 from planloom.operators.paths import closure, distances
 from planloom.operators.rows import skew_join
 
 
-def _table_edges(flow_reads: DataFrame) -> DataFrame:
-    return flow_reads.where("table_name <> target").selectExpr("table_name AS src", "target AS dst").distinct()
-
-
-def _tables_reached(flows: DataFrame, register: DataFrame, per_origin: bool) -> DataFrame:
+def _tables_reached(flows: DataFrame, register: DataFrame, origins: int | None) -> DataFrame:
     seeds = register.selectExpr("source_name AS vertex", "source_name AS origin")
-    return distances(_table_edges(reads(flows)), seeds, per_origin).withColumnRenamed("vertex", "table_name")
+    return distances(table_edges(reads(flows)), seeds, origins).withColumnRenamed("vertex", "table_name")
 
 
 def upstream_flows(flows: DataFrame) -> DataFrame:
     """Each flow with each other flow that it depends on, and the fewest feeds between them."""
     writers = flows.selectExpr("domain AS upstream", "target AS src")
-    onward = closure(_table_edges(fed_reads(flows)))
+    onward = closure(table_edges(fed_reads(flows)))
     arrivals = writers.selectExpr("upstream", "src AS table_name", "1 AS hops").unionByName(
         skew_join(writers, onward, ["src"]).selectExpr("upstream", "dst AS table_name", "hops + 1 AS hops")
     )
@@ -38,7 +34,7 @@ def upstream_flows(flows: DataFrame) -> DataFrame:
 def source_impact(flows: DataFrame, register: DataFrame, owners: DataFrame) -> DataFrame:
     """Per registered table: how many flows and teams a fault in it would reach, and how far it would go."""
     affected = (
-        skew_join(reads(flows), _tables_reached(flows, register, per_origin=True), ["table_name"])
+        skew_join(reads(flows), _tables_reached(flows, register, origins=None), ["table_name"])
         .groupBy(F.col("origin").alias("source_name"), "domain")
         .agg(F.expr("min(distance) + 1 AS distance"))
     )
@@ -57,7 +53,7 @@ def source_impact(flows: DataFrame, register: DataFrame, owners: DataFrame) -> D
 
 def restricted_spread(flows: DataFrame, register: DataFrame) -> DataFrame:
     """Each flow that restricted data can reach: the nearest such table, and the feeder that brings it."""
-    reached = _tables_reached(flows, register.where("restricted"), per_origin=False)
+    reached = _tables_reached(flows, register.where("restricted"), origins=1)
     exposures = skew_join(reads(flows), reached, ["table_name"])
     carriers = exposures.groupBy(F.col("target").alias("table_name")).agg(
         F.expr("min(struct(distance, origin, domain)).domain AS carrier")

@@ -1,13 +1,13 @@
 """The shape of the flow graph: its connected parts, its loops and its order.
 
-Each function takes ``tables.flow_tables``. Both flows and tables are vertices, told apart by a prefix.
+Each function takes ``tables.flow_tables``. Where both flows and tables are vertices, a prefix tells them apart.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.flows.tables import fed_reads, table_traffic
-from planloom.operators.components import connected_components, cyclic_components
+from planloom.flows.tables import fed_reads, reads, table_edges, table_traffic
+from planloom.operators.components import connected_components, cyclic_components, with_end_labels
 from planloom.operators.paths import waves
 from planloom.operators.rows import skew_join
 from planloom.storage.scratch import saved
@@ -16,34 +16,42 @@ _FLOW = "'flow:' || domain"
 
 
 def _feed_edges(flows: DataFrame) -> DataFrame:
-    """From writer to table and from table to reader, for the tables that have both."""
-    touches = flows.selectExpr("domain", "posexplode(array_prepend(sources, target)) AS (at, table_name)")
+    """An edge between each table that has both writers and readers, and each of those."""
+    touches = flows.selectExpr("domain", "explode(array_prepend(sources, target)) AS table_name")
     shared = table_traffic(flows).where("readers > 0 AND writers > 0")
-    table = "'table:' || table_name"
-    return skew_join(touches, shared, ["table_name"]).selectExpr(
-        f"IF(at = 0, {_FLOW}, {table}) AS src", f"IF(at = 0, {table}, {_FLOW}) AS dst"
-    )
+    return skew_join(touches, shared, ["table_name"]).selectExpr(f"{_FLOW} AS src", "'table:' || table_name AS dst")
 
 
-def _with_group(flows: DataFrame, labels: DataFrame, how: str) -> DataFrame:
-    """Add ``first``, the smallest domain with the same label, and ``size``, the number of them."""
-    labelled = flows.selectExpr("* EXCEPT (sources)", f"{_FLOW} AS vertex").join(labels, "vertex", how)
-    labelled = saved(labelled.withColumn("label", F.coalesce("label", "vertex")), "labelled-flows")
+def _with_group(labelled: DataFrame) -> DataFrame:
+    """Add ``first``, the smallest domain with the same ``label``, and ``size``, the number of such domains."""
+    labelled = saved(labelled, "labelled-flows")
     groups = labelled.groupBy("label").agg(F.min("domain").alias("first"), F.count("*").alias("size"))
     return skew_join(labelled, groups, ["label"])
 
 
 def components(flows: DataFrame) -> DataFrame:
     """Each flow with the set of flows that feeds connect it to, in either direction."""
-    grouped = _with_group(flows, connected_components(_feed_edges(flows)), "left")
-    return grouped.selectExpr("domain", "first AS component", "size AS component_size")
+    labelled = (
+        flows.selectExpr("domain", f"{_FLOW} AS vertex")
+        .join(connected_components(_feed_edges(flows)), "vertex", "left")
+        .selectExpr("domain", "coalesce(label, vertex) AS label")
+    )
+    return _with_group(labelled).selectExpr("domain", "first AS component", "size AS component_size")
 
 
 def cycles(flows: DataFrame) -> DataFrame:
-    """Each flow that depends on its own output, with the group of flows that all depend on one another."""
-    marked = flows.selectExpr("*", "array_contains(sources, target) AS feeds_itself")
-    grouped = _with_group(marked, cyclic_components(_feed_edges(flows)), "inner")
-    return grouped.selectExpr("domain", "first AS cycle_group", "size AS group_size", "feeds_itself")
+    """Each flow that depends on its own output, with the group of flows that all depend on one another.
+
+    That is a flow whose target and one of whose sources lie on the same loop of tables.
+    """
+    steps = reads(flows).selectExpr("domain", "table_name AS src", "target AS dst")
+    labelled = (
+        with_end_labels(steps, cyclic_components(table_edges(fed_reads(flows))))
+        .where("src_label = dst_label")
+        .groupBy("domain", F.col("dst_label").alias("label"))
+        .agg(F.expr("any(src = dst) AS feeds_itself"))
+    )
+    return _with_group(labelled).selectExpr("domain", "first AS cycle_group", "size AS group_size", "feeds_itself")
 
 
 def rebuild_waves(flows: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ def reads(flows: DataFrame) -> DataFrame:
     return flows.selectExpr("domain", "target", "explode(sources) AS table_name")
 
 
+def table_edges(flow_reads: DataFrame) -> DataFrame:
+    """The graph of tables that some ``reads`` make: an edge from each table read to the reader's target."""
+    return flow_reads.where("target IS NOT NULL").selectExpr("table_name AS src", "target AS dst").distinct()
+
+
 def table_traffic(flows: DataFrame) -> DataFrame:
     """Per table that is read or written: its ``readers``, ``writers``, those that are both, and last read."""
     touches = flows.selectExpr(

@@ -9,12 +9,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.operators.paths import distances, waves
+from planloom.operators.paths import distances
 from planloom.operators.rows import skew_join
 from planloom.storage.scratch import Scratch
 
 
-def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges whose two ends are both in ``labels`` (``vertex, label``), with the label of each end."""
     for end in ("src", "dst"):
         edges = skew_join(edges, labels.selectExpr(f"vertex AS {end}", f"label AS {end}_label"), [end])
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             first = f"IF(xxhash64({seed}, onward) < xxhash64({seed}, label), onward, label)"
             merges.append(merge_store.save(_follow(picks, picks, first)))
             contracted = (
-                _with_end_labels(edges, merges[-1])
+                with_end_labels(edges, merges[-1])
                 .where("src_label <> dst_label")
                 .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
             )
@@ -63,48 +63,35 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(f"inline(array({forward}, {backward}))", "0 AS length")
 
 
-def _between_cycles(edges: DataFrame) -> DataFrame:
-    """The edges whose ends have a cycle both upstream and downstream; no other edge can lie on one."""
-    core = (
-        waves(_both_ways(edges))
-        .where("wave IS NULL")
-        .groupBy(F.expr("substr(vertex, 2) AS vertex"))
-        .agg(F.count("*").alias("label"))
-        .where("label = 2")
-    )
-    return _with_end_labels(edges, core).select("src", "dst")
-
-
-def cyclic_components(edges: DataFrame) -> DataFrame:
+def cyclic_components(edges: DataFrame, landmarks: int = 16) -> DataFrame:
     """``vertex, label`` for each vertex on a cycle. Labels are equal where vertices reach one another.
 
-    After the acyclic parts are trimmed off, each vertex learns the first of its ancestors and the first of
-    its descendants in a pseudo-random order. Where the two agree, it shares a component with that vertex.
-    An edge whose ends learnt different things lies on no cycle; what is left is searched again.
+    Each vertex learns its first few ancestors and descendants in a pseudo-random order, up to ``landmarks`` of
+    each. The ends of an edge on a cycle learn the same, so all other edges are dropped. A landmark that is both
+    ancestor and descendant names the component. The few edges that this leaves undecided are searched again.
     """
     scratch = Scratch(edges.sparkSession, "cycles")
     edges = scratch.save(edges.select("src", "dst"))
-    settled = "src_label.ancestor = src_label.descendant"
     found = []
     for seed in count():
-        edges = scratch.save(_between_cycles(edges))
-        mirrored = _both_ways(edges)
-        seeds = mirrored.selectExpr("dst AS vertex", "substr(dst, 2) AS name").selectExpr(
-            "vertex", f"concat(xxhash64({seed}, name), ':', name) AS origin"
-        )
-        firsts = distances(mirrored, seeds).selectExpr(
-            "substr(vertex, 2) AS vertex", "startswith(vertex, '>') AS forward", "origin"
-        )
-        labels = firsts.groupBy("vertex").agg(
-            F.expr(
-                "struct(min(origin) FILTER (WHERE forward) AS ancestor,"
-                " min(origin) FILTER (WHERE NOT forward) AS descendant) AS label"
-            )
-        )
-        alike = _with_end_labels(edges, labels).where("src_label = dst_label").drop("dst_label")
-        alike = scratch.save(alike)
-        found.append(alike.where(settled).selectExpr("src AS vertex", "src_label.ancestor AS label"))
-        edges = alike.where(f"NOT ({settled})").select("src", "dst")
+        alike = with_end_labels(edges, _landmarks(edges, landmarks, seed)).where("src_label = dst_label")
+        common = "array_min(array_intersect(src_label.ancestors, src_label.descendants))"
+        alike = scratch.save(alike.selectExpr("src", "dst", f"{common} AS label"))
+        found.append(alike.where("label IS NOT NULL").selectExpr("src AS vertex", "label"))
+        edges = alike.where("label IS NULL").select("src", "dst")
         if edges.isEmpty():
             break
     return reduce(DataFrame.unionByName, found).distinct()
+
+
+def _landmarks(edges: DataFrame, most: int, seed: int) -> DataFrame:
+    """``vertex, label`` with the first ``ancestors`` and ``descendants`` of each vertex."""
+    mirrored = _both_ways(edges)
+    neighbours = mirrored.selectExpr("dst AS vertex", "substr(src, 2) AS name")
+    seeds = neighbours.selectExpr("vertex", f"concat(hex(hash({seed}, name)), ':', name) AS origin")
+
+    def marked(mark: str) -> str:
+        return f"sort_array(collect_list(origin) FILTER (WHERE startswith(vertex, '{mark}')))"
+
+    label = F.expr(f"struct({marked('>')} AS ancestors, {marked('<')} AS descendants) AS label")
+    return distances(mirrored, seeds, most).groupBy(F.expr("substr(vertex, 2) AS vertex")).agg(label)

@@ -43,16 +43,16 @@ def _advance(state: DataFrame) -> DataFrame:
     return known.selectExpr("*", "false AS fresh").unionByName(derived)
 
 
-def distances(edges: DataFrame, seeds: DataFrame, per_origin: bool = False) -> DataFrame:
+def distances(edges: DataFrame, seeds: DataFrame, origins: int | None = 1) -> DataFrame:
     """``vertex, origin, distance`` for everything that can be reached from ``seeds`` (``vertex, origin``).
 
-    A vertex gets its nearest origin, the smallest on a tie, or with ``per_origin`` a row for each origin
-    that reaches it. Edges may have a non-negative ``length``; without it they count 1.
+    A vertex gets a row for each of its nearest ``origins``, the smallest first on a tie; None asks for all.
+    Edges may have a non-negative ``length``; without it they count 1.
     """
     scratch = Scratch(edges.sparkSession, "distances")
     starts = seeds.selectExpr("vertex", "string(NULL) AS via", "0L AS length", "origin")
     state = scratch.replace(_waiting_rows(edges).unionByName(starts))
-    keys = ["vertex", "via", "origin"] if per_origin else ["vertex", "via"]
+    keys = ["vertex", "via"] if origins == 1 else ["vertex", "via", "origin"]
     while True:
         best = (
             _advance(state)
@@ -61,6 +61,9 @@ def distances(edges: DataFrame, seeds: DataFrame, per_origin: bool = False) -> D
             .agg(F.expr("min(struct(length, origin, fresh)) AS best"))
             .select("vertex", "via", "best.*")
         )
+        if origins not in (1, None):
+            rank = F.expr("row_number() OVER (PARTITION BY vertex, via ORDER BY length, origin)")
+            best = best.withColumn("rank", rank).where(f"rank <= {origins}").drop("rank")
         state = scratch.replace(best)
         waiting, improved = count_where(state, "via IS NOT NULL", "via IS NULL AND fresh")
         if not (waiting and improved):

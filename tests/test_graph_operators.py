@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -68,15 +68,14 @@ def test_closure(graph):
     assert tuples(closure(graph(EDGES))) == sorted((*pair, hops) for pair, hops in HOPS.items())
 
 
-@pytest.mark.parametrize("per_origin", [False, True])
-def test_distances(spark, graph, per_origin):
-    seeds = sorted({src for src, _ in EDGES})[::4] + ["alone"]
+@pytest.mark.parametrize("origins", [1, 2, None])
+def test_distances(spark, graph, origins):
+    seeds = sorted({src for src, _ in EDGES})[::2] + ["alone"]
     paths = [(seed, 0, seed) for seed in seeds]
     paths += [(dst, hops, src) for (src, dst), hops in HOPS.items() if src in seeds and src != dst]
-    if not per_origin:
-        paths = {path[0]: path for path in sorted(paths, reverse=True)}.values()
+    expected = [path for _, own in groupby(sorted(paths), lambda path: path[0]) for path in list(own)[:origins]]
     starts = inline_table(spark, [(seed, seed) for seed in seeds], "vertex string, origin string")
-    assert tuples(distances(graph(EDGES), starts, per_origin), "vertex", "distance", "origin") == sorted(paths)
+    assert tuples(distances(graph(EDGES), starts, origins), "vertex", "distance", "origin") == expected
 
 
 def test_waves(graph):
@@ -94,10 +93,11 @@ def test_connected_components(graph):
     assert groups(connected_components(graph(EDGES))) == expected
 
 
-def test_cyclic_components(graph):
+@pytest.mark.parametrize("landmarks", [1, 16])
+def test_cyclic_components(graph, landmarks):
     mutual = [(src, dst) for src, dst in HOPS if (dst, src) in HOPS]
     expected = {frozenset(dst for src, dst in mutual if src == vertex) for vertex, _ in mutual}
-    assert groups(cyclic_components(graph(EDGES))) == expected
+    assert groups(cyclic_components(graph(EDGES), landmarks)) == expected
 
 
 def test_long_chains_take_few_passes(spark, graph, tables_written):
