@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from planloom.functions.sql_text import mentioned_names, output_body, output_name
+from planloom.functions.sql_text import mentioned_names, output_body, output_name, unqualified
+from planloom.operators.rows import explode_once
 from planloom.plans.captures import RELATION_KINDS
 from planloom.plans.nodes import plan_columns
 from planloom.session import ship_with_tasks
@@ -25,6 +26,17 @@ _TRACES = (
 )
 
 
+def _prepared(node: Column, thorough: bool) -> Column:
+    """A node with the ``names`` and ``bodies`` of its columns, so that Python needn't look into SQL text."""
+    names = F.transform(node["columns"], output_name)
+    bodies = F.when(node["kind"] == "Project", F.transform(node["columns"], output_body))
+    fields = [node[name].alias(name) for name in ("kind", "num_children", "by_name", "source")]
+    if thorough:
+        fields.append(F.transform(bodies, mentioned_names).alias("mentions"))
+        names, bodies = F.transform(names, unqualified), F.transform(bodies, unqualified)
+    return F.struct(*fields, names.alias("names"), F.coalesce(bodies, node["columns"]).alias("bodies"))
+
+
 def _link(nodes: list[dict], thorough: bool) -> None:
     """Give each node its ``children`` and the ``names`` of its outputs."""
     stack = []
@@ -76,6 +88,7 @@ def traced_columns(plans: DataFrame, thorough: bool) -> DataFrame:
 
     Copies, renames, filters and unions are always followed. A ``thorough`` trace also goes through computed
     expressions, to every column that they mention, and by name through joins and other unsupported nodes.
+    It also disregards the table names with which Spark qualifies columns.
     """
     result_type = DataType.fromDDL(_TRACES)
     arrow_type = to_arrow_type(result_type)
@@ -86,14 +99,5 @@ def traced_columns(plans: DataFrame, thorough: bool) -> DataFrame:
         batch = node_lists.to_numpy(zero_copy_only=False)
         return pa.array([list(_traces(nodes, thorough)) for nodes in batch], arrow_type)
 
-    def split(node: Column) -> Column:
-        bodies = F.when(node["kind"] == "Project", F.transform(node["columns"], output_body))
-        return F.struct(
-            *(node[name].alias(name) for name in ("kind", "num_children", "by_name", "source")),
-            F.transform(node["columns"], output_name).alias("names"),
-            F.coalesce(bodies, node["columns"]).alias("bodies"),
-            *([F.transform(bodies, mentioned_names).alias("mentions")] if thorough else []),
-        )
-
-    traced = plans.withColumn("traces", trace_columns(F.transform("nodes", split)))
-    return traced.selectExpr(*plan_columns(plans), "inline_outer(traces)").where("output_idx IS NOT NULL")
+    traced = plans.withColumn("traces", trace_columns(F.transform("nodes", lambda node: _prepared(node, thorough))))
+    return explode_once(traced, "traces", "at", "trace").select(*plan_columns(plans), "trace.*")

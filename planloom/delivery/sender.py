@@ -37,7 +37,8 @@ def _sending(requests: DataFrame, catalog: Catalog) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(catalog):
             for batch in batches:
-                receipts = list(map(catalog.post, batch["endpoint"].to_pylist(), batch["body"].to_pylist()))
+                endpoints, bodies = (batch[name].to_numpy(zero_copy_only=False) for name in ("endpoint", "body"))
+                receipts = list(map(catalog.post, endpoints, bodies))
                 batch = batch.drop_columns(["body"])
                 for index, field in enumerate(receipt_fields):
                     batch = batch.append_column(field, pa.array([r[index] for r in receipts], field.type))

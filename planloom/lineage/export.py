@@ -3,6 +3,7 @@
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planloom.lineage import payloads
 from planloom.lineage.steps import with_all_steps
@@ -91,6 +92,27 @@ def plan_requests(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
     return requests_or_placeholder(plans.select("domain", "nodes"), style).where("seq IS NOT NULL")
 
 
+def changed_requests(published: DataFrame, arrived: DataFrame, style: Style = LOSSLESS) -> DataFrame:
+    """What a catalog that holds the ``published`` plans needs in order to follow the ``arrived`` ones.
+
+    Both are current plans. ``action`` is create or update, with the body to send, or delete for something that
+    the new plan no longer has. Most runs repeat their plan, and those are never rendered.
+    """
+    held = published.selectExpr("domain", "captured_at AS held_at", "capture_id AS held_id", "nodes AS held")
+    renewed = arrived.join(held, "domain", "left").where(
+        "held IS NULL OR (nodes <> held AND (captured_at, capture_id) > (held_at, held_id))"
+    )
+    sides = renewed.selectExpr("domain", "stack(2, false, held, true, nodes) AS (is_new, nodes)")
+    compared = (
+        requests_or_placeholder(sides.where("nodes IS NOT NULL"), style)
+        .groupBy("domain", "phase", "endpoint", "request_key")
+        .agg(F.expr("max(body) FILTER (WHERE NOT is_new) AS before"), F.expr("max(body) FILTER (WHERE is_new) AS body"))
+        .where("body IS DISTINCT FROM before")
+    )
+    action = "CASE WHEN before IS NULL THEN 'create' WHEN body IS NULL THEN 'delete' ELSE 'update' END"
+    return compared.selectExpr("domain", "phase", "endpoint", "request_key", f"{action} AS action", "body")
+
+
 def export_files(captures: DataFrame, path: str, style: Style = LOSSLESS) -> DataFrame:
     """Write the requests of all current plans as JSON files, one folder per phase, and read them back.
 

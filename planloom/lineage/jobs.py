@@ -6,10 +6,10 @@ They use the classic style unless they say otherwise.
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.lineage import audits, graph, payloads
-from planloom.lineage.export import export_files, plan_requests
+from planloom.lineage.export import changed_requests, export_files, plan_requests
 from planloom.lineage.store import ProcessStore, build_graph
 from planloom.lineage.style import CLASSIC, LOSSLESS
-from planloom.plans.captures import read_current_plans
+from planloom.plans.captures import current_plans, read_current_plans
 from planloom.sources.batches import split_at
 from planloom.sources.tables import read_table
 from planloom.storage.folders import work_folder
@@ -123,6 +123,12 @@ def export_requests_lossless(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_files(read_table(spark, sf_dir, "plan_captures"), work_folder(spark, "export"), LOSSLESS)
 
 
+def export_changed_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List only what has to be sent or deleted to bring a catalog from the first load up to date."""
+    first_load, increment = split_at(read_table(spark, sf_dir, "plan_captures"), "received_at")
+    return changed_requests(current_plans(first_load), current_plans(increment), CLASSIC)
+
+
 def build_lineage_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the lossless graph as four tables, and list its edges."""
     return build_graph(read_table(spark, sf_dir, "plan_captures"), work_folder(spark, "graph")).edges()

@@ -4,10 +4,13 @@ Captures are put in order by fingerprint only. The nodes are fetched afterwards,
 at which something changed.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planloom.functions.strict_json import fingerprint
+from planloom.functions.times import time_literal
 from planloom.operators.rows import explode_once
 from planloom.operators.timeline import Running, with_previous, with_running
 from planloom.plans.captures import CAPTURE_ORDER, DETAILS, valid_captures
@@ -82,6 +85,12 @@ def plan_versions(captures: DataFrame) -> DataFrame:
     return _with_nodes(versions, captures, "first_capture_id").select(*versions.columns, "nodes")
 
 
+def plans_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The rows of ``plan_versions`` that were current at ``moment``, ready for any function of ``lineage``."""
+    time = time_literal(moment)
+    return versions.where(f"valid_from <= {time} AND (valid_to IS NULL OR valid_to > {time})")
+
+
 def frequent_conditions(captures: DataFrame, one_in: int = 1000) -> DataFrame:
     """The conditions that account for at least one in ``one_in`` of all filters ever run, with exact counts."""
     conditions = "array_compact(filter(nodes, node -> node.kind = 'Filter').condition) AS conditions"

@@ -15,7 +15,7 @@ _STARTING = threading.Lock()
 
 
 class Replay:
-    """Tables cut into ``batches`` equal spans of arrival time, and released span by span.
+    """Tables cut into ``batches`` spans of arrival time with about equally many rows, and released span by span.
 
     The job is stopped after every span and started again from its checkpoint for the next one, just as a
     scheduler would run it.
@@ -33,9 +33,10 @@ class Replay:
         feed = self._root / str(len(self._feeds))
         self._feeds.append(feed)
         second = seconds_between(EPOCH, arrival)
-        rows, first, last = table.selectExpr("count(*)", f"nvl(min({second}), 0)", f"nvl(max({second}), 0)").first()
+        shares = [number / self._batches for number in range(1, self._batches + 1)]
+        rows, ends = table.select(F.count("*"), F.percentile_approx(F.expr(second), shares, 100)).first()
         self._rows += rows
-        batch = F.expr(f"nvl(({second} - ({first})) * {self._batches} div {last - first + 1}, 0)")
+        batch = F.expr(" + ".join(["0", *(f"int(({second} > {end}) IS TRUE)" for end in (ends or [])[:-1])]))
         spread(table, arrival).withColumn("batch", batch).write.partitionBy("batch").parquet((feed / "waiting").path)
         (feed / "inbox").create()
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")

@@ -84,9 +84,9 @@ def test_near_copies_among_crowded_families(spark):
 
 def test_columns_are_traced_through_joins_computations_and_flows(spark):
     joined = node("Join", scan("orders", "id", "net"), node("SubqueryAlias", scan("taxes", "rate", "unused")))
-    prices = node("Project", joined, columns=["id", "(net * rate) AS gross", "'net' AS note"])
+    prices = node("Project", joined, columns=["db.orders.id", "(orders.net * rate) AS gross", "'net' AS note"])
     both = node("Union", scan("prices", "id", "gross"), node("LocalRelation", columns=["_1"]))
-    report = node("Project", node("Aggregate", both), columns=["id AS key", "gross"])
+    report = node("Project", node("Aggregate", both), columns=["`a view`.id AS key", "gross"])
     counter = node("Project", scan("counts", "n"), columns=["(n + 1) AS n"])
     plans = [capture(1, "price", prices, "prices"), capture(2, "report", report), capture(3, "loop", counter, "counts")]
     found = upstream_columns(table(spark, "plan_captures", plans)).drop("output_idx")

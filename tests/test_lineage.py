@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from planloom.lineage import graph
-from planloom.lineage.export import export_files, plan_requests
+from planloom.lineage.export import changed_requests, export_files, plan_requests
 from planloom.lineage.store import ProcessStore, build_graph
 from planloom.lineage.style import CLASSIC, LOSSLESS, Style
+from planloom.plans.captures import current_plans
+from planloom.sources.batches import split_at
 from planloom.storage.tables import open_table
 from planloom.typedefs.builtin import CATALOG_ATTRIBUTES, CATALOG_TYPES, own_bundles
 from tests.awkward import Awkward
@@ -93,6 +95,24 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert tuples(open_table(spark, f"{tmp_path}/rejects")) == [(3, "d", "no_nodes")]
 
 
+def test_changed_requests_turn_the_old_export_into_the_new_one(spark):
+    def bodies(captures) -> dict[str, str]:
+        return dict(tuples(plan_requests(current_plans(captures), CLASSIC), "request_key", "body"))
+
+    captures = table(spark, "plan_captures", Awkward(seed=6).tables()["plan_captures"])
+    first_load, increment = split_at(captures, "received_at")
+    catalog = bodies(first_load)
+    changes = changed_requests(current_plans(first_load), current_plans(increment), CLASSIC).collect()
+    assert {change.action for change in changes} == {"create", "update", "delete"}
+    for change in changes:
+        before = catalog.pop(change.request_key, None)
+        assert before != change.body
+        assert (before is None) == (change.action == "create")
+        if change.action != "delete":
+            catalog[change.request_key] = change.body
+    assert catalog == bodies(captures)
+
+
 def test_merging_an_increment_twice_changes_nothing(spark, tmp_path):
     first = [capture(5, "d", node("Project", node("Filter", scan(), condition="a"))), capture(6, "late", scan())]
     later = [capture(7, "d", node("Project", node("Filter", node("Range"), condition="b"))), capture(1, "late", BRANCH)]

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from planloom.plans.captures import current_plans, rejected_captures
-from planloom.plans.history import plan_versions
+from planloom.plans.history import plan_versions, plans_as_of
 from planloom.plans.ingest import PlanStore, read_capture_files
 from planloom.plans.nodes import mask_plans, node_rows, placed_nodes
 from planloom.plans.subplans import shared_subplans
@@ -92,6 +92,7 @@ def test_a_plan_that_changes_back_is_a_new_version_with_its_nodes(spark):
         (2, at(minutes=150), 1, "u"),
         (3, None, 3, "t"),
     ]
+    assert tuples(node_rows(plans_as_of(versions, at(minutes=100))), "version", "source") == [(2, "u")]
 
 
 def test_subplans_differ_in_any_field(spark):
