@@ -3,12 +3,12 @@ import random
 import pytest
 
 from planloom.columns.lineage import upstream_columns
+from planloom.definitions import definition
 from planloom.flows import jobs
 from planloom.flows.similarity import similar_flows
 from planloom.flows.structure import rebuild_waves
 from planloom.flows.tables import flow_tables
-from tests.awkward import Awkward
-from tests.support import capture, defined_rows, node, scan, table, tuples, write_tables
+from tests.support import assert_same_table, capture, defined_rows, node, query, scan, table, tuples, write_tables
 
 
 def features_of(plan: dict) -> set[str]:
@@ -30,8 +30,37 @@ def assert_all_partners_found(found, plans: list[dict]) -> None:
     assert all(similar[a, b] == similarity for a, b, similarity in rows)
 
 
-def test_criticality_equals_pagerank_over_all_pairs(spark, tmp_path):
-    folder = write_tables(tmp_path, Awkward(seed=1).tables())
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Many small tangles of flows, in which shared targets, loops and reading one's own target are common."""
+    chance, captures, register = random.Random(11), [], []
+    for tangle in range(60):
+        names = [f"{tangle}.{number}" for number in range(chance.randint(2, 14))]
+        register += [{"source_name": name, "restricted": chance.random() < 0.6} for name in names[:3]]
+        for _ in range(chance.randint(1, 10)):
+            plan = node("Union", *(scan(name) for name in chance.choices(names, k=chance.randint(1, 2))))
+            captures.append(capture(len(captures), f"{chance.random():.9f}", plan, chance.choice([None, *names])))
+    owners = [{"domain": row["domain"], "team": chance.choice([None, *"abcd"])} for row in captures[::2]]
+    tables = {"plan_captures": captures, "source_tables": register, "flow_owners": owners}
+    return write_tables(tmp_path_factory.mktemp("tangles"), tables)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.flow_upstream,
+        jobs.source_impact,
+        jobs.restricted_data_spread,
+        jobs.flow_components,
+        jobs.flow_cycles,
+        jobs.flow_rebuild_waves,
+    ],
+)
+def test_tangled_flows(spark, folder, job):
+    assert_same_table(job(spark, folder).toArrow(), query(folder, definition(job.__name__)))
+
+
+def test_criticality_equals_pagerank_over_all_pairs(spark, folder):
     feeders = {plan["domain"]: [] for plan in defined_rows(folder, "scan_plans")}
     for link in defined_rows(folder, "flow_links"):
         if link["producer"] != link["consumer"]:
