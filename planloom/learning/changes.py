@@ -30,6 +30,9 @@ CHANGES = {
 }
 MINOR_EDIT = "minor_edit"
 
+# The kinds that can silently let in unwanted rows or lose wanted ones.
+RISKY = ("filter_removed", "source_removed", "target_changed")
+
 
 def _summaries(captures: DataFrame) -> DataFrame:
     """A few numbers per valid capture. Literal values are masked, so that they count as minor edits."""
@@ -49,11 +52,11 @@ def _summaries(captures: DataFrame) -> DataFrame:
     return summaries.distinct()
 
 
-def unusual_changes(captures: DataFrame, prior_captures: int = 10, alarm_bits: float = 5.0) -> DataFrame:
+def unusual_changes(captures: DataFrame, prior_captures: int = 10, alarm_bits: float = 8.0) -> DataFrame:
     """Each capture that differs from the one before, with its ``changes``, ``surprise`` and ``unusual`` flag.
 
-    The rates of all flows weigh as much as ``prior_captures`` of a flow's own. A minor edit, such as a new
-    literal or a reordering, is never unusual.
+    The rates of all flows weigh as much as ``prior_captures`` of a flow's own. A change is unusual from
+    ``alarm_bits`` on, a risky one from half of that, and a minor edit, such as a new literal, never.
     """
     summaries = _summaries(captures)
     carried = [name for name in summaries.columns if name not in ("domain", *CAPTURE_ORDER)]
@@ -87,6 +90,6 @@ def unusual_changes(captures: DataFrame, prior_captures: int = 10, alarm_bits: f
             "previous_capture_id",
             f"concat_ws(',', {named}) AS changes",
             "surprise",
-            f"surprise >= {alarm_bits} AND NOT {MINOR_EDIT} AS unusual",
+            f"surprise >= {alarm_bits} / IF({' OR '.join(RISKY)}, 2, 1) AND NOT {MINOR_EDIT} AS unusual",
         )
     )

@@ -113,14 +113,15 @@ def changed_requests(published: DataFrame, arrived: DataFrame, style: Style = LO
     return compared.selectExpr("domain", "phase", "endpoint", "request_key", f"{action} AS action", "body")
 
 
-def export_files(captures: DataFrame, path: str, style: Style = LOSSLESS) -> DataFrame:
+def export_files(captures: DataFrame, path: str, style: Style = LOSSLESS, compression: str = "none") -> DataFrame:
     """Write the requests of all current plans as JSON files, one folder per phase, and read them back.
 
     They replace what ``<path>/requests`` held. Invalid captures are listed in ``<path>/rejects``.
     """
-    _, requests = side_by_side(
+    requests = plan_requests(current_plans(captures), style)
+    _, written = side_by_side(
         captures.sparkSession,
         lambda: set_rejects_aside(captures, f"{path}/rejects"),
-        lambda: replace_table(plan_requests(current_plans(captures), style), f"{path}/requests", "json", ["phase"]),
+        lambda: replace_table(requests, f"{path}/requests", "json", ["phase"], compression=compression),
     )
-    return requests
+    return written

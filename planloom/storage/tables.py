@@ -54,12 +54,12 @@ class WriteLog:
 
 
 def replace_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and read it back."""
     spark = rows.sparkSession
     _, folder = WriteLog(spark, path).next("full")
-    marked_writer(rows).format(file_format).partitionBy(*partition_by).save(folder)
+    marked_writer(rows).format(file_format).partitionBy(*partition_by).save(folder, **options)
     return spark.read.format(file_format).schema(rows.schema).load(folder).select(*rows.columns)
 
 

@@ -1,7 +1,9 @@
 """What the streaming jobs share: counting each row once, and keeping a result in a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +18,13 @@ def once(stream: DataFrame, row_id: str, time: str, horizon: str | None = None)
     Without a ``horizon`` every id is remembered. With one, such as ``7 days``, older ids are forgotten, and
     rows whose ``time`` lies further back than that are ignored.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[row_id].unique(), batch[row_id]))
+
+    # A stream is deduplicated only after the shuffle, so a flood of copies of one row would all go to one task.
+    stream = stream.mapInArrow(thin_out, stream.schema)
     if horizon is None:
         return stream.dropDuplicates([row_id])
     timed = stream.withColumn("_event_time", F.expr(as_instant(time))).withWatermark("_event_time", horizon)

@@ -89,7 +89,8 @@ def test_the_lossless_graph_loses_nothing(spark, tmp_path, random_captures):
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     export_files(table(spark, "plan_captures", [capture(1, "gone", BRANCH)]), str(tmp_path))
-    second = export_files(table(spark, "plan_captures", [capture(2, "d", scan()), capture(3, "d", [])]), str(tmp_path))
+    captures = table(spark, "plan_captures", [capture(2, "d", scan()), capture(3, "d", [])])
+    second = export_files(captures, str(tmp_path), compression="gzip")
     assert {Path(file).parent.name for file in second.inputFiles()} == {"phase=1", "phase=2", "phase=3"}
     assert tuples(open_table(spark, f"{tmp_path}/requests", "json"), "domain", "seq") == [("d", n) for n in range(4)]
     assert tuples(open_table(spark, f"{tmp_path}/rejects")) == [(3, "d", "no_nodes")]
