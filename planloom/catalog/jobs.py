@@ -6,7 +6,7 @@ from planloom.catalog import checks, contents, repair
 from planloom.plans.captures import read_current_plans
 from planloom.sources.batches import split_at
 from planloom.sources.tables import read_for_parsing
-from planloom.storage.folders import work_folder
+from planloom.storage.folders import table_folder
 from planloom.typedefs.hierarchy import current_types
 
 
@@ -16,7 +16,7 @@ def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the entity posts, in two batches, into a table that mirrors the catalog."""
-    mirror = contents.CatalogMirror(spark, work_folder(spark, "mirror"))
+    mirror = contents.CatalogMirror(spark, table_folder(spark, "mirror"))
     for batch in split_at(_requests(spark, sf_dir), "queued_at"):
         mirror.merge(batch)
     return mirror.entities.read().drop("queued_at")

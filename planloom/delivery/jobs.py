@@ -16,7 +16,7 @@ from planloom.lineage.export import Phase, plan_requests
 from planloom.lineage.style import CLASSIC
 from planloom.plans.captures import read_current_plans
 from planloom.sources.tables import read_for_parsing, read_table
-from planloom.storage.folders import work_folder
+from planloom.storage.folders import table_folder, work_folder
 from planloom.typedefs.hierarchy import current_types
 
 _log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ def publish_live_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     live = configured_catalog(spark)
     if live is None:
         _log.warning("%s.url is not set; this is a dry run.", PREFIX)
-    catalog, path = live or stand_in(), work_folder(spark, "publish")
+    catalog, path = live or stand_in(), table_folder(spark, "deliveries")
     bundles = publish.register_documents(read_for_parsing(spark, sf_dir, "typedef_docs"), catalog, path)
     own_types, lineage = publish.publish_captures(read_table(spark, sf_dir, "plan_captures"), catalog, path)
     answers = own_types.union(lineage).select("phase", "endpoint", "status")

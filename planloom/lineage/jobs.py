@@ -12,7 +12,7 @@ from planloom.lineage.style import CLASSIC, LOSSLESS
 from planloom.plans.captures import current_plans, read_current_plans
 from planloom.sources.batches import split_at
 from planloom.sources.tables import read_table
-from planloom.storage.folders import work_folder
+from planloom.storage.folders import table_folder
 
 
 def _shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,12 +115,13 @@ def payload_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all requests as JSON files, one folder per phase."""
-    return export_files(read_table(spark, sf_dir, "plan_captures"), work_folder(spark, "export"), CLASSIC)
+    return export_files(read_table(spark, sf_dir, "plan_captures"), table_folder(spark, "export"), CLASSIC)
 
 
 def export_requests_lossless(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all requests in the lossless style: every node is kept, and no two share a name."""
-    return export_files(read_table(spark, sf_dir, "plan_captures"), work_folder(spark, "export"), LOSSLESS)
+    captures = read_table(spark, sf_dir, "plan_captures")
+    return export_files(captures, table_folder(spark, "lossless-export"), LOSSLESS)
 
 
 def export_changed_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,13 +132,13 @@ def export_changed_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_lineage_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the lossless graph as four tables, and list its edges."""
-    return build_graph(read_table(spark, sf_dir, "plan_captures"), work_folder(spark, "graph")).edges()
+    return build_graph(read_table(spark, sf_dir, "plan_captures"), table_folder(spark, "graph")).edges()
 
 
 def merge_lineage_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the lossless processes of a first load, merge the later captures in, and say what changed."""
     first_load, increment = split_at(read_table(spark, sf_dir, "plan_captures"), "received_at")
-    store = ProcessStore(spark, work_folder(spark, "processes"))
+    store = ProcessStore(spark, table_folder(spark, "processes"))
     store.merge(first_load)
     return store.account_for(store.merge(increment))
 

@@ -1,14 +1,17 @@
 """Jobs on captured plans. ``sf_dir`` is the folder of input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.plans import history, nodes, subplans
 from planloom.plans.captures import RELATION_KINDS, read_current_plans, rejected_captures, valid_captures
 from planloom.plans.ingest import PlanStore, read_capture_files
+from planloom.session import side_by_side
 from planloom.sources.batches import split_at
 from planloom.sources.files import write_files
 from planloom.sources.tables import read_table
-from planloom.storage.folders import work_folder
+from planloom.storage.folders import table_folder, work_folder
 from planloom.storage.tables import replace_table
 
 _PLAN_SUMMARY = ("domain", "capture_id", "captured_at", "target", "size(nodes) AS node_count")
@@ -21,11 +24,12 @@ def scan_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the captures as two batches of JSON files into a table of current plans, quarantining bad ones."""
-    folder = work_folder(spark, "ingest")
-    store = PlanStore(spark, folder)
-    for number, batch in enumerate(split_at(read_table(spark, sf_dir, "plan_captures"), "received_at")):
-        write_files(batch, f"{folder}/inbox/{number}", "json")
-        store.load(read_capture_files(spark, f"{folder}/inbox/{number}"))
+    batches = split_at(read_table(spark, sf_dir, "plan_captures"), "received_at")
+    inboxes = [work_folder(spark, "inbox") for _ in batches]
+    side_by_side(spark, *(partial(write_files, batch, inbox, "json") for batch, inbox in zip(batches, inboxes)))
+    store = PlanStore(spark, table_folder(spark, "current-plans"))
+    for inbox in inboxes:
+        store.load(read_capture_files(spark, inbox))
     return store.plans.read().selectExpr(*_PLAN_SUMMARY)
 
 
@@ -101,7 +105,7 @@ def plan_capture_diffs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def plan_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each domain's plan versions with their periods of validity, and list them."""
     versions = history.plan_versions(read_table(spark, sf_dir, "plan_captures"))
-    return replace_table(versions, work_folder(spark, "plan-history")).drop("nodes")
+    return replace_table(versions, table_folder(spark, "plan-history")).drop("nodes")
 
 
 def plan_shared_subplans(spark: SparkSession, sf_dir: str) -> DataFrame:

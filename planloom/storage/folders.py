@@ -65,3 +65,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="planloom-"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/planloom-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where a job keeps the tables called ``name``.
+
+    If the session names a folder in ``spark.planloom.tables.dir``, they live there from run to run. Otherwise
+    each run starts afresh in a work folder.
+    """
+    root = spark.conf.get("spark.planloom.tables.dir", None)
+    return f"{root.rstrip('/')}/{name}" if root else work_folder(spark, name)

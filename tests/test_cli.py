@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from planloom import cli
@@ -11,6 +14,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in described] == list(all_jobs())
 
 
+def test_every_job_is_in_the_documentation():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(all_jobs())
+
+
 def test_a_result_is_written_to_a_new_folder(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     tables, output = str(data_root / "sf0.001"), str(tmp_path / "out")

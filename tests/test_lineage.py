@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from planloom.lineage import graph
+from planloom.lineage import graph, jobs
 from planloom.lineage.export import changed_requests, export_files, plan_requests
 from planloom.lineage.store import ProcessStore, build_graph
 from planloom.lineage.style import CLASSIC, LOSSLESS, Style
@@ -96,6 +96,13 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert tuples(open_table(spark, f"{tmp_path}/rejects")) == [(3, "d", "no_nodes")]
 
 
+def test_a_job_keeps_its_tables_from_run_to_run_if_asked(spark, data_root, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.planloom.tables.dir", str(tmp_path))
+    counts = [jobs.export_requests(session, str(data_root / "sf0.001")).count() for _ in range(2)]
+    assert counts == [open_table(spark, f"{tmp_path}/export/requests", "json").count()] * 2
+
+
 def test_changed_requests_turn_the_old_export_into_the_new_one(spark):
     def bodies(captures) -> dict[str, str]:
         return dict(tuples(plan_requests(current_plans(captures), CLASSIC), "request_key", "body"))
