@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from planloom.functions.strict_json import fingerprint
 from planloom.functions.times import time_literal
-from planloom.operators.rows import explode_once
+from planloom.operators.rows import explode_once, skew_join
 from planloom.operators.timeline import Running, with_previous, with_running
 from planloom.plans.captures import CAPTURE_ORDER, DETAILS, valid_captures
 from planloom.plans.nodes import placed_nodes
@@ -25,17 +25,14 @@ def plan_fingerprints(captures: DataFrame) -> DataFrame:
 
 
 def _with_nodes(wanted: DataFrame, captures: DataFrame, capture_id: str) -> DataFrame:
-    """Add the nodes of the capture that column ``capture_id`` names. Copies of a capture count once."""
-    nodes = captures.selectExpr(f"capture_id AS {capture_id}", "nodes").dropDuplicates([capture_id])
-    return wanted.join(nodes, capture_id)
+    """Add the nodes of the capture that column ``capture_id`` names, with one row for each copy of it."""
+    return skew_join(captures.selectExpr(f"capture_id AS {capture_id}", "nodes"), wanted, [capture_id])
 
 
 def capture_diffs(captures: DataFrame) -> DataFrame:
     """The nodes added, removed or edited since each capture's predecessor, matched by kind and label."""
-    changed = with_previous(plan_fingerprints(captures).distinct(), ["domain"], CAPTURE_ORDER, ["plan"]).where(
-        "plan <> previous.plan"
-    )
-    sides = changed.selectExpr(
+    in_order = with_previous(plan_fingerprints(captures).distinct(), ["domain"], CAPTURE_ORDER, ["plan"])
+    sides = in_order.where("plan <> previous.plan").selectExpr(
         "capture_id",
         "domain",
         "previous.capture_id AS previous_capture_id",
@@ -46,7 +43,7 @@ def capture_diffs(captures: DataFrame) -> DataFrame:
     )
     change = """
         CASE
-            WHEN count(*) = 1 THEN IF(max(side) = capture_id, 'added', 'removed')
+            WHEN min(side) = max(side) THEN IF(max(side) = capture_id, 'added', 'removed')
             WHEN min(content) <> max(content) THEN 'edited'
         END AS change
     """
@@ -82,7 +79,7 @@ def plan_versions(captures: DataFrame) -> DataFrame:
         "next.captured_at AS valid_to",
         "captures_after - coalesce(next.captures_after, -1) AS captures",
     )
-    return _with_nodes(versions, captures, "first_capture_id").select(*versions.columns, "nodes")
+    return _with_nodes(versions, captures, "first_capture_id").select(*versions.columns, "nodes").distinct()
 
 
 def plans_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
