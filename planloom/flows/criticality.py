@@ -17,36 +17,23 @@ from planloom.storage.scratch import Scratch, saved
 _ITERATIONS_PER_TABLE = 5
 
 
-def _share(pool: str, weight: str) -> str:
-    return f"struct({pool} AS pool, double({weight}) AS weight)"
-
-
-def _accounts(flows: DataFrame, damping: float) -> DataFrame:
-    """Per flow, the shares of pools that it ``draws`` and the shares of its score that it ``pays``."""
-    fed = (
-        fed_reads(flows)
-        .where("feeders > 0")
-        .groupBy("domain")
-        .agg(F.sum("feeders").alias("feeders"), F.collect_list("table_name").alias("paid_tables"))
-    )
-    common, table, own = "'common'", "'table:' || target", "'own:' || domain"
-    pays_itself = "array_contains(paid_tables, target)"
-    draws = f"""
-        array(
-            {_share(common, f"1D / {max(flows.count(), 1)}")},
-            IF(target IS NULL, NULL, {_share(table, "1")}),
-            IF({pays_itself}, {_share(own, "-1")}, NULL)
-        )
-    """
-    pays = f"""
-        array(
-            {_share(common, f"IF(feeders IS NULL, 1D, 1 - {damping}D)")},
-            IF({pays_itself}, {_share(own, f"{damping}D / feeders")}, NULL)
-        ) || transform(nvl(paid_tables, array()), paid -> {_share("'table:' || paid", f"{damping}D / feeders")})
-    """
-    return flows.join(fed, "domain", "left").selectExpr(
-        "domain", f"array_compact({draws}) AS draws", f"array_compact({pays}) AS pays"
+def _draws(flows: DataFrame, fed: DataFrame) -> DataFrame:
+    """``domain, pool, weight``: a flow's score is the weighted sum of these pools."""
+    common = flows.selectExpr("domain", "'common' AS pool", f"1D / {max(flows.count(), 1)} AS weight")
+    tables = flows.where("target IS NOT NULL").selectExpr("domain", "'table:' || target", "1D")
+    own = fed.where("table_name = target").selectExpr("domain", "'own:' || domain", "-1D")
+    return common.union(tables).union(own)
+
+
+def _payments(flows: DataFrame, fed: DataFrame, damping: float) -> DataFrame:
+    """``domain, receiver, share``: which share of its score a flow pays into which pool."""
+    has_feeders = fed.selectExpr("domain", "true AS is_fed").distinct()
+    common = flows.join(has_feeders, "domain", "left").selectExpr(
+        "domain", "'common' AS receiver", f"IF(is_fed, 1 - {damping}D, 1) AS share"
     )
+    tables = fed.selectExpr("domain", "'table:' || table_name", "share")
+    own = fed.where("table_name = target").selectExpr("domain", "'own:' || domain", "share")
+    return common.union(tables).union(own)
 
 
 def _pour(transfers: DataFrame, pools: DataFrame) -> DataFrame:
@@ -56,18 +43,16 @@ def _pour(transfers: DataFrame, pools: DataFrame) -> DataFrame:
 
 def criticality(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``domain, score`` for ``tables.flow_tables``. Scores start equal and always sum to 1."""
-    accounts = saved(_accounts(flows, damping), "accounts")
-    transfers = saved(
-        accounts.selectExpr("pays", "inline(draws)")
-        .selectExpr("pool", "weight AS drawn", "inline(pays) AS (receiver, paid)")
-        .groupBy("pool", "receiver")
-        .agg(F.expr("sum(drawn * paid) AS weight")),
-        "transfers",
-    )
+    per_feeder = F.expr(f"{damping}D / sum(feeders) OVER (PARTITION BY domain)")
+    fed = saved(fed_reads(flows).where("feeders > 0").withColumn("share", per_feeder), "fed-reads")
+    draws = _draws(flows, fed)
+    transfers = draws.join(_payments(flows, fed, damping), "domain").groupBy("pool", "receiver")
+    transfers = saved(transfers.agg(F.expr("sum(weight * share) AS weight")), "transfers")
+
     scratch = Scratch(flows.sparkSession, "pools")
     pools = inline_table(flows.sparkSession, [("common", 1.0)], "pool string, amount double")
     for iteration in range(1, iterations + 1):
         pools = _pour(transfers, pools)
         if iteration % _ITERATIONS_PER_TABLE == 0:
             pools = scratch.replace(pools)
-    return _pour(accounts.selectExpr("domain AS receiver", "inline(draws)"), pools).toDF("domain", "score")
+    return _pour(draws.withColumnRenamed("domain", "receiver"), pools).toDF("domain", "score")

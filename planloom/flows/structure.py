@@ -60,13 +60,14 @@ def rebuild_waves(flows: DataFrame) -> DataFrame:
     A flow needn't wait for itself. If it is the only one to read and write some table, it therefore waits
     for a ``draft`` of the table, which only the other writers contribute to.
     """
-    fed = fed_reads(flows)
+    fed = saved(fed_reads(flows), "fed-reads")
     awaited = "IF(table_name <=> target AND reading_writers = 1, 'draft:', 'table:') || table_name"
     written = "IF(array_contains(sources, target), array('table:'), array('table:', 'draft:'))"
-    writes = flows.where("target IS NOT NULL").selectExpr("*", f"explode({written}) AS state")
-    edges = fed.selectExpr(f"{awaited} AS src", f"{_FLOW} AS dst", "0 AS length").unionByName(
-        writes.selectExpr(f"{_FLOW} AS src", "state || target AS dst", "1 AS length")
+    waits = fed.selectExpr(f"{awaited} AS src", f"{_FLOW} AS dst", "0 AS length")
+    writes = flows.selectExpr("*", f"explode({written}) AS state").selectExpr(
+        f"{_FLOW} AS src", "state || target AS dst", "1 AS length"
     )
+    edges = waits.unionByName(skew_join(writes, waits.selectExpr("src AS dst").distinct(), ["dst"]))
     feeders = fed.groupBy("domain").agg(F.sum("feeders").alias("feeders"))
     return (
         flows.join(feeders, "domain", "left")

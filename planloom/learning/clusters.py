@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from planloom.learning.training import distinct_examples, stable
 from planloom.operators.rows import skew_join
 from planloom.plans.captures import SUPPORTED_KINDS
-from planloom.storage.scratch import cached
+from planloom.storage.scratch import cached, saved
 
 _CLASSES = [*(f"kind = '{kind}'" for kind in SUPPORTED_KINDS), f"kind NOT IN {SUPPORTED_KINDS}"]
 
@@ -19,7 +19,7 @@ def cluster_flows(plans: DataFrame, clusters: int = 8, seed: int = 0) -> DataFra
     Counts are taken as ``ln(1 + count)``, so that a few huge plans don't each claim a cluster.
     """
     counts = ", ".join(f"size(filter(nodes.kind, kind -> {test}))" for test in _CLASSES)
-    flows = plans.selectExpr("domain", "size(nodes) AS node_count", f"array({counts}) AS counts")
+    flows = saved(plans.selectExpr("domain", "size(nodes) AS node_count", f"array({counts}) AS counts"), "kind-counts")
     examples = distinct_examples(flows, ["counts"])
     points = examples.selectExpr("*", "transform(counts, count -> log1p(count)) AS point")
     if min(examples.count(), clusters) < 2:

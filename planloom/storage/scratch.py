@@ -60,7 +60,9 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a few writes. Their lineage stays, so lost blocks are rebuilt."""
+    was_cached = rows.is_cached
     try:
-        yield rows.persist()
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()

@@ -12,8 +12,7 @@ from planloom.streaming.upserts import for_each_batch
 _KEYS = ["type_name", "end1", "end2"]
 _ENTITY_SCHEMA = "qualified_name string, first_queued_at timestamp_ntz"
 _RELATIONSHIP_SCHEMA = (
-    "type_name string, end1 string, end2 string, first_queued_at timestamp_ntz, state string,"
-    " linked_at timestamp_ntz"
+    "type_name string, end1 string, end2 string, first_queued_at timestamp_ntz, state string, linked_at timestamp_ntz"
 )
 
 

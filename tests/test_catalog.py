@@ -1,3 +1,5 @@
+"""All broken and cut-off bodies here are made up for the tests."""
+
 import json
 import re
 

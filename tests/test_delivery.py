@@ -1,4 +1,4 @@
-"""No test here opens a socket. All addresses, users and passwords are made up."""
+"""No test here opens a socket. All addresses, users, passwords and broken bodies are made up for the tests."""
 
 import base64
 import http.client

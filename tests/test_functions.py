@@ -1,3 +1,5 @@
+"""All malformed JSON and SQL text here is made up for the tests."""
+
 import json
 import random
 import string

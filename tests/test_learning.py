@@ -40,19 +40,9 @@ def test_owners_with_next_to_nothing_to_learn_from(spark, team, expected):
 
 
 def test_refused_requests_get_higher_risks(spark, folder):
-    expected = query(
-        folder,
-        f"""
-        SELECT request_id, first(status IN (400, 404, 413) ORDER BY sent_at, delivery_id)
-            FILTER (status BETWEEN 200 AND 299 OR status IN (400, 404, 409, 413))
-        FROM catalog_requests LEFT JOIN delivery_log USING (request_id)
-        WHERE queued_at >= '{jobs.TRAIN_BEFORE}'
-        GROUP BY request_id
-        ORDER BY request_id
-        """,
-    )
+    recent = [row for row in defined_rows(folder, "request_verdicts") if row["queued_at"] >= jobs.TRAIN_BEFORE]
     rows = tuples(jobs.learn_request_refusal(spark, folder))
-    assert [row[:2] for row in rows] == list(zip(*expected.to_pydict().values()))
+    assert [row[:2] for row in rows] == sorted((row["request_id"], row["refused"]) for row in recent)
     assert all(0 <= risk <= 1 for _, _, risk in rows)
     refused, accepted = (np.array([risk for _, verdict, risk in rows if verdict is side]) for side in (True, False))
     area_under_curve = (np.sign(refused[:, None] - accepted).mean() + 1) / 2

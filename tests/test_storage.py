@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -64,3 +65,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [("a", 1)]
     table.upsert(inline_table(spark, [("a", 2)], SCHEMA))
     assert tuples(table.read()) == [("a", 2)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.test:7077"])
+def test_a_cluster_never_gets_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
