@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planloom.delivery.client import Catalog
@@ -25,6 +25,11 @@ class Receipts(NamedTuple):
     lineage: DataFrame
 
 
+def register_own_types(spark: SparkSession, catalog: Catalog, path: str, style: Style = LOSSLESS) -> DataFrame:
+    """Send the types that this library's entities have, each after those that it depends on."""
+    return deliver(own_type_requests(spark, style), catalog, f"{path}/own-types")
+
+
 def publish_captures(
     captures: DataFrame, catalog: Catalog, path: str, style: Style = LOSSLESS, mask_literals: bool = False
 ) -> Receipts:
@@ -37,7 +42,7 @@ def publish_captures(
     _, types = side_by_side(
         spark,
         lambda: set_rejects_aside(captures, f"{path}/rejected-captures"),
-        lambda: deliver(own_type_requests(spark, style), catalog, f"{path}/own-types"),
+        lambda: register_own_types(spark, catalog, path, style),
     )
     plans = current_plans(captures)
     requests = plan_requests(mask_plans(plans) if mask_literals else plans, style)

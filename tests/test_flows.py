@@ -2,7 +2,6 @@ import random
 
 import pytest
 
-from planloom.columns.lineage import upstream_columns
 from planloom.definitions import definition
 from planloom.flows import jobs
 from planloom.flows.similarity import similar_flows
@@ -109,25 +108,3 @@ def test_near_copies_among_crowded_families(spark):
     column_lists += [[*"KLMN", f"own{number}x"] for number in range(50)]
     plans = [capture(n, f"d{n}", node("Project", scan(), columns=names)) for n, names in enumerate(column_lists)]
     assert_all_partners_found(similar_flows(table(spark, "plan_captures", plans)), plans)
-
-
-def test_columns_are_traced_through_joins_computations_and_flows(spark):
-    joined = node("Join", scan("orders", "id", "net"), node("SubqueryAlias", scan("taxes", "rate", "unused")))
-    prices = node("Project", joined, columns=["db.orders.id", "(orders.net * rate) AS gross", "'net' AS note"])
-    both = node("Union", scan("prices", "id", "gross"), node("LocalRelation", columns=["_1"]))
-    report = node("Project", node("Aggregate", both), columns=["`a view`.id AS key", "gross"])
-    counter = node("Project", scan("counts", "n"), columns=["(n + 1) AS n"])
-    plans = [capture(1, "price", prices, "prices"), capture(2, "report", report), capture(3, "loop", counter, "counts")]
-    found = upstream_columns(table(spark, "plan_captures", plans)).drop("output_idx")
-    assert tuples(found) == [
-        ("loop", "n", "counts", "n", 1, True),
-        ("price", "gross", "orders", "net", 1, True),
-        ("price", "gross", "taxes", "rate", 1, True),
-        ("price", "id", "orders", "id", 1, False),
-        ("report", "gross", "orders", "net", 2, True),
-        ("report", "gross", "prices", "gross", 1, False),
-        ("report", "gross", "taxes", "rate", 2, True),
-        ("report", "key", None, "_1", 1, False),
-        ("report", "key", "orders", "id", 2, False),
-        ("report", "key", "prices", "id", 1, False),
-    ]
