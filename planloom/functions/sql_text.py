@@ -12,7 +12,7 @@ _QUOTED_NAME = r"`[^`]*+`?+"
 _NUMBER = r"\d[\w.]*+"
 
 # Anchored at the end of the previous match, so a quote inside a name or string never starts a match.
-_NEXT_LITERAL = rf"(?s)\G((?:{_QUOTED_NAME}|[A-Za-z_]\w*+|[^\w'`]++)*+)(?:{_STRING}|{_NUMBER})"
+_NEXT_LITERAL = rf"(?s)\G((?:[^\d'`]++|(?<=\w)\d++|{_QUOTED_NAME})*+)(?:{_STRING}|{_NUMBER})"
 _NEXT_NAME = rf"(?s)\G(?:{_STRING}|[^\w'`]++)*+({_QUOTED_NAME}|\w++)"
 
 _NAME = rf"(?:{_QUOTED_NAME}|[A-Za-z_]\w*+)"
