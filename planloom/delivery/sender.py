@@ -92,7 +92,7 @@ class PhasedDelivery:
         return outcomes
 
     def _stored(self, name: str) -> list[str]:
-        return WriteLog(self._spark, f"{self._path}/{name}").live()
+        return [write.folder.path for write in WriteLog(self._spark, f"{self._path}/{name}").live()]
 
     def _send_phase(self, waiting: DataFrame, failed: DataFrame | None = None) -> DataFrame:
         if failed is None:

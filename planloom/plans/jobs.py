@@ -10,7 +10,7 @@ from planloom.plans.ingest import PlanStore, read_capture_files
 from planloom.session import side_by_side
 from planloom.sources.batches import split_at
 from planloom.sources.files import write_files
-from planloom.sources.tables import read_table
+from planloom.sources.tables import read_for_parsing, read_table
 from planloom.storage.folders import table_folder, work_folder
 from planloom.storage.tables import replace_table
 
@@ -99,7 +99,7 @@ def plan_mask_literals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def plan_capture_diffs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show node by node what changed between successive captures of each domain."""
-    return history.capture_diffs(read_table(spark, sf_dir, "plan_captures"))
+    return history.capture_diffs(read_for_parsing(spark, sf_dir, "plan_captures"))
 
 
 def plan_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:

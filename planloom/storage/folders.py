@@ -37,6 +37,11 @@ class Folder:
         """Whether a write started by ``marked_writer`` finished here."""
         return (self / "_SUCCESS").exists()
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        files, path = self.hadoop()
+        return files.getContentSummary(path).getLength()
+
     def create(self) -> None:
         files, path = self.hadoop()
         files.mkdirs(path)

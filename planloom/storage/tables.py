@@ -1,13 +1,14 @@
 """Output tables that can be replaced or upserted safely without a table format.
 
-A table is a series of numbered folders, one per write. Readers use only folders whose write finished,
-starting at the last one that replaced the table. A failed job therefore leaves the table as it was, and a
-job can read the table that it is changing. Nothing is deleted; ``superseded`` lists what retention may drop.
-A table has one writer at a time.
+A table is a series of numbered folders, one per write. A folder's name also says from which write on it stands
+in for its predecessors, and readers use only folders whose write finished. A failed job therefore leaves the table
+as it was, and a job can read the table that it is changing. Nothing is deleted; ``superseded`` lists what
+retention may drop. A table has one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,13 @@ from planloom.storage.folders import Folder, marked_writer
 
 DELETED = "_deleted"
 
-_WRITE_NAME = re.compile(r"\d{9}-(full|changes)")
+_WRITE_NAME = re.compile(r"(\d{9})-since-(\d+)")
+
+
+class Write(NamedTuple):
+    number: int
+    since: int
+    folder: Folder
 
 
 class WriteLog:
@@ -27,30 +34,28 @@ class WriteLog:
     def __init__(self, spark: SparkSession, path: str):
         self._root = Folder(spark, path)
 
-    def _names(self) -> list[str]:
-        return [name for name in self._root.names() if _WRITE_NAME.fullmatch(name)]
-
-    def next(self, kind: str) -> tuple[int, str]:
-        """The number and path for the next write, which is ``full`` or ``changes``."""
-        names = self._names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
-        return number, (self._root / f"{number:09d}-{kind}").path
-
-    def live(self) -> list[str]:
-        """The paths that make up the table now, oldest first."""
-        paths = []
-        for name in reversed(self._names()):
-            if (self._root / name).is_complete():
-                paths.append((self._root / name).path)
-                if name.endswith("full"):
-                    break
-        return paths[::-1]
+    def _writes(self) -> list[Write]:
+        names = filter(None, map(_WRITE_NAME.fullmatch, self._root.names()))
+        return [Write(int(name[1]), int(name[2]), self._root / name[0]) for name in names]
+
+    def next(self, since: int | None = None) -> Write:
+        """The place for the next write, which replaces all writes from number ``since`` on, if that is given."""
+        number = max((write.number + 1 for write in self._writes()), default=0)
+        since = number if since is None else since
+        return Write(number, since, self._root / f"{number:09d}-since-{since}")
+
+    def live(self) -> list[Write]:
+        """The writes that make up the table now, oldest first."""
+        live = []
+        for write in reversed(self._writes()):
+            if (not live or write.number < live[-1].since) and write.folder.is_complete():
+                live.append(write)
+        return live[::-1]
 
     def superseded(self) -> list[str]:
-        """The paths that a later full write has replaced."""
-        paths = [(self._root / name).path for name in self._names()]
-        live = self.live()
-        return paths[: paths.index(live[0])] if live else []
+        """The paths of the writes that were replaced, or that failed before a later one succeeded."""
+        live = [write.number for write in self.live()]
+        return [w.folder.path for w in self._writes() if w.number < max(live, default=0) and w.number not in live]
 
 
 def replace_table(
@@ -58,7 +63,7 @@ def replace_table(
 ) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and read it back."""
     spark = rows.sparkSession
-    _, folder = WriteLog(spark, path).next("full")
+    folder = WriteLog(spark, path).next(since=0).folder.path
     marked_writer(rows).format(file_format).partitionBy(*partition_by).save(folder, **options)
     return spark.read.format(file_format).schema(rows.schema).load(folder).select(*rows.columns)
 
@@ -68,57 +73,63 @@ def open_table(spark: SparkSession, path: str, file_format: str = "parquet") ->
     live = WriteLog(spark, path).live()
     if not live:
         raise FileNotFoundError(f"No finished write under {path}")
-    return spark.read.format(file_format).load(live[0])
+    return spark.read.format(file_format).load(live[0].folder.path)
 
 
 class KeyedTable:
     """A table in which a write replaces the row, or all the rows, of each key that it mentions.
 
-    An upsert writes only those rows, and reading takes each key from its last write. As long as the changes
-    are small beside the first write, that needs no shuffle of the table. Once ``compact_after`` writes have
-    piled up, they are folded into one.
+    An upsert writes only those rows, and reading takes each key from its last write. As long as the changes are
+    small beside the first write, that needs no shuffle of the table. Once ``compact_after`` writes have piled up,
+    the small recent ones are folded into one; a large one is rewritten only when as much has come after it.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        compact_after: int = 32,
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 32
     ):
         self._spark = spark
         self._log = WriteLog(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._stored = StructType(list(self._schema)).add(DELETED, "boolean").add("_write", "integer")
         self._keys = list(keys)
-        self._compact_after = compact_after
+        self._compact_after = max(compact_after, 2)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or only those that agree with a row of ``matching`` in all of its columns."""
-        live = self._log.live()
-        rows = self._scan(live).where(f"NOT {DELETED}")
-        if matching is not None:
-            rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
-        if live[1:]:
-            key = F.struct(*self._keys)
-            rewritten = self._scan(live[1:]).groupBy(key.alias("_key")).agg(F.max("_write").alias("_last"))
-            rows = rows.join(rewritten, (key == F.col("_key")) & F.expr("_write < _last"), "left_anti")
-        return rows.select(*self._schema.names)
+        return self._last_versions(self._log.live(), matching).where(f"NOT {DELETED}").select(*self._schema.names)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Store the new rows of the changed keys and read them back. A true ``DELETED`` removes the key."""
-        if len(self._log.live()) >= self._compact_after:
-            self._write(self.read(), "full")
-        return self._write(changes, "changes")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._stored).parquet(*folders)
+        live = self._log.live()
+        if len(live) >= self._compact_after:
+            self._compact(live)
+        return self._write(changes, self._log.next())
+
+    def _compact(self, live: list[Write]) -> None:
+        sizes = [write.folder.size() for write in live]
+        start = len(live) - 2
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        rows = self._last_versions(live[start:]) if start else self.read()
+        self._write(rows, self._log.next(since=live[start].since))
+
+    def _last_versions(self, writes: list[Write], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(writes)
+        if matching is not None:
+            rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
+        if len(writes) < 2:
+            return rows
+        key = F.struct(*self._keys)
+        rewritten = self._scan(writes[1:]).groupBy(key.alias("_key")).agg(F.max("_write").alias("_last"))
+        return rows.join(rewritten, (key == F.col("_key")) & F.expr("_write < _last"), "left_anti")
+
+    def _scan(self, writes: list[Write]) -> DataFrame:
+        rows = self._spark.read.schema(self._stored).parquet(*(write.folder.path for write in writes))
         # Told that there are no rows, the optimizer drops whatever would have been joined to them.
-        return rows if folders else rows.limit(0)
+        return rows if writes else rows.limit(0)
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number, folder = self._log.next(kind)
+    def _write(self, rows: DataFrame, write: Write) -> DataFrame:
         deleted = DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        marked_writer(rows.select(*self._schema.names, deleted, F.lit(number).alias("_write"))).parquet(folder)
-        return self._spark.read.schema(self._schema).parquet(folder)
+        stored = rows.select(*self._schema.names, deleted, F.lit(write.number).alias("_write"))
+        marked_writer(stored).parquet(write.folder.path)
+        return self._spark.read.schema(self._schema).parquet(write.folder.path)

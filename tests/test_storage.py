@@ -57,6 +57,18 @@ def test_upserts_and_deletes(spark, tmp_path, compact_after):
     assert len(WriteLog(spark, str(tmp_path)).live()) == min(compact_after, 3)
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    for change in [("1", None, True), ("2", 2, False), ("3", 3, False), ("2", None, True)]:
+        table.upsert(inline_table(spark, [change], f"{SCHEMA}, {DELETED} boolean"))
+    log = WriteLog(spark, str(tmp_path))
+    assert [write.since for write in log.live()] == [0, 1, 6]
+    assert len(log.superseded()) == 4
+    assert tuples(table.read().where("key IN ('1', '2', '3')")) == [("3", 3)]
+    assert table.read().count() == 50_000 - 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(inline_table(spark, [("a", 1)], SCHEMA))
