@@ -2,15 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from planloom.lineage.steps import (
-    ALLOW_MISSING,
-    BY_NAME,
-    COLUMNS,
-    CONDITION,
-    keeps_root,
-    step_rows,
-    with_steps,
-)
+from planloom.lineage.steps import TYPED_DETAILS, keeps_root, step_rows, with_steps
 from planloom.lineage.style import LABEL, LOSSLESS, Style
 from planloom.plans.nodes import plan_columns
 
@@ -31,8 +23,11 @@ def named_steps(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
     )
 
 
-def processes(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
-    """One row per process name, with its type, its details and the datasets that it reads and writes."""
+def processes(plans: DataFrame, style: Style = LOSSLESS, all_details: bool = False) -> DataFrame:
+    """One row per process name, with its type, its details and the datasets that it reads and writes.
+
+    ``all_details`` also keeps those that the process's type doesn't declare, such as a join's condition.
+    """
     owners = step_rows(plans, style).where("step.place.owns_process")
     return owners.selectExpr(
         *plan_columns(plans),
@@ -40,10 +35,7 @@ def processes(plans: DataFrame, style: Style = LOSSLESS) -> DataFrame:
         "pos",
         f"{style.process_type} AS type_name",
         f"{style.display_name} AS name",
-        f"{COLUMNS} AS columns",
-        f"{CONDITION} AS condition",
-        f"{BY_NAME} AS by_name",
-        f"{ALLOW_MISSING} AS allow_missing",
+        *(f"step.node.{name}" if all_details else f"{typed} AS {name}" for name, typed in TYPED_DETAILS.items()),
         f"{style.input_names} AS input_names",
         f"{style.output_name} AS output_name",
     )

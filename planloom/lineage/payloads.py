@@ -8,7 +8,7 @@ through ``plans.nodes.mask_plans`` first if those must not reach the catalog.
 from pyspark.sql import DataFrame
 
 from planloom.lineage import graph
-from planloom.lineage.steps import ALLOW_MISSING, BY_NAME, COLUMNS, CONDITION, step_rows, with_steps
+from planloom.lineage.steps import TYPED_DETAILS, step_rows, with_steps
 from planloom.lineage.style import LOSSLESS, Style
 
 
@@ -41,10 +41,10 @@ def process_body(style: Style) -> str:
         qualifiedName=style.process_name,
         name=style.display_name,
         description="'process'",
-        columns=COLUMNS,
-        condition=CONDITION,
-        isAll=ALLOW_MISSING,
-        byName=BY_NAME,
+        columns=TYPED_DETAILS["columns"],
+        condition=TYPED_DETAILS["condition"],
+        isAll=TYPED_DETAILS["allow_missing"],
+        byName=TYPED_DETAILS["by_name"],
         inputs=f"transform({style.input_names}, dataset -> {_pointer(style, 'data', 'dataset')})",
         outputs=f"array({_pointer(style, 'data', style.output_name)})",
     )

@@ -12,11 +12,13 @@ from planloom.plans.captures import SUPPORTED_KINDS
 from planloom.plans.layout import wiring
 from planloom.plans.nodes import plan_columns
 
-# Each detail of a step, null unless its kind of process carries that detail.
-COLUMNS = "IF(step.node.kind IN ('Project', 'LocalRelation', 'LogicalRelation'), step.node.columns, NULL)"
-CONDITION = "IF(step.node.kind = 'Filter', step.node.condition, NULL)"
-BY_NAME = "IF(step.node.kind = 'Union', step.node.by_name, NULL)"
-ALLOW_MISSING = "IF(step.node.kind = 'Union', step.node.allow_missing, NULL)"
+# SQL for each detail of a step, null unless the type of its process declares that detail.
+TYPED_DETAILS = {
+    "columns": "IF(step.node.kind IN ('Project', 'LocalRelation', 'LogicalRelation'), step.node.columns, NULL)",
+    "condition": "IF(step.node.kind = 'Filter', step.node.condition, NULL)",
+    "by_name": "IF(step.node.kind = 'Union', step.node.by_name, NULL)",
+    "allow_missing": "IF(step.node.kind = 'Union', step.node.allow_missing, NULL)",
+}
 
 
 def with_all_steps(plans: DataFrame, style: Style) -> DataFrame:

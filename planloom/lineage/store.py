@@ -41,7 +41,7 @@ def build_graph(captures: DataFrame, path: str, style: Style = LOSSLESS) -> Grap
         )
         tables = side_by_side(
             spark,
-            lambda: replace_table(graph.processes(plans, style), f"{path}/processes"),
+            lambda: replace_table(graph.processes(plans, style, all_details=True), f"{path}/processes"),
             lambda: replace_table(graph.datasets(plans, style), f"{path}/datasets"),
             lambda: replace_table(graph.flows(plans, style), f"{path}/flows"),
             lambda: replace_table(graph.relationships(plans, style), f"{path}/relationships"),
@@ -86,7 +86,7 @@ class ProcessStore:
                 ELSE 'update'
             END
         """
-        compared = graph.processes(plans, self._style).join(before, self._KEYS, "full")
+        compared = graph.processes(plans, self._style, all_details=True).join(before, self._KEYS, "full")
         return compared.withColumns(
             {"action": F.expr(action), DELETED: F.isnull("pos"), "capture_id": F.coalesce("capture_id", "renewed_by")}
         )

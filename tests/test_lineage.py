@@ -138,6 +138,13 @@ def test_merging_an_increment_twice_changes_nothing(spark, tmp_path):
     assert tuples(store.table.read()) == merged
 
 
+def test_a_detail_that_no_type_declares_is_stored_and_compared(spark, tmp_path):
+    store = ProcessStore(spark, str(tmp_path))
+    store.merge(table(spark, "plan_captures", [capture(1, "d", node("Join", condition="a = b"))]))
+    store.merge(table(spark, "plan_captures", [capture(2, "d", node("Join", condition="a = c"))]))
+    assert tuples(store.table.read(), "condition", "action") == [("a = c", "update")]
+
+
 @pytest.mark.parametrize("choice", [{"prefix": "it's"}, {"prefix": ""}, {"labels": "x"}, {"unsupported": "x"}])
 def test_a_style_refuses_unknown_choices(choice):
     with pytest.raises(ValueError):
