@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.catalog.posts import (
-    ATTRIBUTES,
-    POST_ORDER,
-    entity_posts,
-    parse_requests,
-    references,
-    relationship_posts,
-)
+from planloom.catalog.posts import ATTRIBUTES, POST_ORDER, entity_posts, parse_requests, references, relationship_posts
 from planloom.functions.strict_json import member_names_at
 from planloom.lineage.style import CLASSIC, Style
 from planloom.operators.rows import skew_join

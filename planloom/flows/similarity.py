@@ -5,12 +5,13 @@ Every flow that has a partner gets one, without flows being compared pair by pai
 1. A feature that only one flow has can't be shared, so only the number of those matters. Flows with too many
    drop out, and flows that agree in everything else collapse into one *profile*.
 2. Two similar profiles must meet among the rarest features of both, so only those are indexed.
-3. Each profile is first tried against one anchor per indexed feature. That settles large families of near
-   copies at a cost proportional to their size.
+3. While the index is crowded, each profile is tried against one random anchor per indexed feature. That settles
+   large families of near copies at a cost proportional to their size.
 4. Only the profiles that are still without a partner search the index in full.
 """
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from planloom.operators.rows import latest_by, skew_join
 from planloom.storage.scratch import Scratch
 
+# The index is crowded if a full search would meet more than this many entries for each one that it has.
+_CROWDED = 10
+
 _TEXTS = """
     flatten(array_compact(filter(nodes, node -> node.kind = 'Project').columns))
     || filter(nodes, node -> node.kind = 'Filter').condition
@@ -67,6 +71,35 @@ def _verified(candidates: DataFrame, profiles: DataFrame, threshold: Fraction) -
     return latest_by(matches, ["profile"], ["similarity", "other_first"])
 
 
+def _search_size(searching: DataFrame, index: DataFrame) -> float:
+    """How many pairs of entries a full search would meet, found without forming them."""
+    ours, theirs = (entries.groupBy("feature").count() for entries in (searching, index))
+    return ours.join(_other(theirs, "feature"), "feature").selectExpr("sum(1D * count * other_count)").first()[0] or 0
+
+
+def _partners(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row of ``_verified`` for each profile that has any partner."""
+    scratch = Scratch(profiles.sparkSession, "partners")
+    searching = index = _index(profiles, threshold)
+    affordable, size_before, settled = _CROWDED * index.count(), float("inf"), None
+    for seed in count():
+        size = _search_size(searching, index)
+        if size <= affordable or size > 0.95 * size_before:
+            break
+        anchors = searching.groupBy("feature").agg(F.expr(f"min_by(profile, xxhash64({seed}, profile)) AS anchor"))
+        tries = skew_join(searching, anchors, ["feature"]).selectExpr(
+            "profile", "explode(array(profile, anchor)) AS other_profile"
+        )
+        settled = scratch.together(scratch.save(_verified(tries, profiles, threshold)).schema)
+        searching, size_before = index.join(settled, "profile", "left_anti"), size
+
+    overlap = "least(left, other_left)"
+    candidates = skew_join(searching, _other(index, "feature"), ["feature"])
+    promising = candidates.where(_at_least(overlap, f"size + other_size - {overlap}", threshold))
+    found = _verified(promising, profiles, threshold)
+    return found if settled is None else found.unionByName(settled)
+
+
 def similar_flows(plans: DataFrame, min_similarity: float = 0.8, min_features: int = 5) -> DataFrame:
     """``domain, similar_domain, similarity`` for each current plan that has a near copy."""
     threshold = Fraction(min_similarity).limit_denominator(10_000)
@@ -76,24 +109,8 @@ def similar_flows(plans: DataFrame, min_similarity: float = 0.8, min_features: i
     )
     features = scratch.save(features).where(f"size(features) >= {min_features}")
     members = scratch.save(_shareable(features, threshold))
-    profiles = scratch.save(
-        members.groupBy("profile", "size", "shared").agg(
-            F.min("domain").alias("first"), F.max("domain").alias("last")
-        )
-    )
-    index = _index(profiles, threshold)
-
-    anchors = index.groupBy("feature").agg(F.expr("min(struct(size, profile)).profile AS anchor"))
-    first_tries = skew_join(index, anchors, ["feature"]).selectExpr(
-        "profile", "explode(array(profile, anchor)) AS other_profile"
-    )
-    settled = scratch.save(_verified(first_tries, profiles, threshold))
-
-    best_overlap = "least(left, other_left)"
-    remaining = skew_join(index.join(settled, "profile", "left_anti"), _other(index, "feature"), ["feature"]).where(
-        _at_least(best_overlap, f"size + other_size - {best_overlap}", threshold)
-    )
-    partners = settled.unionByName(_verified(remaining, profiles, threshold))
-    return skew_join(members, partners, ["profile"]).selectExpr(
+    ends = F.min("domain").alias("first"), F.max("domain").alias("last")
+    profiles = scratch.save(members.groupBy("profile", "size", "shared").agg(*ends))
+    return skew_join(members, _partners(profiles, threshold), ["profile"]).selectExpr(
         "domain", "IF(other_first = domain, other_last, other_first) AS similar_domain", "similarity"
     )

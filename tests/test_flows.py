@@ -3,7 +3,7 @@ import random
 import pytest
 
 from planloom.definitions import definition
-from planloom.flows import jobs
+from planloom.flows import jobs, similarity
 from planloom.flows.similarity import similar_flows
 from planloom.flows.structure import rebuild_waves
 from planloom.flows.tables import flow_tables
@@ -108,3 +108,15 @@ def test_near_copies_among_crowded_families(spark):
     column_lists += [[*"KLMN", f"own{number}x"] for number in range(50)]
     plans = [capture(n, f"d{n}", node("Project", scan(), columns=names)) for n, names in enumerate(column_lists)]
     assert_all_partners_found(similar_flows(table(spark, "plan_captures", plans)), plans)
+
+
+def test_large_families_are_settled_before_any_search(spark, monkeypatch):
+    sizes, measure = [], similarity._search_size
+    monkeypatch.setattr(similarity, "_search_size", lambda *entries: sizes.append(measure(*entries)) or sizes[-1])
+    # Each flow has its family's columns and two that it shares with one neighbour each, so no two collapse.
+    columns = "transform(sequence(1, 20), n -> concat(id div 5000, ':', n)) || array(string(id), string(id + 1))"
+    step = f"struct('Project' AS kind, {columns} AS columns, '' AS condition, string(NULL) AS source)"
+    plans = spark.range(15_000).selectExpr("string(id) AS domain", f"array({step}) AS nodes")
+    assert similar_flows(plans).count() == 15_000
+    assert sizes[0] > 3 * 5000**2
+    assert sizes[-1] < 100 * 15_000
