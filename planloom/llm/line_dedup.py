@@ -53,7 +53,8 @@ class LineIndex:
 
         A merge anti-join with each run drops the lines that it already knows as repeated, with a keeper no smaller.
         """
-        entries = _combine(sightings.selectExpr("line_hash", "1L AS n_docs", "bigint(doc_id) AS keeper").distinct())
+        holders = sightings.selectExpr("line_hash", "bigint(doc_id) AS keeper").distinct()
+        entries = _combine(holders.selectExpr("*", "1L AS n_docs"))
         for run in self.runs.live():
             known = self.runs.read(run).where(self._is_repeated).selectExpr("line_hash AS known", "keeper AS held_by")
             entries = entries.join(known.hint("merge"), F.expr("line_hash = known AND keeper <= held_by"), "left_anti")

@@ -3,7 +3,6 @@
 import re
 import uuid
 from collections.abc import Callable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +66,12 @@ class SortedRuns:
             self._spark.sql(f"DROP TABLE {table}")
 
     def merged(self, runs: list[Run]) -> DataFrame:
-        """The rows of ``runs``, combined to one per key."""
-        if not runs:
-            return self._spark.read.schema(self._schema).parquet()
-        return self._combine(reduce(DataFrame.unionByName, map(self.read, runs)))
+        """The rows of ``runs``, combined to one per key.
+
+        They are read as plain files. Spark 4.1 takes a union of bucketed scans for bucketed itself, but doesn't run
+        it that way, and would leave a key's rows from different runs apart.
+        """
+        return self._combine(self._spark.read.schema(self._schema).parquet(*(run.folder.path for run in runs)))
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store the run of a batch and compact. Batch numbers ascend; one that was stored before adds nothing."""
