@@ -16,6 +16,11 @@ def variant() -> Column:
     return F.hash("text").alias("variant")
 
 
+def row_key(id_column: str = "doc_id") -> Column:
+    """The ``ROW_KEY`` as one struct, on which joins match null ids too."""
+    return F.struct(F.col(id_column).cast("long").alias(id_column), variant())
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
@@ -25,6 +30,10 @@ def replace_each(text: Column, characters: str, replacement: str) -> Column:
     return reduce(lambda rest, character: F.replace(rest, F.lit(character), F.lit(replacement)), characters, text)
 
 
+def has_word(text: Column) -> Column:
+    return text.rlike(r"[^\x20\x09-\x0D]")
+
+
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(replace_each(text, BLANKS.strip(" "), " "), " "), "")
 
@@ -56,6 +65,12 @@ def with_notes(docs: DataFrame, notes: DataFrame, columns: Callable[[Column], Co
     return with_fields(joined, columns(F.col(note))).drop(own, note)
 
 
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let an operator drop rows or change ``text``, and return the columns of ``docs``, whatever it has added."""
+    packed = operator(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    return packed.select(F.col("given").withField("text", F.col("text")).alias("given")).select("given.*")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

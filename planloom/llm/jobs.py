@@ -1,13 +1,78 @@
 """Each corpus operator applied to its whole table, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planloom.llm.chat import format_chats
+from planloom.llm.decontamination import find_contamination
 from planloom.llm.line_dedup import drop_repeated_lines
+from planloom.llm.pieces import encode_documents
+from planloom.llm.pii import find_personal_data
+from planloom.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from planloom.llm.quality_rules import apply_quality_rules
 from planloom.llm.simhash import near_duplicate_groups
 from planloom.llm.substring_dedup import remove_repeated_passages
 from planloom.llm.tables import read_table
+from planloom.llm.token_counts import count_tokens
+
+# Files in TOKENIZER_DIR.
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
+TOKEN_LIMIT = 512
+# The third of the documents whose labels are kept back for measuring the classifier.
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's addresses, cards and phone numbers, and list all spans of personal data."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.filter("spans", lambda span: span["base"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def sentencepiece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode each document, and decode it again to see that nothing is lost."""
+    encoded = encode_documents(read_table(spark, sf_dir, "documents"), PIECE_MODEL)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def chat_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Render each logged conversation that no other one continues, with the spans to train on."""
+    return format_chats(read_table(spark, sf_dir, "conversations"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's bytes and tokens, and flag those that are too long for one sequence."""
+    counted = count_tokens(read_table(spark, sf_dir, "documents"), BYTE_TOKENIZER)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pair documents with the benchmark items of whose 5-word shingles they hold 80% or more."""
+    return find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> QualityModel:
+    """The classifier that ``docs`` teach with their labels, other than the held-out ones."""
+    return train_quality_model(docs, read_table(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score each document's quality, marking those that the classifier can't have learned from."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, docs, sf_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from planloom.llm.documents import (
     BLANKS,
     ROW_KEY,
+    has_word,
     let,
     replace_each,
     variant,
@@ -68,7 +69,7 @@ def text_measures(text: Column) -> Column:
     ``word_chars`` is the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words in 3-word windows that the text holds twice or more.
     """
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
+    worded_lines = F.filter(F.split(text, "\n"), has_word)
 
     def measures(words: Column) -> Column:
         counts = {

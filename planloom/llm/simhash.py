@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planloom.llm.batches import Words, enumerate_groups, text_slices, utf8
-from planloom.llm.documents import ROW_KEY, unused_name, variant
+from planloom.llm.documents import ROW_KEY, row_key, unused_name, variant
 from planloom.llm.hamming import spanning_links
 from planloom.operators.components import connected_components
 from planloom.operators.rows import skew_join
@@ -80,6 +80,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the smallest id."""
     _, leaders = _with_leaders(docs, shingle_words, max_distance)
     key = unused_name(docs, "row_key")
-    once = docs.withColumn(key, F.struct("doc_id", variant())).dropDuplicates([key])
+    once = docs.withColumn(key, row_key()).dropDuplicates([key])
     kept = once.join(leaders.select(F.col("leader").alias(key)).distinct(), key, "left_semi")
     return kept.drop(key)
