@@ -4,11 +4,13 @@ A difference cover of a period is a set of remainders whose differences give eve
 are, some shift below the period moves both onto the cover. So two equal windows share an *anchor*: a phrase of
 ``window - period + 1`` words at the same offset in both, which starts on the cover in both documents.
 
-Only anchors are hashed for the whole corpus, 5 positions in 21 by default. Each anchor that occurs twice is then
-extended to the windows around it, and those are compared by 128-bit hashes. Occurrences are counted, never paired.
+Only anchors are hashed for the whole corpus, 5 positions in 21 by default. A repeated anchor is then extended over
+its *context*, the stretch of all windows that hold it. If the whole context occurs again, that settles it. If the
+anchor has different contexts, one occurrence of each is compared window by window, on 96-bit hashes. Occurrences are
+sorted and counted, never paired.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations, count
 from math import isqrt
 
@@ -21,11 +23,13 @@ from pyspark.sql import functions as F
 from planloom.llm.batches import Words, arrow_type, enumerate_groups, offsets, text_slices, utf8
 from planloom.llm.documents import ROW_KEY, variant, with_notes
 from planloom.session import ship_with_tasks
+from planloom.storage.scratch import saved
 
 ship_with_tasks(__name__)
 
 _SLICE_BYTES = 1 << 22
 _LONGEST_SEARCHED_PERIOD = 31
+_OCCURRENCE = "doc_id bigint, variant int, position int"
 _OUTCOME = "n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>, kept_text string"
 
 
@@ -43,7 +47,7 @@ def _salted(keys: np.ndarray) -> np.ndarray:
 
     That leaves unchanged which rows have a twin, and no key gets more than three rows from one call.
     """
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     sizes = np.unique(keys, return_counts=True)[1]
     groups, places = enumerate_groups(sizes)
     salted = keys.copy()
@@ -51,77 +55,111 @@ def _salted(keys: np.ndarray) -> np.ndarray:
     return salted
 
 
+def _salted_anchors(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Like ``_salted``, keeping both which contexts have a twin and which share their anchor with another context."""
+    _, first, context_of = np.unique(contexts, return_index=True, return_inverse=True)
+    surplus = _salted(contexts)
+    return np.where(surplus == contexts, _salted(keys[first])[context_of], surplus)
+
+
+def _context(anchors: np.ndarray, n_words: np.ndarray | int, window: int, period: int) -> tuple[np.ndarray, ...]:
+    """The first word of each anchor's context, and the word after its last."""
+    return np.maximum(anchors - period + 1, 0), np.minimum(anchors + window, n_words)
+
+
+def _covered(size: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in one of the half-open ranges."""
+    return np.cumsum(np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+
+
 def _occurrences(rows: pa.RecordBatch, texts: np.ndarray, positions: np.ndarray, **hashes) -> pa.RecordBatch:
     located = {name: rows[name].take(texts) for name in ROW_KEY} | {"position": positions.astype(np.int32)}
     return pa.record_batch(hashes | located)
 
 
+def _map_in_order(docs: DataFrame, function: Callable, hashes: str) -> DataFrame:
+    """Salting follows the order of the rows, and a task that is run again must salt as it did the first time."""
+    return docs.sortWithinPartitions(*ROW_KEY).mapInArrow(function, f"{hashes}, {_OCCURRENCE}")
+
+
 def _anchors(docs: DataFrame, window: int, period: int) -> DataFrame:
-    on_cover = np.isin(np.arange(period), difference_cover(period))
-    width = window - period + 1
+    cover, width = np.array(difference_cover(period)), window - period + 1
+
+    def hashes(*arguments) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, *arguments), np.uint64).view(np.int64)
 
     def hash_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
             words = Words(utf8(rows["text"]))
-            texts, positions = enumerate_groups(np.where(words.counts >= window, words.counts - width + 1, 0))
-            chosen = on_cover[positions % period]
-            texts, positions = texts[chosen], positions[chosen]
-            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words.phrases(texts, positions, width)), np.uint64)
-            yield _occurrences(rows, texts, positions, key=_salted(keys.view(np.int64)))
+            periods, rest = np.divmod(np.where(words.counts >= window, words.counts - width + 1, 0), period)
+            texts, places = enumerate_groups(periods * len(cover) + np.searchsorted(cover, rest))
+            positions = places // len(cover) * period + cover[places % len(cover)]
+            begins, ends = _context(positions, words.counts[texts], window, period)
+            # The anchor's offset is the seed, since several anchors of a short text have all of it as their context.
+            contexts = hashes(words.phrases(texts, begins, ends - begins), (positions - begins).data)
+            keys = _salted_anchors(hashes(words.phrases(texts, positions, width)), contexts)
+            yield _occurrences(rows, texts, positions, key=keys, context=contexts)
 
-    return docs.mapInArrow(hash_anchors, "key bigint, doc_id bigint, variant int, position int")
+    return _map_in_order(docs, hash_anchors, "key bigint, context bigint")
 
 
-def _covered(size: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of ``size`` places lie in one of the half-open ranges."""
-    return np.cumsum(np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+def _repeated_anchors(anchors: DataFrame) -> DataFrame:
+    """Per document, the positions of the anchors that are ``settled``, and of those still ``to_extend``."""
+    in_order = Window.partitionBy("key").orderBy("context", *ROW_KEY, "position")
+    all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    follows_twin, precedes_twin = (anchors.context.eqNullSafe(to("context").over(in_order)) for to in (F.lag, F.lead))
+    contexts_differ = F.min("context").over(all_rows) < F.max("context").over(all_rows)
+    verdicts = {"settled": follows_twin | precedes_twin, "to_extend": contexts_differ & ~follows_twin}
+    repeated = anchors.withColumns(verdicts).where("settled OR to_extend")
+    return repeated.groupBy(*ROW_KEY).agg(*(F.expr(f"collect_set(IF({v}, position, NULL)) AS {v}") for v in verdicts))
 
 
-def _extensions(anchored: DataFrame, window: int, period: int) -> DataFrame:
-    """Each window that holds an anchor at one of a document's ``positions``, once."""
+def _repeated_windows(anchored: DataFrame, window: int, period: int) -> DataFrame:
+    """Per document, the ``starts`` of the windows that repeat, among those that hold an anchor ``to_extend``."""
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
             words = Words(utf8(rows["text"]))
-            n_windows = words.counts - window + 1
-            owners = np.repeat(np.arange(len(rows)), rows["positions"].value_lengths())
-            anchors, first = rows["positions"].flatten().to_numpy(), offsets(n_windows)[owners]
-            begins, ends = np.maximum(anchors - period + 1, 0), np.minimum(anchors + 1, n_windows[owners])
-            chosen = _covered(n_windows.sum(), first + begins, first + ends)
-            texts, positions = (values[chosen] for values in enumerate_groups(n_windows))
+            owners = np.repeat(np.arange(len(rows)), rows["to_extend"].value_lengths())
+            begins, ends = _context(rows["to_extend"].flatten().to_numpy(), words.counts[owners], window, period)
+            first = offsets(words.counts)[owners]
+            chosen = _covered(words.counts.sum(), first + begins, first + ends - window + 1)
+            texts, positions = (values[chosen] for values in enumerate_groups(words.counts))
             digests = np.fromiter(map(xxhash.xxh3_128_digest, words.phrases(texts, positions, window)), "S16")
             keys, checks = digests.view(np.int64).reshape(-1, 2).T
-            yield _occurrences(rows, texts, positions, key=_salted(keys), check=checks)
-
-    return anchored.mapInArrow(hash_windows, "key bigint, check bigint, doc_id bigint, variant int, position int")
+            yield _occurrences(rows, texts, positions, key=_salted(keys), check=checks.astype(np.int32))
 
+    windows = _map_in_order(anchored, hash_windows, "key bigint, check int")
+    counted = windows.withColumn("occurrences", F.count("*").over(Window.partitionBy("key", "check")))
+    return counted.where("occurrences > 1").groupBy(*ROW_KEY).agg(F.collect_set("position").alias("starts"))
 
-def _repeated(occurrences: DataFrame, *keys: str) -> DataFrame:
-    """``doc_id, variant, positions``: where each document has an occurrence that isn't the only one of its keys."""
-    counted = occurrences.withColumn("occurrences", F.count("*").over(Window.partitionBy(*keys)))
-    return counted.where("occurrences > 1").groupBy(*ROW_KEY).agg(F.collect_set("position").alias("positions"))
 
+def _cut(note: Column, window: int, period: int) -> Column:
+    outcome_type = arrow_type(_OUTCOME)
 
-def _cut(text: Column, window_starts: Column, window: int) -> Column:
-    def outcome(raw: bytes, starts: pa.ListScalar) -> dict:
-        words, spans = raw.split(), []
-        kept = words
+    def outcome(text: bytes, settled: pa.ListScalar, starts: pa.ListScalar) -> dict:
+        kept = words = text.split()
+        removed, edges = np.zeros(len(words), bool), []
+        if settled.is_valid:
+            removed |= _covered(len(words), *_context(settled.values.to_numpy(), len(words), window, period))
         if starts.is_valid:
-            begins = starts.values.to_numpy()
-            removed = _covered(len(words), begins, begins + window)
+            removed |= _covered(len(words), begins := starts.values.to_numpy(), begins + window)
+        if removed.any():
             edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-            spans = [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])]
             kept = [words[position] for position in np.flatnonzero(~removed).data]
-        counts = {"n_words": len(words), "n_removed": len(words) - len(kept)}
-        return counts | {"removed_spans": spans, "kept_text": b" ".join(kept)}
+        return {
+            "n_words": len(words),
+            "n_removed": len(words) - len(kept),
+            "removed_spans": [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])],
+            "kept_text": b" ".join(kept),
+        }
 
     @F.arrow_udf(_OUTCOME)
-    def cut_windows(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        parts = (list(map(outcome, utf8(texts[part]), starts[part])) for part in text_slices(texts))
+    def cut_passages(texts: pa.Array, settled: pa.Array, starts: pa.Array) -> pa.Array:
+        parts = (list(map(outcome, utf8(texts[part]), settled[part], starts[part])) for part in text_slices(texts))
         return pa.concat_arrays([pa.array(part, outcome_type) for part in parts])
 
-    outcome_type = arrow_type(_OUTCOME)
-    return cut_windows(text, window_starts)
+    return cut_passages("text", note["settled"], note["starts"])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, period: int = 21) -> DataFrame:
@@ -136,8 +174,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, period: int = 21
     if not 1 <= period <= window:
         raise ValueError("The period must lie between 1 and the window.")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    anchors = _repeated(_anchors(texts.withColumn("variant", variant()), window, period), "key")
-    anchored = with_notes(texts, anchors, lambda note: F.struct(note["positions"].alias("positions")))
-    anchored = anchored.where("positions IS NOT NULL").withColumn("variant", variant())
-    windows = _repeated(_extensions(anchored, window, period), "key", "check")
-    return with_notes(docs, windows, lambda note: _cut(F.col("text"), note["positions"], window))
+    anchors = saved(_repeated_anchors(_anchors(texts.withColumn("variant", variant()), window, period)), "anchors")
+    anchored = with_notes(texts, anchors, lambda note: F.struct(note["to_extend"].alias("to_extend")))
+    windows = _repeated_windows(anchored.where("size(to_extend) > 0").withColumn("variant", variant()), window, period)
+    anchors, windows = (rows.withColumn("row", F.struct(*ROW_KEY)) for rows in (anchors, windows))
+    notes = anchors.drop("to_extend").join(windows.select("row", "starts"), "row", "left").drop("row")
+    return with_notes(docs, notes, lambda note: _cut(note, window, period))
