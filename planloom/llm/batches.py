@@ -38,7 +38,7 @@ def text_slices(texts: pa.Array, limit: int = 1 << 21) -> Iterator[slice]:
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
-    return texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    return texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def offsets(counts: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def with_notes(docs: DataFrame, notes: DataFrame, columns: Callable[[Column], Co
 
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let an operator drop rows or change ``text``, and return the columns of ``docs``, whatever it has added."""
-    packed = operator(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    packed = operator(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("given")))
     return packed.select(F.col("given").withField("text", F.col("text")).alias("given")).select("given.*")
 
 

@@ -77,11 +77,16 @@ class PieceModel:
         """Whether the words of a text get the pieces that they would get as texts of their own."""
         return self.add_dummy_prefix and not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
+    @property
+    def drops_first_marker(self) -> bool:
+        """Whether a marker at the very start decodes to nothing rather than to a space."""
+        return self.add_dummy_prefix or self.remove_extra_spaces
+
     def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer(self._segmenter())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(list(self._pre_tokenizers()))
-        prefix = decoders.Strip(MARKER, left=int(self.add_dummy_prefix or self.remove_extra_spaces))
+        prefix = decoders.Strip(MARKER, left=int(self.drops_first_marker))
         steps = [decoders.ByteFallback(), decoders.Fuse(), prefix, decoders.Replace(MARKER, " ")]
         tokenizer.decoder = decoders.Sequence(steps)
         return tokenizer
@@ -112,7 +117,7 @@ class PieceModel:
             return models.Unigram(list(zip(names, scores)), kinds.index(UNKNOWN), self.byte_fallback)
         ids = {name: number for number, name in enumerate(names)}
         options = {"unk_token": self.unknown_surface, "fuse_unk": True, "byte_fallback": self.byte_fallback}
-        return models.BPE(ids, self._merges(), **options)
+        return models.BPE(ids, self._merges(), cache_capacity=0, **options)
 
     def _merges(self) -> list[tuple[str, str]]:
         """Every way to make a piece of two, best score first.

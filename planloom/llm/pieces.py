@@ -1,67 +1,124 @@
-"""SentencePiece encoding and decoding through the ``tokenizers`` library, checked against the original."""
+"""SentencePiece encoding and decoding through the ``tokenizers`` library, checked against the original.
+
+No piece of a usual model reaches across a space between words. So only the words that a worker hasn't met go
+through the library, and Arrow puts the results together. That leaves time to have the original confirm every word.
+"""
 
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planloom.llm.batches import offsets, once_per_worker, slices, text_slices, tokenizer_file
-from planloom.llm.documents import whole_text
+from planloom.llm.batches import offsets, once_per_worker, slices, text_slices, tokenizer_file, utf8
+from planloom.llm.documents import with_fields
 from planloom.llm.piece_model import CONTROL, MARKER, PieceModel
-from planloom.operators.rows import with_column_once
 from planloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SEGMENT_CHARS = 1 << 12
-_SEGMENTS_AT_ONCE = 256
-_IDS_AT_ONCE = 1 << 18
-_BETWEEN_WORDS = re.compile("(?<=[!-~]) (?=[!-~])")
+_IDS = pa.list_(pa.int32())
+_BATCH_BYTES, _BATCH_IDS = 1 << 22, 1 << 21
+# The library needs about 100 bytes of memory for each one that it is given.
+_LIBRARY_BYTES = 1 << 17
+_REMEMBERED_BYTES = 1 << 25
+# The library is given words in rows, parted by a token that can't occur in one, since texts are cut at such spaces.
+_SEPARATOR, _WORDS_IN_A_ROW = "< >", 32
+
+
+class _Memo:
+    """A function over lists of byte strings that keeps its first ``_REMEMBERED_BYTES`` of arguments and results."""
+
+    def __init__(self, function: Callable[[list[bytes]], pa.Array], result: pa.DataType):
+        self._function, self._keys, self._values = function, pa.array([], pa.large_binary()), pa.array([], result)
+
+    def of_parts(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The result for the bytes of ``data`` between each two successive ``bounds``."""
+        buffers = [None, pa.py_buffer(bounds * data.itemsize), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        met = pc.index_in(self._keys, parts.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(parts.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = parts.dictionary.filter(places < 0)
+        places[places < 0] = len(self._keys) + np.arange(len(new))
+        computed = (self._function(utf8(new[part])) for part in text_slices(new, _LIBRARY_BYTES))
+        values = pa.concat_arrays([self._values, *computed])
+        if self._keys.nbytes + new.nbytes + values.nbytes <= _REMEMBERED_BYTES:
+            self._keys, self._values = pa.concat_arrays([self._keys, new]), values
+        return values.take(places[parts.indices.to_numpy()])
 
 
 class Backend:
     """The rebuilt tokenizer of one model beside the original, working on Arrow arrays."""
 
     def __init__(self, content: bytes):
-        self._model = PieceModel.parse(content)
-        self._tokenizer = self._model.tokenizer()
+        self._model = model = PieceModel.parse(content)
+        self._tokenizer = model.tokenizer()
         self._original = sentencepiece.SentencePieceProcessor(model_proto=content)
-        self._can_cut = self._model.words_are_independent
-        self._printed = np.flatnonzero([piece.kind != CONTROL for piece in self._model.pieces])
-
-    def _segments(self, text: str) -> Iterator[str]:
-        """Parts of a text whose ids add up to those of the whole. The library needs about 100 bytes a character."""
-        start = 0
-        while self._can_cut and (space := _BETWEEN_WORDS.search(text, start + _SEGMENT_CHARS)):
-            yield text[start : space.start()]
-            start = space.end()
-        yield text[start:]
+        self._is_printed = np.array([*(piece.kind != CONTROL for piece in model.pieces), False])
+        self._opens_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
+        # A text is cut at a space between two such bytes, which no normaliser turns into a space or a marker.
+        solid = range(33, 127 if model.character_map else 256) if model.words_are_independent else ()
+        self._is_solid = np.array([byte in solid and byte not in MARKER.encode() for byte in range(256)])
+        self._in_a_row = _WORDS_IN_A_ROW if solid else 1
+        self._tokenizer.add_special_tokens([_SEPARATOR] if solid else [])
+        self._encoded, self._decoded = _Memo(self._encode_words, _IDS), _Memo(self._decode_words, pa.string())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        segments = ((row, part) for row, text in enumerate(texts) for part in self._segments(text.as_py() or ""))
-        counts, ids = np.zeros(len(texts), np.int64), [np.empty(0, np.int32)]
-        for batch in batched(segments, _SEGMENTS_AT_ONCE):
-            rows, parts = zip(*batch)
-            for row, encoding in zip(rows, self._tokenizer.encode_batch_fast(list(parts), add_special_tokens=False)):
-                ids.append(np.array(encoding.ids, np.int32))
-                counts[row] += len(encoding)
-        return pa.ListArray.from_arrays(offsets(counts), np.concatenate(ids))
+        """The ids of each text. Raises ValueError if the ``sentencepiece`` library gives any word other ids."""
+        return pa.concat_arrays([self._encode_batch(utf8(texts[part])) for part in text_slices(texts, _BATCH_BYTES)])
+
+    def _encode_batch(self, texts: list[bytes]) -> pa.ListArray:
+        """Each word is taken with the byte after it, which for a text's last word is a line break put there."""
+        data, text_bounds = np.frombuffer(b"\n".join([*texts, b""]), np.uint8), offsets([len(t) + 1 for t in texts])
+        is_bound, is_solid = np.zeros(len(data) + 1, bool), self._is_solid[data]
+        is_bound[2:-1] = is_solid[:-2] & (data[1:-1] == ord(" ")) & is_solid[2:]
+        is_bound[text_bounds] = True
+        ids = self._encoded.of_parts(data, bounds := np.flatnonzero(is_bound))
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, text_bounds)), ids.values)
+
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        words = [word[:-1].decode() for word in words]
+        rows = [_SEPARATOR.join(row) for row in batched(words, self._in_a_row)]
+        separator = len(self._model.pieces)
+        encodings = self._tokenizer.encode_batch_fast(rows, add_special_tokens=False)
+        flat = np.concatenate([[*encoding.ids, separator] for encoding in encodings], dtype=np.int32)
+        ends = np.flatnonzero(flat == separator)
+        ids = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(flat, ends))
+        if not ids.equals(expected := pa.array(self._original.encode(words, num_threads=1), _IDS)):
+            word = next(word for word, ours, theirs in zip(words, ids, expected) if ours != theirs)
+            raise ValueError(f"The rebuilt model encodes {word[:80]!r} differently from the original.")
+        return ids
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        texts = [pa.array([], pa.string())]
-        for part in slices(lists.value_lengths(), _IDS_AT_ONCE):
-            ids = lists[part].flatten().fill_null(-1).to_numpy()
-            printed = np.isin(ids, self._printed)
-            bounds = offsets(printed)[offsets(lists[part].value_lengths().fill_null(0))]
-            rows = [row.tolist() for row in np.split(ids[printed], bounds[1:-1])]
-            texts.append(pa.array(self._tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string()))
-        return pa.concat_arrays(texts)
+        return pa.concat_arrays([self._decode_batch(lists[part]) for part in slices(lists.value_lengths(), _BATCH_IDS)])
+
+    def _decode_batch(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        silent = np.flatnonzero(~self._is_printed[np.clip(ids, -1, len(self._model.pieces))])
+        list_bounds = offsets(lists.value_lengths().fill_null(0))
+        ids, list_bounds = np.delete(ids, silent), list_bounds - np.searchsorted(silent, list_bounds)
+        is_bound = np.append(self._opens_word[ids], True)
+        is_bound[list_bounds] = True
+        words = self._decoded.of_parts(ids, bounds := np.flatnonzero(is_bound))
+        texts = pa.ListArray.from_arrays(np.searchsorted(bounds, list_bounds), words)
+        return pc.binary_join(texts, " " if self._model.drops_first_marker else "")
+
+    def _decode_words(self, words: list[bytes]) -> pa.Array:
+        ids = [memoryview(word).cast("i").tolist() for word in words]
+        return pa.array(self._tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
+
+    def round_trips(self, texts: pa.Array) -> pa.StructArray:
+        """``token_ids, n_tokens, round_trip`` for each text."""
+        ids = self.encode(texts)
+        same = pc.equal(self.decode(ids), texts.fill_null(""))
+        columns = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64()), "round_trip": same}
+        return pa.record_batch(columns).to_struct_array()
 
     def agrees(self, texts: pa.Array, lists: pa.ListArray) -> pa.Array:
         """For each text, whether the ``sentencepiece`` library gives it the ids in ``lists``."""
@@ -117,8 +174,18 @@ class PieceCodec:
 
         return decode_pieces(ids)
 
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text."""
+        backend = self._backend
+
+        @F.arrow_udf("token_ids array<int>, n_tokens bigint, round_trip boolean")
+        def encode_pieces(texts: pa.Array) -> pa.Array:
+            return backend().round_trips(texts)
+
+        return encode_pieces(text)
+
     def parity(self, text: Column | str, ids: Column | str) -> Column:
-        """Whether the ``sentencepiece`` library gives a text these ids, for an audit. It encodes the text again."""
+        """Whether the ``sentencepiece`` library gives the whole text these ids, for an audit."""
         backend = self._backend
 
         @F.arrow_udf("boolean")
@@ -129,17 +196,9 @@ class PieceCodec:
 
 
 def encode_documents(docs: DataFrame, model: str, threads: int = 2) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and two checks, each of which costs time only if it is selected.
+    """Add ``token_ids``, ``n_tokens`` and ``round_trip``. The job fails rather than differ from ``sentencepiece``.
 
     ``round_trip`` says that the ids decode to the text. That is false where the model normalises a text, and for
-    one that holds the marker ▁, which decodes as a space. ``parity`` says that the ``sentencepiece`` library gives
-    the same ids. A null or empty text has no ids and passes both.
+    one that holds the marker ▁, which decodes as a space. A null or empty text has no ids, and passes.
     """
-    codec = PieceCodec(docs.sparkSession, model, threads)
-    return with_column_once(docs, "token_ids", codec.encode("text")).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trip": codec.decode("token_ids") == whole_text(),
-            "parity": codec.parity("text", "token_ids"),
-        }
-    )
+    return with_fields(docs, PieceCodec(docs.sparkSession, model, threads).encode_and_decode("text"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from planloom.llm import jobs
 from planloom.llm.batches import tokenizer_file
 from planloom.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED
-from planloom.llm.pieces import Backend, encode_documents
+from planloom.llm.pieces import Backend, PieceCodec, encode_documents
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, ordered, plan_of, prose, sample_texts
 from tests.support import tuples
 
@@ -46,7 +46,7 @@ def handwritten_model(algorithm: int, *more: tuple) -> bytes:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(max_size=4) | st.sampled_from([" ", "     ", "\n", "▁", "<s>", "<unk>", "<0x41>", "the"])))
+@given(st.lists(st.text(max_size=4) | st.sampled_from([" ", "     ", "\n", "▁", "<s>", "<unk>", "<0x41>", "< >"])))
 def test_ids_and_texts_agree_with_the_original(backend, original, parts):
     text = "".join(parts)
     ids = backend.encode(pa.array([text]))
@@ -83,8 +83,10 @@ def test_odd_ids_print_nothing_and_wrong_ids_fail_the_audit(backend, original):
 def test_odd_rows(spark, original):
     rows = [*ODD_ROWS, (1, prose(1, 40_000).replace("a ", "a  ")), (2, "x" * 50_000), (3, "a▁marker")]
     encoded = encode_documents(documents(spark, rows, extra=["token_ids"]), jobs.PIECE_MODEL)
-    assert tuples(encoded, "doc_id", "token_ids", "round_trip", "parity") == ordered(
-        (doc_id, original.encode(text or ""), doc_id != 3, True) for doc_id, text in rows
+    codec = PieceCodec(spark, jobs.PIECE_MODEL)
+    checks = codec.parity("text", codec.encode("text")), codec.decode("token_ids")
+    assert tuples(encoded, "doc_id", "token_ids", "round_trip", *checks) == ordered(
+        (n, original.encode(text or ""), n != 3, True, (text or "").replace("▁", " ")) for n, text in rows
     )
     assert_clashing_columns_survive(encoded)
     assert encode_documents(documents(spark, []), jobs.PIECE_MODEL).collect() == []

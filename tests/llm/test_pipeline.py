@@ -50,7 +50,10 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
         spark, lambda: stage(spark, docs, folder).collect(), lambda: stage(spark, docs.limit(0), folder).collect()
     )
 
-    kept = {"quality_classifier": [None, 900, 904, 905, 905, 905], "simhash_near_dedup": [None, 900, 901, 904, 905, 905]}
+    kept = {
+        "quality_classifier": [None, 900, 904, 905, 905, 905],
+        "simhash_near_dedup": [None, 900, 901, 904, 905, 905],
+    }
     expected = kept.get(name, [doc_id for doc_id, _ in ordered(rows)])
     assert [doc_id for doc_id, in ordered((row.doc_id,) for row in result)] == expected
     assert nothing == []
