@@ -27,15 +27,15 @@ def _follow(labels: DataFrame, onward: DataFrame, choose: str) -> DataFrame:
     return skew_join(labels, targets, ["label"], "left").selectExpr("vertex", f"{choose} AS label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_files: int | None = None) -> DataFrame:
     """``vertex, label`` for each vertex on an edge. Labels are equal exactly within a component.
 
     In each pass every vertex picks the neighbour that comes first in a fresh pseudo-random order, and merges
     into that one or that one's pick, whichever comes first. Chains shrink by a constant factor, and a hub takes
-    in all its leaves at once.
+    in all its leaves at once. Vertices may also be numbers here. ``max_files`` goes to ``Scratch``.
     """
-    merge_store, merges = Scratch(edges.sparkSession, "merges"), []
-    with Scratch(edges.sparkSession, "contracted-edges") as edge_store:
+    merge_store, merges = Scratch(edges.sparkSession, "merges", max_files), []
+    with Scratch(edges.sparkSession, "contracted-edges", max_files) as edge_store:
         edges = edge_store.replace(edges.select("src", "dst"))
         for seed in count():
             picks = (

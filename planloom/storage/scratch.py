@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from planloom.storage.folders import Folder, work_folder
 
+_BYTES_PER_FILE = 16 << 20
+
 
 class Scratch:
     """Numbered Parquet tables in a new work folder.
@@ -15,9 +17,11 @@ class Scratch:
     Unlike a checkpoint, a table tells the optimizer its true size, so the next query can broadcast it
     exactly when it is small, and size estimates don't compound over the passes of a loop. Used in a ``with``
     block, the folder is removed at the end; otherwise it stays for the lazy results that read from it.
+    A caller that knows how small its tables are can limit them to ``max_files``; see ``files_for``.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, max_files: int | None = None):
+        self._max_files = max_files
         self._folder = Folder(spark, work_folder(spark, purpose))
         self._tables = 0
 
@@ -25,7 +29,7 @@ class Scratch:
         """Write ``rows`` and read them back."""
         self._tables += 1
         path = (self._folder / str(self._tables)).path
-        rows.write.parquet(path)
+        (rows.coalesce(self._max_files) if self._max_files else rows).write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -57,6 +61,12 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return Scratch(rows.sparkSession, purpose).save(rows)
 
 
+def files_for(table: DataFrame) -> int:
+    """How many files suit data of the size of a saved table: one per core, or more if they would grow large."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(table.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_FILE)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a few writes. Their lineage stays, so lost blocks are rebuilt."""
