@@ -14,7 +14,7 @@ from planloom.llm.hamming import spanning_links
 from planloom.operators.components import connected_components
 from planloom.operators.rows import skew_join
 from planloom.session import ship_with_tasks
-from planloom.storage.scratch import saved
+from planloom.storage.scratch import Scratch, files_for, saved
 
 ship_with_tasks(__name__)
 
@@ -56,9 +56,10 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tup
     """Each row's ``ROW_KEY`` and fingerprint, and each fingerprint's ``leader``: the first row key of its group."""
     prints = docs.select("doc_id", variant(), fingerprint("text", shingle_words).alias("fingerprint"))
     prints = saved(prints, "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY)).alias("own")), "distinct-prints")
-    labels = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("vertex", "fingerprint")
-    linked = saved(distinct.join(labels, "fingerprint"), "linked-prints")
+    scratch = Scratch(docs.sparkSession, "groups", files := files_for(prints))
+    distinct = scratch.save(prints.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY)).alias("own")))
+    labels = connected_components(spanning_links(distinct, max_distance), files)
+    linked = scratch.save(distinct.join(labels.withColumnRenamed("vertex", "fingerprint"), "fingerprint"))
     led = skew_join(linked, linked.groupBy("label").agg(F.min("own").alias("leader")), ["label"])
     leaders = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left")
     return prints, leaders.select("fingerprint", F.coalesce("leader", "own").alias("leader"))
