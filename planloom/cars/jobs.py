@@ -1,6 +1,5 @@
 """The example job, and each of its steps on its own. ``sf_dir`` is the folder of input tables."""
 
-from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,13 @@ from planloom.delivery.dry_run import refuse_malformed, stand_in
 from planloom.delivery.publish import publish_captures
 from planloom.lineage.style import CLASSIC
 from planloom.session import side_by_side
+from planloom.settings import moment
 from planloom.sources.files import FORMATS, read_files, write_files
 from planloom.sources.live import capture
-from planloom.sources.tables import SCHEMAS, read_for_parsing, read_table
+from planloom.sources.tables import SCHEMAS, read_table
 from planloom.storage.folders import work_folder
 from planloom.typedefs.builtin import own_bundles
 
-RUN_AT = datetime(2025, 4, 1)
 DOMAIN = "cars.example"
 
 
@@ -31,7 +30,7 @@ def _dealer_cars(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cars_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the car report from the dealers' CSV files."""
-    return feeds.car_report(scan_csv_header(spark, sf_dir), RUN_AT)
+    return feeds.car_report(scan_csv_header(spark, sf_dir), moment(spark, "runAt"))
 
 
 def cars_job_lineage_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def cars_job_lineage_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_csv_header(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the dealers' files and read them as CSV with a header, all columns as strings."""
-    return feeds.landed_cars(read_for_parsing(spark, sf_dir, "car_files"), work_folder(spark, "car-files"))
+    return feeds.landed_cars(read_table(spark, sf_dir, "car_files"), work_folder(spark, "car-files"))
 
 
 def scan_file_relation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def project_rename(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def project_run_timestamp(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stamp the offers with the time of the run."""
-    return feeds.with_run_time(_offers(spark, sf_dir), RUN_AT)
+    return feeds.with_run_time(_offers(spark, sf_dir), moment(spark, "runAt"))
 
 
 def filter_predicate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Jobs that train a model and apply it. ``sf_dir`` is the folder of input tables."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.learning.changes import unusual_changes
@@ -9,23 +7,21 @@ from planloom.learning.clusters import cluster_flows
 from planloom.learning.owners import suggest_owners
 from planloom.learning.refusals import refusal_risks
 from planloom.plans.captures import read_current_plans
+from planloom.settings import moment
 from planloom.sources.batches import split_at
-from planloom.sources.tables import read_for_parsing, read_table
-
-# Models learn only from what was known before this time, so that they can be judged on what came after.
-TRAIN_BEFORE = datetime(2025, 3, 22)
+from planloom.sources.tables import read_table
 
 
 def learn_flow_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suggest a team for each flow that has none, from the tables and columns that owned flows scan."""
-    known, _ = split_at(read_table(spark, sf_dir, "flow_owners"), "assigned_at", TRAIN_BEFORE)
+    known, _ = split_at(read_table(spark, sf_dir, "flow_owners"), "assigned_at", moment(spark, "trainBefore"))
     return suggest_owners(read_current_plans(spark, sf_dir, ["columns", "source"]), known)
 
 
 def learn_request_refusal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the risk that the catalog refuses each recent request, beside what it really did."""
-    requests = read_for_parsing(spark, sf_dir, "catalog_requests")
-    return refusal_risks(requests, read_table(spark, sf_dir, "delivery_log"), TRAIN_BEFORE)
+    requests = read_table(spark, sf_dir, "catalog_requests")
+    return refusal_risks(requests, read_table(spark, sf_dir, "delivery_log"), moment(spark, "trainBefore"))
 
 
 def learn_flow_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,4 +31,4 @@ def learn_flow_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def learn_unusual_plan_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every plan change against its flow's habits, and flag those that someone should look at."""
-    return unusual_changes(read_for_parsing(spark, sf_dir, "plan_captures"))
+    return unusual_changes(read_table(spark, sf_dir, "plan_captures"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from planloom.storage.scratch import saved
 
-_EXAMPLES_PER_TASK = 100_000
+# A seeded learner's model depends on this number, so it follows neither the data nor the cluster.
+PARTITIONS_SETTING, DEFAULT_PARTITIONS = "spark.planloom.trainingPartitions", "8"
 
 
 def distinct_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,7 +18,7 @@ def distinct_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     only on their values, so a seeded learner gives the same model however the input was laid out.
     """
     examples = saved(rows.groupBy(*columns).agg(F.count("*").alias("weight")), "examples")
-    tasks = examples.count() // _EXAMPLES_PER_TASK + 1
+    tasks = int(rows.sparkSession.conf.get(PARTITIONS_SETTING, DEFAULT_PARTITIONS))
     return examples.repartition(tasks, *columns).sortWithinPartitions(*columns)
 
 

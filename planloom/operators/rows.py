@@ -1,4 +1,4 @@
-"""Small building blocks for choosing, joining and distributing rows."""
+"""Small building blocks for choosing and joining rows."""
 
 from collections.abc import Sequence
 
@@ -49,9 +49,3 @@ def explode_once(rows: DataFrame, array: str, position: str, element: str) -> Da
     """
     exploded = rows.selectExpr(f"* EXCEPT ({array})", f"posexplode_outer({array}) AS ({position}, {element})")
     return exploded.where(f"{position} IS NOT NULL")
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores; leave others alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)

@@ -4,12 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from planloom import settings
 from planloom.functions.times import time_literal
 
-# Where the bundled jobs divide history into a first load and an increment.
-FIRST_LOAD_ENDS = datetime(2025, 3, 16)
 
-
-def split_at(rows: DataFrame, arrival: str, moment: datetime = FIRST_LOAD_ENDS) -> list[DataFrame]:
-    """The rows that arrived before ``moment``, and the rest. Column ``arrival`` is never null."""
-    return [rows.where(f"{arrival} {side} {time_literal(moment)}") for side in ("<", ">=")]
+def split_at(rows: DataFrame, arrival: str, moment: datetime | None = None) -> list[DataFrame]:
+    """The rows that arrived before ``moment``, by default ``firstLoadEnds``, and the rest. No arrival is null."""
+    limit = time_literal(moment or settings.moment(rows.sparkSession, "firstLoadEnds"))
+    return [rows.where(f"{arrival} {side} {limit}") for side in ("<", ">=")]

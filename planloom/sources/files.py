@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from planloom.functions.times import EPOCH
+from planloom.operators.rows import skew_join
+from planloom.storage.folders import Folder
 
 FORMATS = ("parquet", "orc", "json", "text")
 
+_SUBMISSIONS = "_submissions/list"
+
 # By default Spark writes JSON times with milliseconds only.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -32,8 +36,12 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
 
 
 def land_texts(rows: DataFrame, column: str, path: str) -> None:
-    """Write each non-null value of ``column`` as a file of its own into a new folder."""
-    rows.select(column).dropna().write.option("maxRecordsPerFile", 1).text(path)
+    """Write each non-null value of ``column`` as a file of its own into a new folder.
+
+    Making a file costs far more than moving its text, so the texts are first dealt out to all shuffle partitions.
+    """
+    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows.select(column).dropna().repartition(writers).write.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -52,9 +60,23 @@ def csv_records(files: DataFrame, column: str, schema: str) -> DataFrame:
     return records.select(*kept, F.inline(F.array(F.from_csv("line", schema))))
 
 
+def land_type_documents(documents: DataFrame, path: str) -> None:
+    """Write each body of ``typedef_docs`` as a file into a new folder, with a list of who submitted what and when."""
+    land_texts(documents, "body", path)
+    listed = documents.where("body IS NOT NULL").selectExpr("* EXCEPT (body)", r"sha2(body || '\n', 256) AS digest")
+    listed.write.parquet(f"{path}/{_SUBMISSIONS}")
+
+
 def read_type_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Type catalog files, one JSON array each, as rows shaped like ``typedef_docs``."""
-    return spark.read.text(path, wholetext=True).selectExpr(
+    """Type catalog files, one JSON array each, as rows shaped like ``typedef_docs``.
+
+    Without the list that ``land_type_documents`` leaves, a file was submitted when it was last changed.
+    """
+    files = spark.read.text(path, wholetext=True)
+    if (submissions := Folder(spark, path) / _SUBMISSIONS).exists():
+        bodies = files.selectExpr("sha2(value, 256) AS digest", "value AS body").distinct()
+        return skew_join(spark.read.parquet(submissions.path), bodies, ["digest"]).drop("digest")
+    return files.selectExpr(
         "xxhash64(_metadata.file_path) AS doc_id",
         f"{EPOCH} + unix_seconds(_metadata.file_modification_time) * INTERVAL 1 SECOND AS submitted_at",
         "string(NULL) AS team",

@@ -7,19 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from planloom.operators.rows import spread
-
 NODE = (
     "struct<kind: string, num_children: int, columns: array<string>, condition: string,"
     " by_name: boolean, allow_missing: boolean, source: string>"
 )
 
+RESOLVED_NODE = (
+    "struct<kind: string, num_children: int, source: string,"
+    " outputs: array<struct<name: string, expression: string, refs: array<int>>>,"
+    " condition: string, uses: array<int>, join_keys: array<struct<left_ref: int, right_ref: int>>>"
+)
+
 # The first column of each table identifies a row; rows that agree in it are copies of one another.
 SCHEMAS = {
     "plan_captures": (
         "capture_id bigint, domain string, captured_at timestamp_ntz, received_at timestamp_ntz,"
         f" target string, nodes array<{NODE}>"
     ),
+    "resolved_plans": (
+        f"capture_id bigint, domain string, captured_at timestamp_ntz, target string, nodes array<{RESOLVED_NODE}>"
+    ),
+    "change_reviews": "capture_id bigint, reviewed_at timestamp_ntz, incident boolean",
     "source_tables": "source_name string, file_format string, restricted boolean, column_names array<string>",
     "flow_owners": "domain string, team string, assigned_at timestamp_ntz",
     "typedef_docs": "doc_id bigint, submitted_at timestamp_ntz, team string, body string",
@@ -41,12 +49,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table whose text is about to be parsed, which is worth every core even if the files are few."""
-    table = read_table(spark, folder, name)
-    return spread(table, table.columns[0])
-
-
 def inline_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: str) -> DataFrame:
     """A few literal rows. Going through Arrow makes them part of the plan rather than a Python RDD."""
     struct = StructType.fromDDL(schema)

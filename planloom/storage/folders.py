@@ -60,15 +60,14 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may go without that setting; it gets a temporary folder.
+    Only a session that runs in a single JVM, and so has nobody to share with, may go without that setting.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="planloom-"))
-        root = context.getCheckpointDir()
+        root = tempfile.gettempdir()
     return f"{root.rstrip('/')}/planloom-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 

@@ -1,24 +1,18 @@
 """Backfilling a streaming job by playing stored tables to it as arriving files."""
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from planloom.functions.times import EPOCH, seconds_between
-from planloom.operators.rows import spread
 from planloom.storage.folders import Folder, work_folder
 
-_ROWS_PER_STATE_PARTITION = 50_000
-_STARTING = threading.Lock()
-
 
 class Replay:
     """Tables cut into ``batches`` spans of arrival time with about equally many rows, and released span by span.
 
     The job is stopped after every span and started again from its checkpoint for the next one, just as a
-    scheduler would run it.
+    scheduler would run it. Its state gets as many partitions as the session's shuffles have.
     """
 
     def __init__(self, spark: SparkSession, batches: int = 3):
@@ -26,7 +20,6 @@ class Replay:
         self._root = Folder(spark, work_folder(spark, "replay"))
         self._batches = batches
         self._feeds: list[Folder] = []
-        self._rows = 0
 
     def stream(self, table: DataFrame, arrival: str) -> DataFrame:
         """A stream that will deliver all rows of ``table``, roughly in the order of column ``arrival``."""
@@ -34,10 +27,9 @@ class Replay:
         self._feeds.append(feed)
         second = seconds_between(EPOCH, arrival)
         shares = [number / self._batches for number in range(1, self._batches + 1)]
-        rows, ends = table.select(F.count("*"), F.percentile_approx(F.expr(second), shares, 100)).first()
-        self._rows += rows
+        ends = table.select(F.percentile_approx(F.expr(second), shares, 100)).first()[0]
         batch = F.expr(" + ".join(["0", *(f"int(({second} > {end}) IS TRUE)" for end in (ends or [])[:-1])]))
-        spread(table, arrival).withColumn("batch", batch).write.partitionBy("batch").parquet((feed / "waiting").path)
+        table.withColumn("batch", batch).write.partitionBy("batch").parquet((feed / "waiting").path)
         (feed / "inbox").create()
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
         return reader.parquet((feed / "inbox").path)
@@ -49,19 +41,4 @@ class Replay:
                 span = feed / "waiting" / f"batch={batch}"
                 if span.exists():
                     span.move_to(feed / "inbox" / str(batch))
-            self._start(writer).awaitTermination()
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the job with no more state partitions than the replayed rows call for.
-
-        Adaptive execution can't merge state partitions, and each one writes its own files in every batch.
-        A query takes the number from the session at the moment it starts.
-        """
-        setting = "spark.sql.shuffle.partitions"
-        with _STARTING:
-            usual = self.spark.conf.get(setting)
-            self.spark.conf.set(setting, min(int(usual), 2 + self._rows // _ROWS_PER_STATE_PARTITION))
-            try:
-                return writer.trigger(availableNow=True).start()
-            finally:
-                self.spark.conf.set(setting, usual)
+            writer.trigger(availableNow=True).start().awaitTermination()

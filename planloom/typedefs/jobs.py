@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.sources.tables import read_for_parsing
+from planloom.sources.tables import read_table
 from planloom.typedefs import documents, hierarchy, history
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_for_parsing(spark, sf_dir, "typedef_docs")
+    return read_table(spark, sf_dir, "typedef_docs")
 
 
 def scan_typedefs(spark: SparkSession, sf_dir: str) -> DataFrame:

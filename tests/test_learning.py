@@ -9,8 +9,11 @@ from planloom.learning.clusters import cluster_flows
 from planloom.learning.owners import suggest_owners
 from planloom.learning.refusals import refusal_risks
 from planloom.plans.captures import SUPPORTED_KINDS, read_current_plans
+from planloom.settings import DEFAULT_MOMENTS
 from tests.support import at, attempt, capture, defined_rows, node, query, request, scan, table, tuples
 
+TRAIN_BEFORE = DEFAULT_MOMENTS["trainBefore"]
+
 
 @pytest.fixture(scope="module")
 def folder(data_root):
@@ -21,7 +24,7 @@ def test_suggested_owners_beat_the_commonest_team_on_later_entries(spark, folder
     owners = query(folder, "SELECT * FROM flow_owners WHERE team IS NOT NULL").to_pylist()
     flows = {plan["domain"] for plan in defined_rows(folder, "scan_plans")}
     teams = {owner["domain"]: owner["team"] for owner in owners if owner["domain"] in flows}
-    training = {owner["domain"] for owner in owners if owner["assigned_at"] < jobs.TRAIN_BEFORE} & flows
+    training = {owner["domain"] for owner in owners if owner["assigned_at"] < TRAIN_BEFORE} & flows
     commonest = Counter(teams[domain] for domain in training).most_common(1)[0][0]
 
     rows = tuples(jobs.learn_flow_owner(spark, folder))
@@ -40,7 +43,7 @@ def test_owners_with_next_to_nothing_to_learn_from(spark, team, expected):
 
 
 def test_refused_requests_get_higher_risks(spark, folder):
-    recent = [row for row in defined_rows(folder, "request_verdicts") if row["queued_at"] >= jobs.TRAIN_BEFORE]
+    recent = [row for row in defined_rows(folder, "request_verdicts") if row["queued_at"] >= TRAIN_BEFORE]
     rows = tuples(jobs.learn_request_refusal(spark, folder))
     assert [row[:2] for row in rows] == sorted((row["request_id"], row["refused"]) for row in recent)
     assert all(0 <= risk <= 1 for _, _, risk in rows)

@@ -79,7 +79,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [("a", 2)]
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://cluster.test:7077"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.test:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
