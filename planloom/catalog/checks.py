@@ -9,7 +9,7 @@ from planloom.lineage.style import CLASSIC, Style
 from planloom.operators.rows import skew_join
 from planloom.storage.scratch import saved
 from planloom.typedefs.builtin import CATALOG_ATTRIBUTES
-from planloom.typedefs.hierarchy import effective_attributes
+from planloom.typedefs.hierarchy import declared_among
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
@@ -65,7 +65,9 @@ def type_violations(requests: DataFrame, types: DataFrame) -> DataFrame:
         "type_name",
         "IF(known, 'undeclared_attribute', 'unknown_type') AS violation",
     )
-    violations = skew_join(suspects, effective_attributes(types), ["type_name", "attribute_name"], "left_anti")
+    suspects, pair = saved(suspects, "suspects"), ["type_name", "attribute_name"]
+    posted = saved(suspects.where("violation = 'undeclared_attribute'").select(*pair).distinct(), "posted")
+    violations = skew_join(suspects, declared_among(posted, types), pair, "left_anti")
     return violations.select(*suspects.columns).distinct()
 
 

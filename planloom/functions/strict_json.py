@@ -5,29 +5,56 @@ into a string when asked for one. A body that passes only thanks to that would s
 catalog, so here it fails, and a member of the wrong type counts as missing.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from planloom.functions import json_text
 from planloom.operators.rows import with_column_once
 
 # The path of the parsed value within the column that ``with_json`` adds.
 ROOT = "$[0]"
 
 
+def _per_text(function: Callable[[str], object], result: pa.DataType, text: Column | str) -> Column:
+    @F.arrow_udf(from_arrow_type(result))
+    def on_json_text(texts: pa.Array) -> pa.Array:
+        return pa.array([None if one is None else function(one) for one in texts.to_pylist()], result)
+
+    return on_json_text(text)
+
+
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Parse column ``text`` once into the variant ``json``, which is null unless the text is strict JSON.
 
     What is parsed is ``[text, checksum]``. The text is exactly one value only if the checksum comes out as
     the second element, which no trailing text can bring about. The value itself lies at ``ROOT``.
 
-    The standard allows a member name to repeat, and the last value counts. Spark offers that only as a
-    session setting, so it is switched on here.
+    Spark also fails on valid texts: those that repeat a member name, nest very deeply or hold a huge token. So the
+    texts that fail, and only they, go to Python, and a valid one is parsed from its ``json_text.outline``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
     intact = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
     parsed = with_column_once(rows, "_pair", pair)
-    return parsed.selectExpr("* EXCEPT (_pair)", f"IF({intact}, _pair, NULL) AS json")
+    outline = _per_text(json_text.outline, pa.string(), F.expr(f"IF(_pair IS NULL, {text}, NULL)"))
+    second_look = "try_parse_json(concat('[', _outline, ']'))"
+    return with_column_once(parsed, "_outline", outline).selectExpr(
+        "* EXCEPT (_pair, _outline)", f"IF({intact}, _pair, {second_look}) AS json"
+    )
+
+
+def element_texts(text: Column | str, member: str | None = None) -> Column:
+    """The elements of a valid JSON array, or of an object's ``member``, as written but for white space."""
+    return _per_text(partial(json_text.elements, member=member), pa.list_(pa.string()), text)
+
+
+def value_digest(text: Column | str) -> Column:
+    """Equal for valid JSON texts that have the same value."""
+    return _per_text(json_text.value_digest, pa.string(), text)
 
 
 def _scalar_at(value: Column | str, path: str, sql_type: str) -> Column:

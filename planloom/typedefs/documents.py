@@ -7,8 +7,10 @@ entity types and relationship types.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planloom.functions.strict_json import ROOT, array_at, boolean_at, string_at, strings_in, with_json
+from planloom.functions.strict_json import ROOT, array_at, boolean_at, element_texts, string_at, strings_in, with_json
 from planloom.lineage.export import Phase
+from planloom.operators.rows import explode_once
+from planloom.typedefs.builtin import CATALOG_TYPES
 
 BUNDLE_ORDER = ("submitted_at", "doc_id", "ordinal")
 
@@ -27,29 +29,64 @@ def bundles(documents: DataFrame, shape: str = "variant") -> DataFrame:
     return with_json(documents, "body").select("doc_id", "submitted_at", elements)
 
 
+def _written_bundles(documents: DataFrame) -> DataFrame:
+    """Like ``bundles``, with each one's ``text`` cut out of the document."""
+    values = array_at("json", ROOT).alias("bundle")
+    texts = element_texts(F.expr("IF(json IS NULL, NULL, body)")).alias("text")
+    zipped = with_json(documents, "body").select("doc_id", "submitted_at", F.arrays_zip(values, texts).alias("all"))
+    return explode_once(zipped, "all", "ordinal", "one").select(*BUNDLE_ORDER, "one.*")
+
+
 def bundle_requests(documents: DataFrame) -> DataFrame:
-    """Each bundle as a request with a compact body, and how many types of each sort it defines."""
+    """Each bundle as a request, spelt as in its document, and how many types of each sort it defines."""
 
     def length(member: str) -> Column:
         return F.coalesce(F.array_size(array_at("bundle", f"$.{member}")), F.lit(0))
 
-    return bundles(documents).select(
+    return _written_bundles(documents).select(
         "doc_id",
         "ordinal",
         F.lit(Phase.TYPES.endpoint).alias("endpoint"),
-        F.expr("coalesce(to_json(bundle), 'null') AS body"),
+        F.col("text").alias("body"),
         length("entityDefs").alias("entity_types"),
         length("relationshipDefs").alias("relationship_types"),
     )
 
 
+def type_definitions(documents: DataFrame) -> DataFrame:
+    """Every named type's ``definition`` as it is written, with its place, ``category`` and what it ``needs``.
+
+    The category is entity or relationship. A type needs its supertypes or the types of its ends, unless those are
+    built into the catalog.
+    """
+
+    def of_category(category: str) -> Column:
+        entries, texts = array_at("bundle", f"$.{category}Defs"), element_texts("text", f"{category}Defs")
+        return F.arrays_zip(entries.alias("entry"), texts.alias("definition"))
+
+    lists = F.create_map(*(part for name in ("entity", "relationship") for part in (F.lit(name), of_category(name))))
+    listed = _written_bundles(documents).select(*BUNDLE_ORDER, lists.alias("lists"))
+    listed = listed.selectExpr(*BUNDLE_ORDER, "explode_outer(lists) AS (category, entries)")
+    ends = F.array(*(F.try_variant_get("one.entry", f"$.endDef{end}.type", "variant") for end in (1, 2)))
+    needs = F.when(F.col("category") == "entity", array_at("one.entry", "$.superTypes")).otherwise(ends)
+    definitions = explode_once(listed, "entries", "type_idx", "one").select(
+        *BUNDLE_ORDER,
+        "type_idx",
+        "category",
+        string_at("one.entry", "$.name").alias("type_name"),
+        F.array_except(strings_in(needs), F.lit(list(CATALOG_TYPES))).alias("needs"),
+        "one.definition",
+    )
+    return definitions.where("type_name IS NOT NULL")
+
+
 def _entries(documents: DataFrame, member: str) -> DataFrame:
     holders = bundles(documents, f"struct<{member}: array<variant>>")
     return holders.selectExpr(*BUNDLE_ORDER, f"posexplode(bundle.{member}) AS (type_idx, entry)")
 
 
 def entity_definitions(documents: DataFrame) -> DataFrame:
-    """Every ``definition`` of an entity type, with its place, name, ``super_types`` and ``attributes``."""
+    """Every definition of an entity type, with its place, name, ``super_types`` and ``attributes``."""
 
     def attribute(entry: Column) -> Column:
         return F.struct(
@@ -64,7 +101,6 @@ def entity_definitions(documents: DataFrame) -> DataFrame:
         string_at("entry", "$.name").alias("type_name"),
         strings_in(array_at("entry", "$.superTypes")).alias("super_types"),
         F.transform(array_at("entry", "$.attributeDefs", _ATTRIBUTE), attribute).alias("attributes"),
-        F.col("entry").alias("definition"),
     )
 
 

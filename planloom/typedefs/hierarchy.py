@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.operators.paths import closure, waves
+from planloom.operators.paths import closure, distances, waves
 from planloom.operators.rows import latest_by, skew_join
 from planloom.storage.scratch import saved
 from planloom.typedefs.builtin import CATALOG_TYPES
 from planloom.typedefs.documents import BUNDLE_ORDER, entity_definitions
 
 
-def current_types(documents: DataFrame, details: Sequence[str] = ("attributes", "definition")) -> DataFrame:
+def current_types(documents: DataFrame, details: Sequence[str] = ("attributes",)) -> DataFrame:
     """``type_name``, ``super_types`` and the ``details`` of each type's last definition, as a scratch table."""
     order, columns = [*BUNDLE_ORDER, "type_idx"], ["type_name", "super_types", *details]
     named = entity_definitions(documents).where("type_name IS NOT NULL").select(*order, *columns)
@@ -51,6 +51,19 @@ def effective_attributes(types: DataFrame) -> DataFrame:
     )
 
 
+def declared_among(wanted: DataFrame, types: DataFrame) -> DataFrame:
+    """Those of the pairs ``type_name, attribute_name`` whose type declares or inherits the attribute.
+
+    The search starts only from the types in ``wanted``, so it costs nothing for the rest of the hierarchy.
+    """
+    seeds = wanted.selectExpr("type_name AS vertex", "type_name AS origin").distinct()
+    lineal = distances(types.selectExpr("type_name AS src", "explode(super_types) AS dst"), seeds, origins=None)
+    declarations = types.selectExpr("type_name AS vertex", "explode(attributes.attribute_name) AS attribute_name")
+    relevant = skew_join(declarations, wanted.select("attribute_name").distinct(), ["attribute_name"], "left_semi")
+    declared = skew_join(lineal, relevant, ["vertex"]).selectExpr("origin AS type_name", "attribute_name")
+    return wanted.join(declared.distinct(), ["type_name", "attribute_name"], "left_semi")
+
+
 def registration_waves(types: DataFrame) -> DataFrame:
     """The earliest wave in which each type can be registered; null if it needs a cycle or an unknown type."""
     needs = types.selectExpr("explode(super_types) AS src", "type_name AS dst").where(

@@ -37,7 +37,7 @@ def attribute_changes(definitions: DataFrame) -> DataFrame:
 
     Within a document the last definition counts, and within a definition the last attribute of a name.
     """
-    named = definitions.where("type_name IS NOT NULL").drop("super_types", "definition")
+    named = definitions.where("type_name IS NOT NULL").drop("super_types")
     versions = latest_by(named, ["type_name", "submitted_at", "doc_id"], ["ordinal", "type_idx"])
     changed = with_previous(
         versions.drop("ordinal", "type_idx"), ["type_name"], ["submitted_at", "doc_id"], ["attributes"]

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from planloom.functions import sql_text
+from planloom.functions.json_text import value_digest
 from planloom.functions.strict_json import ROOT, array_at, boolean_at, member_names_at, string_at, with_json
 from planloom.sources.tables import inline_table
+from planloom.typedefs.documents import bundle_requests, rejected_documents
 from tests.awkward import NOT_JSON, NOT_OBJECTS
+from tests.support import table, tuples
 
 WORD = string.ascii_letters + string.digits + "_"
 
@@ -66,6 +69,25 @@ def test_members_of_another_type_count_as_missing(spark):
 def test_the_last_of_repeated_members_counts(spark):
     parsed = with_json(texts(spark, ['{"a":"first","a":"last"}']), "text")
     assert parsed.select(string_at("json", f"{ROOT}.a")).first()[0] == "last"
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_valid_json_has_no_limits_and_is_sent_as_it_was_written(spark):
+    bundles = ["[" * 1001 + "]" * 1001, '{"a":[' * 40_000 + "]}" * 40_000, "7" * 1001, f'{{"{"n" * 50_001}":1}}']
+    bundles += [f'"{"s" * 21_000_000}"', "1e400", "123456789" * 5, '"\\ud800"', '{"b":" ,]\\" ","a":1.50}']
+    bodies = [f'[ {bundle} ,\n{{ "entityDefs": [ {{ }} ] }}]' for bundle in bundles]
+    bodies += ["[" * 40_000 + "1," + "]" * 40_000, "[" * 40_000 + "]" * 39_999, "[0" + "7" * 1001 + "]"]
+    documents = table(spark, "typedef_docs", ({"doc_id": n, "body": body} for n, body in enumerate(bodies)))
+    assert tuples(rejected_documents(documents), "doc_id", "reason") == [(n, "malformed") for n in (9, 10, 11)]
+    sent = tuples(bundle_requests(documents), "ordinal", "doc_id", "body", "entity_types")
+    assert [row[2] == bundle for row, bundle in zip(sent, bundles)] == [True] * 9
+    assert sent[9:] == [(1, n, '{"entityDefs":[{}]}', 1) for n in range(9)]
+
+
+def test_equal_values_have_equal_digests():
+    assert value_digest('{"a":100,"b":["é",-0.0]}') == value_digest('{ "b": ["\\u00e9", 0], "a": 1.0E2 }')
+    different = ["1", "-1", "10", "0.1", '"1"', "true", "[1]", "9" * 45, "9" * 44 + "8", "[1,2]", "[2,1]"]
+    assert len(set(map(value_digest, different))) == len(different)
 
 
 def test_sql_text_is_read_as_by_hand(spark):

@@ -59,7 +59,9 @@ def test_jobs_on_structure_read_no_sql_text(plan_of, name):
 
 @pytest.mark.parametrize("name", ["catalog_request_rejects", "catalog_repeated_sends", "typedef_entity_types"])
 def test_each_body_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson(") == 1
+    parsed = re.findall(r"parseJson\(concat\(\[, (\w+)", plan := plan_of(name))
+    assert parsed == ["body", "_outline"] and plan.count("parseJson(") == 2
+    assert "on_json_text(if (isnull(_pair" in plan
 
 
 def test_filters_reach_the_files(plan_of):
