@@ -15,14 +15,18 @@ ship_with_tasks(__name__)
 
 
 class Request(NamedTuple):
+    """``attempt`` and ``replaces``, the definition that an update supersedes, aren't sent over HTTP."""
+
     method: str
     url: str
     headers: dict[str, str]
     body: str | None
+    attempt: int = 1
+    replaces: str | None = None
 
 
 class Receipt(NamedTuple):
-    """What became of a request. ``sent_at`` is in microseconds since 1970; no answer leaves ``status`` None."""
+    """What became of an attempt. ``sent_at`` is in microseconds since 1970; no answer leaves ``status`` None."""
 
     attempt: int
     sent_at: int
@@ -31,6 +35,10 @@ class Receipt(NamedTuple):
     response: str | None
     error_text: str | None
 
+    @property
+    def acknowledged(self) -> bool:
+        return self.status in range(200, 300) or self.status == 409
+
 
 # A transport returns the status and text of the answer, or raises OSError if none comes.
 Transport = Callable[[Request], tuple[int, str | None]]
@@ -103,27 +111,36 @@ class Catalog:
         return {"Authorization": f"Basic {login}", "Content-Type": "application/json", "Accept": "application/json"}
 
     def post(self, endpoint: str, body: str | None) -> Receipt:
-        """Send one body and report on the last attempt. A refusal or a lost connection raises nothing."""
-        request = Request("POST", f"{self.url.rstrip('/')}/{endpoint}", self._headers, body)
-        receipt = self._attempt(request, 1)
-        while receipt.attempt < self.attempts and _is_transient(receipt.status):
-            time.sleep(self.backoff_seconds * 2 ** (receipt.attempt - 1))
-            receipt = self._attempt(request, receipt.attempt + 1)
-        return receipt
+        """Send one body and report on the last attempt."""
+        return self.send(endpoint, body)[-1]
+
+    def send(self, endpoint: str, body: str | None, replaces: str | None = None) -> list[Receipt]:
+        """Post a body, or put one that ``replaces`` another, and report on every attempt.
+
+        A refusal or a lost connection raises nothing.
+        """
+        method, url = "POST" if replaces is None else "PUT", f"{self.url.rstrip('/')}/{endpoint}"
+        request = Request(method, url, self._headers, body, replaces=replaces)
+        receipts = [self._attempt(request)]
+        while len(receipts) < self.attempts and _is_transient(receipts[-1].status):
+            time.sleep(self.backoff_seconds * 2 ** (len(receipts) - 1))
+            receipts.append(self._attempt(request._replace(attempt=len(receipts) + 1)))
+        return receipts
 
     def close(self) -> None:
         """Release whatever the transport holds open."""
         if hasattr(self.transport, "close"):
             self.transport.close()
 
-    def _attempt(self, request: Request, number: int) -> Receipt:
+    def _attempt(self, request: Request) -> Receipt:
         sent_at, started = time.time_ns() // 1000, time.monotonic()
         status = response = error_text = None
         try:
             status, response = self.transport(request)
         except (OSError, http.client.HTTPException) as error:
             error_text = f"{type(error).__name__}: {error}"
-        return Receipt(number, sent_at, int((time.monotonic() - started) * 1000), status, response, error_text)
+        latency_ms = int((time.monotonic() - started) * 1000)
+        return Receipt(request.attempt, sent_at, latency_ms, status, response, error_text)
 
 
 def _is_transient(status: int | None) -> bool:

@@ -3,6 +3,7 @@
 import json
 
 from planloom.delivery.client import Catalog, Request, Transport
+from planloom.functions.json_text import outline
 from planloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -17,10 +18,7 @@ def accept_all(request: Request) -> tuple[int, str]:
 
 def refuse_malformed(request: Request) -> tuple[int, str]:
     """Answer 400 to a body that is missing or isn't strict JSON."""
-    try:
-        # int() fails on exactly the constants that Python allows and the standard doesn't, such as NaN.
-        json.loads(request.body or "", parse_int=str, parse_constant=int)
-    except ValueError:
+    if outline(request.body or "") is None:
         return 400, '{"errorMessage":"the body is not JSON"}'
     return accept_all(request)
 
@@ -34,6 +32,28 @@ def refuse_long_conditions(request: Request) -> tuple[int, str]:
     return accept_all(request)
 
 
+def stall_on_flows(request: Request) -> tuple[int, str]:
+    """Answer 503 to the first attempt at each flow, and otherwise like ``refuse_long_conditions``."""
+    if request.attempt == 1 and request.url.endswith("/entity") and "_spark_flow_type" in request.body:
+        if json.loads(request.body)["entity"]["typeName"].endswith("_spark_flow_type"):
+            return 503, '{"errorMessage":"try again"}'
+    return refuse_long_conditions(request)
+
+
+def refuse_lost_attributes(request: Request) -> tuple[int, str]:
+    """Answer 400 to an update of one type that lacks an attribute of the definition that it replaces."""
+
+    def attribute_names(bundle: str) -> set[str]:
+        ((definition,),) = json.loads(outline(bundle)).values()
+        declared = definition.get("attributeDefs")
+        names = (one.get("name") for one in declared if isinstance(one, dict)) if isinstance(declared, list) else ()
+        return {name for name in names if isinstance(name, str)}
+
+    if request.replaces is not None and attribute_names(request.replaces) - attribute_names(request.body):
+        return 400, '{"errorMessage":"attributes cannot be removed"}'
+    return accept_all(request)
+
+
 def stand_in(transport: Transport = accept_all) -> Catalog:
     """A catalog that exists only inside the sending tasks."""
-    return Catalog("https://catalog.invalid/api", "dry-run", "", transport)
+    return Catalog("https://catalog.invalid/api", "dry-run", "", transport, attempts=2, backoff_seconds=0)

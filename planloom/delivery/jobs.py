@@ -1,23 +1,31 @@
 """Jobs that publish, and jobs that report on past deliveries. ``sf_dir`` is the folder of input tables.
 
-Only ``publish_live_catalog`` can reach a real catalog; the others rehearse against a stand-in.
+The publishing jobs send to the catalog that ``delivery.settings`` finds, in the style that it finds. If none is set
+up, they rehearse against a stand-in, and nothing leaves the cluster.
 """
 
+import hashlib
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planloom.delivery import publish, reports
-from planloom.delivery.dry_run import refuse_long_conditions, refuse_malformed, stand_in
+from planloom.delivery import dry_run, publish, reports
+from planloom.delivery.client import Catalog, Transport
 from planloom.delivery.sender import PhasedDelivery
-from planloom.delivery.settings import PREFIX, configured_catalog
-from planloom.lineage.export import Phase, plan_requests
-from planloom.lineage.style import CLASSIC
-from planloom.plans.captures import read_current_plans
-from planloom.sources.tables import read_for_parsing, read_table
+from planloom.delivery.settings import PREFIX, configured_catalog, configured_masking, configured_style
+from planloom.delivery.type_waves import send_types
+from planloom.lineage.export import Phase
+from planloom.lineage.style import CLASSIC, LOSSLESS, Style
+from planloom.plans.ingest import set_rejects_aside
+from planloom.settings import moment
+from planloom.sources.files import land_type_documents, read_type_documents
+from planloom.sources.tables import read_table
 from planloom.storage.folders import table_folder, work_folder
-from planloom.typedefs.hierarchy import current_types
+from planloom.storage.scratch import saved
+from planloom.storage.tables import replace_table
+from planloom.typedefs.documents import rejected_documents
 
 _log = logging.getLogger(__name__)
 
@@ -26,34 +34,79 @@ def _attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "delivery_log")
 
 
+def _destination(spark: SparkSession, job: str, stand_in: Transport = dry_run.accept_all) -> tuple[Catalog, str]:
+    """The catalog and the job's folder. Each address has its own, so a rehearsal never counts as delivered."""
+    catalog = configured_catalog(spark)
+    if catalog is None:
+        _log.warning("%s.url is not set; this is a dry run.", PREFIX)
+        catalog = dry_run.stand_in(stand_in)
+    return catalog, f"{table_folder(spark, job)}/{hashlib.sha256(catalog.url.encode()).hexdigest()[:12]}"
+
+
+def _lineage(spark: SparkSession, sf_dir: str, path: str, style: Style, mask_literals: bool = False) -> DataFrame:
+    captures = read_table(spark, sf_dir, "plan_captures")
+    set_rejects_aside(captures, f"{path}/rejected-captures")
+    return publish.lineage_requests(captures, style, configured_masking(spark, mask_literals))
+
+
 def register_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send every bundle of every acceptable type document, in file order, and list the answers."""
-    documents = read_for_parsing(spark, sf_dir, "typedef_docs")
-    receipts = publish.register_documents(documents, stand_in(), work_folder(spark, "types"))
+    receipts = publish.register_documents(read_table(spark, sf_dir, "typedef_docs"), *_destination(spark, "bundles"))
     return receipts.selectExpr(
         "doc_id", "ordinal", "endpoint", "bundle AS body", "entity_types", "relationship_types", "status"
     )
 
 
 def sink_typedefs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Send only the last definition of each entity type, in parallel waves with supertypes first."""
-    types = current_types(read_for_parsing(spark, sf_dir, "typedef_docs"), ["definition"])
-    receipts = publish.register_current_types(types, stand_in(refuse_malformed), work_folder(spark, "types"))
-    return receipts.selectExpr("type_name", "phase AS wave", "status")
+    """Fill an empty catalog with the last definition of every type, each after those that it needs."""
+    catalog, path = _destination(spark, "types", dry_run.refuse_malformed)
+    outcomes = send_types(read_table(spark, sf_dir, "typedef_docs"), catalog, path)
+    return outcomes.select("category", "type_name", "wave", "status", "outcome")
+
+
+def migrate_type_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring a filled catalog's types up to date from a folder of type files, and report on every type.
+
+    The folder is ``spark.planloom.typeFiles.dir``. Without that setting, the submitted documents are landed in one.
+    """
+    folder = spark.conf.get("spark.planloom.typeFiles.dir", None)
+    if not folder:
+        land_type_documents(read_table(spark, sf_dir, "typedef_docs"), folder := work_folder(spark, "type-files"))
+    documents = saved(read_type_documents(spark, folder), "type-documents")
+    catalog, path = _destination(spark, "migration", dry_run.refuse_lost_attributes)
+    replace_table(rejected_documents(documents), f"{path}/rejected-documents")
+    outcomes = send_types(documents, catalog, path, held_before=moment(spark, "typesHeldBefore"))
+    return outcomes.select("category", "type_name", "doc_id", "outcome")
 
 
 def publish_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send each domain's lineage in order, going on after refusals, and list the answers."""
-    captures, catalog = read_table(spark, sf_dir, "plan_captures"), stand_in(refuse_long_conditions)
-    receipts = publish.publish_captures(captures, catalog, work_folder(spark, "publish"), CLASSIC)
+    catalog, path = _destination(spark, "lineage", dry_run.refuse_long_conditions)
+    style, masking = configured_style(spark, CLASSIC), configured_masking(spark, False)
+    receipts = publish.publish_captures(read_table(spark, sf_dir, "plan_captures"), catalog, path, style, masking)
     return receipts.lineage.select("domain", "phase", "request_key", "endpoint", "status")
 
 
 def sink_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send all lineage phase by phase, holding back the rest of a domain once a request is refused."""
-    requests = plan_requests(read_current_plans(spark, sf_dir), CLASSIC)
-    delivery = PhasedDelivery(spark, work_folder(spark, "publish"), stand_in(refuse_long_conditions), "domain")
-    return delivery.send(requests).select("domain", "phase", "request_key", "status", "outcome")
+    catalog, path = _destination(spark, "phased-lineage", dry_run.refuse_long_conditions)
+    style = configured_style(spark, CLASSIC)
+    outcomes = publish.Publisher(spark, catalog, path, style).publish(_lineage(spark, sf_dir, path, style))
+    return outcomes.select("domain", "phase", "request_key", "status", "outcome")
+
+
+def publish_configured_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish with the session's style, prefix and masking: by default classic, ``meta`` and masked.
+
+    The delivery is stopped after the processes and taken up again from its log, as it would be after a crash.
+    """
+    catalog, path = _destination(spark, "configured-lineage", dry_run.stall_on_flows)
+    style = configured_style(spark, replace(CLASSIC, prefix="meta"))
+    condition = F.expr(f"IF(phase = {Phase.PROCESSES}, get_json_object(body, '$.entity.attributes.condition'), NULL)")
+    requests = _lineage(spark, sf_dir, path, style, mask_literals=True).withColumn("condition", condition)
+    publish.Publisher(spark, catalog, path, style).publish(requests, last_phase=Phase.PROCESSES)
+    outcomes = publish.Publisher(spark, catalog, path, style).publish(requests).replace("failed", "refused", "outcome")
+    return outcomes.select("domain", "phase", "request_key", "outcome", "attempts", "condition")
 
 
 def publish_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,29 +116,30 @@ def publish_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     as it would be after a crash.
     """
     requests = publish.open_requests(read_table(spark, sf_dir, "catalog_requests"), _attempts(spark, sf_dir))
-    path, catalog = work_folder(spark, "resume"), stand_in(refuse_malformed)
+    catalog, path = _destination(spark, "resume", dry_run.refuse_malformed)
     PhasedDelivery(spark, path, catalog).send(requests, last_phase=Phase.DATASETS)
     outcomes = PhasedDelivery(spark, path, catalog).send(requests)
     return outcomes.select("request_id", "run_id", "phase", "earlier_attempts", "outcome")
 
 
 def publish_live_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish all type documents and the lossless lineage over HTTP, and count the answers.
+    """Publish the library's own types, then the teams' types, then the lossless lineage, and count the outcomes.
 
-    The catalog comes from ``delivery.settings``. If none is set up, nothing leaves the cluster and every row
-    says ``dry_run``.
+    Every row says whether this was a ``dry_run``. If one of the own types is refused, the job fails before it sends
+    anything else.
     """
-    live = configured_catalog(spark)
-    if live is None:
-        _log.warning("%s.url is not set; this is a dry run.", PREFIX)
-    catalog, path = live or stand_in(), table_folder(spark, "deliveries")
-    bundles = publish.register_documents(read_for_parsing(spark, sf_dir, "typedef_docs"), catalog, path)
-    own_types, lineage = publish.publish_captures(read_table(spark, sf_dir, "plan_captures"), catalog, path)
-    answers = own_types.union(lineage).select("phase", "endpoint", "status")
+    (catalog, path), style = _destination(spark, "deliveries"), configured_style(spark, LOSSLESS)
+    publisher = publish.Publisher(spark, catalog, path, style)
+    if not publisher.own_types_in_place:
+        raise RuntimeError(f"The catalog refused the lineage types. Its answers are in {path}/own-types.")
+    documents = read_table(spark, sf_dir, "typedef_docs")
+    replace_table(rejected_documents(documents), f"{path}/rejected-documents")
+    types = send_types(documents, catalog, f"{path}/types")
+    lineage = publisher.publish(_lineage(spark, sf_dir, path, style)).select("phase", "endpoint", "outcome", "status")
     return (
-        answers.union(bundles.selectExpr(f"{Phase.TYPES}", "endpoint", "status"))
-        .groupBy("phase", "endpoint", "status")
-        .agg(F.count("*").alias("requests"), F.lit(live is None).alias("dry_run"))
+        lineage.union(types.selectExpr(f"{Phase.TYPES}", f"'{Phase.TYPES.endpoint}'", "outcome", "status"))
+        .groupBy(*lineage.columns)
+        .agg(F.count("*").alias("requests"), F.lit(configured_catalog(spark) is None).alias("dry_run"))
     )
 
 

@@ -1,12 +1,13 @@
 """Publishing types and lineage. Each function keeps its receipts and rejects under ``path``."""
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planloom.delivery.client import Catalog
-from planloom.delivery.sender import ACKNOWLEDGED, PhasedDelivery, deliver
+from planloom.delivery.sender import ACKNOWLEDGED, DeliveryLog, PhasedDelivery, deliver
 from planloom.lineage.export import Phase, plan_requests
 from planloom.lineage.style import LOSSLESS, Style
 from planloom.operators.rows import skew_join
@@ -17,7 +18,6 @@ from planloom.session import side_by_side
 from planloom.storage.tables import replace_table
 from planloom.typedefs.builtin import own_type_requests
 from planloom.typedefs.documents import bundle_requests, rejected_documents
-from planloom.typedefs.hierarchy import registration_waves
 
 
 class Receipts(NamedTuple):
@@ -30,6 +30,12 @@ def register_own_types(spark: SparkSession, catalog: Catalog, path: str, style:
     return deliver(own_type_requests(spark, style), catalog, f"{path}/own-types")
 
 
+def lineage_requests(captures: DataFrame, style: Style = LOSSLESS, mask_literals: bool = False) -> DataFrame:
+    """The requests of each domain's current plan."""
+    plans = current_plans(captures)
+    return plan_requests(mask_plans(plans) if mask_literals else plans, style)
+
+
 def publish_captures(
     captures: DataFrame, catalog: Catalog, path: str, style: Style = LOSSLESS, mask_literals: bool = False
 ) -> Receipts:
@@ -44,9 +50,28 @@ def publish_captures(
         lambda: set_rejects_aside(captures, f"{path}/rejected-captures"),
         lambda: register_own_types(spark, catalog, path, style),
     )
-    plans = current_plans(captures)
-    requests = plan_requests(mask_plans(plans) if mask_literals else plans, style)
-    return Receipts(types, deliver(requests, catalog, f"{path}/lineage"))
+    requests = lineage_requests(captures, style, mask_literals)
+    return Receipts(types, deliver(requests, catalog, f"{path}/lineage", order=["domain", "seq"]))
+
+
+class Publisher:
+    """Publishing that can be stopped and started again, and sends only what the catalog hasn't acknowledged."""
+
+    def __init__(self, spark: SparkSession, catalog: Catalog, path: str, style: Style = LOSSLESS):
+        self._spark, self._style = spark, style
+        self._type_log = DeliveryLog(spark, f"{path}/own-types", catalog, ["request_key"])
+        self._delivery = PhasedDelivery(spark, f"{path}/lineage", catalog, "domain", ["domain", "phase", "request_key"])
+
+    @cached_property
+    def own_types_in_place(self) -> bool:
+        """Whether the catalog has all of the library's own types, after the missing ones were sent in order."""
+        requests = self._type_log.identified(own_type_requests(self._spark, self._style))
+        missing = self._type_log.with_outcomes(requests).where(f"NOT {ACKNOWLEDGED}").select(*requests.columns)
+        return self._type_log.send(missing, order=["seq"]).where(f"NOT {ACKNOWLEDGED}").isEmpty()
+
+    def publish(self, requests: DataFrame, last_phase: Phase = Phase.RELATIONSHIPS) -> DataFrame:
+        """Send ``lineage_requests`` as a ``PhasedDelivery``. All are held back unless the own types are in place."""
+        return self._delivery.send(requests, last_phase if self.own_types_in_place else Phase.TYPES)
 
 
 def register_documents(documents: DataFrame, catalog: Catalog, path: str) -> DataFrame:
@@ -54,28 +79,15 @@ def register_documents(documents: DataFrame, catalog: Catalog, path: str) -> Dat
 
     Each receipt keeps what was sent as ``bundle``.
     """
+    requests = bundle_requests(documents).selectExpr("*", "body AS bundle")
     _, receipts = side_by_side(
         documents.sparkSession,
         lambda: replace_table(rejected_documents(documents), f"{path}/rejected-documents"),
-        lambda: deliver(bundle_requests(documents).selectExpr("*", "body AS bundle"), catalog, f"{path}/bundles"),
+        lambda: deliver(requests, catalog, f"{path}/bundles", order=["doc_id", "ordinal"]),
     )
     return receipts
 
 
-def register_current_types(types: DataFrame, catalog: Catalog, path: str) -> DataFrame:
-    """Fill an empty catalog: send each registrable type once, after all of its supertypes.
-
-    ``types`` comes from ``typedefs.hierarchy.current_types``. A receipt's ``phase`` is the type's wave.
-    """
-    requests = types.join(registration_waves(types).where("wave IS NOT NULL"), "type_name").selectExpr(
-        "type_name",
-        "wave AS phase",
-        f"'{Phase.TYPES.endpoint}' AS endpoint",
-        "to_json(named_struct('entityDefs', array(definition))) AS body",
-    )
-    return PhasedDelivery(types.sparkSession, path, catalog, run="type_name").send(requests)
-
-
 def open_requests(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     """The queued requests that no attempt got acknowledged, each once, with ``earlier_attempts``."""
     history = (

@@ -1,13 +1,13 @@
 """Sending tables of requests from the executors.
 
-Receipts are written as they come and only ever read back from the files, so looking at them sends nothing.
-Delivery is at least once: if an executor is lost, its unfinished tasks send their requests again. That is
+Every attempt is written down as it is made and only ever read back from the files, so looking at receipts sends
+nothing. Delivery is at least once: if an executor is lost, its unfinished tasks send their requests again. That is
 harmless for a catalog that upserts by qualified name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
-from itertools import takewhile
+from itertools import batched, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from planloom.delivery.client import Catalog
+from planloom.functions.strict_json import fingerprint
 from planloom.operators.rows import skew_join
 from planloom.session import ship_with_tasks
+from planloom.storage.folders import Folder, marked_writer, work_folder
 from planloom.storage.tables import WriteLog, replace_table
 
 ship_with_tasks(__name__)
@@ -25,80 +27,151 @@ ship_with_tasks(__name__)
 # 409 means that the catalog has the thing already.
 ACKNOWLEDGED = "(status BETWEEN 200 AND 299 OR status = 409) IS TRUE"
 RETRYABLE = "(status IS NULL OR status = 429 OR status >= 500)"
+# The body is at fault, so it would be refused again.
+REFUSED_FOR_GOOD = "(status IN (400, 413, 422)) IS TRUE"
 
-_RECEIPT = "attempt int, sent_at timestamp_ntz, latency_ms int, status int, response string, error_text string"
+_RECEIPT = (
+    "attempt int, sent_at timestamp_ntz, latency_ms int, status int, response string, error_text string,"
+    " is_last boolean"
+)
+_LOGGED = f"request_hash binary, body_hash binary, slice int, {_RECEIPT}"
+_ONLY_FOR_SENDING = ("body", "replaces", "provides", "needs", "blocked")
+_REQUESTS_PER_FILE = 10_000
 
 
 def _sending(requests: DataFrame, catalog: Catalog) -> DataFrame:
-    """The requests with a receipt in place of the body. Each evaluation of the result sends them."""
-    receipt_schema = StructType.fromDDL(_RECEIPT)
+    """One row per attempt, with a receipt in place of the body. Each evaluation of the result sends.
+
+    A request may name what it ``provides`` and ``needs``. It is passed over if it is ``blocked``, or needs what an
+    earlier request of its task has failed to provide.
+    """
+    kept, receipt_schema = requests.drop(*_ONLY_FOR_SENDING).schema, StructType.fromDDL(_RECEIPT)
     receipt_fields = list(to_arrow_schema(receipt_schema))
 
+    def attempts(batch: pa.RecordBatch, missing: set[str]) -> Iterator[tuple]:
+        columns = (
+            batch[name].to_numpy(zero_copy_only=False) if name in batch.column_names else repeat(None)
+            for name in ("endpoint", *_ONLY_FOR_SENDING)
+        )
+        for row, (endpoint, body, replaces, provides, needs, blocked) in enumerate(zip(*columns)):
+            is_due = not blocked and (needs is None or missing.isdisjoint(needs))
+            receipts = catalog.send(endpoint, body, replaces) if is_due else []
+            if provides is not None and not (receipts and receipts[-1].acknowledged):
+                missing.add(provides)
+            yield from ((*receipt, receipt is receipts[-1], row) for receipt in receipts)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = set()
         with closing(catalog):
             for batch in batches:
-                endpoints, bodies = (batch[name].to_numpy(zero_copy_only=False) for name in ("endpoint", "body"))
-                receipts = list(map(catalog.post, endpoints, bodies))
-                batch = batch.drop_columns(["body"])
+                made = list(attempts(batch, missing))
+                batch = batch.select(kept.names).take(pa.array([attempt[-1] for attempt in made], pa.int32()))
                 for index, field in enumerate(receipt_fields):
-                    batch = batch.append_column(field, pa.array([r[index] for r in receipts], field.type))
+                    batch = batch.append_column(field, pa.array([attempt[index] for attempt in made], field.type))
                 yield batch
 
-    if catalog.max_senders:
-        requests = requests.coalesce(catalog.max_senders)
-    return requests.mapInArrow(send, StructType([*requests.drop("body").schema, *receipt_schema]))
+    return requests.mapInArrow(send, StructType([*kept, *receipt_schema]))
 
 
-def deliver(requests: DataFrame, catalog: Catalog, path: str) -> DataFrame:
-    """Post the ``body`` of each row to its ``endpoint``, and store the receipts as the table at ``path``.
+def deliver(requests: DataFrame, catalog: Catalog, path: str, order: Sequence[str] = ()) -> DataFrame:
+    """Post each row's ``body`` to its ``endpoint``, store all attempts at ``path``, and return each one's last.
 
-    Each task sends its rows one by one, waiting for each answer. Requests exploded from one row, such as
-    those of one plan or one document, are therefore sent in order, and different rows' in parallel.
+    Each task sends its rows one by one, waiting for each answer. Requests exploded from one row, such as those of
+    one plan or one document, are therefore sent in order, and different rows' in parallel. ``order`` names that row
+    and the place in it. With it, the requests are rendered by all tasks even if the catalog takes only a few senders.
     """
-    return replace_table(_sending(requests, catalog), path)
+    if catalog.max_senders and order:
+        requests = requests.repartition(catalog.max_senders, order[0]).sortWithinPartitions(*order)
+    elif catalog.max_senders:
+        requests = requests.coalesce(catalog.max_senders)
+    return replace_table(_sending(requests, catalog), path).where("is_last").drop("is_last")
+
+
+class DeliveryLog:
+    """All attempts ever made under ``path``, one finished write per slice. ``keys`` tell requests apart."""
+
+    def __init__(self, spark: SparkSession, path: str, catalog: Catalog, keys: Sequence[str]):
+        self._spark, self._catalog, self._keys = spark, catalog, keys
+        self._writes = WriteLog(spark, f"{path}/attempts")
+
+    def identified(self, requests: DataFrame) -> DataFrame:
+        """Add the digests by which the log knows a request and its content."""
+        digested = {"request_hash": self._keys, "body_hash": ("endpoint", "body")}
+        return requests.withColumns({name: fingerprint(F.struct(*columns)) for name, columns in digested.items()})
+
+    def with_outcomes(self, requests: DataFrame) -> DataFrame:
+        """Add ``attempts``, the last ``status`` and ``response``, and ``outcome``: delivered, failed or held_back.
+
+        If the last attempt was made with another body, the request as it is now has not been sent.
+        """
+        attempts = self._spark.read.schema(_LOGGED).parquet(*(write.folder.path for write in self._writes.live()))
+        history = attempts.groupBy("request_hash").agg(
+            F.expr("int(count(*)) AS attempts"),
+            F.expr("max(struct(slice, attempt, body_hash, status, response)) AS last"),
+        )
+        answers = history.select("request_hash", "last.body_hash", "attempts", "last.status", "last.response")
+        outcome = f"CASE WHEN {ACKNOWLEDGED} THEN 'delivered' WHEN attempts > 0 THEN 'failed' ELSE 'held_back' END"
+        answered = skew_join(requests, answers, ["request_hash", "body_hash"], "left")
+        return answered.fillna(0, ["attempts"]).withColumn("outcome", F.expr(outcome))
+
+    def send(self, requests: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Send one slice of identified requests, and return the last attempt at each.
+
+        With an ``order``, one task sends them one after another, so they must be few.
+        """
+        if order:
+            requests = requests.repartition(1).sortWithinPartitions(*order)
+        else:
+            senders = self._catalog.max_senders or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            requests = requests.repartition(senders, "request_hash")
+        write = self._writes.next()
+        attempts = _sending(requests, self._catalog).withColumn("slice", F.lit(write.number))
+        marked_writer(attempts).parquet(write.folder.path)
+        return self._spark.read.schema(attempts.schema).parquet(write.folder.path).where("is_last")
 
 
 class PhasedDelivery:
-    """A delivery that goes phase by phase and can be stopped and started again between phases.
+    """A delivery that goes phase by phase, and can be stopped and started again with the same or other requests.
 
-    The requests of one phase are spread over all tasks, so a large run holds nobody up. Once a request of a
-    run has failed, the run's later phases are held back. All progress is kept under ``path``.
+    The requests are rendered to files first, by as many tasks as there are. Each phase is then sent in slices of
+    ``files_per_slice`` files, so a crash repeats one slice at most. A slice is spread over all senders, and a large
+    run holds nobody up. Once a request of a run has failed, the run's later phases are held back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog, run: str = "run_id"):
-        self._spark, self._path, self._catalog, self._run = spark, path, catalog, run
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        catalog: Catalog,
+        run: str = "run_id",
+        keys: Sequence[str] = ("request_id",),
+        files_per_slice: int = 256,
+    ):
+        self._spark, self._run, self._files_per_slice = spark, run, files_per_slice
+        self._log = DeliveryLog(spark, path, catalog, keys)
 
     def send(self, requests: DataFrame, last_phase: int | None = None) -> DataFrame:
-        """Send what hasn't been sent, up to ``last_phase``, and list each request dealt with so far.
+        """Send what is open, up to ``last_phase``, and list all ``requests`` as ``DeliveryLog.with_outcomes`` does.
 
-        The first start fixes the list of requests; later ones go on with that list. ``outcome`` is
-        delivered, failed or held_back.
+        A request is open unless the catalog has acknowledged it, or refused it for its content, with this very body.
         """
-        if not self._stored("requests"):
-            replace_table(requests, f"{self._path}/requests", partition_by=["phase"])
-        requests = self._spark.read.schema(requests.schema).parquet(*self._stored("requests"))
-        # There are only as many phases as steps that must wait for one another.
-        phases = sorted(row.phase for row in requests.select("phase").distinct().collect())
-        outcomes = self._send_phase(requests.limit(0))
-        finished = []
-        for phase in takewhile(lambda phase: last_phase is None or phase <= last_phase, phases):
-            if not self._stored(f"phase-{phase}"):
-                failed = outcomes.where("outcome = 'failed'")
-                waiting = requests.where(F.col("phase") == phase)
-                sent = self._send_phase(waiting, None if failed.isEmpty() else failed)
-                replace_table(sent, f"{self._path}/phase-{phase}")
-            finished += self._stored(f"phase-{phase}")
-            outcomes = self._spark.read.schema(outcomes.schema).parquet(*finished)
-        return outcomes
-
-    def _stored(self, name: str) -> list[str]:
-        return [write.folder.path for write in WriteLog(self._spark, f"{self._path}/{name}").live()]
-
-    def _send_phase(self, waiting: DataFrame, failed: DataFrame | None = None) -> DataFrame:
-        if failed is None:
-            outcome = f"IF({ACKNOWLEDGED}, 'delivered', 'failed') AS outcome"
-            return _sending(waiting, self._catalog).selectExpr("*", outcome)
-        stopped = failed.select(self._run).distinct()
-        due, held = (skew_join(waiting, stopped, [self._run], how) for how in ("left_anti", "left_semi"))
-        unsent = held.selectExpr("* EXCEPT (body)", "'held_back' AS outcome")
-        return self._send_phase(due).unionByName(unsent, allowMissingColumns=True)
+        known = self._log.with_outcomes(self._log.identified(requests))
+        state = f"CASE WHEN {ACKNOWLEDGED} THEN 'done' WHEN {REFUSED_FOR_GOOD} THEN 'refused' ELSE 'open' END AS state"
+        staged = known.selectExpr(*requests.columns, "request_hash", "body_hash", state)
+        folder = Folder(self._spark, work_folder(self._spark, "outbox"))
+        staged.write.partitionBy("state", "phase").option("maxRecordsPerFile", _REQUESTS_PER_FILE).parquet(folder.path)
+        outbox = self._spark.read.schema(staged.schema).option("basePath", folder.path)
+
+        staged = outbox.parquet(folder.path)
+        failures = staged.where("state = 'refused'").select(self._run, "phase")
+        for phase in sorted(int(name.removeprefix("phase=")) for name in (folder / "state=open").names()):
+            if last_phase is not None and phase > last_phase:
+                break
+            stopped = failures.where(F.col("phase") < phase).select(self._run).distinct()
+            files, logged = outbox.parquet((folder / "state=open" / f"phase={phase}").path).inputFiles(), []
+            for part in batched(sorted(files), self._files_per_slice):
+                due = skew_join(outbox.parquet(*part).drop("state"), stopped, [self._run], "left_anti")
+                logged += (answers := self._log.send(due)).inputFiles()
+            failed = self._spark.read.schema(answers.schema).parquet(*logged).where(f"is_last AND NOT {ACKNOWLEDGED}")
+            failures = failures.unionByName(failed.select(self._run, "phase"))
+        return self._log.with_outcomes(staged.drop("body", "state")).drop("request_hash", "body_hash")

@@ -1,13 +1,16 @@
-"""Finding the real catalog's address and login without putting them into code."""
+"""Finding the real catalog's address and login, and how to publish to it, without putting them into code."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from planloom.delivery.client import Catalog
+from planloom.lineage.style import CLASSIC, LOSSLESS, Style
 
 PREFIX = "spark.planloom.catalog"
 PASSWORD_VARIABLE = "PLANLOOM_CATALOG_PASSWORD"
+STYLES = {"classic": CLASSIC, "lossless": LOSSLESS}
 
 
 def configured_catalog(spark: SparkSession) -> Catalog | None:
@@ -29,3 +32,20 @@ def configured_catalog(spark: SparkSession) -> Catalog | None:
         max_senders=int(spark.conf.get(f"{PREFIX}.maxSenders", "32")),
         attempts=int(spark.conf.get(f"{PREFIX}.attempts", "4")),
     )
+
+
+def _choice[T](spark: SparkSession, name: str, choices: dict[str, T], default: T) -> T:
+    chosen = spark.conf.get(f"{PREFIX}.{name}", None)
+    if chosen is not None and chosen not in choices:
+        raise ValueError(f"{PREFIX}.{name} must be one of {', '.join(choices)}, not {chosen!r}.")
+    return choices.get(chosen, default)
+
+
+def configured_style(spark: SparkSession, default: Style) -> Style:
+    """``default``, changed by the settings ``.style`` (classic or lossless) and ``.prefix``."""
+    return replace(_choice(spark, "style", STYLES, default), prefix=spark.conf.get(f"{PREFIX}.prefix", default.prefix))
+
+
+def configured_masking(spark: SparkSession, default: bool) -> bool:
+    """The setting ``.maskLiterals``: whether the literal values in SQL text are kept from the catalog."""
+    return _choice(spark, "maskLiterals", {"true": True, "false": False}, default)

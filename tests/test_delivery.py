@@ -17,16 +17,16 @@ from pyspark import TaskContext, cloudpickle
 
 from planloom.delivery import jobs
 from planloom.delivery.client import Catalog
-from planloom.delivery.dry_run import refuse_malformed, stand_in
-from planloom.delivery.publish import publish_captures, register_current_types, register_documents
+from planloom.delivery.dry_run import refuse_lost_attributes, refuse_malformed, stall_on_flows, stand_in
+from planloom.delivery.publish import Publisher, lineage_requests, publish_captures, register_documents
 from planloom.delivery.sender import PhasedDelivery, deliver
 from planloom.delivery.settings import PASSWORD_VARIABLE, PREFIX, configured_catalog
+from planloom.delivery.type_waves import send_types
 from planloom.storage.tables import open_table
 from planloom.typedefs.builtin import own_bundles
-from planloom.typedefs.hierarchy import current_types
 from planloom.typedefs.jobs import scan_typedefs
 from tests.awkward import Awkward
-from tests.support import at, capture, defined_rows, node, request, scan, table, tuples, write_tables
+from tests.support import at, attempt, capture, defined_rows, node, request, scan, table, tuples, write_tables
 
 URL = "http://catalog.test:8080/api/"
 LOGIN = "Basic " + base64.b64encode(b"tester:made-up").decode()
@@ -35,11 +35,11 @@ LOGIN = "Basic " + base64.b64encode(b"tester:made-up").decode()
 class Recorder:
     """A catalog that notes each request in a file, in the order in which they arrive from all tasks."""
 
-    def __init__(self, log: Path):
+    def __init__(self, log: Path, answer=refuse_malformed):
         def transport(sent):
             with log.open("a") as lines:
                 lines.write(json.dumps(sent._asdict()) + "\n")
-            return refuse_malformed(sent)
+            return answer(sent)
 
         self._log = log
         self.catalog = Catalog(URL, "tester", "made-up", transport)
@@ -184,12 +184,101 @@ def test_bundles_are_sent_in_file_order_and_bad_documents_reported(spark, tmp_pa
     assert tuples(rejects, "doc_id", "reason") == [(1, "malformed"), (2, "not_array")]
 
 
-def test_current_types_are_sent_after_their_supertypes(spark, tmp_path, recorder):
-    supertypes = {"c": "b", "b": "a", "a": "DataSet", "orphan": "ghost"}
+def test_new_and_changed_requests_on_a_used_path_are_sent(spark, tmp_path, recorder):
+    def send(*bodies: str) -> list[tuple]:
+        requests = table(spark, "catalog_requests", (request(n, body) for n, body in enumerate(bodies)))
+        return tuples(PhasedDelivery(spark, str(tmp_path), recorder.catalog).send(requests), "outcome")
+
+    assert send("1", "2") == [("delivered",)] * 2
+    assert send("1", "3", "4") == [("delivered",)] * 3
+    assert sorted(recorder.bodies()) == ["1", "2", "3", "4"]
+
+
+def session_with(spark, monkeypatch, folder: Path, catalog: Catalog, **settings: str):
+    monkeypatch.setattr(jobs, "configured_catalog", lambda _: catalog)
+    session = spark.newSession()
+    for name, value in {"tables_dir": str(folder), **settings}.items():
+        session.conf.set(f"spark.planloom.{name.replace('_', '.')}", value)
+    return session
+
+
+def test_a_job_that_crashes_and_is_started_again_repeats_nothing(spark, tmp_path, monkeypatch, recorder):
+    rows = [request(n, str(n), phase=n) for n in (1, 2, 3)]
+    folder = write_tables(tmp_path, {"catalog_requests": rows, "delivery_log": [attempt(1, 3, 200)]})
+    session, send = session_with(spark, monkeypatch, tmp_path, recorder.catalog), PhasedDelivery.send
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PhasedDelivery, "send", lambda *given, **named: (send(*given, **named), 1 / 0))
+        jobs.publish_resume(session, folder)
+    assert recorder.bodies() == ["1"]
+    assert tuples(jobs.publish_resume(session, folder), "outcome") == [("delivered",)] * 2
+    assert recorder.bodies() == ["1", "2"]
+
+
+def test_style_prefix_and_masking_are_settings_and_every_attempt_is_logged(spark, tmp_path, monkeypatch):
+    recorder = Recorder(tmp_path / "requests.log", stall_on_flows)
+    catalog = replace(recorder.catalog, attempts=3, backoff_seconds=0, max_senders=2)
+    settings = {"catalog_style": "lossless", "catalog_prefix": "own", "catalog_maskLiterals": "false"}
+    plans = [capture(1, "d", node("Filter", node("Range"), condition="pin = 1234"))]
+    session = session_with(spark, monkeypatch, tmp_path, catalog, **settings)
+    result = jobs.publish_configured_catalog(session, write_tables(tmp_path, {"plan_captures": plans}))
+    assert tuples(result.where("phase IN (2, 3)"), "request_key", "attempts", "condition") == [
+        ("own_Filter_1_0@d", 1, "pin = 1234"),
+        ("own_Range_2_0@d", 1, None),
+        ("own_spark_flow@d", 2, None),
+    ]
+    assert len(recorder.bodies()) == 9 + 7 + 1 and not any("lin_" in body for body in recorder.bodies())
+    log = spark.read.parquet(f"{tmp_path}/configured-lineage/*/lineage/attempts/*")
+    assert tuples(log.where("phase = 3"), "attempt", "status") == [(1, 503), (2, 200)]
+
+
+def test_no_lineage_is_sent_if_an_own_type_is_refused(spark, tmp_path):
+    recorder = Recorder(tmp_path / "requests.log", lambda sent: (400 if "AGGREGATION" in sent.body else 200, ""))
+    requests = lineage_requests(table(spark, "plan_captures", [capture(1, "d", scan())]))
+    outcomes = Publisher(spark, recorder.catalog, str(tmp_path)).publish(requests)
+    assert tuples(outcomes, "outcome", "attempts") == [("held_back", 0)] * 4
+    assert [json.loads(body) for body in recorder.bodies()] == list(own_bundles().values())
+
+
+@pytest.mark.parametrize("in_a_row", [1, 500])
+def test_types_wait_for_what_they_need_and_all_are_reported(spark, tmp_path, in_a_row):
+    recorder = Recorder(tmp_path / "requests.log", lambda sent: (500 if '"name":"bad"' in sent.body else 200, ""))
+    supertypes = {"b": "a", "a": "DataSet", "orphan": "ghost", "ring": "ring", "bad": "Process", "heir": "bad"}
     bundles = [{"entityDefs": [{"name": name, "superTypes": [parent]}]} for name, parent in supertypes.items()]
-    documents = table(spark, "typedef_docs", [{"doc_id": 1, "submitted_at": at(), "body": json.dumps(bundles)}])
-    register_current_types(current_types(documents), recorder.catalog, str(tmp_path))
-    assert [json.loads(body) for body in recorder.bodies()] == bundles[2::-1]
+    links = [{"name": end, "endDef1": {"type": "a"}, "endDef2": {"type": end}} for end in ("b", "heir")]
+    body = json.dumps([*bundles, {"relationshipDefs": links}])
+    documents = table(spark, "typedef_docs", [{"doc_id": 1, "submitted_at": at(), "body": body}])
+    outcomes = send_types(documents, recorder.catalog, str(tmp_path), in_a_row=in_a_row)
+    assert tuples(outcomes, "category", "type_name", "wave", "outcome") == [
+        ("entity", "a", 0, "created"),
+        ("entity", "b", 1, "created"),
+        ("entity", "bad", 0, "refused"),
+        ("entity", "heir", 1, "held_back"),
+        ("entity", "orphan", None, "held_back"),
+        ("entity", "ring", None, "held_back"),
+        ("relationship", "b", 2, "created"),
+        ("relationship", "heir", 2, "held_back"),
+    ]
+    assert [json.loads(body) for body in recorder.bodies()[2:]] == [bundles[0], {"relationshipDefs": links[:1]}]
+
+
+def test_types_are_migrated_from_the_callers_own_files(spark, tmp_path, monkeypatch):
+    def definition(name: str, *attributes: str, **members) -> dict:
+        return {"name": name, "attributeDefs": [{"name": attribute} for attribute in attributes], **members}
+
+    held = [definition("same", superTypes=["ghost"]), definition("grown", "a"), definition("shrunk", "a")]
+    wanted = [dict(reversed(held[0].items())), definition("grown", "b", "a"), definition("shrunk")]
+    wanted += [definition("new", superTypes=["same", "grown"]), definition("stuck", superTypes=["shrunk"])]
+    (folder := tmp_path / "files").mkdir()
+    for day, text in enumerate(["[{", *(json.dumps([{"entityDefs": types}]) for types in (held, wanted))]):
+        (folder / f"{day}.json").write_text(text)
+        os.utime(folder / f"{day}.json", (0, day * 86_400))
+    recorder = Recorder(tmp_path / "requests.log", refuse_lost_attributes)
+    settings = {"typeFiles_dir": str(folder), "typesHeldBefore": "1970-01-03"}
+    result = jobs.migrate_type_files(session_with(spark, monkeypatch, tmp_path, recorder.catalog, **settings), "unused")
+    expected = {"same": "unchanged", "grown": "updated", "shrunk": "refused", "new": "created", "stuck": "held_back"}
+    assert dict(tuples(result, "type_name", "outcome")) == expected
+    assert [sent["method"] for sent in recorder.requests()] == ["PUT", "PUT", "POST"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/migration/*/rejected-documents/*"), "reason") == [("malformed",)]
 
 
 @pytest.mark.parametrize("job", [jobs.register_types, scan_typedefs])
@@ -212,6 +301,6 @@ def test_bundles_keep_their_value(spark, tmp_path, job):
 def test_without_an_address_live_publishing_is_a_dry_run(spark, data_root):
     folder = data_root / "sf0.001"
     expected = Counter(row["phase"] for row in defined_rows(folder, "export_requests_lossless"))
-    expected[0] = len(own_bundles()) + len(defined_rows(folder, "document_bundles"))
-    found = tuples(jobs.publish_live_catalog(spark, str(folder)), "phase", "requests", "dry_run")
+    expected[0] = sum(row["outcome"] == "created" for row in defined_rows(folder, "sink_typedefs"))
+    found = tuples(jobs.publish_live_catalog(spark, str(folder)).where("status = 200"), "phase", "requests", "dry_run")
     assert found == [(phase, expected[phase], True) for phase in range(5)]
