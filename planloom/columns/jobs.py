@@ -2,21 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.columns import lineage, register
-from planloom.plans.captures import read_current_plans
+from planloom.columns import lineage, origins, register
+from planloom.plans.captures import current_plans, read_current_plans
 from planloom.sources.tables import read_table
 
-_TRACED_DETAILS = ("columns", "by_name", "source")
+
+def _resolved_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return current_plans(read_table(spark, sf_dir, "resolved_plans"))
 
 
 def column_origins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trace each flow's outputs through copies, renames and unions to the columns that they carry."""
-    return lineage.copied_columns(read_current_plans(spark, sf_dir, _TRACED_DETAILS))
+    return origins.copied_columns(read_current_plans(spark, sf_dir, ["columns", "by_name", "source"]))
 
 
 def column_lineage_full(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Trace each flow's outputs through computations, joins and other flows to all that they depend on."""
-    return lineage.upstream_columns(read_current_plans(spark, sf_dir, _TRACED_DETAILS))
+    """Trace each flow's outputs through computations, joins and other flows to their final origins."""
+    return lineage.upstream_columns(_resolved_plans(spark, sf_dir))
+
+
+def column_liveness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the columns of intermediate tables that nothing downstream needs, so that flows can stop writing them."""
+    return lineage.column_states(_resolved_plans(spark, sf_dir))
+
+
+def column_join_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the table columns that flows join to each other, as candidate keys for the catalog."""
+    return lineage.join_pairs(_resolved_plans(spark, sf_dir))
 
 
 def source_column_usage(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,49 +1,96 @@
-"""Where the values of each flow's output columns come from. Both functions take current plans."""
+"""Columns across flows. A scanned column is what any flow writes under that name to that table.
+
+All functions take current ``resolved_plans``. Plans are traced where they lie, and only their ends are joined.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.columns.tracing import traced_columns
-from planloom.operators.paths import closure
+from planloom.columns.resolved import direct_origins, equated_columns, needed_columns
+from planloom.operators.paths import distances
 from planloom.operators.rows import skew_join
 from planloom.storage.scratch import saved
 
-_VERTEX = "origin_table string, origin_column string, computed boolean"
+_OUTPUT = ("domain", "output_idx", "output_name")
+_ORIGIN = ("origin_table", "origin_column", "resolution")
 
 
-def copied_columns(plans: DataFrame) -> DataFrame:
-    """The relation columns whose values each output carries unchanged, within its own plan."""
-    return traced_columns(plans.select("domain", "nodes"), thorough=False).drop("computed")
+def _key(*parts: str) -> str:
+    """SQL for a short vertex name; null if a part is."""
+    spelt = ", ".join(f"length({part}), ':', {part}" for part in parts)
+    return f"base64(unhex(md5(concat({spelt}))))"
 
 
-def _vertex(table: str, column: str, computed: str) -> str:
-    return f"to_json(struct({table} AS origin_table, {column} AS origin_column, {computed} AS computed))"
+_WRITTEN, _SCANNED = _key("target", "output_name"), _key("origin_table", "origin_column")
 
 
 def upstream_columns(plans: DataFrame) -> DataFrame:
-    """Every table column that each output depends on, through computations, joins and other flows.
+    """For every output, the columns that its own flow scans for it, and those at which its history finally ends.
 
-    ``hops`` is the fewest flows in between, 1 for a table that the flow scans itself. ``computed`` is false if
-    the values can arrive unchanged. ``origin_table`` is null for inline rows and unrecorded scans.
+    ``resolution`` is exact for a scanned column; constant, or opaque if a capture doesn't say, where the history ends
+    inside a flow. The origin is then the column that this flow writes, or null for the output's own flow.
+    ``is_final`` marks the ends, ``hops`` is the fewest flows on the way, and ``computed`` is false if the values can
+    arrive by copies alone. The columns in between aren't listed; they follow from the rows with one hop.
     """
-    traced = traced_columns(plans.select("domain", "target", "nodes"), thorough=True).drop("relation_pos")
-    direct = saved(traced.withColumnRenamed("source", "origin_table").distinct(), "column-traces")
-    read_on = direct.selectExpr("origin_table AS target", "origin_column AS output_name").distinct()
-    # A vertex is a column together with whether the way up to it has passed a computation.
-    edges = (
-        skew_join(direct, read_on, read_on.columns)
-        .selectExpr("*", "explode(array(false, true)) AS so_far")
-        .selectExpr(
-            f"{_vertex('target', 'output_name', 'so_far')} AS src",
-            f"{_vertex('origin_table', 'origin_column', 'so_far OR computed')} AS dst",
-        )
+    traced = direct_origins(plans).groupBy(*_OUTPUT, "target", *_ORIGIN).agg(F.every("computed").alias("computed"))
+    traced = saved(traced.selectExpr("*", f"{_WRITTEN} AS written", f"{_SCANNED} AS scanned"), "column-traces")
+    produced = traced.selectExpr("written AS scanned", "false AS is_final").where("scanned IS NOT NULL").distinct()
+    direct = saved(skew_join(traced, produced, ["scanned"], "left").fillna(True, ["is_final"]), "direct-origins")
+
+    read_on = skew_join(direct, direct.selectExpr("scanned AS written").distinct(), ["written"], "left_semi")
+    # Layer A has all edges and layer C the copies, so one search also tells what can arrive unchanged.
+    layered = read_on.selectExpr("*", "explode(IF(computed, array('A'), array('A', 'C'))) AS layer")
+    ends = layered.where("is_final").selectExpr(
+        "layer || written AS vertex",
+        "coalesce(origin_table, target) AS origin_table",
+        "coalesce(origin_column, output_name) AS origin_column",
+        "resolution",
+    )
+    ends = saved(ends.selectExpr("*", f"{_key(*_ORIGIN)} AS origin"), "final-origins")
+    edges = layered.where("NOT is_final").selectExpr("layer || scanned AS src", "layer || written AS dst").distinct()
+    reached = (
+        distances(edges, ends, origins=None)
+        .groupBy(F.expr("substr(vertex, 2) AS scanned"), "origin")
+        .agg(F.expr("min(distance) + 2 AS hops"), F.expr("every(startswith(vertex, 'A')) AS changed"))
     )
-    onward = closure(edges).selectExpr("src", f"from_json(dst, '{_VERTEX}') AS origin", "hops + 1 AS hops")
-    output = ["domain", "output_idx", "output_name"]
-    scanned = direct.selectExpr(*output, f"{_vertex('origin_table', 'origin_column', 'computed')} AS src")
+    reached = skew_join(reached, ends.select("origin", *_ORIGIN).distinct(), ["origin"])
+    far = skew_join(direct.select(*_OUTPUT, "scanned", "computed"), reached, ["scanned"])
     return (
-        direct.selectExpr(*output, "origin_table", "origin_column", "computed", "1 AS hops")
-        .unionByName(skew_join(scanned, onward, ["src"]).select(*output, "origin.*", "hops"))
-        .groupBy(*output, "origin_table", "origin_column")
+        direct.selectExpr(*_OUTPUT, *_ORIGIN, "is_final", "1 AS hops", "computed")
+        .union(far.selectExpr(*_OUTPUT, *_ORIGIN, "true", "hops", "computed OR changed"))
+        .groupBy(*_OUTPUT, *_ORIGIN, "is_final")
         .agg(F.min("hops").alias("hops"), F.every("computed").alias("computed"))
     )
+
+
+def column_states(plans: DataFrame) -> DataFrame:
+    """Whether each column of a flow that feeds another is ``carried`` to a final output, ``steering`` or ``dead``.
+
+    A flow is final if no other one scans its target. A column steers if it decides the rows of any node, as in a
+    filter, join or grouping. Where a capture doesn't say what a value is made from, all of its inputs count.
+    """
+    plans = saved(plans.select("domain", "target", "nodes"), "resolved-plans")
+    scans = plans.selectExpr("domain", "inline(arrays_zip(nodes.kind, nodes.source))").where("kind = 'LogicalRelation'")
+    readers = scans.groupBy(F.col("source").alias("target")).agg(F.expr("array(min(domain), max(domain)) AS ends"))
+    feeding = skew_join(plans.selectExpr("domain", "target", "nodes[0].outputs.name AS names"), readers, ["target"])
+    feeding = saved(feeding.where("ends <> array(domain, domain)").drop("ends"), "feeding-flows")
+
+    needs = needed_columns(plans).join(feeding.selectExpr("domain", "true AS feeds"), "domain", "left")
+    reason = "CASE WHEN output_idx IS NULL THEN 'steering' WHEN feeds IS NULL THEN 'carried' END AS origin"
+    needs = saved(needs.selectExpr(f"{_WRITTEN} AS src", f"{_SCANNED} AS dst", reason).distinct(), "column-needs")
+    # All distances are 0, so each column gets the reason that sorts first.
+    edges = needs.where("origin IS NULL AND src IS NOT NULL").selectExpr("src", "dst", "0 AS length")
+    alive = distances(edges, needs.where("origin IS NOT NULL").selectExpr("dst AS vertex", "origin"))
+    outputs = feeding.selectExpr("domain", "target", "posexplode(names) AS (output_idx, output_name)")
+    return skew_join(outputs.selectExpr("*", f"{_WRITTEN} AS vertex"), alive, ["vertex"], "left").selectExpr(
+        *_OUTPUT, "target AS table_name", "coalesce(origin, 'dead') AS state"
+    )
+
+
+def join_pairs(plans: DataFrame) -> DataFrame:
+    """Each unordered pair of table columns that flows equate, with how many ``joins`` and ``domains`` do."""
+    pairs = equated_columns(plans).selectExpr("domain", "pos", "least(one, other) AS a", "greatest(one, other) AS b")
+    pair = ("table_a", "column_a", "table_b", "column_b")
+    joins = pairs.select("a.*", "b.*", "domain", "pos").toDF(*pair, "domain", "pos").distinct()
+    per_domain = joins.groupBy(*pair, "domain").count()
+    return per_domain.groupBy(*pair).agg(F.sum("count").alias("joins"), F.count("*").alias("domains"))

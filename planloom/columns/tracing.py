@@ -1,103 +1,92 @@
-"""Following the output columns of one plan down to the columns of its relations.
+"""Following columns down through plans, for a whole Arrow batch of plans at once.
 
-Each step of a trace depends on the one before, and plans can be thousands of nodes deep. Joins would shuffle
-every column of every node once per doubling of that depth, so a plan is traced where it lies instead.
+Each step of a trace depends on the one before, and plans can be thousands of nodes deep. Joins would shuffle every
+column of every node once per doubling of that depth, so plans are traced where they lie. Every output of every node
+is a numbered *slot*. What a slot is made from is resolved once, and all traces then advance along integer edges.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
-
-from planloom.functions.sql_text import mentioned_names, output_body, output_name, unqualified
-from planloom.operators.rows import explode_once
-from planloom.plans.captures import RELATION_KINDS
-from planloom.plans.nodes import plan_columns
+from pyspark.sql import DataFrame
+
+from planloom.plans.layout import Forest
 from planloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TRACES = (
-    "array<struct<output_idx: int, relation_pos: int, output_name: string, source: string,"
-    " origin_column: string, computed: boolean>>"
-)
-
-
-def _prepared(node: Column, thorough: bool) -> Column:
-    """A node with the ``names`` and ``bodies`` of its columns, so that Python needn't look into SQL text."""
-    names = F.transform(node["columns"], output_name)
-    bodies = F.when(node["kind"] == "Project", F.transform(node["columns"], output_body))
-    fields = [node[name].alias(name) for name in ("kind", "num_children", "by_name", "source")]
-    if thorough:
-        fields.append(F.transform(bodies, mentioned_names).alias("mentions"))
-        names, bodies = F.transform(names, unqualified), F.transform(bodies, unqualified)
-    return F.struct(*fields, names.alias("names"), F.coalesce(bodies, node["columns"]).alias("bodies"))
-
-
-def _link(nodes: list[dict], thorough: bool) -> None:
-    """Give each node its ``children`` and the ``names`` of its outputs."""
-    stack = []
-    for pos, node in reversed(list(enumerate(nodes))):
-        children = [stack.pop() for _ in range(node["num_children"])]
-        if node["kind"] in ("Filter", "Union"):
-            names = children[0]["names"] if children else []
-        elif node["kind"] in ("Project", *RELATION_KINDS):
-            names = [] if node["names"] is None else node["names"].tolist()
-        elif thorough:
-            names = list(dict.fromkeys(name for child in children for name in child["names"]))
-        else:
-            names = []
-        node.update(pos=pos, children=children, names=names)
-        stack.append(node)
-
-
-def _inputs(node: dict, index: int) -> Iterator[tuple[dict, int, bool]]:
-    """The outputs of a node's children that its output ``index`` is made of, and whether by computation."""
-    kind, children = node["kind"], node["children"]
-    for child in children[:1] if kind in ("Project", "Filter") else children:
-        names = child["names"]
-        if kind == "Filter" or (kind == "Union" and not node["by_name"]):
-            if index < len(names):
-                yield child, index, False
-        elif (wanted := node["bodies" if kind == "Project" else "names"][index]) in names:
-            yield child, names.index(wanted), False
-        elif node.get("mentions") is not None:
-            yield from ((child, names.index(name), True) for name in node["mentions"][index] if name in names)
-
-
-def _traces(nodes: list[dict], thorough: bool) -> Iterator[tuple]:
-    _link(nodes, thorough)
-    for output_idx, name in enumerate(nodes[0]["names"]):
-        pending, seen = [(nodes[0], output_idx, False)], set()
-        while pending:
-            node, index, computed = pending.pop()
-            if node["names"][index] is None or (node["pos"], index, computed) in seen:
-                continue
-            seen.add((node["pos"], index, computed))
-            if node["kind"] in RELATION_KINDS:
-                yield output_idx, node["pos"], name, node["source"], node["bodies"][index], computed
-            else:
-                pending += [(child, at, computed or made) for child, at, made in _inputs(node, index)]
-
-
-def traced_columns(plans: DataFrame, thorough: bool) -> DataFrame:
-    """One row per output of a valid plan and relation column that it comes from.
-
-    Copies, renames, filters and unions are always followed. A ``thorough`` trace also goes through computed
-    expressions, to every column that they mention, and by name through joins and other unsupported nodes.
-    It also disregards the table names with which Spark qualifies columns.
+_PLANS_AT_ONCE = 2000
+
+
+def flags(values: pa.Array) -> np.ndarray:
+    return values.fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def lengths(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All members of several ranges of integers, each after the number of its range."""
+    which = np.repeat(np.arange(len(counts)), counts)
+    return which, np.arange(len(which)) + (starts - np.cumsum(counts) + counts)[which]
+
+
+class Slots:
+    """The outputs of all nodes of a forest, of which each has ``widths``, numbered in one sequence."""
+
+    def __init__(self, forest: Forest, widths: np.ndarray):
+        self.widths, self.first = widths, np.cumsum(widths) - widths
+        self.node, self.index = ranges(np.zeros_like(widths), widths)
+        self.plan = (np.cumsum(forest.is_root) - 1)[self.node]
+        self.pos = (forest.node - forest.root)[self.node]
+        self.of_roots = np.flatnonzero(self.pos == 0)
+
+
+class Edges:
+    """Edges from slots to the slots that they are made from, which always lie deeper."""
+
+    def __init__(self, n_slots: int, *pairs: tuple[np.ndarray, np.ndarray]):
+        sources, targets = map(np.concatenate, zip(*pairs))
+        self._counts = np.bincount(sources, minlength=n_slots)
+        self._first, self._targets = np.cumsum(self._counts) - self._counts, targets[np.argsort(sources)]
+
+    def _step(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        which, edges = ranges(self._first[slots], self._counts[slots])
+        return which, self._targets[edges]
+
+    def ends(self, starts: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct pair of a place in ``starts`` and a slot with ``is_end`` that can be reached from there."""
+        size, found = max(len(is_end), 1), [starts[:0]]
+        origins, slots = np.arange(len(starts)), starts
+        while len(slots):
+            found.append((origins * size + slots)[is_end[slots]])
+            which, slots = self._step(slots)
+            origins, slots = np.divmod(np.unique(origins[which] * size + slots), size)
+        return np.divmod(np.unique(np.concatenate(found)), size)
+
+    def reachable(self, starts: np.ndarray) -> np.ndarray:
+        """For each slot, whether it can be reached from any of ``starts``."""
+        seen, slots = np.zeros(len(self._counts), bool), starts
+        while len(slots := np.unique(slots[~seen[slots]])):
+            seen[slots] = True
+            slots = self._step(slots)[1]
+        return seen
+
+
+def trace_plans(plans: DataFrame, trace: Callable[[pa.Array], tuple[np.ndarray, dict]], columns: str) -> DataFrame:
+    """The rows that ``trace`` finds in the ``nodes`` of valid plans, beside the plans' other columns.
+
+    It returns the number of each row's plan and, by name, the ``columns``.
     """
-    result_type = DataType.fromDDL(_TRACES)
-    arrow_type = to_arrow_type(result_type)
+    kept = plans.drop("nodes").schema
 
-    @F.arrow_udf(result_type)
-    def trace_columns(node_lists: pa.Array) -> pa.Array:
-        # Ten times faster than to_pylist, which wraps every value in an Arrow scalar first.
-        batch = node_lists.to_numpy(zero_copy_only=False)
-        return pa.array([list(_traces(nodes, thorough)) for nodes in batch], arrow_type)
+    def trace_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PLANS_AT_ONCE):
+                part = batch.slice(start, _PLANS_AT_ONCE)
+                plan_numbers, found = trace(part["nodes"])
+                yield pa.record_batch({name: part[name].take(plan_numbers) for name in kept.names} | found)
 
-    traced = plans.withColumn("traces", trace_columns(F.transform("nodes", lambda node: _prepared(node, thorough))))
-    return explode_once(traced, "traces", "at", "trace").select(*plan_columns(plans), "trace.*")
+    return plans.mapInArrow(trace_batches, f"{kept.toDDL()}, {columns}")

@@ -15,9 +15,6 @@ _NUMBER = r"\d[\w.]*+"
 _NEXT_LITERAL = rf"(?s)\G((?:[^\d'`]++|(?<=\w)\d++|{_QUOTED_NAME})*+)(?:{_STRING}|{_NUMBER})"
 _NEXT_NAME = rf"(?s)\G(?:{_STRING}|[^\w'`]++)*+({_QUOTED_NAME}|\w++)"
 
-_NAME = rf"(?:{_QUOTED_NAME}|[A-Za-z_]\w*+)"
-_QUALIFIER = rf"\A(?:{_NAME}\.)++(?={_NAME}\z)"
-
 _ALIAS = " AS "
 
 
@@ -36,11 +33,6 @@ def mentioned_names(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(_NEXT_NAME)))
 
 
-def unqualified(text: Column | str) -> Column:
-    """A dotted name such as ``db.orders.total`` cut down to its last part; any other text as it is."""
-    return F.regexp_replace(text, _QUALIFIER, "")
-
-
 def output_name(expression: Column | str) -> Column:
     """What a select item is called: the text after its last ``AS``, or all of it."""
     return F.substring_index(expression, _ALIAS, -1)

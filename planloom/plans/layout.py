@@ -39,7 +39,7 @@ def _rank_in_runs(values: np.ndarray) -> np.ndarray:
     return at - np.maximum.accumulate(np.where(np.diff(values, prepend=-1) != 0, at, 0))
 
 
-class _Forest:
+class Forest:
     """A batch of well-formed trees, with all their nodes numbered in one sequence."""
 
     def __init__(self, child_counts: pa.Array):
@@ -69,6 +69,12 @@ class _Forest:
         self.level_idx = np.empty_like(self.node)
         self.level_idx[by_level] = _rank_in_runs(level[by_level])
 
+    @classmethod
+    def of_nodes(cls, plans: pa.Array) -> "Forest":
+        """The forest of lists of nodes that have the field ``num_children``."""
+        offsets = np.append(0, np.cumsum(plans.value_lengths().to_numpy()))
+        return cls(pa.ListArray.from_arrays(offsets, plans.flatten().field("num_children")))
+
     def on_path(self, marked: np.ndarray) -> np.ndarray:
         """How many marked nodes lie on the path from each node to its root, both included."""
         return np.cumsum(marked - np.bincount(self.end[marked], minlength=len(marked) + 1)[:-1])
@@ -108,7 +114,7 @@ def positions(child_counts: Column | str) -> Column:
 
     @F.arrow_udf(_list_of(POSITION_FIELDS))
     def node_positions(counts: pa.Array) -> pa.Array:
-        forest = _Forest(counts)
+        forest = Forest(counts)
         return forest.per_tree(
             parent_pos=forest.of_parent(_ints(forest.node - forest.root)),
             depth=_ints(forest.depth),
@@ -132,7 +138,7 @@ def wiring(
 
     @F.arrow_udf(_list_of(WIRING_FIELDS))
     def node_wiring(counts: pa.Array, kind_lists: pa.Array) -> pa.Array:
-        forest, kinds = _Forest(counts), kind_lists.flatten()
+        forest, kinds = Forest(counts), kind_lists.flatten()
         kept = np.ones(len(kinds), bool)
         if kept_kinds is not None:
             known = pc.is_in(kinds, pa.array(kept_kinds, kinds.type)).to_numpy(zero_copy_only=False)

@@ -1,4 +1,4 @@
-"""Recording the plan of a live DataFrame as one row of ``plan_captures``.
+"""Recording the plan of a live DataFrame as one row.
 
 This is the only code that looks at Spark's own plan objects, and it needs a classic session, not Spark
 Connect. It takes the analyzed plan: names are resolved there, but the optimizer hasn't yet merged or moved
@@ -6,20 +6,38 @@ the steps that the author wrote. Subqueries inside an expression stay part of th
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from planloom.sources.tables import SCHEMAS, inline_table
+from planloom.storage.folders import Folder
+
+_COLUMN = "AttributeReference"
+# Kinds of node in which no column decides the rows. In a kind that isn't known here, all are taken to.
+_ROW_NEUTRAL = ("Project", "Union", "SubqueryAlias", "View", "GlobalLimit", "LocalLimit", "Repartition", "ResolvedHint")
 
 
 def capture(query: DataFrame, domain: str, target: str | None = None) -> DataFrame:
-    """The plan of ``query`` under the flow name ``domain``. The query is not run.
+    """The plan of ``query`` under the flow name ``domain``, as a row of ``plan_captures``. The query is not run.
 
-    ``target`` is the table or folder that the query's result goes to. Other flows are linked to this one if
-    they scan it.
+    ``target`` is the table or, if it holds a slash, the folder that the query's result goes to. Other flows are
+    linked to this one if they scan it.
     """
+    return _recorded(query, domain, target, "plan_captures", _details)
+
+
+def capture_resolved(query: DataFrame, domain: str, target: str | None = None) -> DataFrame:
+    """Like ``capture``, but a row of ``resolved_plans``, which says what every column of every node is made from."""
+    return _recorded(query, domain, target, "resolved_plans", _resolution)
+
+
+def _recorded(query: DataFrame, domain: str, target: str | None, table: str, describe: Callable) -> DataFrame:
+    if target and "/" in target:
+        files, path = Folder(query.sparkSession, target).hadoop()
+        target = files.makeQualified(path).toString()
     now = datetime.now(UTC).replace(tzinfo=None)
     row = {
         "capture_id": uuid.uuid4().int >> 65,
@@ -27,24 +45,71 @@ def capture(query: DataFrame, domain: str, target: str | None = None) -> DataFra
         "captured_at": now,
         "received_at": now,
         "target": target,
-        "nodes": list(_pre_order(query._jdf.queryExecution().analyzed())),
+        "nodes": list(_pre_order(query._jdf.queryExecution().analyzed(), describe)),
     }
-    return inline_table(query.sparkSession, [row], SCHEMAS["plan_captures"])
+    return inline_table(query.sparkSession, [row], SCHEMAS[table])
 
 
 def _items(sequence) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
 
 
-def _pre_order(root) -> Iterator[dict]:
+def _pre_order(root, describe: Callable) -> Iterator[dict]:
     pending = [root]
     while pending:
         plan = pending.pop()
         kind, children = plan.nodeName(), _items(plan.children())
-        yield {"kind": kind, "num_children": len(children), **_details(kind, plan)}
+        yield {"kind": kind, "num_children": len(children), **describe(kind, plan)}
         pending.extend(reversed(children))
 
 
+def _resolution(kind: str, plan) -> dict:
+    """Spark identifies columns by ids. An output whose id leads to no input and no expression gets no ``refs``."""
+    branches = [[column.exprId().id() for column in _items(child.output())] for child in _items(plan.children())]
+    positions = {column: position for position, column in enumerate(chain.from_iterable(branches))}
+    expressions = _items(plan.expressions())
+    aliased = {alias.exprId().id(): alias.child() for alias in expressions if alias.nodeName() == "Alias"}
+
+    def refs(*values) -> list[int | None]:
+        """A subquery's columns aren't among the inputs, which a null stands for."""
+        used = {positions.get(one.exprId().id()) for value in values for one in _items(value.references().toSeq())}
+        return sorted(used - {None}) + [None] * (None in used or any("subquery" in value.sql() for value in values))
+
+    def output(index: int, column) -> dict:
+        value, identity = aliased.get(column.exprId().id()), column.exprId().id()
+        if kind in ("Union", "Intersect"):
+            made = {"refs": [index + len(branches[0]) * number for number in range(len(branches))]}
+        elif identity in positions:
+            made = {"refs": [positions[identity]]}
+        elif (value := plan.generator() if kind == "Generate" else value) is not None:
+            made = {"refs": refs(value), "expression": None if value.nodeName() == _COLUMN else value.sql()}
+        else:
+            made = {"refs": [] if kind in ("LocalRelation", "Range") else None}
+        return {"name": column.name(), **made}
+
+    deciding = expressions if kind in ("Filter", "Join", "Sort", "Generate") else None
+    deciding = _items(plan.groupingExpressions()) if kind == "Aggregate" else deciding
+    compared = map(refs, _equalities(expressions if kind == "Join" else []))
+    keys = [tuple(pair) for pair in compared if pair[0] < len(branches[0]) <= pair[-1]]
+    return {
+        "source": _source(plan) if kind == "LogicalRelation" else None,
+        "outputs": [output(index, column) for index, column in enumerate(_items(plan.output()))],
+        "condition": expressions[0].sql() if kind in ("Filter", "Join") and expressions else None,
+        "uses": [] if kind in _ROW_NEUTRAL else list(positions.values()) if deciding is None else refs(*deciding),
+        "join_keys": [{"left_ref": left, "right_ref": right} for left, right in keys],
+    }
+
+
+def _equalities(conditions: list) -> Iterator:
+    """The comparisons of two plain columns that all must hold."""
+    for term in conditions:
+        parts = _items(term.children())
+        if term.nodeName() == "And":
+            yield from _equalities(parts)
+        elif term.nodeName() in ("EqualTo", "EqualNullSafe") and {p.nodeName() for p in parts} == {_COLUMN}:
+            yield term
+
+
 def _details(kind: str, plan) -> dict:
     if kind == "Filter":
         return {"condition": plan.condition().sql()}

@@ -42,6 +42,11 @@ class Awkward:
             "delivery_log": self._with_copies([self._attempt(number) for number in range(400)]),
             "car_files": [self._car_file(number) for number in range(12)],
             "car_offers": self._with_copies([self._offer(number) for number in range(60)]),
+            "resolved_plans": self._with_copies([self._resolved(number) for number in range(120)]),
+            "change_reviews": [
+                {"capture_id": number, "reviewed_at": self._time(), "incident": self._flag()}
+                for number in range(-5, 300, 2)
+            ],
         }
 
     def plan(self, depth: int = 4) -> list[dict]:
@@ -110,6 +115,30 @@ class Awkward:
             "nodes": self.pick(broken) if self._rarely() else self.pick([common, self.plan(), self.plan()]),
         }
 
+    def _resolved(self, number: int) -> dict:
+        def position() -> int | None:
+            return self.pick([None, -1, 7]) if self._random.random() < 0.05 else self.pick([0, 0, 1, 1, 2])
+
+        def output() -> dict | None:
+            refs = self.pick([None, []]) if self._rarely() else [position() for _ in range(self.pick([1, 1, 2]))]
+            made = {"name": self.pick([None, "", *"aabbcd"]), "expression": self.pick([None, None, "f"]), "refs": refs}
+            return None if self._random.random() < 0.03 else made
+
+        def plan(depth: int) -> list[dict]:
+            kind = self.pick(["Project", "Join", "Join"] if depth else ["LogicalRelation"] * 5 + ["Range"])
+            key = {"left_ref": position(), "right_ref": self.pick([2, 3, 4, position()])}
+            return node(
+                kind,
+                *(plan(depth - 1) for _ in range({"Project": 1, "Join": 2}.get(kind, 0))),
+                source=self.pick(TABLES[:45]),
+                outputs=self.pick([None, []]) if self._random.random() < 0.04 else [output() for _ in range(3)],
+                uses=[position()] if self._rarely() else self.pick([None, []]),
+                join_keys=self.pick([None, [key], [None, key, key]]),
+            )
+
+        row = self._capture(number)
+        return row | {"target": self.pick(TABLES[:60]), "nodes": [] if self._rarely() else plan(self.pick([0, 1, 2]))}
+
     def _source(self, name: str) -> dict:
         columns = None if self._rarely() else self._some(NAMES + [None, ""], 6)
         return {"source_name": name, "restricted": self.pick([None, False, False, True]), "column_names": columns}

@@ -1,6 +1,17 @@
-from planloom.columns.lineage import copied_columns, upstream_columns
+from collections import Counter, defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
+from planloom.columns import jobs
+from planloom.columns.lineage import join_pairs
+from planloom.columns.origins import copied_columns
 from planloom.columns.register import column_usage
-from tests.support import capture, node, scan, table, tuples
+from planloom.columns.resolved import direct_origins
+from planloom.session import side_by_side
+from planloom.sources.live import capture_resolved
+from tests.awkward import Awkward
+from tests.support import capture, node, query, scan, table, tuples, write_tables
 
 
 def test_unions_pass_copies_on_by_position_or_by_name(spark):
@@ -17,6 +28,13 @@ def test_unions_pass_copies_on_by_position_or_by_name(spark):
     ]
 
 
+def test_a_plan_far_too_wide_for_a_search_per_column(spark):
+    names = [f"c{number}" for number in range(30_000)]
+    plan = node("Project", node("Filter", node("Project", scan("t", *names), columns=names[::-1])), columns=names)
+    found = copied_columns(table(spark, "plan_captures", [capture(1, "wide", plan)]))
+    assert found.where("output_name = origin_column AND output_name = 'c' || output_idx").count() == len(names)
+
+
 def test_only_mentions_above_a_scan_count_as_its_use(spark):
     plan = node("Union", node("Filter", scan("t", "a", "b"), condition="a = 'b'"), scan("u", "a"))
     register = table(spark, "source_tables", ({"source_name": name, "column_names": ["a", "b"]} for name in "tu"))
@@ -24,23 +42,164 @@ def test_only_mentions_above_a_scan_count_as_its_use(spark):
     assert tuples(usage) == [("t", "a", 1, 1, 0), ("t", "b", 1, 0, 0), ("u", "a", 1, 0, 0), ("u", "b", 0, 0, 0)]
 
 
-def test_columns_are_traced_through_joins_computations_and_flows(spark):
-    joined = node("Join", scan("orders", "id", "net"), node("SubqueryAlias", scan("taxes", "rate", "unused")))
-    prices = node("Project", joined, columns=["db.orders.id", "(orders.net * rate) AS gross", "'net' AS note"])
-    both = node("Union", scan("prices", "id", "gross"), node("LocalRelation", columns=["_1"]))
-    report = node("Project", node("Aggregate", both), columns=["`a view`.id AS key", "gross"])
-    counter = node("Project", scan("counts", "n"), columns=["(n + 1) AS n"])
-    plans = [capture(1, "price", prices, "prices"), capture(2, "report", report), capture(3, "loop", counter, "counts")]
-    found = upstream_columns(table(spark, "plan_captures", plans)).drop("output_idx")
-    assert tuples(found) == [
-        ("loop", "n", "counts", "n", 1, True),
-        ("price", "gross", "orders", "net", 1, True),
-        ("price", "gross", "taxes", "rate", 1, True),
-        ("price", "id", "orders", "id", 1, False),
-        ("report", "gross", "orders", "net", 2, True),
-        ("report", "gross", "prices", "gross", 1, False),
-        ("report", "gross", "taxes", "rate", 2, True),
-        ("report", "key", None, "_1", 1, False),
-        ("report", "key", "orders", "id", 2, False),
-        ("report", "key", "prices", "id", 1, False),
+def test_live_aggregates_joins_and_functions_are_traced_exactly(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).mkdir()
+    a, b = (spark.read.schema("k int, v int, d date, year int").parquet(f"{tmp_path}/{n}").alias(n) for n in "ab")
+    queries = {
+        "grouped": a.groupBy("k").agg(F.sum("v").alias("total")),
+        "joined": a.join(b, F.expr("a.k = b.year AND a.v < b.v")).select("a.v"),
+        "made": a.select(F.year("d").alias("y"), F.lit(1).alias("one")).union(b.select("year", "k")),
+        "mapped": a.mapInArrow(lambda batches: batches, "k int"),
+    }
+    rows = (capture_resolved(live, name).first().asDict(recursive=True) for name, live in queries.items())
+    plans = table(spark, "resolved_plans", rows)
+    found = direct_origins(plans).withColumn("origin_table", F.expr("right(origin_table, 1)"))
+    assert tuples(found.drop("target", "output_idx")) == [
+        ("grouped", "k", "a", "k", "exact", False),
+        ("grouped", "total", "a", "v", "exact", True),
+        ("joined", "v", "a", "v", "exact", False),
+        ("made", "one", None, None, "constant", True),
+        ("made", "one", "b", "k", "exact", False),
+        ("made", "y", "a", "d", "exact", True),
+        ("made", "y", "b", "year", "exact", False),
+        ("mapped", "k", None, None, "opaque", False),
+    ]
+    assert tuples(join_pairs(plans)) == [(f"file:{tmp_path}/a", "k", f"file:{tmp_path}/b", "year", 1, 1)]
+
+
+class Plan:
+    """A resolved plan, traced one path at a time. A column is its node and its place among that node's outputs."""
+
+    def __init__(self, row: dict):
+        self.domain, self.target, self.nodes, stack = row["domain"], row["target"], row["nodes"], []
+        for one in reversed(self.nodes):
+            one["outputs"] = [output or defaultdict(lambda: None) for output in one["outputs"] or []]
+            children = [stack.pop() for _ in range(one["num_children"])]
+            one["inputs"] = [(child, output) for child in children for output in child["outputs"]]
+            stack.append(one)
+        self.outputs = [(self.nodes[0], output) for output in self.nodes[0]["outputs"]]
+
+    @staticmethod
+    def inputs(holder: dict, positions: list | None) -> list[tuple]:
+        return [holder["inputs"][at] for at in positions or [] if at in range(len(holder["inputs"]))]
+
+    def ends(self, columns: list[tuple], cautious: bool = False) -> set[tuple]:
+        """``table, column, resolution, computed`` wherever a path from ``columns`` ends."""
+        found, seen, pending = set(), set(), [(*column, False) for column in columns]
+        while pending:
+            holder, output, computed = pending.pop()
+            computed |= output["expression"] is not None
+            if (id(output), computed) in seen:
+                continue
+            seen.add((id(output), computed))
+            below, origin = self.inputs(holder, output["refs"]), (holder["source"], output["name"])
+            if holder["kind"] == "LogicalRelation":
+                found.add((None, None, "opaque", computed) if None in origin else (*origin, "exact", computed))
+                continue
+            if output["refs"] is None or len(below) < len(output["refs"]):
+                found.add((None, None, "opaque", computed))
+                below = holder["inputs"] if cautious else below
+            elif not below:
+                found.add((None, None, "constant", computed))
+            pending += [(*column, computed) for column in below]
+        return found
+
+    def needs(self, columns: list[tuple]) -> set[tuple]:
+        return {end[:2] for end in self.ends(columns, cautious=True) if end[2] == "exact"}
+
+
+def current(rows: list[dict]) -> list[Plan]:
+    def is_tree(nodes: list | None) -> bool:
+        open_places = 1
+        for one in nodes or []:
+            if not open_places or not one or one["kind"] is None or one["num_children"] not in range(len(nodes)):
+                return False
+            open_places += one["num_children"] - 1
+        return not open_places
+
+    valid = (row for row in rows if row["domain"] is not None and is_tree(row["nodes"]))
+    newest = {row["domain"]: row for row in sorted(valid, key=lambda row: (row["captured_at"], row["capture_id"]))}
+    return list(map(Plan, newest.values()))
+
+
+def writers(plans: list[Plan]) -> dict[tuple, list]:
+    written = defaultdict(list)
+    for plan in plans:
+        for column in plan.outputs:
+            if None not in (key := (plan.target, column[1]["name"])):
+                written[key].append((plan, column))
+    return dict(written)
+
+
+def plain_lineage(plans: list[Plan]) -> list[tuple]:
+    onward = {key: [end for p, c in columns for end in p.ends([c])] for key, columns in writers(plans).items()}
+    rows = defaultdict(list)
+    for plan in plans:
+        for index, column in enumerate(plan.outputs):
+            level, seen, hops = plan.ends([column]), set(), 1
+            while level := level - seen:
+                seen |= level
+                further = set()
+                for *origin, resolution, computed in level:
+                    ends = onward.get(tuple(origin), []) if resolution == "exact" else []
+                    if hops == 1 or not ends:
+                        key = (plan.domain, index, column[1]["name"], *origin, resolution, not ends)
+                        rows[key].append((hops, computed))
+                    further |= {(*(e[:2] if e[2] == "exact" else origin), e[2], computed or e[3]) for e in ends}
+                level, hops = further, hops + 1
+    return [(*key, *map(min, zip(*ways))) for key, ways in rows.items()]
+
+
+def plain_liveness(plans: list[Plan]) -> list[tuple]:
+    written, readers = writers(plans), defaultdict(set)
+    for plan in plans:
+        for one in plan.nodes:
+            if one["kind"] == "LogicalRelation" and one["source"] is not None:
+                readers[one["source"]].add(plan.domain)
+    feeding = [plan for plan in plans if readers[plan.target] - {plan.domain}]
+
+    def with_upstream(needed: list[set]) -> set:
+        alive, level = set(), set().union(*needed)
+        while level := level - alive:
+            alive |= level
+            level = {need for key in level for plan, column in written.get(key, []) for need in plan.needs([column])}
+        return alive
+
+    steering = with_upstream([p.needs([c for one in p.nodes for c in p.inputs(one, one["uses"])]) for p in plans])
+    carried = with_upstream([plan.needs(plan.outputs) for plan in plans if plan not in feeding])
+    states = dict.fromkeys(steering, "steering") | dict.fromkeys(carried, "carried")
+    return [
+        (plan.domain, index, output["name"], plan.target, states.get((plan.target, output["name"]), "dead"))
+        for plan in feeding
+        for index, (_, output) in enumerate(plan.outputs)
     ]
+
+
+def plain_join_pairs(plans: list[Plan]) -> list[tuple]:
+    joins = defaultdict(set)
+    for plan in plans:
+        for pos, one in enumerate(plan.nodes):
+            for key in filter(None, one["kind"] == "Join" and one["join_keys"] or []):
+                sides = (plan.ends(plan.inputs(one, [at])) for at in key.values())
+                left, right = ([end[:2] for end in ends if end[2:] == ("exact", False)] for ends in sides)
+                for a in left:
+                    for b in right:
+                        joins[*min(a, b), *max(a, b)].add((plan.domain, pos))
+    return [(*pair, len(found), len({domain for domain, _ in found})) for pair, found in joins.items()]
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_jobs_on_resolved_plans_agree_with_plain_walks(spark, data_root, tmp_path, data):
+    folder = str(data_root / "sf0.01") if data == "sample" else write_tables(tmp_path, Awkward(seed=2).tables())
+    plans = current(query(folder, "FROM resolved_plans").to_pylist())
+    checks = {
+        jobs.column_lineage_full: plain_lineage,
+        jobs.column_liveness: plain_liveness,
+        jobs.column_join_pairs: plain_join_pairs,
+    }
+    results = side_by_side(spark, *(lambda job=job: job(spark, folder).collect() for job in checks))
+    for rows, plain in zip(results, checks.values()):
+        found, expected = Counter(map(tuple, rows)), Counter(plain(plans))
+        assert expected and (list(found - expected)[:3], list(expected - found)[:3]) == ([], []), plain.__name__
+    assert {row[:2] for row in results[0]} == {(p.domain, index) for p in plans for index in range(len(p.outputs))}

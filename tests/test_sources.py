@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,18 @@ def test_a_capture_names_its_sources_and_runs_nothing(spark, tmp_path):
     assert [node.source for node in row.nodes if node.source] == ["default.captured_table", f"file:{tmp_path}/files"]
 
 
+def test_a_folder_has_one_name_as_target_and_as_source(spark, tmp_path):
+    row = capture(spark.read.schema("id int").parquet(str(tmp_path)), "d", target=f"{tmp_path}/").first()
+    assert row.target == row.nodes[0].source
+
+
+def test_the_run_time_is_a_setting(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.planloom.runAt", "2026-01-02T05:00+02:00")
+    stamped = cars.project_run_timestamp(session, str(data_root / "sf0.001"))
+    assert stamped.first().processedDDTM == datetime(2026, 1, 2, 3)
+
+
 def test_type_documents_are_read_from_whole_files(spark, tmp_path):
     bundles = list(own_bundles().values())
     (tmp_path / "own.json").write_text(json.dumps(bundles, indent=2))
