@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planloom.flows import reach, structure, tables
 from planloom.flows.criticality import criticality
+from planloom.flows.incidents import tainted_runs
 from planloom.flows.similarity import similar_flows
 from planloom.plans.captures import read_current_plans
 from planloom.sources.tables import read_table
@@ -27,7 +28,12 @@ def flow_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_input_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for each run which earlier runs had written the tables that it read."""
-    return tables.input_versions(read_table(spark, sf_dir, "plan_captures"))
+    return tables.run_inputs(tables.runs_of(read_table(spark, sf_dir, "plan_captures")))
+
+
+def incident_tainted_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Follow confirmed incidents to every run that consumed their data, and say which must run again."""
+    return tainted_runs(read_table(spark, sf_dir, "plan_captures"), read_table(spark, sf_dir, "change_reviews"))
 
 
 def flow_upstream(spark: SparkSession, sf_dir: str) -> DataFrame:

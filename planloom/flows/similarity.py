@@ -1,26 +1,30 @@
 """Near copies among flows, by the Jaccard similarity of their expressions, conditions and sources.
 
-Every flow that has a partner gets one, without flows being compared pair by pair:
+A flow needs only one partner, so flows aren't compared pair by pair. The steps are the same at every size:
 
 1. A feature that only one flow has can't be shared, so only the number of those matters. Flows with too many
    drop out, and flows that agree in everything else collapse into one *profile*.
-2. Two similar profiles must meet among the rarest features of both, so only those are indexed.
-3. While the index is crowded, each profile is tried against one random anchor per indexed feature. That settles
-   large families of near copies at a cost proportional to their size.
-4. Only the profiles that are still without a partner search the index in full.
+2. Profiles meet in the buckets of a banded MinHash. A pair at a similarity of 0.8 shares no bucket once in 1,500
+   times, a pair at 0.3 shares one once in 400 times, and every pair that is named has been verified exactly.
+3. Each profile is tried against the anchor of each of its buckets. That settles large families of near copies at a
+   cost proportional to their size.
+4. The profiles that are still without a partner are tried against all others in their buckets.
 """
 
 from fractions import Fraction
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.operators.rows import latest_by, skew_join
+from planloom.operators.rows import explode_once, latest_by, skew_join
+from planloom.session import ship_with_tasks
 from planloom.storage.scratch import Scratch
 
-# The index is crowded if a full search would meet more than this many entries for each one that it has.
-_CROWDED = 10
+ship_with_tasks(__name__)
+
+BANDS, ROWS_PER_BAND = 40, 8
 
 _TEXTS = """
     flatten(array_compact(filter(nodes, node -> node.kind = 'Project').columns))
@@ -42,16 +46,31 @@ def _shareable(features: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("domain", "size")
         .agg(F.expr("sort_array(collect_list(struct(holders, feature))).feature AS shared"))
         .where(_at_least("size(shared)", "size", threshold))
-        .selectExpr("*", "unhex(sha2(to_json(struct(size, shared)), 256)) AS profile")
+        .selectExpr("*", "unhex(md5(to_json(struct(size, shared)))) AS profile")
     )
 
 
-def _index(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The features that can be the rarest one shared with a partner, with how many are ``left`` from there."""
-    listed = profiles.selectExpr("profile", "size", "size(shared) AS total", "posexplode(shared) AS (at, feature)")
-    return listed.selectExpr("feature", "profile", "size", "total - at AS left").where(
-        _at_least("left", "size", threshold)
-    )
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The finaliser of the SplitMix64 generator."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
+def buckets(profiles: DataFrame) -> DataFrame:
+    """``profile, bucket`` for each band of the MinHash of a profile's ``shared`` features."""
+
+    @F.arrow_udf("array<bigint>")
+    def band_hashes(lists: pa.Array) -> pa.Array:
+        features, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
+        starts, bands = np.cumsum(sizes) - sizes, np.zeros((BANDS, len(lists)), np.uint64)
+        for number, seed in enumerate(_scrambled(np.arange(BANDS * ROWS_PER_BAND, dtype=np.uint64))):
+            minima = np.minimum.reduceat(_scrambled(features ^ seed), starts)
+            bands[number % BANDS] = _scrambled(bands[number % BANDS] + minima)
+        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * BANDS, bands.T.ravel().view(np.int64))
+
+    banded = profiles.select("profile", band_hashes("shared").alias("bands"))
+    return explode_once(banded, "bands", "band", "bucket").drop("band")
 
 
 def _other(rows: DataFrame, *kept: str) -> DataFrame:
@@ -71,37 +90,25 @@ def _verified(candidates: DataFrame, profiles: DataFrame, threshold: Fraction) -
     return latest_by(matches, ["profile"], ["similarity", "other_first"])
 
 
-def _search_size(searching: DataFrame, index: DataFrame) -> float:
-    """How many pairs of entries a full search would meet, found without forming them."""
-    ours, theirs = (entries.groupBy("feature").count() for entries in (searching, index))
-    return ours.join(_other(theirs, "feature"), "feature").selectExpr("sum(1D * count * other_count)").first()[0] or 0
-
-
 def _partners(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row of ``_verified`` for each profile that has any partner."""
+    """One row of ``_verified`` for each profile that has a partner in itself or in one of its buckets."""
     scratch = Scratch(profiles.sparkSession, "partners")
-    searching = index = _index(profiles, threshold)
-    affordable, size_before, settled = _CROWDED * index.count(), float("inf"), None
-    for seed in count():
-        size = _search_size(searching, index)
-        if size <= affordable or size > 0.95 * size_before:
-            break
-        anchors = searching.groupBy("feature").agg(F.expr(f"min_by(profile, xxhash64({seed}, profile)) AS anchor"))
-        tries = skew_join(searching, anchors, ["feature"]).selectExpr(
-            "profile", "explode(array(profile, anchor)) AS other_profile"
-        )
-        settled = scratch.together(scratch.save(_verified(tries, profiles, threshold)).schema)
-        searching, size_before = index.join(settled, "profile", "left_anti"), size
-
-    overlap = "least(left, other_left)"
-    candidates = skew_join(searching, _other(index, "feature"), ["feature"])
-    promising = candidates.where(_at_least(overlap, f"size + other_size - {overlap}", threshold))
-    found = _verified(promising, profiles, threshold)
-    return found if settled is None else found.unionByName(settled)
+    index = scratch.save(buckets(profiles))
+    anchor = F.expr("min_by(profile, xxhash64(bucket, profile)) AS other_profile")
+    anchors = index.groupBy("bucket").agg(anchor, F.count("*").alias("members")).where("members > 1")
+    index = scratch.save(skew_join(index, anchors.drop("members"), ["bucket"]))
+    themselves = profiles.where("first <> last").selectExpr("profile", "profile AS other_profile")
+    settled = scratch.save(_verified(index.drop("bucket").unionByName(themselves), profiles, threshold))
+    searching = index.select("bucket", "profile").join(settled, "profile", "left_anti")
+    candidates = skew_join(searching, index.selectExpr("bucket", "profile AS other_profile"), ["bucket"])
+    return settled.unionByName(_verified(candidates, profiles, threshold))
 
 
 def similar_flows(plans: DataFrame, min_similarity: float = 0.8, min_features: int = 5) -> DataFrame:
-    """``domain, similar_domain, similarity`` for each current plan that has a near copy."""
+    """``domain, similar_domain, similarity`` for each current plan that has a near copy.
+
+    The bands suit a ``min_similarity`` of 0.7 or more; below that, a good share of the partners is missed.
+    """
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     scratch = Scratch(plans.sparkSession, "similarity")
     features = plans.selectExpr(

@@ -78,10 +78,14 @@ def links(plans: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def input_versions(captures: DataFrame) -> DataFrame:
-    """For each run and table that it read, the last earlier run to write the table, and how long before."""
+def runs_of(captures: DataFrame) -> DataFrame:
+    """Each valid capture once, with its ``domain``, ``target`` and distinct ``sources``, as a scratch table."""
     runs = valid_captures(captures, ["source"]).selectExpr(*CAPTURE_ORDER, "domain", "target", _SOURCES)
-    runs = saved(runs.distinct(), "runs")
+    return saved(runs.distinct(), "runs")
+
+
+def run_inputs(runs: DataFrame) -> DataFrame:
+    """For each run and table that it read, the last earlier run to write the table, and how long before."""
     scans = runs.selectExpr(*CAPTURE_ORDER, "explode(sources) AS source")
     writes = runs.where("target IS NOT NULL").selectExpr("target AS source", *CAPTURE_ORDER, "domain")
     return asof_join(scans, writes, ["source"], "captured_at", CAPTURE_ORDER, "last_before").selectExpr(

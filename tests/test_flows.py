@@ -110,13 +110,32 @@ def test_near_copies_among_crowded_families(spark):
     assert_all_partners_found(similar_flows(table(spark, "plan_captures", plans)), plans)
 
 
-def test_large_families_are_settled_before_any_search(spark, monkeypatch):
-    sizes, measure = [], similarity._search_size
-    monkeypatch.setattr(similarity, "_search_size", lambda *entries: sizes.append(measure(*entries)) or sizes[-1])
+def flows_with(spark, count: int, columns: str):
+    step = f"struct('Project' AS kind, {columns} AS columns, '' AS condition, string(NULL) AS source)"
+    return spark.range(count).selectExpr("string(id) AS domain", f"array({step}) AS nodes")
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of different profiles each step of the search has verified."""
+    counts, verify = [], similarity._verified
+
+    def count_and_verify(candidates, *arguments):
+        counts.append(candidates.where("profile <> other_profile").count())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(similarity, "_verified", count_and_verify)
+    return counts
+
+
+def test_large_families_are_settled_before_any_search(spark, compared):
     # Each flow has its family's columns and two that it shares with one neighbour each, so no two collapse.
     columns = "transform(sequence(1, 20), n -> concat(id div 5000, ':', n)) || array(string(id), string(id + 1))"
-    step = f"struct('Project' AS kind, {columns} AS columns, '' AS condition, string(NULL) AS source)"
-    plans = spark.range(15_000).selectExpr("string(id) AS domain", f"array({step}) AS nodes")
-    assert similar_flows(plans).count() == 15_000
-    assert sizes[0] > 3 * 5000**2
-    assert sizes[-1] < 100 * 15_000
+    assert similar_flows(flows_with(spark, 15_000, columns)).count() == 15_000
+    assert compared[0] <= similarity.BANDS * 15_000 and compared[1] == 0
+
+
+def test_flows_that_only_draw_on_the_same_few_columns_rarely_meet(spark, compared):
+    ten_of_sixty = "slice(sort_array(transform(sequence(1, 60), n -> struct(hash(id, n), string(n) AS c))), 1, 10).c"
+    similar_flows(flows_with(spark, 8000, ten_of_sixty))
+    assert sum(compared) < 4 * 8000
