@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.catalog import checks, contents, repair
+from planloom.catalog import checks, contents, recovery, repair
 from planloom.plans.captures import read_current_plans
 from planloom.sources.batches import split_at
-from planloom.sources.tables import read_for_parsing
+from planloom.sources.tables import read_table
 from planloom.storage.folders import table_folder
 from planloom.typedefs.hierarchy import current_types
 
 
 def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_for_parsing(spark, sf_dir, "catalog_requests")
+    return read_table(spark, sf_dir, "catalog_requests")
 
 
 def catalog_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def catalog_dangling_references(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_type_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check every entity post against the current type definitions."""
-    types = current_types(read_for_parsing(spark, sf_dir, "typedef_docs"), ["attributes"])
+    types = current_types(read_table(spark, sf_dir, "typedef_docs"), ["attributes"])
     return checks.type_violations(_requests(spark, sf_dir), types)
 
 
@@ -63,6 +63,13 @@ def catalog_output_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return contents.output_distances(_requests(spark, sf_dir))
 
 
+def catalog_recover_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild each old run's plan from its process bodies, and tell which runs can't be rebuilt."""
+    runs = recovery.recover_plans(_requests(spark, sf_dir), table_folder(spark, "recovered"))
+    shape = "array_join(transform(nodes, node -> concat(node.kind, ':', node.num_children)), ',') AS shape"
+    return runs.selectExpr("run_id", "node_count", "reason IS NULL AS recovered", shape)
+
+
 def approx_catalog_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate how many entities were posted each day, and how large the catalog has become."""
     return contents.daily_growth(_requests(spark, sf_dir))
