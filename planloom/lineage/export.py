@@ -12,7 +12,7 @@ from planloom.plans.captures import current_plans
 from planloom.plans.ingest import set_rejects_aside
 from planloom.plans.nodes import plan_columns
 from planloom.session import side_by_side
-from planloom.storage.tables import replace_table
+from planloom.storage.tables import refresh_table
 
 
 class Phase(IntEnum):
@@ -116,12 +116,13 @@ def changed_requests(published: DataFrame, arrived: DataFrame, style: Style = LO
 def export_files(captures: DataFrame, path: str, style: Style = LOSSLESS, compression: str = "none") -> DataFrame:
     """Write the requests of all current plans as JSON files, one folder per phase, and read them back.
 
-    They replace what ``<path>/requests`` held. Invalid captures are listed in ``<path>/rejects``.
+    They replace what ``<path>/requests`` held, and a run that changes nothing writes nothing. Invalid captures are
+    listed in ``<path>/rejects``.
     """
     requests = plan_requests(current_plans(captures), style)
     _, written = side_by_side(
         captures.sparkSession,
         lambda: set_rejects_aside(captures, f"{path}/rejects"),
-        lambda: replace_table(requests, f"{path}/requests", "json", ["phase"], compression=compression),
+        lambda: refresh_table(requests, f"{path}/requests", "json", ["phase"], compression=compression),
     )
     return written

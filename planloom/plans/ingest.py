@@ -8,7 +8,7 @@ from planloom.session import side_by_side
 from planloom.sources.files import json_line
 from planloom.sources.tables import NODE, SCHEMAS
 from planloom.storage.scratch import cached
-from planloom.storage.tables import KeyedTable, replace_table
+from planloom.storage.tables import KeyedTable, refresh_table
 
 _UNREADABLE = "unreadable_line"
 
@@ -21,7 +21,7 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
 
 def set_rejects_aside(captures: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by the list of invalid captures, for a job that goes on without them."""
-    return replace_table(rejected_captures(captures), path)
+    return refresh_table(rejected_captures(captures), path)
 
 
 def _is_readable(captures: DataFrame) -> Column:

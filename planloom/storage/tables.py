@@ -68,6 +68,19 @@ def replace_table(
     return spark.read.format(file_format).schema(rows.schema).load(folder).select(*rows.columns)
 
 
+def refresh_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
+    """Like ``replace_table``, but nothing is written if the table holds these very rows already."""
+    spark = rows.sparkSession
+    if live := WriteLog(spark, path).live():
+        stored = spark.read.format(file_format).schema(rows.schema).load(live[0].folder.path).select(*rows.columns)
+        checksum = ("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28)))")
+        if stored.selectExpr(*checksum).first() == rows.selectExpr(*checksum).first():
+            return stored
+    return replace_table(rows, path, file_format, partition_by, **options)
+
+
 def open_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The present content of a table that ``replace_table`` writes."""
     live = WriteLog(spark, path).live()

@@ -9,6 +9,7 @@ from planloom.plans.captures import newer_plans, with_reason
 from planloom.plans.history import plan_fingerprints
 from planloom.plans.ingest import Quarantine, arrived_plans
 from planloom.session import side_by_side
+from planloom.storage.scratch import cached
 from planloom.storage.tables import KeyedTable
 from planloom.streaming.upserts import for_each_batch, once
 
@@ -49,30 +50,30 @@ def distinct_plans(captures: DataFrame, horizon: str | None = None) -> DataFrame
 class ContinuousExport:
     """A table of catalog requests that follows each domain's newest plan.
 
-    The table is keyed by domain, so a newer plan replaces all of its requests in one step, and it is the job's
-    only state. Unusable captures go to ``<path>/quarantine``.
+    The table is keyed by domain, so a newer plan replaces all of its requests in one step. A batch never reads
+    it, only a narrow table of each domain's capture. Unusable captures go to ``<path>/quarantine``.
     """
 
-    _SCHEMA = """
-        domain string, captured_at timestamp_ntz, capture_id bigint, seq int, phase int, endpoint string,
-        request_key string, body string
-    """
+    _CAPTURE = "domain string, captured_at timestamp_ntz, capture_id bigint"
+    _SCHEMA = f"{_CAPTURE}, seq int, phase int, endpoint string, request_key string, body string"
 
     def __init__(self, captures: DataFrame, path: str, style: Style = LOSSLESS):
         self._style = style
         self._table = KeyedTable(captures.sparkSession, f"{path}/requests", self._SCHEMA, ["domain"])
+        self._exported = KeyedTable(captures.sparkSession, f"{path}/exported", self._CAPTURE, ["domain"])
         self.quarantine = Quarantine(captures.sparkSession, f"{path}/quarantine")
         self.writer = for_each_batch(captures, path, self.merge)
 
     def merge(self, captures: DataFrame) -> None:
-        """Apply one batch of captures."""
-        exported = self._table.read().where("seq IS NULL OR seq = 0")
-        renewed = newer_plans(arrived_plans(captures), exported)
-        side_by_side(
-            captures.sparkSession,
-            lambda: self.quarantine.take_from(captures),
-            lambda: self._table.upsert(requests_or_placeholder(renewed, self._style)),
-        )
+        """Apply one batch of captures. A domain is noted last, so a batch that fails halfway is redone in full."""
+        with cached(captures) as batch:
+            renewed = newer_plans(arrived_plans(batch), self._exported.read(matching=batch.select("domain")))
+            _, written = side_by_side(
+                batch.sparkSession,
+                lambda: self.quarantine.take_from(batch),
+                lambda: self._table.upsert(requests_or_placeholder(renewed, self._style)),
+            )
+        self._exported.upsert(written.where("seq IS NULL OR seq = 0"))
 
     def read(self) -> DataFrame:
         """One row per request, with the capture that it comes from."""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planloom.catalog.posts import parse_requests
+from planloom.functions.times import time_literal
 from planloom.operators.rows import skew_join
-from planloom.storage.scratch import cached
-from planloom.storage.tables import KeyedTable
+from planloom.storage.scratch import Scratch
+from planloom.storage.tables import DELETED, KeyedTable
 from planloom.streaming.upserts import for_each_batch
 
 _KEYS = ["type_name", "end1", "end2"]
@@ -19,14 +20,16 @@ _RELATIONSHIP_SCHEMA = (
 class RelationshipTracker:
     """A table of relationships, each ``waiting`` until both of its ends are posted and ``linked`` after.
 
-    The stream keeps the earliest post of each entity and relationship. A batch rewrites the relationships
-    that it posts, and those with an end that it posts.
+    The stream keeps the earliest post of each entity and relationship. A batch rewrites the relationships that it
+    posts and the waiting ones, which are also kept apart, with an end that it posts. Linked ones are read only when a
+    late post moves an entity's time back, and then only those that were linked after it.
     """
 
     def __init__(self, requests: DataFrame, path: str):
         spark = requests.sparkSession
         self._entities = KeyedTable(spark, f"{path}/entities", _ENTITY_SCHEMA, ["qualified_name"])
         self._relationships = KeyedTable(spark, f"{path}/relationships", _RELATIONSHIP_SCHEMA, _KEYS)
+        self._waiting = KeyedTable(spark, f"{path}/waiting", _RELATIONSHIP_SCHEMA, _KEYS)
         posts = parse_requests(requests.where("endpoint IN ('entity', 'relationship')")).where("reason IS NULL")
         firsts = posts.groupBy(
             "qualified_name", F.expr("IF(endpoint = 'entity', NULL, type_name) AS type_name"), "end1", "end2"
@@ -37,20 +40,39 @@ class RelationshipTracker:
         return self._relationships.read()
 
     def _merge(self, firsts: DataFrame) -> None:
-        with cached(firsts) as batch:
-            posted = self._entities.upsert(batch.where("qualified_name IS NOT NULL"))
-            touched = skew_join(_by_end(self.read()), posted, ["qualified_name"], "left_semi")
-            affected = touched.unionByName(batch.where("qualified_name IS NULL"))
-            self._relationships.upsert(_judged(affected, self._entities.read()))
+        """The entities are stored last, so a batch that fails halfway finds the same news again."""
+        with Scratch(firsts.sparkSession, "batch") as scratch:
+            batch = scratch.save(firsts)
+            news = scratch.save(self._earlier_than_known(batch.where("qualified_name IS NOT NULL")))
+            touched = skew_join(_by_end(self._waiting.read()), news, ["qualified_name"], "left_semi")
+            moved = news.where("known_at IS NOT NULL")
+            if earliest := moved.agg(F.min("first_queued_at")).first()[0]:
+                linked = _by_end(self.read().where(f"linked_at > {time_literal(earliest)}"))
+                touched = touched.unionByName(skew_join(linked, moved, ["qualified_name"], "left_semi"))
+            affected = scratch.save(touched.unionByName(batch.where("qualified_name IS NULL")))
+            ends = self._entities.read(matching=_by_end(affected).select("qualified_name"))
+            ends = ends.unionByName(news.drop("known_at")).groupBy("qualified_name")
+            posts = ends.agg(F.min("first_queued_at").alias("posted_at"))
+            judged = self._relationships.upsert(_judged(affected, posts))
+            released = judged.where("state = 'linked'").join(self._waiting.read(), _KEYS, "left_semi")
+            changes = judged.where("state = 'waiting'").unionByName(released)
+            self._waiting.upsert(changes.withColumn(DELETED, F.col("state") == "linked"))
+            self._entities.upsert(news)
+
+    def _earlier_than_known(self, posted: DataFrame) -> DataFrame:
+        """The entities whose first post is news, with the time ``known_at`` that was stored for them, if any."""
+        known = self._entities.read(matching=posted.select("qualified_name"))
+        known = known.withColumnRenamed("first_queued_at", "known_at")
+        compared = posted.select("qualified_name", "first_queued_at").join(known, "qualified_name", "left")
+        return compared.where("known_at IS NULL OR first_queued_at < known_at")
 
 
 def _by_end(relationships: DataFrame) -> DataFrame:
     return relationships.selectExpr(*_KEYS, "first_queued_at", "explode(array(end1, end2)) AS qualified_name")
 
 
-def _judged(relationships: DataFrame, entities: DataFrame) -> DataFrame:
-    """Each of the relationships once, with the state that the posted entities give it."""
-    posts = entities.withColumnRenamed("first_queued_at", "posted_at")
+def _judged(relationships: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each of the relationships once, with the state that ``posts`` (``qualified_name, posted_at``) give it."""
     both_posted = "every(posted_at IS NOT NULL)"
     return (
         skew_join(_by_end(relationships), posts, ["qualified_name"], "left")

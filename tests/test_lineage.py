@@ -101,6 +101,7 @@ def test_a_job_keeps_its_tables_from_run_to_run_if_asked(spark, data_root, tmp_p
     session.conf.set("spark.planloom.tables.dir", str(tmp_path))
     counts = [jobs.export_requests(session, str(data_root / "sf0.001")).count() for _ in range(2)]
     assert counts == [open_table(spark, f"{tmp_path}/export/requests", "json").count()] * 2
+    assert spark.read.text(f"{tmp_path}/export/requests", recursiveFileLookup=True).count() == counts[0]
 
 
 def test_changed_requests_turn_the_old_export_into_the_new_one(spark):

@@ -7,9 +7,12 @@ from planloom.sources.tables import SCHEMAS
 from planloom.storage.tables import KeyedTable
 from planloom.streaming import captures, deliveries
 from planloom.streaming.relationships import RelationshipTracker
+from planloom.streaming.replay import Replay
 from planloom.streaming.upserts import StreamTable
 from tests.support import at, attempt, capture, entity_body, node, relationship_body, request, scan, table, tuples
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Inbox:
     def __init__(self, spark, folder, name: str):
@@ -76,6 +79,32 @@ def test_a_relationship_waits_for_both_of_its_ends(spark, tmp_path):
     assert tuples(catch_up(tracker), "state", "linked_at") == [("linked", at(minutes=5))]
 
 
+def test_a_batch_reads_neither_the_stored_requests_nor_the_linked_relationships(spark, tmp_path, monkeypatch):
+    read, scan_writes = set(), KeyedTable._scan
+
+    def note_and_scan(self, writes):
+        read.update(write.folder.path.split("/")[-2] for write in writes)
+        return scan_writes(self, writes)
+
+    monkeypatch.setattr(KeyedTable, "_scan", note_and_scan)
+    plans, queue = Inbox(spark, tmp_path, "plan_captures"), Inbox(spark, tmp_path, "catalog_requests")
+    jobs = captures.ContinuousExport(plans.stream, f"{tmp_path}/a"), RelationshipTracker(queue.stream, f"{tmp_path}/b")
+    for n in (1, 2):
+        plans.put(capture(n, "d", scan()))
+        queue.put(request(n, entity_body("a")), request(9, relationship_body("a", "a" * n), endpoint="relationship"))
+        for running in [job.writer.trigger(availableNow=True).start() for job in jobs]:
+            running.awaitTermination()
+    assert read == {"exported", "entities", "waiting"}
+
+
+def test_a_replay_leaves_the_session_alone(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "set", lambda *setting: pytest.fail(f"Changed {setting[1:]}"))
+    replay, seen = Replay(spark, batches=1), []
+    stream = replay.stream(table(spark, "delivery_log", [attempt(1, 1, 200)]), "sent_at")
+    replay.run(stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.sparkSession.conf.get(PARTITIONS))))
+    assert seen == [spark.conf.get(PARTITIONS)]
+
+
 def test_late_attempts_join_and_undo_outages(spark, tmp_path):
     def burst(first_id: int, count: int, status: int | None, minute: int) -> list[dict]:
         return [attempt(first_id + n, 1, status, sent_at=at(minutes=minute)) for n in range(count)]
