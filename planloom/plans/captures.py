@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planloom.operators.rows import latest_by
-from planloom.sources.tables import read_table
+from planloom.sources.tables import NODE, read_table
+from planloom.storage.folders import Folder
+from planloom.storage.tables import KeyedTable
 
 # The kinds of node that the catalog has a type of its own for.
 SUPPORTED_KINDS = ("Project", "Filter", "Union", "LocalRelation", "LogicalRelation")
@@ -18,6 +20,7 @@ RELATION_KINDS = ("LocalRelation", "LogicalRelation")
 
 DETAILS = ("columns", "condition", "by_name", "allow_missing", "source")
 CAPTURE_ORDER = ("captured_at", "capture_id")
+STORE_SETTING = "spark.planloom.planStore.dir"
 
 # Reading a node fills one open place in the tree and opens one per child. A tree ends with none open.
 _FAULT = """
@@ -72,9 +75,22 @@ def current_plans(captures: DataFrame, details: Sequence[str] = DETAILS) -> Data
     return latest_by(plans, ["domain"], CAPTURE_ORDER)
 
 
+def plan_table(spark: SparkSession, store: str) -> KeyedTable:
+    """The current plans in the folder of an ``ingest.PlanStore``."""
+    schema = f"domain string, capture_id bigint, captured_at timestamp_ntz, target string, nodes array<{NODE}>"
+    return KeyedTable(spark, f"{store}/plans", schema, ["domain"])
+
+
 def read_current_plans(spark: SparkSession, folder: str, details: Sequence[str] = DETAILS) -> DataFrame:
-    """``current_plans`` of the captures in a folder of input tables."""
-    return current_plans(read_table(spark, folder, "plan_captures"), details)
+    """``current_plans`` of the captures in a folder of input tables.
+
+    If the session names a plan store in ``STORE_SETTING``, they come from there, and the history isn't read at all.
+    """
+    if not (store := spark.conf.get(STORE_SETTING, None)):
+        return current_plans(read_table(spark, folder, "plan_captures"), details)
+    if not Folder(spark, f"{store}/plans").exists():
+        raise FileNotFoundError(f"{STORE_SETTING} names {store}, which holds no plans.")
+    return with_details(plan_table(spark, store).read(), details)
 
 
 def newer_plans(plans: DataFrame, stored: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def plan_versions(captures: DataFrame) -> DataFrame:
         "next.captured_at AS valid_to",
         "captures_after - coalesce(next.captures_after, -1) AS captures",
     )
-    return _with_nodes(versions, captures, "first_capture_id").select(*versions.columns, "nodes").distinct()
+    with_nodes = _with_nodes(versions, captures, "first_capture_id").select(*versions.columns, "nodes")
+    return with_nodes.dropDuplicates(["first_capture_id"])
 
 
 def plans_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
@@ -89,12 +90,15 @@ def plans_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
 
 
 def frequent_conditions(captures: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The conditions that account for at least one in ``one_in`` of all filters ever run, with exact counts."""
+    """The conditions that account for at least one in ``one_in`` of all filters ever run, with exact counts.
+
+    Digests are counted. At most ``one_in`` of them can be frequent, and only their texts are fetched.
+    """
     conditions = "array_compact(filter(nodes, node -> node.kind = 'Filter').condition) AS conditions"
-    runs = valid_captures(captures, ["condition"]).selectExpr("capture_id", conditions).distinct()
-    counts = (
-        explode_once(runs, "conditions", "ordinal", "condition")
-        .groupBy("condition")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    return counts.where(F.col("occurrences") * one_in >= counts.select(F.sum("occurrences")).scalar())
+    runs = valid_captures(captures, ["condition"]).selectExpr("capture_id", conditions)
+    digests = runs.selectExpr("capture_id", "transform(conditions, text -> unhex(md5(text))) AS digests").distinct()
+    counts = explode_once(digests, "digests", "at", "digest").groupBy("digest").agg(F.count("*").alias("occurrences"))
+    is_frequent = F.col("occurrences") * one_in >= counts.select(F.sum("occurrences")).scalar()
+    texts = explode_once(runs, "conditions", "at", "condition").withColumn("digest", F.unhex(F.md5("condition")))
+    frequent = skew_join(texts, saved(counts.where(is_frequent), "frequent"), ["digest"])
+    return frequent.select("condition", "occurrences").distinct()

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planloom.plans.captures import current_plans, newer_plans, rejected_captures, with_reason
+from planloom.plans.captures import current_plans, newer_plans, plan_table, rejected_captures, with_reason
 from planloom.session import side_by_side
 from planloom.sources.files import json_line
-from planloom.sources.tables import NODE, SCHEMAS
+from planloom.sources.tables import SCHEMAS
 from planloom.storage.scratch import cached
 from planloom.storage.tables import KeyedTable, refresh_table
 
@@ -59,10 +59,8 @@ class Quarantine:
 class PlanStore:
     """Each domain's newest valid plan, in ``<path>/plans``, and the rejects, in ``<path>/quarantine``."""
 
-    _SCHEMA = f"domain string, capture_id bigint, captured_at timestamp_ntz, target string, nodes array<{NODE}>"
-
     def __init__(self, spark: SparkSession, path: str):
-        self.plans = KeyedTable(spark, f"{path}/plans", self._SCHEMA, ["domain"])
+        self.plans = plan_table(spark, path)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
     def load(self, captures: DataFrame) -> None:

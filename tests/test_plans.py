@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from planloom.plans.captures import current_plans, rejected_captures
+from planloom.plans.captures import STORE_SETTING, current_plans, read_current_plans, rejected_captures
 from planloom.plans.history import plan_versions, plans_as_of
 from planloom.plans.ingest import PlanStore, read_capture_files
 from planloom.plans.nodes import mask_plans, node_rows, placed_nodes
@@ -140,3 +140,13 @@ def test_ingestion_ignores_order_and_repeats(spark, tmp_path, order):
         (3, "null_domain"),
         (5, "missing_nodes"),
     ]
+
+
+def test_jobs_can_read_the_plan_store_instead_of_the_history(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(STORE_SETTING, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_current_plans(session, "unused")
+    captures = table(spark, "plan_captures", [capture(1, "d", scan("old")), capture(2, "d", scan("new"))])
+    PlanStore(spark, str(tmp_path)).load(captures)
+    assert tuples(read_current_plans(session, "unused", ["source"])) == tuples(current_plans(captures, ["source"]))
