@@ -77,6 +77,10 @@ def test_odd_rows_and_near_copies(spark):
     assert len({value for _, value, group in found if group == 10}) > 1
 
 
+def test_an_empty_table(spark):
+    assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
 def test_job_against_brute_force(spark, data_root):
     expected = brute_force(sample_texts(data_root / "sf0.001").items())
     assert tuples(jobs.simhash_groups(spark, str(data_root / "sf0.001"))) == [
