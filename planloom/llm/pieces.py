@@ -123,7 +123,7 @@ class Backend:
     def agrees(self, texts: pa.Array, lists: pa.ListArray) -> pa.Array:
         """For each text, whether the ``sentencepiece`` library gives it the ids in ``lists``."""
         verdicts = []
-        for part in text_slices(texts, _IDS_AT_ONCE):
+        for part in text_slices(texts, _LIBRARY_BYTES):
             expected = self._original.encode(texts[part].fill_null("").to_pylist(), num_threads=1)
             verdicts += [ids.is_valid and np.array_equal(ids.values, row) for ids, row in zip(lists[part], expected)]
         return pa.array(verdicts, pa.bool_())
