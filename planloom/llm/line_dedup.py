@@ -15,6 +15,7 @@ from planloom.llm.documents import BLANKS, ROW_KEY, variant, whole_text, with_no
 from planloom.llm.sorted_runs import SortedRuns
 from planloom.operators.rows import skew_join
 from planloom.storage.folders import work_folder
+from planloom.storage.scratch import files_for, saved
 
 _ENTRY = "line_hash binary, n_docs bigint, keeper bigint"
 
@@ -44,8 +45,8 @@ class LineIndex:
     ``clean`` it. A document belongs to one batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_documents: int = 3, fan_in: int = 3):
-        self.runs = SortedRuns(spark, path, _ENTRY, "line_hash", _combine, fan_in)
+    def __init__(self, spark: SparkSession, path: str, buckets: int, min_documents: int = 3, fan_in: int = 3):
+        self.runs = SortedRuns(spark, path, _ENTRY, "line_hash", _combine, fan_in, buckets)
         self._is_repeated = F.col("n_docs") >= min_documents
 
     def add(self, sightings: DataFrame, batch: int) -> None:
@@ -71,8 +72,9 @@ class LineIndex:
         )
 
         def outcome(note: Column) -> Column:
+            breaks = F.octet_length(whole_text()) - F.octet_length(F.replace(whole_text(), F.lit("\n")))
             return F.struct(
-                F.size(F.split(whole_text(), "\n")).cast("long").alias("n_lines"),
+                (breaks + 1).cast("long").alias("n_lines"),
                 F.coalesce(F.array_size(note["line_numbers"]), F.lit(0)).cast("long").alias("n_dropped"),
                 without_lines(note["line_numbers"]).alias("kept_text"),
             )
@@ -89,12 +91,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_documents: int
 
     A null or empty text is one empty line. Rows with one id count as one document, and all of them are returned.
     """
-    spark = docs.sparkSession
-    folder = work_folder(spark, "line-index")
-    sightings = line_sightings(docs, min_chars).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
-    sightings.write.partitionBy("batch").parquet(f"{folder}/sightings")
-    sightings = spark.read.schema(sightings.schema).parquet(f"{folder}/sightings")
-    index = LineIndex(spark, f"{folder}/runs", min_documents)
+    spark, sightings = docs.sparkSession, saved(line_sightings(docs, min_chars), "line-sightings")
+    index = LineIndex(spark, work_folder(spark, "line-index"), files_for(sightings), min_documents)
+    batch_of_document = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     for batch in range(batches):
-        index.add(sightings.where(F.col("batch") == batch), batch)
+        index.add(sightings.where(batch_of_document == batch), batch)
     return index.clean(docs, sightings)

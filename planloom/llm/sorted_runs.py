@@ -6,6 +6,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planloom.storage.folders import Folder, marked_writer
 
@@ -23,9 +24,9 @@ class Run(NamedTuple):
 class SortedRuns:
     """The runs below ``path``. Whenever a level has ``fan_in`` runs, ``combine`` folds them into one a level higher.
 
-    So n batches leave O(log n) runs, and a row is rewritten O(log n) times. All runs have the buckets of the first,
-    which takes the session's shuffle partitions, so Spark joins them on ``key`` without a shuffle. A run counts only
-    once its write has finished, and nothing is deleted. There is one writer at a time.
+    So n batches leave O(log n) runs, and a row is rewritten O(log n) times. A run has one file for each of its
+    ``buckets``, so Spark can join it on ``key`` without shuffling it. It counts only once its write has finished, and
+    nothing is deleted. There is one writer at a time.
     """
 
     def __init__(
@@ -36,10 +37,11 @@ class SortedRuns:
         key: str,
         combine: Callable[[DataFrame], DataFrame],
         fan_in: int,
+        buckets: int,
     ):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2.")
-        self._spark, self._root = spark, Folder(spark, path)
+        self._spark, self._root, self._buckets = spark, Folder(spark, path), buckets
         self._schema, self._key, self._combine, self._fan_in = schema, key, combine, fan_in
 
     def live(self) -> list[Run]:
@@ -76,15 +78,15 @@ class SortedRuns:
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store the run of a batch and compact. Batch numbers ascend; one that was stored before adds nothing."""
         live = self.live()
-        buckets = live[0].buckets if live else int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         if not live or batch > live[-1].last_batch:
-            self._write(rows, 0, batch, batch, buckets)
+            self._write(rows, 0, batch, batch)
         while len(full := self.live()[-self._fan_in :]) == self._fan_in and full[0].level == full[-1].level:
-            self._write(self.merged(full), full[0].level + 1, full[0].first_batch, full[-1].last_batch, buckets)
+            self._write(self.merged(full), full[0].level + 1, full[0].first_batch, full[-1].last_batch)
 
-    def _write(self, rows: DataFrame, level: int, first_batch: int, last_batch: int, buckets: int) -> None:
-        table = f"run_{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, level: int, first_batch: int, last_batch: int) -> None:
+        table, buckets = f"run_{uuid.uuid4().hex}", self._buckets
         folder = self._root / f"level-{level}-batches-{first_batch}-{last_batch}-buckets-{buckets}-{table}"
-        writer = marked_writer(rows.repartition(buckets, self._key)).bucketBy(buckets, self._key).sortBy(self._key)
+        by_bucket = rows.repartition(F.pmod(F.hash(self._key), F.lit(buckets)))
+        writer = marked_writer(by_bucket).bucketBy(buckets, self._key).sortBy(self._key)
         writer.saveAsTable(table, format="parquet", path=folder.path)
         self._spark.sql(f"DROP TABLE {table}")

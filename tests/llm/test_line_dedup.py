@@ -53,7 +53,7 @@ def test_against_brute_force(spark):
 
 def test_an_index_grows_compacts_and_survives_restarts(spark, tmp_path):
     def arrive(batch: int, doc_id: int) -> tuple[int, list[int]]:
-        index = LineIndex(spark, str(tmp_path), fan_in=2)
+        index = LineIndex(spark, str(tmp_path), buckets=3, fan_in=2)
         docs = documents(spark, [(doc_id, FOOTER)])
         index.add(line_sightings(docs), batch)
         return index.clean(docs, line_sightings(docs)).first().n_dropped, [run.level for run in index.runs.live()]
@@ -65,7 +65,7 @@ def test_an_index_grows_compacts_and_survives_restarts(spark, tmp_path):
     assert arrive(3, 6) == (1, [2])
     assert arrive(4, 5) == (1, [2, 0])
 
-    runs = LineIndex(spark, str(tmp_path)).runs
+    runs = LineIndex(spark, str(tmp_path), buckets=3).runs
     old, new = map(runs.read, runs.live())
     assert tuples(old, "n_docs", "keeper") == [(4, 9)] and new.isEmpty()
     assert "Exchange" not in plan_of(new.join(old.hint("merge"), "line_hash", "left_anti"))
