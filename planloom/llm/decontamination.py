@@ -6,7 +6,7 @@ document probes the sketches. Items are partitioned by size, in powers of two. A
 the number of shingles that its largest item may lack, so no item above the threshold can be missed. Candidates are
 then verified on the shingles themselves.
 
-Shingles are runs of words of letters and digits, in lower case. The corpus is read once and its texts aren't shuffled.
+Shingles are runs of words of letters and digits, in lower case. The search reads the corpus once and shuffles no text.
 """
 
 from collections.abc import Iterator
