@@ -17,8 +17,11 @@ def variant() -> Column:
 
 
 def row_key(id_column: str = "doc_id") -> Column:
-    """The ``ROW_KEY`` as one struct, on which joins match null ids too."""
-    return F.struct(F.col(id_column).cast("long").alias(id_column), variant())
+    """The ``ROW_KEY`` as one struct, on which joins match null ids too.
+
+    It has the type that it has when read from a file. Otherwise a join would cast it, and shuffle once more.
+    """
+    return F.struct(id_column, variant()).cast(f"struct<{id_column}: bigint, variant: int>")
 
 
 def whole_text() -> Column:
