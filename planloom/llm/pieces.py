@@ -5,7 +5,7 @@ through the library, and Arrow puts the results together. That leaves time to ha
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -179,8 +179,9 @@ class PieceCodec:
         backend = self._backend
 
         @F.arrow_udf("token_ids array<int>, n_tokens bigint, round_trip boolean")
-        def encode_pieces(texts: pa.Array) -> pa.Array:
-            return backend().round_trips(texts)
+        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield from (backend().round_trips(texts[part]) for part in text_slices(texts, _BATCH_BYTES))
 
         return encode_pieces(text)
 
