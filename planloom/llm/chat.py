@@ -4,9 +4,13 @@ Services often log the whole conversation again after every turn. A rolling hash
 names all its prefixes, and an anti-join drops the conversations that are a prefix of another. Only hashes are
 compared, and the texts are fetched for the survivors. Everything here is built from Spark's own functions.
 
+A conversation that fits into one part of the output is handled by one task, and its text is shuffled once. Longer
+ones are counted out first and spread over many tasks. Both kinds get the same hashes and meet in the same anti-join.
+
 The log has one row per turn: ``conv_id, turn, role, text``. Other columns are ignored.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,41 +45,74 @@ def _messages(log: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(log: DataFrame) -> DataFrame:
+def _with_unsliced_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: dict[str, Running]
+) -> DataFrame:
+    """What ``with_running`` gives, by plain windows, for keys that are known to have few rows."""
+    return rows.selectExpr("*", *(f"ifnull({s.window(s.value, keys, order)}, 0) AS {name}" for name, s in sums.items()))
+
+
+def _prefixes(turns: DataFrame, with_sums: Callable[..., DataFrame]) -> DataFrame:
     """Each turn with its ``position``, whether it ``is_last``, and ``prefix``: the hash of all turns up to it.
 
-    That hash is the number of turns and two running sums of hashes of position, role and text.
+    That hash has two lanes, each from a running sum of hashes of position, role and text.
     """
-    turns = _messages(log).drop("text").distinct()
     counts = {"before": Running("sum", "1"), "after": Running("sum", "1", over="later")}
-    numbered = with_running(turns, ["conv_id"], _ORDER, counts).selectExpr(
+    numbered = with_sums(turns.distinct(), ["conv_id"], _ORDER, counts).selectExpr(
         "conv_id",
         *_ORDER,
         "before AS position",
         "after = 0 AS is_last",
         *(f"CAST(xxhash64('{lane}', before, role, digest) AS decimal(20)) AS {lane}" for lane in _LANES),
     )
-    rolled = with_running(numbered, ["conv_id"], ["position"], {f"{n}_sum": Running("sum", n) for n in _LANES})
-    sums = ", ".join(f"{lane}_sum + {lane} AS {lane}" for lane in _LANES)
-    return rolled.selectExpr("conv_id", *_ORDER, "position", "is_last", f"struct(position, {sums}) AS prefix")
+    rolled = with_sums(numbered, ["conv_id"], ["position"], {f"{n}_sum": Running("sum", n) for n in _LANES})
+    lanes = ", ".join(f"xxhash64({lane}_sum + {lane}) AS {lane}" for lane in _LANES)
+    return rolled.selectExpr("conv_id", *_ORDER, "position", "is_last", f"struct({lanes}) AS prefix")
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """``conv_id, n_copies`` for the first of each set of equal conversations that no other one continues."""
+    whole = prefixes.where("is_last").groupBy("prefix")
+    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.where("NOT is_last").select("prefix").distinct()
+    return whole.join(continued, "prefix", "left_anti").drop("prefix")
+
+
+def _gathered(messages: DataFrame) -> DataFrame:
+    """One row per part. The digests that break ties are computed again, which is cheaper than shuffling them."""
+    distinct = "collect_set(struct(turn, role, text))"
+    ordered = f"sort_array(transform({distinct}, t -> struct(t.turn, t.role, unhex(md5(t.text)), t.text)))"
+    turns = F.expr(f"transform({ordered}, t -> struct(t.role, t.text)) AS turns")
+    return messages.groupBy("conv_id", "part", "n_copies").agg(turns)
 
 
-def collapse_snapshots(log: DataFrame) -> DataFrame:
-    """``conv_id, position, role, text, n_copies`` for the turns of the conversations that no other one continues.
+def collapse_snapshots(log: DataFrame, turns_per_part: int = 512) -> DataFrame:
+    """``conv_id, part, n_copies, turns`` for the conversations that no other one continues.
+
+    ``turns`` lists ``role`` and ``text`` in order. A conversation is one row, part 0, unless it has more than
+    ``turns_per_part`` turns; then its parts add up to the whole.
 
     Conversations are compared by their roles and texts in order, whatever their turn numbers. Of ``n_copies`` equal
     ones the smallest id stays. Turns with equal numbers are ordered by role and then by the MD5 of their text. A null
     turn number comes last, a null role is ``unknown`` and a null text is empty. A row without ``conv_id`` belongs to
-    no conversation. A repeated row has one position, and is returned as often as it was logged.
+    no conversation. Repeated rows count once, and an empty log gives an empty table.
     """
-    prefixes = saved(_prefixes(log), "chat-prefixes")
-    whole = prefixes.where("is_last").groupBy("prefix")
-    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = whole.join(prefixes.where("NOT is_last").select("prefix").distinct(), "prefix", "left_anti")
-    kept = skew_join(prefixes.select("conv_id", *_ORDER, "position"), maximal.drop("prefix"), ["conv_id"])
-    return skew_join(_messages(log), kept, ["conv_id", *_ORDER]).select(
-        "conv_id", "position", "role", "text", "n_copies"
-    )
+    if turns_per_part < 1:
+        raise ValueError("A part must have room for a turn.")
+    messages = _messages(log)
+    sizes = messages.groupBy("conv_id").count()
+    long_ids = saved(sizes.where(F.col("count") > turns_per_part).select("conv_id"), "long-chats")
+    short, long = (skew_join(messages, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+
+    short_prefixes = _prefixes(short.drop("text").repartition("conv_id"), _with_unsliced_sums)
+    long_prefixes = saved(_prefixes(long.drop("text"), with_running), "chat-prefixes")
+    kept = saved(_maximal(short_prefixes.unionByName(long_prefixes)), "maximal-chats")
+
+    places = long_prefixes.selectExpr("conv_id", *_ORDER, f"position DIV {turns_per_part} AS part")
+    in_parts = skew_join(long, skew_join(places, kept, ["conv_id"]), ["conv_id", *_ORDER])
+    in_one = short.join(kept, "conv_id").selectExpr("*", "0L AS part")
+    # Gathered before the union, which would lose the partitioning that the join on conv_id leaves.
+    return _gathered(in_one).unionByName(_gathered(in_parts))
 
 
 def _trained_spans(turns: Column) -> Column:
@@ -90,21 +127,21 @@ def _trained_spans(turns: Column) -> Column:
 
 
 def format_chats(log: DataFrame, template: Template = Template(), turns_per_part: int = 512) -> DataFrame:
-    """``conv_id, part, n_turns, n_copies, text, trained_spans`` for each conversation of ``collapse_snapshots``.
+    """``conv_id, part, n_turns, n_copies, text, trained_spans`` for each row of ``collapse_snapshots``.
 
-    A conversation is one row, part 0, unless it has more than ``turns_per_part`` turns; then the texts of its parts
-    add up to the whole. ``trained_spans`` are the code points, end exclusive, of the trained role's texts with their
-    closing marks. Repeated rows are rendered once, and an empty log gives an empty table.
+    The texts of a conversation's parts add up to its transcript. ``trained_spans`` are the code points, end
+    exclusive, of the trained role's texts with their closing marks.
     """
-    turn = F.struct(
-        "position",
-        F.concat(F.lit(template.before_role), "role", F.lit(template.after_role)).alias("head"),
-        F.concat("text", F.lit(template.after_text)).alias("body"),
-        (F.col("role") == template.trained_role).alias("trained"),
-    )
-    part = F.expr(f"position DIV {turns_per_part} AS part")
-    parts = collapse_snapshots(log).groupBy("conv_id", part, "n_copies")
-    return parts.agg(F.sort_array(F.collect_set(turn)).alias("turns")).select(
+
+    def marked_up(turn: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role)).alias("head"),
+            F.concat(turn["text"], F.lit(template.after_text)).alias("body"),
+            (turn["role"] == template.trained_role).alias("trained"),
+        )
+
+    parts = collapse_snapshots(log, turns_per_part).withColumn("turns", F.transform("turns", marked_up))
+    return parts.select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),

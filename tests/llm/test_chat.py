@@ -1,11 +1,13 @@
 """All conversations here are made up for the test."""
 
 import random
+from hashlib import md5
 
+import pytest
 from pyspark.sql import functions as F
 
 from planloom.llm import jobs
-from planloom.llm.chat import Template, format_chats
+from planloom.llm.chat import Template, collapse_snapshots, format_chats
 from planloom.llm.tables import SCHEMAS
 from planloom.sources.tables import inline_table
 from tests.llm.corpus import assert_runs_no_python
@@ -57,6 +59,22 @@ def test_odd_rows_and_trained_spans(spark):
     assert format_chats(log_of(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("turns_per_part", [3, 100])
+def test_snapshots_and_ties_are_judged_alike_on_both_sides_of_the_part_size(spark, turns_per_part):
+    tied = sorted("abcdefg", key=lambda text: md5(text.encode()).digest())
+    rows = [
+        *((1, None, "user", text) for text in tied),
+        *((10 + length, n, "user", text) for length in range(1, 8) for n, text in enumerate(tied[:length])),
+        *[(2, 0, "user", "logged again and again")] * 9,
+        (3, 5, "user", "logged again and again"),
+    ]
+    chats = {}
+    for row in collapse_snapshots(log_of(spark, rows), turns_per_part).orderBy("part").collect():
+        assert len(row.turns) <= turns_per_part
+        chats.setdefault((row.conv_id, row.n_copies), []).extend(turn.text for turn in row.turns)
+    assert chats == {(1, 2): tied, (2, 2): ["logged again and again"]}
+
+
 def test_job_marks_what_the_assistant_says(spark, data_root):
     result = jobs.chat_transcripts(spark, str(data_root / "sf0.001"))
     assert_runs_no_python(result)
