@@ -1,9 +1,11 @@
 """A quality classifier: regularised quadratic discriminant analysis over statistics of a document's text."""
 
 import string
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from planloom.llm.batches import text_slices, utf8
 from planloom.llm.documents import has_word
 from planloom.session import ship_with_tasks
+from planloom.storage.scratch import Scratch
 
 ship_with_tasks(__name__)
 
@@ -32,6 +35,18 @@ PRIORS = {
 _SYMBOLS = b"!#$%&*<=>@\\^_`{|}~"
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _CAPITALS = string.ascii_uppercase.encode()
+_FOLDS = 5
+
+
+class Regularisation(NamedTuple):
+    """A class's covariance is drawn towards the pooled one by ``pooling``, then towards a sphere by ``shrinkage``."""
+
+    pooling: float
+    shrinkage: float
+
+
+# Full pooling is left out, as it would make the discriminant linear.
+CANDIDATES = tuple(Regularisation(p, s) for p in (0.0, 0.25, 0.5, 0.75) for s in (0.01, 0.03, 0.1, 0.3))
 
 
 def _tallies(text: bytes) -> list[tuple[int, int]]:
@@ -82,14 +97,16 @@ class Gaussian:
 class QualityModel:
     poor: Gaussian
     good: Gaussian
+    regularisation: Regularisation
 
     @classmethod
-    def from_moments(cls, moments: np.ndarray, pooling: float, shrinkage: float) -> "QualityModel":
+    def from_moments(cls, moments: np.ndarray, regularisation: Regularisation) -> "QualityModel":
         """``moments[label]`` sums, over a class, the outer products of the statistics with a 1 put before them."""
         counts, sums, products = moments[:, 0, 0], moments[:, 0, 1:], moments[:, 1:, 1:]
         priors, identity = (counts + 1) / (counts.sum() + 2), np.eye(sums.shape[1])
         if not counts.all():
-            return cls(*(Gaussian.of(np.zeros(len(identity)), identity, prior) for prior in priors))
+            return cls(*(Gaussian.of(np.zeros(len(identity)), identity, prior) for prior in priors), regularisation)
+        pooling, shrinkage = regularisation
         means = sums / counts[:, None]
         scatters = products - sums[:, :, None] * means[:, None, :]
         classes = []
@@ -97,7 +114,7 @@ class QualityModel:
             blend = (1 - pooling) * scatter / count + pooling * scatters.sum(axis=0) / counts.sum()
             sphere = identity * np.trace(blend) / len(blend)
             classes.append(Gaussian.of(mean, (1 - shrinkage) * blend + shrinkage * sphere + 1e-9 * identity, prior))
-        return cls(*classes)
+        return cls(*classes, regularisation)
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """The probability of label 1."""
@@ -112,24 +129,60 @@ def _statistics_column(text: Column) -> Column:
     return text_statistics(text)
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``fold, quality, point``. The fold follows the text, so that no text is tested on its own copy."""
+    taught = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int")).distinct()
+    points = docs.where(has_word(F.col("text"))).select(
+        "doc_id", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"), _statistics_column(F.col("text")).alias("point")
+    )
+    return points.join(taught, "doc_id").drop("doc_id")
+
+
+def _fold_moments(examples: DataFrame) -> np.ndarray:
+    """For each fold, the moments that ``QualityModel.from_moments`` takes."""
+    moments = np.zeros((_FOLDS, 2, len(PRIORS) + 1, len(PRIORS) + 1))
+    rows, columns = np.triu_indices(len(PRIORS) + 1)
+    products = ", ".join(f"sum(point[{row}] * point[{column}])" for row, column in zip(rows, columns))
+    classes = examples.withColumn("point", F.array_prepend("point", 1.0)).groupBy("fold", "quality")
+    for fold, label, sums in classes.agg(F.expr(f"array({products})")).collect():
+        moments[fold, label, rows, columns] = moments[fold, label, columns, rows] = sums
+    return moments
+
+
+def _best_candidate(examples: DataFrame, moments: np.ndarray, candidates: Sequence[Regularisation]) -> Regularisation:
+    """The one that errs least when each fold is judged by a model of the others; of equals, the strongest."""
+    others = [np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(_FOLDS)]
+    models = [[QualityModel.from_moments(rest, candidate) for candidate in candidates] for rest in others]
+
+    def count_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        errors = np.zeros(len(candidates), np.int64)
+        for batch in batches:
+            for fold, rivals in enumerate(models):
+                rows = batch.filter(batch["fold"].to_numpy() == fold)
+                points, truth = rows["point"].flatten().to_numpy().reshape(-1, len(PRIORS)), rows["quality"].to_numpy()
+                errors += [np.count_nonzero((model.scores(points) >= 0.5) != truth) for model in rivals]
+        yield pa.record_batch({"candidate": np.arange(len(errors)), "errors": errors})
+
+    counted = examples.mapInArrow(count_errors, "candidate bigint, errors bigint")
+    totals = {candidates[number]: total for number, total in counted.groupBy("candidate").sum("errors").collect()}
+    return min(sorted(candidates, reverse=True), key=lambda candidate: totals.get(candidate, 0))
+
+
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1
+    docs: DataFrame, labels: DataFrame, candidates: Sequence[Regularisation] = CANDIDATES
 ) -> QualityModel:
     """Fit on all rows whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``. Spark sums the class moments.
 
-    Each class's covariance is drawn towards the pooled one by ``pooling``, and then towards a sphere by ``shrinkage``.
+    The regularisation is chosen among ``candidates`` by five-fold cross-validation on those same rows. The texts are
+    read once, since the moments of the folds add up to those of every model that is needed.
+
     Null ids, texts without words and other labels teach nothing. A repeated label counts once, and contradicting ones
     count for both classes. Without examples of both, the score is the smoothed share of label 1, or 0.5 without any.
     """
-    taught = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int")).distinct()
-    point = F.array_prepend(_statistics_column(F.col("text")), 1.0)
-    points = docs.where(has_word(F.col("text"))).select("doc_id", point.alias("point"))
-    moments = np.zeros((2, len(PRIORS) + 1, len(PRIORS) + 1))
-    rows, columns = np.triu_indices(len(PRIORS) + 1)
-    products = ", ".join(f"sum(point[{row}] * point[{column}])" for row, column in zip(rows, columns))
-    for label, sums in points.join(taught, "doc_id").groupBy("quality").agg(F.expr(f"array({products})")).collect():
-        moments[label, rows, columns] = moments[label, columns, rows] = sums
-    return QualityModel.from_moments(moments, pooling, shrinkage)
+    with Scratch(docs.sparkSession, "quality-examples") as scratch:
+        examples = scratch.save(_examples(docs, labels))
+        moments = _fold_moments(examples)
+        return QualityModel.from_moments(moments.sum(axis=0), _best_candidate(examples, moments, candidates))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from planloom.llm import jobs
-from planloom.llm.quality_classifier import score_quality, statistics, train_quality_model
+from planloom.llm.quality_classifier import Regularisation, score_quality, statistics, train_quality_model
 from planloom.sources.tables import inline_table
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, prose
 from tests.support import tuples
@@ -21,7 +21,7 @@ def test_scores_are_those_of_the_textbook_formula(spark):
     texts = [prose(n, 40 + n).replace("a ", "a### ", n % 2 * (n % 5)) for n in range(60)]
     taught = [(n, 1 - n % 2) for n in range(60)] + [(0, 1), (1, None), (None, 0), (2, 7), (901, 0), (5000, 1)]
     docs = documents(spark, [*enumerate(texts), *ODD_ROWS, (70, prose(1, 100_000))], extra=["score", "quality"])
-    scored = score_quality(docs, train_quality_model(docs, labels(spark, taught), pooling=0.25, shrinkage=0.2))
+    scored = score_quality(docs, train_quality_model(docs, labels(spark, taught), [Regularisation(0.25, 0.2)]))
 
     points = statistics(pa.array(texts))
     classes = [points[1::2], points[::2]]
@@ -41,6 +41,19 @@ def test_scores_are_those_of_the_textbook_formula(spark):
     assert_clashing_columns_survive(scored)
 
 
+@pytest.mark.parametrize("most_capitals, shrinkage", [(0, 1.0), (400, 0.01)])
+def test_cross_validation_takes_the_strongest_regularisation_that_costs_no_errors(spark, most_capitals, shrinkage):
+    # Deliberately corrupted texts. Symbols mark the poor ones; capitals are noise, which misleads only a sphere.
+    def text(n: int) -> str:
+        words, capitals = prose(n, 400).split(), n * n * 37 % (most_capitals + 1)
+        return " ".join([*map(str.upper, words[:capitals]), *words[capitals:]]) + "#" * 60 * (n % 2)
+
+    docs = documents(spark, [(n, text(n)) for n in range(30)])
+    taught = labels(spark, [(n, 1 - n % 2) for n in range(30)])
+    model = train_quality_model(docs, taught, [Regularisation(0.5, 0.01), Regularisation(0.5, 1.0)])
+    assert model.regularisation == (0.5, shrinkage)
+
+
 @pytest.mark.parametrize("taught, expected", [([], (0.5, 1)), ([(1, 0), (2, 0)], (0.25, 0))])
 def test_without_both_classes_the_score_is_the_prior(spark, taught, expected):
     docs = documents(spark, [(1, prose(1, 30)), (2, "#")])
