@@ -17,6 +17,8 @@ MARKER = "▁"
 # The kinds of piece and of model, as the file format numbers them.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+# The flags in a unit of a double-array trie.
+_ENDS_RULE, _FAR_CHILDREN, _IS_VALUE = 1 << 8, 1 << 9, 1 << 31
 
 
 def _varint(stream: BytesIO) -> int:
@@ -37,6 +39,42 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, stream.read(_varint(stream) if wire_type == 2 else {1: 8, 5: 4}[wire_type])
 
 
+class CharacterMap:
+    """A model's replacement rules, such as those of NFKC: a double-array trie over UTF-8, then the replacements.
+
+    The ``tokenizers`` library reads this format too, but takes the shortest rule where SentencePiece takes the
+    longest. That drops accents, and leaves decomposed Hangul and half-width kana apart.
+    """
+
+    def __init__(self, content: bytes):
+        trie_end = 4 + int.from_bytes(content[:4], "little")
+        self._units = [unit for (unit,) in struct.iter_unpack("<I", content[4:trie_end])]
+        self._replacements = content[trie_end:]
+
+    def apply(self, text: str) -> str:
+        data, mapped, start = text.encode(), bytearray(), 0
+        while start < len(data):
+            start, replacement = max(self._rules_at(data, start), default=(start + 1, data[start : start + 1]))
+            mapped += replacement
+        return mapped.decode()
+
+    def _rules_at(self, data: bytes, start: int) -> Iterator[tuple[int, bytes]]:
+        """The end and the replacement of each rule that matches from ``start``."""
+        children = self._children(0)
+        for place in range(start, len(data)):
+            node = children ^ data[place]
+            if self._units[node] & (_IS_VALUE | 0xFF) != data[place]:
+                return
+            children = self._children(node)
+            if self._units[node] & _ENDS_RULE:
+                begin = self._units[children] & ~_IS_VALUE
+                yield place + 1, self._replacements[begin : self._replacements.index(0, begin)]
+
+    def _children(self, node: int) -> int:
+        unit = self._units[node]
+        return node ^ (unit >> 10 << (8 if unit & _FAR_CHILDREN else 0))
+
+
 class Piece(NamedTuple):
     text: str
     score: float
@@ -49,7 +87,7 @@ class PieceModel:
     algorithm: int
     byte_fallback: bool
     unknown_surface: str
-    character_map: bytes
+    character_map: CharacterMap | None
     add_dummy_prefix: bool
     remove_extra_spaces: bool
 
@@ -67,7 +105,7 @@ class PieceModel:
             algorithm=trainer.get(3, UNIGRAM),
             byte_fallback=bool(trainer.get(35, False)),
             unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),
-            character_map=normalizer.get(2, b""),
+            character_map=CharacterMap(normalizer[2]) if normalizer.get(2) else None,
             add_dummy_prefix=bool(normalizer.get(3, True)),
             remove_extra_spaces=bool(normalizer.get(4, True)),
         )
@@ -83,6 +121,7 @@ class PieceModel:
         return self.add_dummy_prefix or self.remove_extra_spaces
 
     def tokenizer(self) -> Tokenizer:
+        """The tokenizer for texts that have been through the ``character_map``, if there is one."""
         tokenizer = Tokenizer(self._segmenter())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(list(self._pre_tokenizers()))
@@ -92,8 +131,6 @@ class PieceModel:
         return tokenizer
 
     def _normalizers(self) -> Iterator[normalizers.Normalizer]:
-        if self.character_map:
-            yield normalizers.Precompiled(self.character_map)
         if self.remove_extra_spaces:
             yield normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), "")
         # Metaspace's own prefix won't do: it is left out before a text that starts with a space.

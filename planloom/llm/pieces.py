@@ -65,8 +65,9 @@ class Backend:
         # A text is cut at a space between two such bytes, which no normaliser turns into a space or a marker.
         solid = range(33, 127 if model.character_map else 256) if model.words_are_independent else ()
         self._is_solid = np.array([byte in solid and byte not in MARKER.encode() for byte in range(256)])
-        self._in_a_row = _WORDS_IN_A_ROW if solid else 1
-        self._tokenizer.add_special_tokens([_SEPARATOR] if solid else [])
+        # A character map could turn a word into the separator.
+        self._in_a_row = _WORDS_IN_A_ROW if solid and not model.character_map else 1
+        self._tokenizer.add_special_tokens([_SEPARATOR] if self._in_a_row > 1 else [])
         self._encoded, self._decoded = _Memo(self._encode_words, _IDS), _Memo(self._decode_words, pa.string())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -84,7 +85,8 @@ class Backend:
 
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:
         words = [word[:-1].decode() for word in words]
-        rows = [_SEPARATOR.join(row) for row in batched(words, self._in_a_row)]
+        mapped = map(self._model.character_map.apply, words) if self._model.character_map else words
+        rows = [_SEPARATOR.join(row) for row in batched(mapped, self._in_a_row)]
         separator = len(self._model.pieces)
         encodings = self._tokenizer.encode_batch_fast(rows, add_special_tokens=False)
         flat = np.concatenate([[*encoding.ids, separator] for encoding in encodings], dtype=np.int32)

@@ -66,6 +66,32 @@ def test_scores_normaliser_and_byte_fallback_are_rebuilt(algorithm, expected):
     assert rebuilt.decode(ids).to_pylist() == ["abc", "ab é😀 <s> \n", ""]
 
 
+@pytest.fixture(scope="module", params=[(UNIGRAM, "nmt_nfkc"), (BPE, "nfkc_cf")])
+def normalising(request):
+    algorithm, rules = request.param
+    normalizer = sentencepiece.SentencePieceNormalizer(
+        rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    content = handwritten_model(algorithm) + normalizer.serialized_model_proto()
+    return Backend(content), sentencepiece.SentencePieceProcessor(model_proto=content)
+
+
+def test_a_character_map_applies_its_longest_rule(normalising):
+    rebuilt, original = normalising
+    rebuilt.verify_parity()
+    composed = {"\uff41\u0301": "á", "a\u0323\u0302": "ậ", "\u1112\u1161\u11ab": "한", "\uff76\uff9e": "ガ"}
+    ids = rebuilt.encode(pa.array(list(composed)))
+    assert ids.to_pylist() == original.encode(list(composed))
+    assert rebuilt.decode(ids).to_pylist() == list(composed.values())
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(max_size=3) | st.sampled_from([*"aA \t\0\x01▁¨\u0301\u0323\u200b", "<\u3000>", "< >"])))
+def test_normalised_ids_agree_with_the_original(normalising, parts):
+    rebuilt, original = normalising
+    assert rebuilt.encode(pa.array(["".join(parts)])).to_pylist() == [original.encode("".join(parts))]
+
+
 def test_a_model_that_cannot_be_rebuilt_is_refused():
     with pytest.raises(ValueError, match="differently"):
         Backend(handwritten_model(BPE, ("[cue]", 0.0, USER_DEFINED))).verify_parity()
