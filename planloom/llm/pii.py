@@ -25,6 +25,7 @@ _IMPERSONAL = frozenset("build checksum commit invoice isbn order serial sku tra
 
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _DIGIT_OR_AT = re.compile("[0-9@]")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -92,11 +93,15 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    """Account numbers, each also without its last group, which may be a short word that follows it."""
-    for match in re.finditer(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", text):
-        yield match.span()
-        if " " in match[0] and not _is_iban(match[0]):
-            yield match.start(), match.start() + match[0].rindex(" ")
+    """Account numbers. A match may run on into short words or the next number, so it loses groups until it is valid."""
+    position = 0
+    while match := _IBAN.search(text, position):
+        account = match[0]
+        while account and not _is_iban(account):
+            account = account.rpartition(" ")[0]
+        position = match.start() + max(len(account), 1)
+        if account:
+            yield match.start(), position
 
 
 @dataclass(frozen=True)

@@ -53,6 +53,9 @@ def test_base_spans_are_those_of_the_plain_patterns(parts):
         ("IBAN GB82 WEST 1234 5698 7654 32", [("iban", 1.0)]),
         ("IBAN GB83 WEST 1234 5698 7654 32", []),
         ("BE68 5390 0754 7034 EUR", [("iban", 0.8)]),
+        ("BE68 5390 0754 7034 FROM 2024 ON", [("iban", 0.8)]),
+        ("BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32", [("iban", 0.8)] * 2),
+        ("FY24 BE68 5390 0754 7034", [("iban", 0.8)]),
         ("219-09-9999", []),
         ("social security 219-09-9999", [("ssn", 0.7)]),
         ("social security 666-09-9999", []),
