@@ -26,7 +26,7 @@ class SortedRuns:
 
     So n batches leave O(log n) runs, and a row is rewritten O(log n) times. A run has one file for each of its
     ``buckets``, so Spark can join it on ``key`` without shuffling it. It counts only once its write has finished, and
-    nothing is deleted. There is one writer at a time.
+    nothing is deleted. There is one writer at a time. Beyond Spark's limit on their number, buckets grow instead.
     """
 
     def __init__(
@@ -41,7 +41,8 @@ class SortedRuns:
     ):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2.")
-        self._spark, self._root, self._buckets = spark, Folder(spark, path), buckets
+        self._spark, self._root = spark, Folder(spark, path)
+        self._buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self._schema, self._key, self._combine, self._fan_in = schema, key, combine, fan_in
 
     def live(self) -> list[Run]:

@@ -72,5 +72,15 @@ def test_an_index_grows_compacts_and_survives_restarts(spark, tmp_path):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("run_")]
 
 
+def test_a_corpus_may_call_for_more_buckets_than_spark_allows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.bucketing.maxBuckets", "2")
+    docs = documents(session, [(doc_id, FOOTER) for doc_id in range(3)])
+    index = LineIndex(session, str(tmp_path), buckets=1_000_000)
+    index.add(line_sightings(docs), 0)
+    assert [run.buckets for run in index.runs.live()] == [2]
+    assert tuples(index.clean(docs, line_sightings(docs)), "doc_id", "n_dropped") == [(0, 1), (1, 1), (2, 0)]
+
+
 def test_job_matches_its_definition(spark, data_root):
     assert_matches_definition(spark, jobs.line_dedup, data_root / "sf0.01")
