@@ -16,8 +16,8 @@ class Scratch:
 
     Unlike a checkpoint, a table tells the optimizer its true size, so the next query can broadcast it
     exactly when it is small, and size estimates don't compound over the passes of a loop. Used in a ``with``
-    block, the folder is removed at the end; otherwise it stays for the lazy results that read from it.
-    A caller that knows how small its tables are can limit them to ``max_files``; see ``files_for``.
+    block, the folder is removed at the end; otherwise it stays, for the lazy results that read from it, until the
+    application exits. A caller that knows how small its tables are can limit them to ``max_files``; see ``files_for``.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, max_files: int | None = None):
@@ -30,6 +30,8 @@ class Scratch:
         self._tables += 1
         path = (self._folder / str(self._tables)).path
         (rows.coalesce(self._max_files) if self._max_files else rows).write.parquet(path)
+        files, own_path = self._folder.hadoop()
+        files.deleteOnExit(own_path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def replace(self, rows: DataFrame) -> DataFrame:

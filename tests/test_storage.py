@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -27,6 +29,21 @@ def test_a_loop_keeps_only_its_latest_table(spark):
     assert len(list(Path(rows.inputFiles()[0].removeprefix("file:")).parents[1].iterdir())) == 1
 
 
+def test_saved_tables_go_when_the_application_exits(tmp_path):
+    bystander = tmp_path / "notes.txt"
+    bystander.write_text("not a scratch table")
+    application = f"""
+from planloom.session import build_session
+from planloom.storage.scratch import saved
+
+spark = build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+assert saved(spark.range(3), "numbers").count() == 3
+"""
+    # The JVM inherits the pipes, so capturing the output also waits for it.
+    subprocess.run([sys.executable, "-c", application], cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    assert [file for file in tmp_path.rglob("*") if file.is_file()] == [bystander]
+
+
 def test_a_replaced_table_shows_only_its_last_write(spark, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not part of the table")
