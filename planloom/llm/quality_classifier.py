@@ -9,10 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planloom.llm.batches import text_slices, utf8
+from planloom.llm.bloom import broadcast_filter, may_hold
 from planloom.llm.documents import has_word
 from planloom.session import ship_with_tasks
 from planloom.storage.scratch import Scratch
@@ -121,21 +122,26 @@ class QualityModel:
         return 0.5 + 0.5 * np.tanh(0.5 * (self.good.log_density(points) - self.poor.log_density(points)))
 
 
-def _statistics_column(text: Column) -> Column:
-    @F.arrow_udf("array<double>")
-    def text_statistics(texts: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(PRIORS), statistics(texts).ravel())
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``fold, quality, point``. The fold follows the text, so that no text is tested on its own copy.
 
-    return text_statistics(text)
+    Labels cover little of a large corpus. A Bloom filter of their ids spares most other texts the measuring and the
+    shuffle, and the join drops the rest.
+    """
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    id_hash, fold = F.xxhash64(doc_id).alias("hash"), F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")
+    taught = labels.where("quality IN (0, 1)").select(doc_id, F.col("quality").cast("int"))
+    labelled = broadcast_filter(taught.select(id_hash), taught.count())
 
+    def measure_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.filter(may_hold(labelled.value, batch["hash"].to_numpy()))
+            points = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(PRIORS), statistics(rows["text"]).ravel())
+            yield pa.record_batch({"doc_id": rows["doc_id"], "fold": rows["fold"], "point": points})
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``fold, quality, point``. The fold follows the text, so that no text is tested on its own copy."""
-    taught = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int")).distinct()
-    points = docs.where(has_word(F.col("text"))).select(
-        "doc_id", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"), _statistics_column(F.col("text")).alias("point")
-    )
-    return points.join(taught, "doc_id").drop("doc_id")
+    worded = docs.where(has_word(F.col("text"))).select(doc_id, id_hash, fold, "text")
+    points = worded.mapInArrow(measure_labelled, "doc_id bigint, fold int, point array<double>")
+    return points.join(taught.distinct(), "doc_id").drop("doc_id")
 
 
 def _fold_moments(examples: DataFrame) -> np.ndarray:
