@@ -130,7 +130,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, shingle_words: int = 5
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` finds no item."""
+    """The rows, with all their columns, in which ``find_contamination`` finds no item.
+
+    The verdicts are stored first, so that Spark knows their size. Within its broadcast limit, no text is shuffled.
+    """
     key = unused_name(docs, "row_key")
-    contaminated = _matches(docs, items, shingle_words, threshold).select(F.col("doc").alias(key))
-    return docs.withColumn(key, row_key()).join(contaminated, key, "left_anti").drop(key)
+    contaminated = _matches(docs, items, shingle_words, threshold).select(F.col("doc").alias(key)).distinct()
+    return docs.withColumn(key, row_key()).join(saved(contaminated, "contaminated"), key, "left_anti").drop(key)

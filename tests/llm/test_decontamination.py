@@ -1,9 +1,11 @@
 import random
 import re
 
+import pytest
+
 from planloom.llm import jobs
-from planloom.llm.decontamination import find_contamination
-from tests.llm.corpus import ODD_ROWS, assert_matches_definition, documents, ordered, prose
+from planloom.llm.decontamination import drop_contaminated, find_contamination
+from tests.llm.corpus import ODD_ROWS, assert_matches_definition, documents, ordered, plan_of, prose
 from tests.support import tuples
 
 
@@ -47,5 +49,16 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
     assert find_contamination(documents(spark, ODD_ROWS), benchmark(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("broadcast_limit, shuffled", [("10MB", False), ("1B", True)])
+def test_texts_are_shuffled_only_if_the_verdicts_are_too_many_to_broadcast(spark, broadcast_limit, shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    item = prose(1, 20)
+    docs = documents(session, [*ODD_ROWS, (None, item), (905, f"{prose(2, 50)} {item}"), (1, item), (1, item)])
+    kept = drop_contaminated(docs, benchmark(session, [(0, item), (1, item)]))
+    assert ("Exchange hashpartitioning" in plan_of(kept)) == shuffled
+    assert tuples(kept, "doc_id", "text") == ordered(ODD_ROWS)
+
+
 def test_job_matches_its_definition(spark, data_root):
     assert_matches_definition(spark, jobs.benchmark_contamination, data_root / "sf0.001")
