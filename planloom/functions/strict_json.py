@@ -6,7 +6,6 @@ catalog, so here it fails, and a member of the wrong type counts as missing.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,13 +18,36 @@ from planloom.operators.rows import with_column_once
 # The path of the parsed value within the column that ``with_json`` adds.
 ROOT = "$[0]"
 
+_TEXTS_AT_ONCE = 128
+
+
+def _per_text(function: Callable[..., object], result: pa.DataType, text: Column | str, *more: Column) -> Column:
+    """``function`` of each non-null text and of ``more`` of its row. Few rows are Python objects at any time."""
 
-def _per_text(function: Callable[[str], object], result: pa.DataType, text: Column | str) -> Column:
     @F.arrow_udf(from_arrow_type(result))
-    def on_json_text(texts: pa.Array) -> pa.Array:
-        return pa.array([None if one is None else function(one) for one in texts.to_pylist()], result)
+    def on_json_text(*columns: pa.Array) -> pa.Array:
+        parts = [pa.array([], result)]
+        for start in range(0, len(columns[0]), _TEXTS_AT_ONCE):
+            rows = zip(*(column.slice(start, _TEXTS_AT_ONCE).to_pylist() for column in columns))
+            parts.append(pa.array([None if row[0] is None else function(*row) for row in rows], result))
+        whole = pa.concat_arrays(parts)
+        parts.clear()
+        pa.default_memory_pool().release_unused()
+        return whole
+
+    return on_json_text(text, *more)
+
+
+def _with_pair(rows: DataFrame, text: str) -> DataFrame:
+    return with_column_once(rows, "_pair", F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"))
+
+
+def _intact(text: str) -> str:
+    return f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
 
-    return on_json_text(text)
+
+def _parsed(text: str, outline: str) -> str:
+    return f"IF({_intact(text)}, _pair, try_parse_json(concat('[', {outline}, ']'))) AS json"
 
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
@@ -37,19 +59,33 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
     Spark also fails on valid texts: those that repeat a member name, nest very deeply or hold a huge token. So the
     texts that fail, and only they, go to Python, and a valid one is parsed from its ``json_text.outline``.
     """
-    pair = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    intact = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
-    parsed = with_column_once(rows, "_pair", pair)
     outline = _per_text(json_text.outline, pa.string(), F.expr(f"IF(_pair IS NULL, {text}, NULL)"))
-    second_look = "try_parse_json(concat('[', _outline, ']'))"
-    return with_column_once(parsed, "_outline", outline).selectExpr(
-        "* EXCEPT (_pair, _outline)", f"IF({intact}, _pair, {second_look}) AS json"
+    outlined = with_column_once(_with_pair(rows, text), "_outline", outline)
+    return outlined.selectExpr("* EXCEPT (_pair, _outline)", _parsed(text, "_outline"))
+
+
+def with_json_and_pieces(rows: DataFrame, text: str, cut: Callable[[str], object], result: pa.DataType) -> DataFrame:
+    """Like ``with_json``, with the ``pieces`` that ``cut`` takes out of each valid text.
+
+    Every Python step of a task has a process and batches of its own, so checking and cutting share one step.
+    """
+    check = json_text.outline
+
+    def check_and_cut(one: str, is_doubtful: bool) -> tuple | None:
+        outline = check(one) if is_doubtful else None
+        return None if is_doubtful and outline is None else (outline, cut(one))
+
+    candidate = F.expr(f"IF(_pair IS NULL OR {_intact(text)}, {text}, NULL)")
+    both = pa.struct([("outline", pa.string()), ("pieces", result)])
+    found = _per_text(check_and_cut, both, candidate, F.isnull("_pair"))
+    return with_column_once(_with_pair(rows, text), "_found", found).selectExpr(
+        "* EXCEPT (_pair, _found)", _parsed(text, "_found.outline"), "_found.pieces"
     )
 
 
-def element_texts(text: Column | str, member: str | None = None) -> Column:
-    """The elements of a valid JSON array, or of an object's ``member``, as written but for white space."""
-    return _per_text(partial(json_text.elements, member=member), pa.list_(pa.string()), text)
+def element_texts(text: Column | str) -> Column:
+    """The elements of a valid JSON array, as written but for white space."""
+    return _per_text(json_text.elements, pa.list_(pa.string()), text)
 
 
 def value_digest(text: Column | str) -> Column:

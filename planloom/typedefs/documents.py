@@ -4,10 +4,24 @@ A document is a JSON array of *bundles*. A bundle is one request to the catalog
 entity types and relationship types.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planloom.functions.strict_json import ROOT, array_at, boolean_at, element_texts, string_at, strings_in, with_json
+from planloom.functions import json_text
+from planloom.functions.strict_json import (
+    ROOT,
+    array_at,
+    boolean_at,
+    element_texts,
+    string_at,
+    strings_in,
+    with_json,
+    with_json_and_pieces,
+)
 from planloom.lineage.export import Phase
 from planloom.operators.rows import explode_once
 from planloom.typedefs.builtin import CATALOG_TYPES
@@ -37,6 +51,14 @@ def _written_bundles(documents: DataFrame) -> DataFrame:
     return explode_once(zipped, "all", "ordinal", "one").select(*BUNDLE_ORDER, "one.*")
 
 
+def _cut_bundles(documents: DataFrame, cut: Callable[[str], list], piece: pa.DataType) -> DataFrame:
+    """Like ``bundles``, with the ``piece`` of the document's text that ``cut`` gives for each."""
+    both = F.arrays_zip(array_at("json", ROOT).alias("bundle"), F.col("pieces").alias("piece"))
+    parsed = with_json_and_pieces(documents, "body", cut, pa.list_(piece))
+    zipped = parsed.select("doc_id", "submitted_at", both.alias("all"))
+    return explode_once(zipped, "all", "ordinal", "one").select(*BUNDLE_ORDER, "one.*")
+
+
 def bundle_requests(documents: DataFrame) -> DataFrame:
     """Each bundle as a request, spelt as in its document, and how many types of each sort it defines."""
 
@@ -61,11 +83,14 @@ def type_definitions(documents: DataFrame) -> DataFrame:
     """
 
     def of_category(category: str) -> Column:
-        entries, texts = array_at("bundle", f"$.{category}Defs"), element_texts("text", f"{category}Defs")
+        entries, texts = array_at("bundle", f"$.{category}Defs"), F.col(f"piece.{category}Defs")
         return F.arrays_zip(entries.alias("entry"), texts.alias("definition"))
 
     lists = F.create_map(*(part for name in ("entity", "relationship") for part in (F.lit(name), of_category(name))))
-    listed = _written_bundles(documents).select(*BUNDLE_ORDER, lists.alias("lists"))
+    members = ("entityDefs", "relationshipDefs")
+    piece = pa.struct([(member, pa.list_(pa.string())) for member in members])
+    written = _cut_bundles(documents, partial(json_text.member_elements, members=members), piece)
+    listed = written.select(*BUNDLE_ORDER, lists.alias("lists"))
     listed = listed.selectExpr(*BUNDLE_ORDER, "explode_outer(lists) AS (category, entries)")
     ends = F.array(*(F.try_variant_get("one.entry", f"$.endDef{end}.type", "variant") for end in (1, 2)))
     needs = F.when(F.col("category") == "entity", array_at("one.entry", "$.superTypes")).otherwise(ends)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planloom.functions import sql_text
-from planloom.functions.json_text import value_digest
+from planloom.functions.json_text import member_elements, value_digest
 from planloom.functions.strict_json import ROOT, array_at, boolean_at, member_names_at, string_at, with_json
 from planloom.sources.tables import inline_table
 from planloom.typedefs.documents import bundle_requests, rejected_documents
@@ -119,3 +119,11 @@ def test_very_long_sql_text_needs_no_stack(spark):
 def test_select_items_split_at_their_last_alias(spark, text, body, name):
     found = texts(spark, [text]).select(sql_text.output_body(F.col("text")), sql_text.output_name("text"))
     assert tuple(found.first()) == (body, name)
+
+
+@pytest.mark.parametrize("depth", [1, 100_000])
+def test_the_elements_of_members_are_cut_out_as_written(depth):
+    nested, number = "[" * depth + "]" * depth, "9" * 5000
+    text = f'[{{"a": [0], "\\u0061": [1.50, " ],", {nested}, {number}], "b": {{"a": [2]}}}}, [3], {{}}]'
+    nothing = {"a": [], "b": []}
+    assert member_elements(text, ["a", "b"]) == [{"a": ["1.50", '" ],"', nested, number], "b": []}, nothing, nothing]

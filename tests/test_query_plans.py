@@ -7,6 +7,9 @@ import pytest
 from planloom.lineage.export import plan_requests
 from planloom.plans.captures import read_current_plans
 from planloom.registry import all_jobs
+from planloom.sources.tables import read_table
+from planloom.typedefs.documents import type_definitions
+from tests.support import write_tables
 
 
 def explain(rows) -> str:
@@ -64,6 +67,11 @@ def test_each_body_is_parsed_once(plan_of, name):
     assert "on_json_text(if (isnull(_pair" in plan
 
 
+def test_type_definitions_take_one_python_worker_per_task(spark, tmp_path):
+    documents = read_table(spark, write_tables(tmp_path, {}), "typedef_docs")
+    assert operators(explain(type_definitions(documents))).count("ArrowEvalPython") == 1
+
+
 def test_filters_reach_the_files(plan_of):
     assert "GreaterThan(price,3000)" in plan_of("filter_predicate")
     assert "EqualTo(endpoint,relationship)" in plan_of("catalog_parent_conflicts")
