@@ -83,11 +83,6 @@ def with_json_and_pieces(rows: DataFrame, text: str, cut: Callable[[str], object
     )
 
 
-def element_texts(text: Column | str) -> Column:
-    """The elements of a valid JSON array, as written but for white space."""
-    return _per_text(json_text.elements, pa.list_(pa.string()), text)
-
-
 def value_digest(text: Column | str) -> Column:
     """Equal for valid JSON texts that have the same value."""
     return _per_text(json_text.value_digest, pa.string(), text)

@@ -16,7 +16,6 @@ from planloom.functions.strict_json import (
     ROOT,
     array_at,
     boolean_at,
-    element_texts,
     string_at,
     strings_in,
     with_json,
@@ -43,14 +42,6 @@ def bundles(documents: DataFrame, shape: str = "variant") -> DataFrame:
     return with_json(documents, "body").select("doc_id", "submitted_at", elements)
 
 
-def _written_bundles(documents: DataFrame) -> DataFrame:
-    """Like ``bundles``, with each one's ``text`` cut out of the document."""
-    values = array_at("json", ROOT).alias("bundle")
-    texts = element_texts(F.expr("IF(json IS NULL, NULL, body)")).alias("text")
-    zipped = with_json(documents, "body").select("doc_id", "submitted_at", F.arrays_zip(values, texts).alias("all"))
-    return explode_once(zipped, "all", "ordinal", "one").select(*BUNDLE_ORDER, "one.*")
-
-
 def _cut_bundles(documents: DataFrame, cut: Callable[[str], list], piece: pa.DataType) -> DataFrame:
     """Like ``bundles``, with the ``piece`` of the document's text that ``cut`` gives for each."""
     both = F.arrays_zip(array_at("json", ROOT).alias("bundle"), F.col("pieces").alias("piece"))
@@ -65,11 +56,11 @@ def bundle_requests(documents: DataFrame) -> DataFrame:
     def length(member: str) -> Column:
         return F.coalesce(F.array_size(array_at("bundle", f"$.{member}")), F.lit(0))
 
-    return _written_bundles(documents).select(
+    return _cut_bundles(documents, json_text.elements, pa.string()).select(
         "doc_id",
         "ordinal",
         F.lit(Phase.TYPES.endpoint).alias("endpoint"),
-        F.col("text").alias("body"),
+        F.col("piece").alias("body"),
         length("entityDefs").alias("entity_types"),
         length("relationshipDefs").alias("relationship_types"),
     )

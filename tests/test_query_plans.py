@@ -72,6 +72,11 @@ def test_type_definitions_take_one_python_worker_per_task(spark, tmp_path):
     assert operators(explain(type_definitions(documents))).count("ArrowEvalPython") == 1
 
 
+def test_splitting_documents_takes_one_python_worker_per_task(spark, tmp_path):
+    bundles = all_jobs()["scan_typedefs"](spark, write_tables(tmp_path, {}))
+    assert operators(explain(bundles)).count("ArrowEvalPython") == 1
+
+
 def test_filters_reach_the_files(plan_of):
     assert "GreaterThan(price,3000)" in plan_of("filter_predicate")
     assert "EqualTo(endpoint,relationship)" in plan_of("catalog_parent_conflicts")
