@@ -19,7 +19,7 @@ HOUSE_CARS = [("i8", "BMW"), ("A4", "Audi"), ("911", "Porsche"), ("Corolla", "To
 def landed_cars(files: DataFrame, path: str) -> DataFrame:
     """Land the dealers' CSV files in a new folder and scan it."""
     land_texts(files, "csv_text", path)
-    return read_csv(files.sparkSession, path, CAR_SCHEMA)
+    return read_csv(files.sparkSession, path, CAR_SCHEMA, subfolders=True)
 
 
 def dealer_cars(files: DataFrame) -> DataFrame:

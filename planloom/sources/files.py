@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from planloom.functions.times import EPOCH
 from planloom.operators.rows import skew_join
+from planloom.sources.small_files import find_shards, read_shards, write_shards
 from planloom.storage.folders import Folder
 
 FORMATS = ("parquet", "orc", "json", "text")
@@ -36,20 +37,31 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
 
 
 def land_texts(rows: DataFrame, column: str, path: str) -> None:
-    """Write each non-null value of ``column`` as a file of its own into a new folder.
+    """Write each non-null value of ``column`` as a file of its own into a new folder or its subfolders.
 
     Making a file costs far more than moving its text, so the texts are first dealt out to all shuffle partitions.
     """
     writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows.select(column).dropna().repartition(writers).write.option("maxRecordsPerFile", 1).text(path)
+    texts = rows.select(column).dropna().repartition(writers)
+    if mounted := Folder(rows.sparkSession, path).mount_path():
+        write_shards(texts, mounted)
+    else:
+        texts.write.option("maxRecordsPerFile", 1).text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def landed_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The content of each file that ``land_texts`` wrote, as ``value``."""
+    if (mounted := Folder(spark, path).mount_path()) and (shards := find_shards(mounted)):
+        return read_shards(spark, shards)
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, subfolders: bool = False) -> DataFrame:
     """Read CSV files that start with a header. Missing fields are null and extra ones are ignored.
 
     Without a ``schema``, the header names the columns and all are strings.
     """
-    return spark.read.csv(path, schema=schema, header=True)
+    return spark.read.csv(path, schema=schema, header=True, recursiveFileLookup=subfolders)
 
 
 def csv_records(files: DataFrame, column: str, schema: str) -> DataFrame:
@@ -72,11 +84,10 @@ def read_type_documents(spark: SparkSession, path: str) -> DataFrame:
 
     Without the list that ``land_type_documents`` leaves, a file was submitted when it was last changed.
     """
-    files = spark.read.text(path, wholetext=True)
     if (submissions := Folder(spark, path) / _SUBMISSIONS).exists():
-        bodies = files.selectExpr("sha2(value, 256) AS digest", "value AS body").distinct()
+        bodies = landed_texts(spark, path).selectExpr("sha2(value, 256) AS digest", "value AS body").distinct()
         return skew_join(spark.read.parquet(submissions.path), bodies, ["digest"]).drop("digest")
-    return files.selectExpr(
+    return spark.read.text(path, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS doc_id",
         f"{EPOCH} + unix_seconds(_metadata.file_modification_time) * INTERVAL 1 SECOND AS submitted_at",
         "string(NULL) AS team",

@@ -22,6 +22,12 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def mount_path(self) -> str | None:
+        """The operating system's name for a folder on a local disk or shared mount; None in any other store."""
+        files, path = self.hadoop()
+        address = files.makeQualified(path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         files, path = self.hadoop()

@@ -1,15 +1,19 @@
 import json
 from datetime import datetime
 
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from planloom.cars import jobs as cars
 from planloom.lineage import graph
-from planloom.sources.files import read_type_documents
+from planloom.sources.files import land_type_documents, landed_texts, read_type_documents
 from planloom.sources.live import capture
+from planloom.sources.small_files import write_shards
+from planloom.storage.folders import Folder
 from planloom.typedefs.builtin import own_bundles
 from planloom.typedefs.documents import bundle_requests, rejected_documents
-from tests.support import tuples
+from tests.support import at, table, tuples
 
 
 def test_the_example_job_is_captured_as_it_was_written(spark, data_root):
@@ -74,3 +78,33 @@ def test_type_documents_are_read_from_whole_files(spark, tmp_path):
     documents = read_type_documents(spark, str(tmp_path))
     assert [json.loads(body) for _, body in tuples(bundle_requests(documents), "ordinal", "body")] == bundles
     assert tuples(rejected_documents(documents), "reason") == [("not_array",)]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_each_document_is_landed_as_a_file_that_on_a_mount_only_tasks_list(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Folder, "mount_path", lambda _: None)
+    # The broken bodies are made up for the test.
+    bodies = ["[]", "[]", "", None, '\ufeff["é",\r\n', "[1]\n"]
+    rows = ({"doc_id": n, "submitted_at": at(), "body": body} for n, body in enumerate(bodies))
+    land_type_documents(table(spark, "typedef_docs", rows), str(folder := tmp_path / "type files"))
+    expected = [(n, f"{body}\n") for n, body in enumerate(bodies) if body is not None]
+    assert sorted(file.read_bytes().decode() for file in folder.rglob("*.txt")) == sorted(body for _, body in expected)
+    documents = read_type_documents(spark, str(folder))
+    assert tuples(documents, "doc_id", "body") == expected
+    assert sum(file.endswith(".txt") for file in documents.inputFiles()) == (0 if mounted else len(expected))
+    if mounted:
+        assert "Broadcast" not in documents._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_task_that_fails_while_landing_leaves_each_file_once(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test.")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    texts = session.range(5, numPartitions=1).selectExpr("string(id) AS text").mapInArrow(fail_once, "text string")
+    write_shards(texts, folder := str(tmp_path / "files"))
+    assert tuples(landed_texts(spark, folder)) == [(f"{n}\n",) for n in range(5)]
