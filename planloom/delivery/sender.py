@@ -10,7 +10,7 @@ from contextlib import closing
 from itertools import batched, repeat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +37,13 @@ _RECEIPT = (
 _LOGGED = f"request_hash binary, body_hash binary, slice int, {_RECEIPT}"
 _ONLY_FOR_SENDING = ("body", "replaces", "provides", "needs", "blocked")
 _REQUESTS_PER_FILE = 10_000
+# Digests don't compress, so they are most of what a logged attempt weighs. A log may hold longer ones.
+_DIGEST_BYTES = 16
+_COMPRESSION = "zstd"
+
+
+def _short(digest: Column | str) -> Column:
+    return F.substring(digest, 1, _DIGEST_BYTES)
 
 
 def _sending(requests: DataFrame, catalog: Catalog) -> DataFrame:
@@ -97,7 +104,7 @@ class DeliveryLog:
     def identified(self, requests: DataFrame) -> DataFrame:
         """Add the digests by which the log knows a request and its content."""
         digested = {"request_hash": self._keys, "body_hash": ("endpoint", "body")}
-        return requests.withColumns({name: fingerprint(F.struct(*columns)) for name, columns in digested.items()})
+        return requests.withColumns({name: _short(fingerprint(F.struct(*parts))) for name, parts in digested.items()})
 
     def with_outcomes(self, requests: DataFrame) -> DataFrame:
         """Add ``attempts``, the last ``status`` and ``response``, and ``outcome``: delivered, failed or held_back.
@@ -105,13 +112,18 @@ class DeliveryLog:
         If the last attempt was made with another body, the request as it is now has not been sent.
         """
         attempts = self._spark.read.schema(_LOGGED).parquet(*(write.folder.path for write in self._writes.live()))
+        attempts = attempts.withColumns({name: _short(name) for name in ("request_hash", "body_hash")})
         history = attempts.groupBy("request_hash").agg(
             F.expr("int(count(*)) AS attempts"),
-            F.expr("max(struct(slice, attempt, body_hash, status, response)) AS last"),
+            F.expr("max(struct(slice, attempt, body_hash, status, response)) AS _last"),
         )
-        answers = history.select("request_hash", "last.body_hash", "attempts", "last.status", "last.response")
+        is_same = F.expr("body_hash = _last.body_hash")
+        answers = {"attempts": "attempts", "status": "_last.status", "response": "_last.response"}
         outcome = f"CASE WHEN {ACKNOWLEDGED} THEN 'delivered' WHEN attempts > 0 THEN 'failed' ELSE 'held_back' END"
-        answered = skew_join(requests, answers, ["request_hash", "body_hash"], "left")
+        # Each request has a digest of its own, so no key is hot and the join can use the shuffle of the grouping.
+        answered = requests.join(history, "request_hash", "left").select(
+            *requests.columns, *(F.when(is_same, F.col(value)).alias(name) for name, value in answers.items())
+        )
         return answered.fillna(0, ["attempts"]).withColumn("outcome", F.expr(outcome))
 
     def send(self, requests: DataFrame, order: Sequence[str] = ()) -> DataFrame:
@@ -126,16 +138,17 @@ class DeliveryLog:
             requests = requests.repartition(senders, "request_hash")
         write = self._writes.next()
         attempts = _sending(requests, self._catalog).withColumn("slice", F.lit(write.number))
-        marked_writer(attempts).parquet(write.folder.path)
+        marked_writer(attempts).parquet(write.folder.path, compression=_COMPRESSION)
         return self._spark.read.schema(attempts.schema).parquet(write.folder.path).where("is_last")
 
 
 class PhasedDelivery:
     """A delivery that goes phase by phase, and can be stopped and started again with the same or other requests.
 
-    The requests are rendered to files first, by as many tasks as there are. Each phase is then sent in slices of
-    ``files_per_slice`` files, so a crash repeats one slice at most. A slice is spread over all senders, and a large
-    run holds nobody up. Once a request of a run has failed, the run's later phases are held back.
+    The requests are rendered to files first, by as many tasks as there are; only those that are due keep their bodies.
+    Each phase is then sent in slices of ``files_per_slice`` files, so a crash repeats one slice at most. A slice is
+    spread over all senders, and a large run holds nobody up. Once a request of a run has failed, the run's later
+    phases are held back.
     """
 
     def __init__(
@@ -158,8 +171,11 @@ class PhasedDelivery:
         known = self._log.with_outcomes(self._log.identified(requests))
         state = f"CASE WHEN {ACKNOWLEDGED} THEN 'done' WHEN {REFUSED_FOR_GOOD} THEN 'refused' ELSE 'open' END AS state"
         staged = known.selectExpr(*requests.columns, "request_hash", "body_hash", state)
+        is_due = "state = 'open'" if last_phase is None else f"state = 'open' AND phase <= {last_phase}"
+        staged = staged.withColumn("body", F.expr(f"IF({is_due}, body, NULL)"))
         folder = Folder(self._spark, work_folder(self._spark, "outbox"))
-        staged.write.partitionBy("state", "phase").option("maxRecordsPerFile", _REQUESTS_PER_FILE).parquet(folder.path)
+        writer = staged.write.partitionBy("state", "phase").option("maxRecordsPerFile", _REQUESTS_PER_FILE)
+        writer.parquet(folder.path, compression=_COMPRESSION)
         outbox = self._spark.read.schema(staged.schema).option("basePath", folder.path)
 
         staged = outbox.parquet(folder.path)

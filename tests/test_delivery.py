@@ -14,14 +14,16 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext, cloudpickle
+from pyspark.sql import functions as F
 
 from planloom.delivery import jobs
 from planloom.delivery.client import Catalog
 from planloom.delivery.dry_run import refuse_lost_attributes, refuse_malformed, stall_on_flows, stand_in
 from planloom.delivery.publish import Publisher, lineage_requests, publish_captures, register_documents
-from planloom.delivery.sender import PhasedDelivery, deliver
+from planloom.delivery.sender import DeliveryLog, PhasedDelivery, deliver
 from planloom.delivery.settings import PASSWORD_VARIABLE, PREFIX, configured_catalog
 from planloom.delivery.type_waves import send_types
+from planloom.functions.strict_json import fingerprint
 from planloom.storage.tables import open_table
 from planloom.typedefs.builtin import own_bundles
 from planloom.typedefs.jobs import scan_typedefs
@@ -194,6 +196,26 @@ def test_new_and_changed_requests_on_a_used_path_are_sent(spark, tmp_path, recor
     assert sorted(recorder.bodies()) == ["1", "2", "3", "4"]
 
 
+def test_only_the_bodies_that_are_due_are_stored(spark, tmp_path, recorder, monkeypatch):
+    folders = iter(outboxes := [str(tmp_path / name) for name in ("first", "second")])
+    monkeypatch.setattr("planloom.delivery.sender.work_folder", lambda *_: next(folders))
+    requests = table(spark, "catalog_requests", (request(n, str(n), phase=n) for n in (1, 2)))
+    for last_phase in (1, None):
+        PhasedDelivery(spark, str(tmp_path), recorder.catalog).send(requests, last_phase)
+    stored = [tuples(spark.read.parquet(outbox), "request_id", "body") for outbox in outboxes]
+    assert stored == [[(1, "1"), (2, None)], [(1, None), (2, "2")]]
+    assert recorder.bodies() == ["1", "2"]
+
+
+def test_a_log_with_long_digests_still_counts(spark, tmp_path, recorder):
+    log = DeliveryLog(spark, str(tmp_path), recorder.catalog, ["request_id"])
+    requests = table(spark, "catalog_requests", [request(1, "1")])
+    digests = {"request_hash": F.struct("request_id"), "body_hash": F.struct("endpoint", "body")}
+    log.send(requests.withColumns({name: fingerprint(value) for name, value in digests.items()}))
+    known = log.with_outcomes(log.identified(requests)).first()
+    assert (known.outcome, known.attempts, len(known.request_hash), len(known.body_hash)) == ("delivered", 1, 16, 16)
+
+
 def session_with(spark, monkeypatch, folder: Path, catalog: Catalog, **settings: str):
     monkeypatch.setattr(jobs, "configured_catalog", lambda _: catalog)
     session = spark.newSession()
