@@ -20,6 +20,7 @@ from planloom.functions.strict_json import fingerprint
 from planloom.operators.rows import skew_join
 from planloom.session import ship_with_tasks
 from planloom.storage.folders import Folder, marked_writer, work_folder
+from planloom.storage.scratch import saved
 from planloom.storage.tables import WriteLog, replace_table
 
 ship_with_tasks(__name__)
@@ -126,16 +127,20 @@ class DeliveryLog:
         )
         return answered.fillna(0, ["attempts"]).withColumn("outcome", F.expr(outcome))
 
-    def send(self, requests: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    def send(self, requests: DataFrame, order: Sequence[str] = (), files: int = 0) -> DataFrame:
         """Send one slice of identified requests, and return the last attempt at each.
 
-        With an ``order``, one task sends them one after another, so they must be few.
+        With an ``order``, one task sends them one after another, so they must be few. If they come from enough
+        ``files`` of limited size to give every sender one, they are sent by the tasks that read them.
         """
+        limit, cores = self._catalog.max_senders, self._spark.sparkContext.defaultParallelism
         if order:
             requests = requests.repartition(1).sortWithinPartitions(*order)
-        else:
-            senders = self._catalog.max_senders or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        elif files < min(limit or cores, cores):
+            senders = limit or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
             requests = requests.repartition(senders, "request_hash")
+        elif limit:
+            requests = requests.coalesce(limit)
         write = self._writes.next()
         attempts = _sending(requests, self._catalog).withColumn("slice", F.lit(write.number))
         marked_writer(attempts).parquet(write.folder.path, compression=_COMPRESSION)
@@ -183,11 +188,12 @@ class PhasedDelivery:
         for phase in sorted(int(name.removeprefix("phase=")) for name in (folder / "state=open").names()):
             if last_phase is not None and phase > last_phase:
                 break
-            stopped = failures.where(F.col("phase") < phase).select(self._run).distinct()
+            # As a table the stopped runs have a known size, so no body is shuffled to meet them while they are few.
+            stopped = saved(failures.where(F.col("phase") < phase).select(self._run).distinct(), "stopped-runs")
             files, logged = outbox.parquet((folder / "state=open" / f"phase={phase}").path).inputFiles(), []
             for part in batched(sorted(files), self._files_per_slice):
                 due = skew_join(outbox.parquet(*part).drop("state"), stopped, [self._run], "left_anti")
-                logged += (answers := self._log.send(due)).inputFiles()
+                logged += (answers := self._log.send(due, files=len(part))).inputFiles()
             failed = self._spark.read.schema(answers.schema).parquet(*logged).where(f"is_last AND NOT {ACKNOWLEDGED}")
             failures = failures.unionByName(failed.select(self._run, "phase"))
         return self._log.with_outcomes(staged.drop("body", "state")).drop("request_hash", "body_hash")

@@ -16,7 +16,7 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
-from planloom.delivery import jobs
+from planloom.delivery import jobs, sender
 from planloom.delivery.client import Catalog
 from planloom.delivery.dry_run import refuse_lost_attributes, refuse_malformed, stall_on_flows, stand_in
 from planloom.delivery.publish import Publisher, lineage_requests, publish_captures, register_documents
@@ -216,6 +216,27 @@ def test_a_log_with_long_digests_still_counts(spark, tmp_path, recorder):
     assert (known.outcome, known.attempts, len(known.request_hash), len(known.body_hash)) == ("delivered", 1, 16, 16)
 
 
+@pytest.mark.parametrize("max_senders", [None, 2])
+def test_a_slice_with_files_for_all_senders_is_not_shuffled(spark, tmp_path, recorder, monkeypatch, max_senders):
+    slices, sending = [], sender._sending
+    monkeypatch.setattr(sender, "_sending", lambda due, catalog: slices.append(due) or sending(due, catalog))
+    runs = spark.sparkContext.defaultParallelism + 1
+    requests = spark.range(2 * runs, numPartitions=runs).selectExpr(
+        "id AS request_id",
+        "id DIV 2 AS run_id",
+        "int(id % 2 + 1) AS phase",
+        "'entity' AS endpoint",
+        "IF(id = 0, '{', string(id)) AS body",
+    )
+    outcomes = PhasedDelivery(spark, str(tmp_path), replace(recorder.catalog, max_senders=max_senders)).send(requests)
+    expected = ["failed", "held_back"] + ["delivered"] * (2 * runs - 2)
+    assert tuples(outcomes, "request_id", "outcome") == list(enumerate(expected))
+    assert len(slices) == 2
+    for due in slices:
+        assert "hashpartitioning" not in due._jdf.queryExecution().executedPlan().toString()
+        assert due.rdd.getNumPartitions() <= (max_senders or runs)
+
+
 def session_with(spark, monkeypatch, folder: Path, catalog: Catalog, **settings: str):
     monkeypatch.setattr(jobs, "configured_catalog", lambda _: catalog)
     session = spark.newSession()
