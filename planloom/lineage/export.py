@@ -14,6 +14,9 @@ from planloom.plans.nodes import plan_columns
 from planloom.session import side_by_side
 from planloom.storage.tables import refresh_table
 
+# A gzip file is read by one task, however large it is.
+_REQUESTS_PER_FILE = 200_000
+
 
 class Phase(IntEnum):
     """A body refers only to earlier phases, so the entities of one phase may be sent in any order."""
@@ -113,16 +116,18 @@ def changed_requests(published: DataFrame, arrived: DataFrame, style: Style = LO
     return compared.selectExpr("domain", "phase", "endpoint", "request_key", f"{action} AS action", "body")
 
 
-def export_files(captures: DataFrame, path: str, style: Style = LOSSLESS, compression: str = "none") -> DataFrame:
+def export_files(captures: DataFrame, path: str, style: Style = LOSSLESS, compression: str = "gzip") -> DataFrame:
     """Write the requests of all current plans as JSON files, one folder per phase, and read them back.
 
     They replace what ``<path>/requests`` held, and a run that changes nothing writes nothing. Invalid captures are
-    listed in ``<path>/rejects``.
+    listed in ``<path>/rejects``. Bodies repeat the same few names, so the files are compressed unless ``compression``
+    is ``none``.
     """
+    options = {"compression": compression, "maxRecordsPerFile": str(_REQUESTS_PER_FILE)}
     requests = plan_requests(current_plans(captures), style)
     _, written = side_by_side(
         captures.sparkSession,
         lambda: set_rejects_aside(captures, f"{path}/rejects"),
-        lambda: refresh_table(requests, f"{path}/requests", "json", ["phase"], compression=compression),
+        lambda: refresh_table(requests, f"{path}/requests", "json", ["phase"], **options),
     )
     return written

@@ -1,3 +1,4 @@
+import gzip
 import json
 from collections import Counter
 from pathlib import Path
@@ -96,6 +97,15 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert tuples(open_table(spark, f"{tmp_path}/rejects")) == [(3, "d", "no_nodes")]
 
 
+def test_exported_files_are_compressed_json_lines(spark, tmp_path):
+    captures = table(spark, "plan_captures", [capture(1, "d", node("Union", *[BRANCH] * 50))])
+    packed = export_files(captures, f"{tmp_path}/packed")
+    assert tuples(packed) == tuples(export_files(captures, f"{tmp_path}/plain", compression="none"))
+    small, large = ([file.read_bytes() for file in sorted(tmp_path.rglob(name))] for name in ("*.json.gz", "*.json"))
+    assert list(map(gzip.decompress, small)) == large
+    assert 10 * sum(map(len, small)) < sum(map(len, large))
+
+
 def test_a_job_keeps_its_tables_from_run_to_run_if_asked(spark, data_root, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.planloom.tables.dir", str(tmp_path))
