@@ -33,11 +33,16 @@ def upstream_columns(plans: DataFrame) -> DataFrame:
     arrive by copies alone. The columns in between aren't listed; they follow from the rows with one hop.
     """
     traced = direct_origins(plans).groupBy(*_OUTPUT, "target", *_ORIGIN).agg(F.every("computed").alias("computed"))
-    traced = saved(traced.selectExpr("*", f"{_WRITTEN} AS written", f"{_SCANNED} AS scanned"), "column-traces")
-    produced = traced.selectExpr("written AS scanned", "false AS is_final").where("scanned IS NOT NULL").distinct()
-    direct = saved(skew_join(traced, produced, ["scanned"], "left").fillna(True, ["is_final"]), "direct-origins")
-
-    read_on = skew_join(direct, direct.selectExpr("scanned AS written").distinct(), ["written"], "left_semi")
+    traced = saved(traced, "column-traces")
+    produced = traced.selectExpr("target AS origin_table", "output_name AS origin_column", "false AS is_final")
+    direct = skew_join(traced, produced.dropna().distinct(), ["origin_table", "origin_column"], "left")
+    direct = saved(direct.fillna(True, ["is_final"]), "direct-origins")
+    onward = direct.where("NOT is_final")
+
+    # Vertex names don't compress, so they are worked out where they are needed rather than carried along.
+    read = onward.selectExpr("origin_table AS target", "origin_column AS output_name").distinct()
+    read_on = skew_join(direct.drop("domain", "output_idx"), read, ["target", "output_name"], "left_semi")
+    read_on = saved(read_on, "read-columns").selectExpr("*", f"{_WRITTEN} AS written", f"{_SCANNED} AS scanned")
     # Layer A has all edges and layer C the copies, so one search also tells what can arrive unchanged.
     layered = read_on.selectExpr("*", "explode(IF(computed, array('A'), array('A', 'C'))) AS layer")
     ends = layered.where("is_final").selectExpr(
@@ -54,12 +59,14 @@ def upstream_columns(plans: DataFrame) -> DataFrame:
         .agg(F.expr("min(distance) + 2 AS hops"), F.expr("every(startswith(vertex, 'A')) AS changed"))
     )
     reached = skew_join(reached, ends.select("origin", *_ORIGIN).distinct(), ["origin"])
-    far = skew_join(direct.select(*_OUTPUT, "scanned", "computed"), reached, ["scanned"])
+    far = skew_join(onward.selectExpr(*_OUTPUT, f"{_SCANNED} AS scanned", "computed"), reached, ["scanned"])
+    near = direct.selectExpr(*_OUTPUT, *_ORIGIN, "is_final", "1 AS hops", "computed")
     return (
-        direct.selectExpr(*_OUTPUT, *_ORIGIN, "is_final", "1 AS hops", "computed")
+        near.where("is_final")
         .union(far.selectExpr(*_OUTPUT, *_ORIGIN, "true", "hops", "computed OR changed"))
         .groupBy(*_OUTPUT, *_ORIGIN, "is_final")
         .agg(F.min("hops").alias("hops"), F.every("computed").alias("computed"))
+        .union(near.where("NOT is_final"))
     )
 
 

@@ -10,6 +10,8 @@ vertex. Chains halve with each pass, everything else advances by at least one ed
 waiting rows than edges.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from planloom.storage.scratch import Scratch
 
 # Lengths around a cycle double with every pass; this keeps them from overflowing.
 _ENDLESS = 2**60
+# Setting vertices aside takes a job. It needs this many known rows, and waiting rows that have shrunk by this factor.
+_WORTH_SETTING_ASIDE, _SHRINKAGE = 1000, 4
 
 
 def _waiting_rows(edges: DataFrame) -> DataFrame:
@@ -43,13 +47,22 @@ def _advance(state: DataFrame) -> DataFrame:
     return known.selectExpr("*", "false AS fresh").unionByName(derived)
 
 
+def _with_settled(state: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the rows of vertices that neither wait nor are waited for, and so never will again."""
+    busy = state.where("via IS NOT NULL").selectExpr("explode(array(vertex, via)) AS vertex", "false AS settled")
+    return skew_join(state, busy.distinct(), ["vertex"], "left").fillna(True, ["settled"])
+
+
 def distances(edges: DataFrame, seeds: DataFrame, origins: int | None = 1) -> DataFrame:
     """``vertex, origin, distance`` for everything that can be reached from ``seeds`` (``vertex, origin``).
 
     A vertex gets a row for each of its nearest ``origins``, the smallest first on a tie; None asks for all.
     Edges may have a non-negative ``length``; without it they count 1.
+
+    Settled vertices are set aside along the way, so that a few long paths don't drag all the rest through their passes.
     """
-    scratch = Scratch(edges.sparkSession, "distances")
+    scratch, aside = (Scratch(edges.sparkSession, purpose) for purpose in ("distances", "settled-distances"))
+    marked, waiting_when_marked = None, math.inf
     starts = seeds.selectExpr("vertex", "string(NULL) AS via", "0L AS length", "origin")
     state = scratch.replace(_waiting_rows(edges).unionByName(starts))
     keys = ["vertex", "via"] if origins == 1 else ["vertex", "via", "origin"]
@@ -65,9 +78,15 @@ def distances(edges: DataFrame, seeds: DataFrame, origins: int | None = 1) -> Da
             rank = F.expr("row_number() OVER (PARTITION BY vertex, via ORDER BY length, origin)")
             best = best.withColumn("rank", rank).where(f"rank <= {origins}").drop("rank")
         state = scratch.replace(best)
-        waiting, improved = count_where(state, "via IS NOT NULL", "via IS NULL AND fresh")
+        waiting, known, improved = count_where(state, "via IS NOT NULL", "via IS NULL", "via IS NULL AND fresh")
         if not (waiting and improved):
-            return state.where("via IS NULL").selectExpr("vertex", "origin", "int(length) AS distance")
+            break
+        if known >= _WORTH_SETTING_ASIDE and _SHRINKAGE * waiting <= min(known, waiting_when_marked):
+            marked, waiting_when_marked = aside.save(_with_settled(state)), waiting
+            state = marked.where("NOT settled").drop("settled")
+    if marked is not None:
+        state = state.unionByName(aside.together(marked.schema).where("settled").drop("settled"))
+    return state.where("via IS NULL").selectExpr("vertex", "origin", "int(length) AS distance")
 
 
 def waves(edges: DataFrame) -> DataFrame:

@@ -117,3 +117,19 @@ def test_a_hub_is_contracted_in_one_pass(graph, tables_written):
 def test_a_closure_doubles_its_stride_along_a_chain(graph, tables_written):
     assert closure(graph(chain("v", 200))).selectExpr("count(*)", "max(hops)").first() == (200 * 201 // 2, 200)
     assert len(tables_written) <= 10
+
+
+def test_settled_vertices_are_not_carried_through_the_passes_of_a_long_chain(spark, monkeypatch):
+    sizes, replace = [], Scratch.replace
+
+    def counted(scratch, rows):
+        sizes.append((stored := replace(scratch, rows)).count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "replace", counted)
+    leaves, chain = [("v0", f"leaf{n}") for n in range(2000)], [(f"v{n}", f"v{n + 1}") for n in range(12)]
+    edges = inline_table(spark, leaves + chain, "src string, dst string")
+    found = distances(edges, inline_table(spark, [("v0", "start")], "vertex string, origin string"), origins=None)
+    expected = [(leaf, 1) for _, leaf in leaves] + [(f"v{n}", n) for n in range(13)]
+    assert tuples(found, "vertex", "distance") == sorted(expected)
+    assert len(sizes) > 3 and max(sizes[2:]) < 50
