@@ -72,7 +72,9 @@ def test_an_index_grows_compacts_and_survives_restarts(spark, tmp_path):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("run_")]
 
 
-def test_a_corpus_may_call_for_more_buckets_than_spark_allows(spark, tmp_path):
+def test_a_corpus_may_call_for_more_buckets_than_spark_allows(spark, tmp_path, request):
+    # Making rows activates their session, and Spark takes the limit on buckets from whichever session is active.
+    request.addfinalizer(lambda: spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession))
     session = spark.newSession()
     session.conf.set("spark.sql.sources.bucketing.maxBuckets", "2")
     docs = documents(session, [(doc_id, FOOTER) for doc_id in range(3)])
